@@ -1,0 +1,107 @@
+"""General building blocks: naming, missing values, ratios, rounding, labels and windows."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def named(**formulas: str) -> list[Column]:
+    """One column per keyword, for ``select`` and ``agg``: ``named(flights="sum(arr_flights)")``."""
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+
+
+def summed(columns: Iterable[str]) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return named(**{column: f"sum({column})" for column in columns})
+
+
+def all_present(*columns: str) -> str:
+    """True where none of the columns is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def is_missing(measure: str) -> str:
+    """True where a measure is null or NaN."""
+    return f"({measure} IS NULL OR isnan({measure}))"
+
+
+def null_if_missing(measure: str) -> str:
+    """The measure with NaN as null, so that aggregates skip it."""
+    return f"nanvl({measure}, NULL)"
+
+
+def zero_if_missing(measure: str) -> str:
+    """The measure with null and NaN as 0."""
+    return f"coalesce(nanvl({measure}, 0D), 0D)"
+
+
+def ratio(part: str, whole: str) -> str:
+    """``part / whole``, null unless ``whole`` is above 0."""
+    return f"IF(({whole}) > 0, ({part}) / ({whole}), NULL)"
+
+
+def percent(part: str, whole: str) -> str:
+    """``part / whole * 100``, null where ``whole`` is 0."""
+    return f"try_divide({part}, {whole}) * 100"
+
+
+def rounded(value: str) -> str:
+    """Exactly ``round(value, 2)``, several times faster.
+
+    Spark's ``round`` prints each double and parses the text as a decimal, which dominates a scan.
+    That only matters next to a tie or for huge values; elsewhere arithmetic gives the same double.
+    Adding 0 turns a negative zero into the plain zero that ``round`` returns.
+    """
+    scaled = f"({value}) * 100"
+    clear_of_tie = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1E12"
+    return f"IF({clear_of_tie}, rint({scaled}) / 100 + 0D, round({value}, 2))"
+
+
+def hundredths(two_decimal_value: str) -> str:
+    """A two-decimal value as a whole number of hundredths.
+
+    Whole doubles add up exactly in any order (to 2**53), and beyond that they lose only their
+    sixteenth digit where integers would overflow. Means of them do not depend on partitioning.
+    """
+    return f"rint({two_decimal_value} * 100)"
+
+
+def mean_of_hundredths(total: str, count: str) -> str:
+    """The two-decimal mean of values summed as `hundredths`, halves away from zero."""
+    return f"round(try_divide({total}, {count})) / 100"
+
+
+def band(value: str, floors: Mapping[str, float], below: str) -> str:
+    """The label of the highest floor that ``value`` reaches, else ``below``."""
+    highest_first = sorted(floors, key=floors.__getitem__, reverse=True)
+    return first_label({label: f"{value} >= {floors[label]}" for label in highest_first}, below)
+
+
+def dominant_label(amounts: Mapping[str, str]) -> str:
+    """The label of the largest amount; ties go to the label listed first."""
+    branches = " ".join(f"WHEN {amount} THEN '{label}'" for label, amount in amounts.items())
+    return f"CASE greatest({', '.join(amounts.values())}) {branches} END"
+
+
+def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The label of the first condition that holds, else ``otherwise`` or null."""
+    branches = " ".join(f"WHEN {holds} THEN '{label}'" for label, holds in conditions.items())
+    fallback = "NULL" if otherwise is None else f"'{otherwise}'"
+    return f"CASE {branches} ELSE {fallback} END"
+
+
+def all_labels(conditions: Mapping[str, str]) -> str:
+    """The labels of all conditions that hold, joined by commas; empty text if none does."""
+    labels = ", ".join(f"IF({holds}, '{label}', NULL)" for label, holds in conditions.items())
+    return f"concat_ws(',', {labels})"
+
+
+def over(within: Sequence[str] = (), order: str = "", frame: str = "") -> str:
+    """A window clause: ``over(["carrier"], "year")`` partitions by carrier and orders by year."""
+    partitioning = f"PARTITION BY {', '.join(within)}" if within else ""
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER ({' '.join(filter(None, (partitioning, ordering, frame)))})"
