@@ -2,8 +2,8 @@
 
 _FIELD = '((?:"[^"]*+"|[^,"]++|")*+),'
 _QUOTED = '(?s)^"(.*)"$'
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A(?:NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\z"
+_INTEGER = "[+-]?+[0-9]++"
+_DECIMAL = r"NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def is_blank(line: str) -> str:
@@ -18,14 +18,19 @@ def split_fields(line: str) -> str:
 
 def unquoted(field: str) -> str:
     """A field without its enclosing quotes."""
-    return f"""IF(startswith({field}, '"'), regexp_replace({field}, r'{_QUOTED}', '$1'), {field})"""
+    return f"regexp_replace({field}, r'{_QUOTED}', '$1')"
 
 
-def is_integer(text: str) -> str:
-    """True for the digits of a 32-bit integer."""
-    return f"({text} RLIKE r'{_INTEGER}' AND try_cast({text} AS int) IS NOT NULL)"
+def is_integer(field: str) -> str:
+    """True for a field, quoted or not, that is empty or a 32-bit integer."""
+    in_range = f"length({field}) < 10 OR try_cast({unquoted(field)} AS int) IS NOT NULL"
+    return f"({_empty_or(field, _INTEGER)} AND ({in_range}))"
 
 
-def is_decimal(text: str) -> str:
-    """True for a decimal number or NaN."""
-    return f"({text} RLIKE r'{_DECIMAL}')"
+def is_decimal(field: str) -> str:
+    """True for a field, quoted or not, that is empty, a decimal number or NaN."""
+    return _empty_or(field, _DECIMAL)
+
+
+def _empty_or(field: str, pattern: str) -> str:
+    return rf"""{field} RLIKE r'\A("?+)(?:{pattern})?+\1\z'"""

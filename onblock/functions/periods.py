@@ -50,3 +50,9 @@ def utc_midnight(day: date) -> str:
 def ingested_before(day: date) -> str:
     """True for rows that were loaded before a UTC day."""
     return f"ingested_at < {utc_midnight(day)}"
+
+
+def ingested_between(since: date | None, until: date | None) -> str:
+    """True for rows loaded from the day ``since`` and before ``until``; None leaves an end open."""
+    start = f"ingested_at >= {utc_midnight(since)}" if since else "true"
+    return f"{start} AND {ingested_before(until)}" if until else start

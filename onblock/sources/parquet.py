@@ -48,6 +48,12 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to have no rows, so joins and unions with it cost nothing."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def read_as_stored(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
     """Read a table with the schema found in its files.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from onblock.sources import files
 from onblock.sources.commits import CommitConflict, CommitLog
+from onblock.sources.parquet import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -102,11 +103,14 @@ class VersionedTable:
         """The rows in some of the data folders."""
         paths = [f"{self._data}/{folder}" for folder in folders]
         if not paths:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
+    def sizes_of(self, folders: Iterable[str]) -> dict[str, files.FolderSize]:
+        """Count and size of the files in each of some data folders."""
+        return {name: files.folder_size(self.spark, f"{self._data}/{name}") for name in folders}
+
     def partitions_in(self, rows: DataFrame) -> frozenset[str]:
         """The names of the partitions that ``rows`` belong to."""
         if not self.partition_by:
