@@ -22,7 +22,7 @@ from onblock.quality.rules import valid_records
 from onblock.schema import AIRLINE, DATE, INT, schema_of
 from onblock.session import run_together
 from onblock.sources import tables
-from onblock.sources.parquet import empty_table, read_table, write_table
+from onblock.sources.parquet import empty_table, read_table, stored_as
 from onblock.sources.releases import ReleaseSeries
 from onblock.sources.scratch import scratch_folder
 
@@ -97,9 +97,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which revised figures were valid for each record from when to when."""
     folder = f"{scratch_folder(spark, 'revised')}/history"
-    history = revisions.version_history(tables.delay_revisions(spark, data_dir))
-    write_table(history, folder)
-    return read_table(spark, folder, history.schema)
+    return stored_as(revisions.version_history(tables.delay_revisions(spark, data_dir)), folder)
 
 
 def gold_time_travel(

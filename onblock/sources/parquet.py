@@ -48,6 +48,12 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
 
 
+def stored_as(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the table in ``folder`` and return it as stored."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to have no rows, so joins and unions with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from onblock.session import run_together
 from onblock.sources.commits import CommitConflict, CommitLog
-from onblock.sources.parquet import read_table
+from onblock.sources.parquet import read_table, stored_as
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ class Draft:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return it as stored for further tables to build on."""
-        rows.write.parquet(f"{self._folder}/{table}")
-        self._schemas[table] = rows.schema
-        return read_table(self._log.spark, f"{self._folder}/{table}", rows.schema)
+        stored = stored_as(rows, f"{self._folder}/{table}")
+        self._schemas[table] = stored.schema
+        return stored
 
     def publish(self, published_at: datetime | None = None) -> Release:
         """Make the tables visible; raises `CommitConflict` if another release came first."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from onblock.functions.formulas import named
 from onblock.sources import files
+from onblock.sources.parquet import stored_as
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,10 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored_as(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
