@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from onblock.operators.joins import broadcast_if_small
 from onblock.operators.rollup import add_up
 from onblock.plans import gold
+from onblock.plans.audit import gold_manifest
 from onblock.plans.silver import to_silver
 from onblock.schema import AIRPORT
 from onblock.session import run_together
@@ -20,6 +21,13 @@ def publish_gold(
     return series.publish(gold.gold_tables(silver), published_at)
 
 
+def release_manifest(release: Release) -> DataFrame:
+    """Size and total delay minutes of each Gold table as a reader of the release finds it."""
+    return gold_manifest({name: release.read(name) for name in gold.SCHEMAS}).selectExpr(
+        "table_name", f"{release.number} AS release_no", "row_count", "total_delay_mins"
+    )
+
+
 def release_on(series: ReleaseSeries, day: date) -> Release | None:
     """The last release published on or before a UTC day, if any."""
     return series.as_of(datetime.combine(day, time.max, timezone.utc))

@@ -39,7 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored_as(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with whole-table aggregates taken in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**measures)))
