@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from onblock.sources.scratch import materialize_and_measure
@@ -34,5 +33,9 @@ def learn_and_score(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     training = stored.where(is_training).selectExpr(*features, f"double({label}) AS label")
     learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE)
-    scored = learner.fit(assembler.transform(training)).transform(assembler.transform(wanted))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias(score_as))
+    model = learner.fit(assembler.transform(training))
+
+    # As a plain formula, scoring stays in generated code and the model need not be shipped.
+    terms = [f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, features)]
+    log_odds = " + ".join([f"{model.intercept}D", *terms])
+    return wanted.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS {score_as}")
