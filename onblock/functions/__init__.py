@@ -1,5 +1,4 @@
-"""Row-level formulas.
+"""Row-level formulas as Column expressions, shared by batch jobs and streams.
 
-Each is Spark SQL text, so one definition serves ``selectExpr``, ``where``, aggregations, streams
-and hand-written SQL alike, and always compiles to built-in JVM expressions.
+All of them are built-in JVM functions, so they stay inside whole-stage code generation.
 """

@@ -1,36 +1,53 @@
 """Looking inside one line of CSV text. The patterns never backtrack, so long lines are safe."""
 
-_FIELD = '((?:"[^"]*+"|[^,"]++|")*+),'
-_QUOTED = '(?s)^"(.*)"$'
-_INTEGER = "[+-]?+[0-9]++"
-_DECIMAL = r"NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-def is_blank(line: str) -> str:
-    """True for a line that is empty or holds only spaces."""
-    return f"(trim({line}) = '')"
+from onblock.functions.columns import ColumnOrName, any_of, as_column
+from onblock.schema import DOUBLE, INT, STRING
 
+_ANY_FIELD = r'(?:"[^"]*+"|[^,"]++|")*+'
+_INTEGER = r"[+-]?+[0-9]++"
+_DECIMAL = r"NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-def split_fields(line: str) -> str:
-    """The line's fields, split at commas outside double quotes and still wearing their quotes."""
-    return f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
-
+# What a field of each type may look like. A number may be empty, and may stand in quotes.
+_FIELD_PATTERNS = {
+    STRING: _ANY_FIELD,
+    INT: f'(?>"(?:{_INTEGER})?+"|(?:{_INTEGER})?+)',
+    DOUBLE: f'(?>"(?:{_DECIMAL})?+"|(?:{_DECIMAL})?+)',
+}
 
-def unquoted(field: str) -> str:
-    """A field without its enclosing quotes."""
-    return f"regexp_replace({field}, r'{_QUOTED}', '$1')"
+# An integer with fewer digits always fits into 32 bits.
+_LONG_NUMBER = "[0-9]{10}"
 
 
-def is_integer(field: str) -> str:
-    """True for a field, quoted or not, that is empty or a 32-bit integer."""
-    in_range = f"length({field}) < 10 OR try_cast({unquoted(field)} AS int) IS NOT NULL"
-    return f"({_empty_or(field, _INTEGER)} AND ({in_range}))"
+def is_blank(line: ColumnOrName) -> Column:
+    """True for a line that is empty or holds only spaces."""
+    return F.trim(line) == ""
 
 
-def is_decimal(field: str) -> str:
-    """True for a field, quoted or not, that is empty, a decimal number or NaN."""
-    return _empty_or(field, _DECIMAL)
+def split_fields(line: ColumnOrName) -> Column:
+    """The line's fields, split at commas outside double quotes and still wearing their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
 
 
-def _empty_or(field: str, pattern: str) -> str:
-    return rf"""{field} RLIKE r'\A("?+)(?:{pattern})?+\1\z'"""
+def unquoted(field: ColumnOrName) -> Column:
+    """A field without its enclosing quotes."""
+    return F.regexp_replace(field, '(?s)^"(.*)"$', "$1")
+
+
+def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
+    """True for a line with one field per column of ``schema``, each empty or of the column's type.
+
+    One pattern checks the whole line. Only the rare line with a very long number is also split.
+    """
+    line = as_column(line)
+    layout = ",".join(_FIELD_PATTERNS[column.dataType] for column in schema)
+    integers = [
+        unquoted(F.get(split_fields(line), place))
+        for place, column in enumerate(schema)
+        if column.dataType == INT
+    ]
+    overflows = any_of((text != "") & text.try_cast("int").isNull() for text in integers)
+    return line.rlike(rf"\A{layout}\z") & ~(line.rlike(_LONG_NUMBER) & overflows)

@@ -1,20 +1,38 @@
 """What a single report of the live arrival feed says about its flight."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from onblock.functions.columns import is_true
+from onblock.functions.numbers import zero_if_null
 from onblock.functions.periods import HOUR, micros_between
 
 LATE_FROM_MINUTES = 15
 OVERDUE_AFTER_HOURS = 24
 
-IS_LANDED = "(outcome <=> 'landed')"
-IS_CANCELLED = "(outcome <=> 'cancelled')"
-IS_DIVERTED = "(outcome <=> 'diverted')"
-HAS_OUTCOME = f"({IS_LANDED} OR {IS_CANCELLED} OR {IS_DIVERTED})"
-IS_LATE = f"({IS_LANDED} AND arr_delay IS NOT NULL AND arr_delay >= {LATE_FROM_MINUTES})"
+OUTCOMES = ("landed", "cancelled", "diverted")
+
+
+def has_outcome(*outcomes: str) -> Column:
+    """True if the flight ended in exactly one of these ways; never null."""
+    return is_true(F.col("outcome").isin(*outcomes))
+
 
-REPORT_LAG = micros_between("scheduled_at", "reported_at")
-IS_OVERDUE = f"({REPORT_LAG} > {OVERDUE_AFTER_HOURS * HOUR})"
+def is_late() -> Column:
+    """True for a flight that landed at least 15 minutes behind schedule; never null."""
+    return has_outcome("landed") & is_true(F.col("arr_delay") >= LATE_FROM_MINUTES)
 
 
-def late_minutes(column: str = "arr_delay") -> str:
+def late_minutes(column: str = "arr_delay") -> Column:
     """A minutes column as the monthly statistics count it: 0 unless the flight was late."""
-    return f"IF({IS_LATE}, bigint(coalesce({column}, 0)), 0L)"
+    return zero_if_null(F.when(is_late(), F.col(column).cast("bigint")))
+
+
+def report_lag() -> Column:
+    """Microseconds from the scheduled arrival to the report; negative if it was sent earlier."""
+    return micros_between("scheduled_at", "reported_at")
+
+
+def is_overdue() -> Column:
+    """True for a report sent more than 24 hours after schedule; null without a schedule."""
+    return report_lag() > OVERDUE_AFTER_HOURS * HOUR

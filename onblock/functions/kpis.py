@@ -1,6 +1,11 @@
 """The punctuality figures of one monthly record."""
 
-from onblock.functions.formulas import band, dominant_label, percent, rounded
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from onblock.functions.columns import ColumnOrName
+from onblock.functions.labels import band, dominant_label
+from onblock.functions.numbers import ratio, rounded, zero_if_null
 
 # Minutes of delay per flight from which each severity band starts; anything less is "Low".
 SEVERITY_FLOORS = {"Severe": 30, "High": 20, "Medium": 10}
@@ -15,20 +20,42 @@ CAUSE_LABELS = {
     "Security": "security_delay",
 }
 
-# Spark orders NaN above every number, so the comparison alone would let it through.
-HAS_FLIGHTS = "(arr_flights > 0 AND NOT isnan(arr_flights))"
 
-ON_TIME_PCT = rounded(percent("arr_flights - arr_del15", "arr_flights"))
-CANCELLATION_RATE = rounded(percent("arr_cancelled", "arr_flights"))
-DELAY_PER_FLIGHT = rounded("try_divide(arr_delay, arr_flights)")
-DOMINANT_CAUSE = dominant_label(CAUSE_LABELS)
+def has_flights() -> Column:
+    """True for a record with arrivals. Spark orders NaN above all numbers, so it is ruled out."""
+    return (F.col("arr_flights") > 0) & ~F.isnan("arr_flights")
 
 
-def severity(delay_per_flight: str) -> str:
-    """The severity band of a delay per flight."""
-    return band(delay_per_flight, SEVERITY_FLOORS, below="Low")
+def on_time_pct() -> Column:
+    """The percentage of arrivals that were not late."""
+    on_time = F.col("arr_flights") - F.col("arr_del15")
+    return rounded(_ratio_or_zero(on_time, "arr_flights") * 100)
+
+
+def cancellation_rate() -> Column:
+    """The percentage of flights that were cancelled."""
+    return rounded(_ratio_or_zero("arr_cancelled", "arr_flights") * 100)
 
 
-def cause_share(cause: str) -> str:
+def delay_per_flight() -> Column:
+    """The delay minutes spread over all flights, late or not."""
+    return rounded(_ratio_or_zero("arr_delay", "arr_flights"))
+
+
+def cause_share(cause: str) -> Column:
     """A cause's percentage of the record's delay minutes; 0 in a month without delay."""
-    return f"IF(arr_delay > 0, {rounded(percent(f'{cause}_delay', 'arr_delay'))}, 0D)"
+    return rounded(_ratio_or_zero(f"{cause}_delay", "arr_delay") * 100)
+
+
+def severity(delay: ColumnOrName) -> Column:
+    """The severity band of a delay per flight."""
+    return band(delay, SEVERITY_FLOORS, below="Low")
+
+
+def dominant_cause() -> Column:
+    """The published name of the cause with the most minutes."""
+    return dominant_label(CAUSE_LABELS)
+
+
+def _ratio_or_zero(part: ColumnOrName, whole: str) -> Column:
+    return zero_if_null(ratio(part, whole))

@@ -1,58 +1,65 @@
 """Calendar arithmetic on reporting months and UTC instants, whatever the session's time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-VALID_MONTH = "month BETWEEN 1 AND 12"
-DATED = f"(year IS NOT NULL AND {VALID_MONTH})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Months numbered through, so that neighbours differ by 1 across a year's end as well.
-MONTH_NO = "(bigint(year) * 12 + month - 1)"
-
-# A month as people read it: 202403.
-PERIOD = "(bigint(year) * 100 + month)"
+from onblock.functions.columns import ColumnOrName
+from onblock.functions.numbers import floor_div
 
+# Durations in microseconds, the resolution of a Spark timestamp.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def floor_div(whole_number: str, divisor: int) -> str:
-    """Exact integer division that rounds down, also below zero."""
-    return f"((({whole_number}) - pmod({whole_number}, {divisor})) DIV {divisor})"
+def is_valid_month() -> Column:
+    """True for a ``month`` from 1 to 12."""
+    return F.col("month").between(1, 12)
+
+
+def month_no() -> Column:
+    """``year`` and ``month`` numbered through, so that December and January differ by 1."""
+    return F.col("year").cast("bigint") * 12 + F.col("month") - 1
+
+
+def period() -> Column:
+    """``year`` and ``month`` as people read them: 202403."""
+    return F.col("year").cast("bigint") * 100 + F.col("month")
 
 
-def period_of(month_no: str) -> str:
-    """Turn a `MONTH_NO` back into a `PERIOD`."""
-    return f"({floor_div(month_no, 12)} * 100 + pmod({month_no}, 12) + 1)"
+def period_of(numbered_month: Column) -> Column:
+    """Turn a `month_no` into a `period`."""
+    return floor_div(numbered_month, 12) * 100 + F.pmod(numbered_month, 12) + 1
 
 
-def micros_between(earlier: str, later: str) -> str:
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed microseconds; compare them with `SECOND`, `MINUTE`, `HOUR` and `DAY`."""
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def hour_no(instant: str) -> str:
+def hour_no(instant: ColumnOrName) -> Column:
     """Whole hours since 1970."""
-    return floor_div(f"unix_micros({instant})", HOUR)
+    return floor_div(F.unix_micros(instant), HOUR)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: ColumnOrName) -> Column:
     """The UTC calendar date of a timestamp."""
-    return f"date_from_unix_date(int({floor_div(f'unix_micros({instant})', DAY)}))"
+    return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))
 
 
-def utc_midnight(day: date) -> str:
-    """The timestamp at which a UTC day starts."""
-    return f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'"
+def utc_midnight(day: date) -> datetime:
+    """The instant at which a UTC day starts."""
+    return datetime.combine(day, time.min, UTC)
 
 
-def ingested_before(day: date) -> str:
-    """True for rows that were loaded before a UTC day."""
-    return f"ingested_at < {utc_midnight(day)}"
+def ingested_before(day: date | None) -> Column:
+    """True for rows that were loaded before a UTC day; without one, for all rows."""
+    return F.col("ingested_at") < utc_midnight(day) if day else F.lit(True)
 
 
-def ingested_between(since: date | None, until: date | None) -> str:
+def ingested_between(since: date | None, until: date | None) -> Column:
     """True for rows loaded from the day ``since`` and before ``until``; None leaves an end open."""
-    start = f"ingested_at >= {utc_midnight(since)}" if since else "true"
-    return f"{start} AND {ingested_before(until)}" if until else start
+    return ingested_before(until) & ~ingested_before(since) if since else ingested_before(until)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onblock.functions.numbers import zero_if_null
 from onblock.operators.stacking import stacked
-from onblock.sources.scratch import materialize_and_measure
+from onblock.sources.scratch import materialize, materialize_and_measure
 
 
 def follow_to_roots(
@@ -22,28 +23,39 @@ def follow_to_roots(
     again. As long as some chain has an end, each pass settles a node; what is left then is loops.
     """
     inherited = [parent, *about_parent]
-    own = [column for column in links.columns if column not in inherited]
-    counts = {"settled": "count_if(settled)", "open": "count_if(NOT settled)"}
-    start = links.selectExpr(*own, *inherited, "1L AS hops", "false AS settled")
-    latest, progress = materialize_and_measure(start, **counts)
+    is_open = ~F.col("settled")
+    latest = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "settled": F.lit(False)}))
     finished: list[DataFrame] = []
-    while progress["open"]:
-        ancestors = stacked([latest, *finished]).alias("up")
+    while True:
+        jumped = _jump(latest.where(is_open), stacked([latest, *finished]), node, inherited)
         finished.append(latest.where("settled"))
-        jumped = (
-            latest.where("NOT settled")
-            .alias("here")
-            .join(ancestors, F.expr(f"here.{parent} = up.{node}"), "left")
-            .selectExpr(
-                *(f"here.{column}" for column in own),
-                *(f"nvl2(up.hops, up.{name}, here.{name}) AS {name}" for name in inherited),
-                "here.hops + coalesce(up.hops, 0) AS hops",
-                "coalesce(up.settled, true) AS settled",
-            )
+        latest, progress = materialize_and_measure(
+            jumped, settled=F.count_if("settled"), open=F.count_if(is_open)
         )
-        latest, progress = materialize_and_measure(jumped, **counts)
-        if not progress["settled"]:
+        if not (progress["settled"] and progress["open"]):
             break
-    return stacked([latest, *finished]).selectExpr(
-        *own, *(f"IF(settled, {name}, NULL) AS {name}" for name in (*inherited, "hops"))
+    unless_in_loop = {name: F.when(F.col("settled"), F.col(name)) for name in (*inherited, "hops")}
+    return stacked([latest, *finished]).withColumns(unless_in_loop).drop("settled")
+
+
+def _jump(moving: DataFrame, everyone: DataFrame, node: str, inherited: Sequence[str]) -> DataFrame:
+    """Move nodes on to where their parent, the first of the ``inherited`` columns, has got.
+
+    Both sides are stored tables, so adaptive execution can split a parent that many nodes share.
+    """
+    ancestors = everyone.select(
+        F.col(node).alias("ancestor"), F.struct(*inherited, "hops", "settled").alias("up")
+    )
+    at_root = F.isnull("up")
+    reached = {name: F.when(at_root, F.col(name)).otherwise(F.col("up")[name]) for name in inherited}
+    return (
+        moving.join(ancestors, F.col(inherited[0]) == F.col("ancestor"), "left")
+        .withColumns(
+            {
+                **reached,
+                "hops": F.col("hops") + zero_if_null("up.hops"),
+                "settled": at_root | F.col("up.settled"),
+            }
+        )
+        .drop("ancestor", "up")
     )

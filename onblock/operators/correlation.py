@@ -5,12 +5,17 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, over, ratio
+from onblock.functions.numbers import ratio, zero_if_null
+from onblock.schema import DOUBLE, STRING, schema_of
 
 _PAIR = ("column_a", "column_b")
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+_TASK_MOMENTS = schema_of(**dict.fromkeys(_PAIR, STRING), **dict.fromkeys(_MOMENTS, DOUBLE))
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,36 +25,32 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     code generation, so each task reduces its rows to centred moments with matrix products, and
     Spark pools those: one row per pair and task.
     """
-    pairs = ", ".join(f"struct('{a}', '{b}')" for a, b in combinations(columns, 2))
-    no_rows = table.sparkSession.sql(f"SELECT inline(array({pairs})) AS (column_a, column_b)")
-    schema = ", ".join([*(f"{n} string" for n in _PAIR), *(f"{n} double" for n in _MOMENTS)])
-    per_task = table.selectExpr(*(f"double({column})" for column in columns)).mapInArrow(
-        _task_moments(list(columns)), schema
-    )
+    numbers = table.select(*(F.col(column).cast("double") for column in columns))
+    per_task = numbers.mapInArrow(_task_moments(list(columns)), _TASK_MOMENTS)
+    # A row without moments keeps a pair in the result when it has no rows at all.
+    pairs = pa.Table.from_pylist([dict(zip(_PAIR, pair)) for pair in combinations(columns, 2)])
+    every_pair = table.sparkSession.createDataFrame(pairs)
     # Means are taken relative to one of them, so that a constant column's spread is exactly 0.
-    shifted = per_task.unionByName(no_rows, allowMissingColumns=True).selectExpr(
-        "*",
-        f"mean_a - max_by(mean_a, n) {over(_PAIR)} AS a",
-        f"mean_b - max_by(mean_b, n) {over(_PAIR)} AS b",
+    same_pair = Window.partitionBy(*_PAIR)
+    shifted = per_task.unionByName(every_pair, allowMissingColumns=True).withColumns(
+        {mean: F.col(mean) - F.max_by(mean, "n").over(same_pair) for mean in ("mean_a", "mean_b")}
     )
-    spread = f"sqrt({_pooled('squares_a', 'a', 'a')}) * sqrt({_pooled('squares_b', 'b', 'b')})"
+    spread_a = F.sqrt(_pooled("squares_a", "mean_a", "mean_a"))
+    spread_b = F.sqrt(_pooled("squares_b", "mean_b", "mean_b"))
     return shifted.groupBy(*_PAIR).agg(
-        *named(
-            row_count="bigint(coalesce(sum(n), 0))",
-            correlation=ratio(_pooled("products", "a", "b"), spread),
-        )
+        zero_if_null(F.sum("n")).cast("bigint").alias("row_count"),
+        ratio(_pooled("products", "mean_a", "mean_b"), spread_a * spread_b).alias("correlation"),
     )
 
 
-def _pooled(within_tasks: str, x: str, y: str) -> str:
+def _pooled(within_tasks: str, first_mean: str, second_mean: str) -> Column:
     """A centred sum of products over all tasks: what lies within them plus what lies between."""
-    between_tasks = f"sum(n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)"
-    return f"(sum({within_tasks}) + ({between_tasks}))"
+    n, x, y = F.col("n"), F.col(first_mean), F.col(second_mean)
+    between_tasks = F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
+    return F.sum(within_tasks) + between_tasks
 
 
-def _task_moments(
-    columns: list[str],
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _task_moments(columns: list[str]) -> Callable[[Batches], Batches]:
     """The function that each task runs; a closure, so executors need not import this package."""
     first, second = np.triu_indices(len(columns), 1)
 
@@ -67,7 +68,7 @@ def _task_moments(
         into[3:] += more[3:] + into[0] * share * np.array([gap_a**2, gap_b**2, gap_a * gap_b])
         into[:3] += [more[0], share * gap_a, share * gap_b]
 
-    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_task(batches: Batches) -> Batches:
         totals = np.zeros((len(_MOMENTS), len(first)))
         for batch in batches:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])

@@ -1,16 +1,16 @@
 """Weighted least squares for an outcome that is the sum of two group effects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, over
+from onblock.functions.columns import aliased
+from onblock.functions.numbers import zero_if_null
 from onblock.sources.scratch import cached, materialize_and_measure
 
 MAX_STEPS = 500
 
 
-def two_way_effects(
-    cells: DataFrame, few: str, many: str, tolerance: float = 1e-3
-) -> DataFrame:
+def two_way_effects(cells: DataFrame, few: str, many: str, tolerance: float = 1e-3) -> DataFrame:
     """Fit ``outcome = overall mean + effect of few + effect of many``, weighted by ``weight``.
 
     ``cells`` has one row per combination of the two grouping columns, ``few`` being the one with
@@ -22,41 +22,41 @@ def two_way_effects(
     gradients. Unlike alternating means, they stay fast when groups hardly overlap. A step is one
     pass over the cells, and all vectors are tables.
     """
-    by_many = cells.repartition(many).sortWithinPartitions(many)
-    with cached(by_many):
-        levels = _solve(by_many, few, many, tolerance)
-        fitted, means = materialize_and_measure(
-            by_many.join(levels, few)
+    with cached(cells.repartition(many).sortWithinPartitions(many)) as by_many:
+        groups, overall = materialize_and_measure(
+            by_many.join(_solve(by_many, few, many, tolerance), few)
             .groupingSets([[few], [many]], few, many)
             .agg(
-                *named(
-                    is_few=f"grouping({few}) = 0",
-                    weight="sum(weight)",
-                    outcome=_weighted_mean("outcome"),
-                    level=_weighted_mean("level"),
-                )
+                (F.grouping(few) == 0).alias("is_few"),
+                F.sum("weight").alias("weight"),
+                _weighted_mean("outcome").alias("outcome"),
+                _weighted_mean("level").alias("level"),
             ),
-            outcome=f"coalesce({_weighted_mean('outcome')}, 0)",
-            level=f"coalesce({_weighted_mean('level')}, 0)",
+            outcome=zero_if_null(_weighted_mean("outcome")),
+            level=zero_if_null(_weighted_mean("level")),
         )
-    few_effect = f"(level - {means['level']}D)"
-    return fitted.selectExpr(
-        f"IF(is_few, '{few}', '{many}') AS dimension",
-        f"IF(is_few, {few}, {many}) AS code",
+    is_few = F.col("is_few")
+    due_to_few = F.col("level") - overall["level"]
+    due_to_many = F.col("outcome") - overall["outcome"] - due_to_few
+    return groups.select(
+        F.when(is_few, few).otherwise(many).alias("dimension"),
+        F.coalesce(few, many).alias("code"),
         "weight",
         "outcome",
-        f"IF(is_few, {few_effect}, outcome - {means['outcome']}D - {few_effect}) AS effect",
+        F.when(is_few, due_to_few).otherwise(due_to_many).alias("effect"),
     )
 
 
 def _solve(cells: DataFrame, few: str, many: str, tolerance: float) -> DataFrame:
     """The ``level`` of each value of ``few``: its effect up to a constant."""
-    gaps = {"size": "sum(residual * residual / total)", "worst": "max(abs(residual) / total)"}
+    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    mean_residual = residual / F.col("total")
+    gaps = {"size": F.sum(residual * mean_residual), "worst": F.max(F.abs(mean_residual))}
     state, left = materialize_and_measure(
         _centred(cells, many, "outcome")
         .groupBy(few)
-        .agg(*named(total="sum(weight)", residual="sum(centred)"))
-        .selectExpr("*", "0D AS level", "residual / total AS direction"),
+        .agg(F.sum("weight").alias("total"), F.sum("centred").alias("residual"))
+        .withColumns({"level": F.lit(0.0), "direction": mean_residual}),
         **gaps,
     )
     for _ in range(MAX_STEPS):
@@ -64,32 +64,26 @@ def _solve(cells: DataFrame, few: str, many: str, tolerance: float) -> DataFrame
             return state.select(few, "level")
         probed, along = materialize_and_measure(
             _centred(cells.join(state, few), many, "direction")
-            .groupBy(few)
-            .agg(
-                *named(**{name: f"first({name})" for name in state.columns if name != few}),
-                *named(response="sum(centred)"),
-            ),
-            curvature="sum(direction * response)",
+            .groupBy(*state.columns)
+            .agg(F.sum("centred").alias("response")),
+            curvature=F.sum(direction * response),
         )
         stride = left["size"] / along["curvature"]
-        moved = probed.selectExpr(
-            few,
-            "total",
-            f"residual - {stride}D * response AS residual",
-            f"level + {stride}D * direction AS level",
-            "direction AS last_direction",
+        moved = probed.withColumns(
+            {"residual": residual - stride * response, "level": F.col("level") + stride * direction}
         )
-        earlier_size, left = left["size"], moved.agg(*named(**gaps)).first()
-        turn = f"residual / total + {left['size'] / earlier_size}D * last_direction"
-        state = moved.selectExpr("* EXCEPT (last_direction)", f"{turn} AS direction")
+        earlier_size, left = left["size"], moved.agg(*aliased(gaps)).first()
+        turned = mean_residual + left["size"] / earlier_size * direction
+        state = moved.withColumn("direction", turned).drop("response")
     raise ArithmeticError(f"a mean residual of {left['worst']:.1e} is left after {MAX_STEPS} steps")
 
 
 def _centred(cells: DataFrame, many: str, value: str) -> DataFrame:
     """Add ``centred``: the weight times the value's distance from its mean within ``many``."""
-    mean = f"sum(weight * {value}) {over([many])} / sum(weight) {over([many])}"
-    return cells.selectExpr("*", f"weight * ({value} - {mean}) AS centred")
+    group, weight = Window.partitionBy(many), F.col("weight")
+    mean = F.sum(weight * F.col(value)).over(group) / F.sum(weight).over(group)
+    return cells.withColumn("centred", weight * (F.col(value) - mean))
 
 
-def _weighted_mean(value: str) -> str:
-    return f"sum(weight * {value}) / sum(weight)"
+def _weighted_mean(value: str) -> Column:
+    return F.sum(F.col("weight") * F.col(value)) / F.sum("weight")

@@ -6,18 +6,23 @@ from their shuffles, which is the shape in which adaptive execution splits hot k
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from onblock.functions.columns import row_sum
+from onblock.functions.numbers import zero_if_null
 from onblock.sources.scratch import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+# Spark holds each field in eight bytes, and a row costs about two fields more.
+_FIELD_BYTES = 8
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a stored lookup and mark it for broadcast if it fits into ``limit_bytes``."""
-    size = lookup.selectExpr(_bytes_in_memory(lookup)).first()[0]
+    size = lookup.agg(_bytes_in_memory(lookup)).first()[0]
     return _hinted(lookup, size <= limit_bytes)
 
 
@@ -32,25 +37,24 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equally named ``keys``, where null matches null."""
     renamed = {key: f"right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _bytes_in_memory(rows: DataFrame) -> str:
-    """An aggregate for the uncompressed size: eight bytes per field, plus the text itself."""
+def _bytes_in_memory(rows: DataFrame) -> Column:
+    """An aggregate for the uncompressed size, which the size of Parquet files does not reveal."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise TypeError("only lookups without nested columns can be measured")
     text_bytes = [
-        f"coalesce(octet_length({field.name}), 0)"
+        zero_if_null(F.octet_length(field.name))
         for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType))
+        if isinstance(field.dataType, StringType | BinaryType)
     ]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *text_bytes])
-    return f"coalesce(sum({row_bytes}), 0)"
+    fixed_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 2))
+    return zero_if_null(F.sum(row_sum([fixed_bytes, *text_bytes])))
 
 
 def _hinted(lookup: DataFrame, fits: bool) -> DataFrame:
     threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     broadcasts_allowed = not threshold.startswith("-")
-    return F.broadcast(lookup) if fits and broadcasts_allowed else lookup
+    return F.broadcast(lookup) if fits and broadcasts_allowed else lookup.hint("merge")

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from onblock.functions.formulas import named
+from pyspark.sql import functions as F
 
 
 def greatest_per_key(
@@ -16,9 +15,10 @@ def greatest_per_key(
     would gather all versions of a hot key in one task. ``count_as`` adds their number as a column.
     """
     compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    counted = [f"versions AS {count_as}"] if count_as else []
+    in_original_order = [name if name in keys else f"winner.{name}" for name in rows.columns]
+    counted = [F.col("versions").alias(count_as)] if count_as else []
     return (
         rows.groupBy(*keys)
-        .agg(*named(winner=f"max(struct({', '.join(compared)}))", versions="count(*)"))
-        .selectExpr(*(name if name in keys else f"winner.{name}" for name in rows.columns), *counted)
+        .agg(F.max(F.struct(*compared)).alias("winner"), F.count("*").alias("versions"))
+        .select(*in_original_order, *counted)
     )

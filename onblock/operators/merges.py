@@ -3,9 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from onblock.sources.scratch import cached
 from onblock.sources.versioned import Change, VersionedTable
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -17,18 +16,18 @@ def merge_into(
     combine: Combine,
     marks: Mapping[str, Any] | None = None,
 ) -> None:
-    """Replace the touched partitions by ``combine(stored, arriving)``, in one commit with marks."""
+    """Replace the touched partitions by ``combine(stored, arriving)``, in one commit with marks.
+
+    ``arriving`` is read more than once, so store or cache it if it is costly to compute.
+    """
     base = table.snapshot()
-    with cached(arriving):
-        touched = table.partitions_in(arriving)
-        if touched:
-            stored = table.read_folders(base.folders_in(touched))
-            added = table.stage(combine(stored, arriving))
-            table.commit(Change(base, added, replaced=touched, marks=marks or {}))
+    if touched := table.partitions_in(arriving):
+        added = table.stage(combine(table.read_folders(base.folders_in(touched)), arriving))
+        table.commit(Change(base, added, replaced=touched, marks=marks or {}))
 
 
 def upsert(
-    table: VersionedTable, arriving: DataFrame, keys: Sequence[str], keep: str = "true"
+    table: VersionedTable, arriving: DataFrame, keys: Sequence[str], keep: Column | None = None
 ) -> None:
     """Let each arriving row replace the stored rows of its key, which must not be null.
 
@@ -37,7 +36,8 @@ def upsert(
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
         untouched = stored.join(rows.select(*keys), list(keys), "anti")
-        return untouched.unionByName(rows.where(keep).selectExpr(*stored.columns))
+        kept = rows if keep is None else rows.where(keep)
+        return untouched.unionByName(kept.select(*stored.columns))
 
     merge_into(table, arriving, combine)
 
@@ -53,6 +53,4 @@ def unseen(table: VersionedTable, arriving: DataFrame, key: str) -> DataFrame:
 
 def append_unseen(table: VersionedTable, arriving: DataFrame, key: str) -> None:
     """Append the `unseen` rows. Repeating this changes nothing."""
-    base = table.snapshot()
-    if added := table.stage(unseen(table, arriving, key)):
-        table.commit(Change(base, added))
+    table.append(unseen(table, arriving, key))

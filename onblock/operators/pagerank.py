@@ -3,8 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named
+from onblock.functions.numbers import zero_if_null
 from onblock.sources.scratch import materialize, materialize_and_measure
 
 # Steps planned as one query, within which the links are shuffled only once.
@@ -12,7 +13,9 @@ STEPS_PER_CHECKPOINT = 6
 MAX_CHECKPOINTS = 100
 
 
-def weighted_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def weighted_pagerank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
     """Score the nodes of ``links`` (``source``, ``target``, positive ``weight``).
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. Scores add up to 1 and each is
@@ -20,16 +23,11 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
     score among all nodes. Only a few totals per checkpoint ever leave the executors.
     """
     links = materialize(links)
-    ends = "stack(2, source, 0 * weight, weight, target, weight, 0 * weight)"
     nodes, totals = materialize_and_measure(
-        links.selectExpr(f"{ends} AS (node, weight_in, weight_out)")
-        .groupBy("node")
-        .agg(*named(weight_in="sum(weight_in)", weight_out="sum(weight_out)")),
-        all="count(*)",
-        passed_on="count_if(weight_out > 0)",
+        _nodes(links), all=F.count("*"), passed_on=F.count_if(F.col("weight_out") > 0)
     )
-    node_count = totals["all"]
-    scores = nodes.selectExpr("node", "1D AS score")
+    node_count, score = totals["all"], F.col("score")
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
     if not node_count:
         return nodes.join(scores, "node")
 
@@ -43,36 +41,55 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
             scores = _step(shares, scores, damping, evenly)
         scores, totals = materialize_and_measure(
             scores,
-            all="sum(score)",
-            passed_on="sum(IF(has_links, score, 0))",
-            change="max(abs(score / previous - 1))",
+            all=F.sum(score),
+            passed_on=F.sum(F.when(F.col("has_links"), score)),
+            change=F.max(F.abs(score / F.col("previous") - 1)),
         )
         if totals["change"] <= small_enough:
-            return nodes.join(scores.selectExpr("node", f"score / {totals['all']}D AS score"), "node")
+            return nodes.join(scores.select("node", (score / totals["all"]).alias("score")), "node")
     raise ArithmeticError(f"PageRank still changes by {totals['change']:.1e} per step")
 
 
+def _nodes(links: DataFrame) -> DataFrame:
+    """Every node at either end of a link, with the weight that points to it and away from it."""
+    is_target, weight = F.col("end") == "target", F.col("weight")
+    return (
+        links.unpivot("weight", ["source", "target"], "end", "node")
+        .groupBy("node")
+        .agg(
+            zero_if_null(F.sum(F.when(is_target, weight))).alias("weight_in"),
+            zero_if_null(F.sum(F.when(~is_target, weight))).alias("weight_out"),
+        )
+    )
+
+
 def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link's share of its source's score, plus an empty loop that keeps every node present."""
-    real = links.join(nodes.selectExpr("node AS source", "weight_out"), "source").selectExpr(
-        "source", "target", "weight / weight_out AS share", "boolean(NULL) AS has_links"
+    """Each link's share of its source's score, plus an empty loop that keeps every node present.
+
+    Only the loops have a value for ``has_links``.
+    """
+    sources, weight_out = nodes.withColumnRenamed("node", "source"), F.col("weight_out")
+    real = links.join(sources, "source").select(
+        "source", "target", (F.col("weight") / weight_out).alias("share")
     )
-    loops = nodes.selectExpr(
-        "node AS source", "node AS target", "0D AS share", "weight_out > 0 AS has_links"
+    loops = sources.select(
+        "source",
+        F.col("source").alias("target"),
+        F.lit(0.0).alias("share"),
+        (weight_out > 0).alias("has_links"),
     )
-    return real.unionByName(loops)
+    return real.unionByName(loops, allowMissingColumns=True)
 
 
 def _step(shares: DataFrame, scores: DataFrame, damping: float, evenly: float) -> DataFrame:
+    score = F.col("score")
     return (
-        shares.join(scores.selectExpr("node AS source", "score"), "source")
-        .groupBy(*named(node="target"))
+        shares.join(scores.select(F.col("node").alias("source"), score), "source")
+        .groupBy(F.col("target").alias("node"))
         .agg(
-            *named(
-                score=f"{evenly}D + {damping}D * sum(share * score)",
-                previous="max(nvl2(has_links, score, NULL))",
-                has_links="any(has_links)",
-            )
+            (evenly + damping * F.sum(F.col("share") * score)).alias("score"),
+            F.max(F.when(F.isnotnull("has_links"), score)).alias("previous"),
+            F.bool_or("has_links").alias("has_links"),
         )
     )
 

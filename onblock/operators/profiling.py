@@ -1,11 +1,13 @@
 """Exact per-column statistics of any table of numbers and text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from onblock.functions.formulas import named, null_if_missing
+from onblock.functions.columns import aliased
+from onblock.functions.numbers import null_if_missing, zero_if_null
 from onblock.operators.stacking import stacked
 
 
@@ -18,34 +20,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
     texts = [name for name in table.columns if name not in numbers]
-    number = null_if_missing("value")
-    number_statistics = {
-        "nan_count": "sum(IF(isnan(value), times, 0))",
-        "distinct_count": f"count({number})",
-        "min_value": f"min({number})",
-        "max_value": f"max({number})",
-        "mean_value": f"sum({number} * times) / sum(nvl2({number}, times, NULL))",
-        "max_length": "int(NULL)",
-    }
-    text_statistics = {
-        "nan_count": "0L",
-        "distinct_count": "count(value)",
-        **dict.fromkeys(("min_value", "max_value", "mean_value"), "double(NULL)"),
-        "max_length": "max(length(value))",
-    }
-    kinds = [(numbers, "double", number_statistics), (texts, "string", text_statistics)]
+    kinds = [(numbers, "double", _number_statistics()), (texts, "string", _text_statistics())]
     return stacked(
-        _value_counts(table, columns, kind)
-        .groupBy("place")
-        .agg(
-            *named(
-                column_name=f"array({', '.join(map(repr, columns))})[place]",
-                row_count="sum(times)",
-                null_count="sum(IF(value IS NULL, times, 0))",
-                **statistics,
-            )
-        )
-        .drop("place")
+        _profile(_value_counts(table, columns, kind), columns, statistics)
         for columns, kind, statistics in kinds
         if columns
     )
@@ -53,14 +30,50 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def _value_counts(table: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     """How many ``times`` each ``value`` occurs in the column at each ``place``."""
-    values = ", ".join(f"{kind}({column})" for column in columns)
+    values = F.array(*(F.col(column).cast(kind) for column in columns))
     counts = (
-        table.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        table.select(F.posexplode(values).alias("place", "value"))
         .groupBy("place", "value")
-        .agg(*named(times="count(*)"))
+        .agg(F.count("*").alias("times"))
     )
     # A null that occurs zero times keeps a column in the result when the table is empty.
-    no_values = table.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) AS place", f"{kind}(NULL) AS value", "0L AS times"
+    no_values = table.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("place"), F.lit(0).alias("times")
+    )
+    return counts.unionByName(no_values, allowMissingColumns=True)
+
+
+def _profile(
+    value_counts: DataFrame, columns: Sequence[str], statistics: Mapping[str, Column]
+) -> DataFrame:
+    column_name = F.get(F.lit(list(columns)), "place").alias("column_name")
+    return value_counts.groupBy(column_name).agg(
+        F.sum("times").alias("row_count"),
+        _rows_where(F.isnull("value")).alias("null_count"),
+        *aliased(statistics),
     )
-    return counts.unionByName(no_values)
+
+
+def _number_statistics() -> dict[str, Column]:
+    number = null_if_missing("value")
+    return {
+        "nan_count": _rows_where(F.isnan("value")),
+        "distinct_count": F.count(number),
+        "min_value": F.min(number),
+        "max_value": F.max(number),
+        "mean_value": F.try_divide(F.sum(number * F.col("times")), _rows_where(number.isNotNull())),
+        "max_length": F.lit(None).cast("int"),
+    }
+
+
+def _text_statistics() -> dict[str, Column]:
+    return {
+        "nan_count": F.lit(0).cast("bigint"),
+        "distinct_count": F.count("value"),
+        **dict.fromkeys(("min_value", "max_value", "mean_value"), F.lit(None).cast("double")),
+        "max_length": F.max(F.length("value")),
+    }
+
+
+def _rows_where(condition: Column) -> Column:
+    return zero_if_null(F.sum(F.when(condition, F.col("times"))))

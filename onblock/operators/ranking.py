@@ -1,72 +1,73 @@
 """Ranks and top-k lists.
 
-`rank_few` sorts in one task and suits sets that stay small, such as airlines. `value_positions`
-and `dense_rank_many` work on a histogram and suit sets that grow, such as airports or records.
+`rank_few` sorts the rows themselves and suits sets that stay small, such as airlines. The others
+rank distinct two-decimal values and suit sets that grow, such as airports or records.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import EARLIER_ROWS, named, over
+from onblock.functions.columns import ColumnOrName
 from onblock.operators.joins import join_null_safe
 
 # A block of this width holds at most 10,000 different two-decimal values.
 BLOCK_WIDTH = 100
 
 
-def rank_few(groups: DataFrame, name: str, order: str, within: Sequence[str] = ()) -> DataFrame:
+def rank_few(
+    groups: DataFrame, name: str, order: ColumnOrName, within: Sequence[str] = ()
+) -> DataFrame:
     """Add the rank by ``order`` as column ``name``; ties share a rank and leave gaps (1, 1, 3)."""
-    return groups.selectExpr("*", f"rank() {over(within, order)} AS {name}")
+    return groups.withColumn(name, F.rank().over(Window.partitionBy(*within).orderBy(order)))
+
+
+def dense_rank_many(
+    stored: DataFrame, name: str, average: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the rank by a two-decimal ``average``, highest first, with ties and no gaps (1, 1, 2).
+
+    The window sees only the distinct averages, a hundred per minute of their range however many
+    rows share them. The rows are read twice, so pass a stored table.
+    """
+    highest_first = Window.partitionBy(*within).orderBy(F.desc(average))
+    averages = stored.select(*within, average).distinct()
+    ranks = averages.withColumn(name, F.dense_rank().over(highest_first))
+    return join_null_safe(stored, ranks, [*within, average])
 
 
 def value_positions(histogram: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """Place each two-decimal value of a histogram among the others, highest first.
+    """Place each two-decimal value of a histogram among the others, however wide their range.
 
     ``histogram`` has one row per ``within`` and ``value``, with its ``row_count``. The result has
-    the ``rows_above`` and distinct ``values_above`` each value, and the group's ``rows_in_all``.
-    Values are counted off in blocks, in parallel; only one row per block meets in a single task.
+    the ``rows_above`` each value and the group's ``rows_in_all``. Values are counted off in blocks,
+    in parallel; only one row per block meets in a single task.
     """
-    blocked = histogram.selectExpr("*", f"floor({value} / {BLOCK_WIDTH}) AS block")
-    higher_blocks = over(within, "block DESC", EARLIER_ROWS)
+    blocked = histogram.withColumn("block", F.floor(F.col(value) / BLOCK_WIDTH))
+    group = Window.partitionBy(*within)
+    down_to_block = F.sum("block_rows").over(group.orderBy(F.desc("block")))
     blocks = (
         blocked.groupBy(*within, "block")
-        .agg(*named(block_rows="sum(row_count)", block_values="count(row_count)"))
-        .selectExpr(
-            *within,
-            "block",
-            f"coalesce(sum(block_rows) {higher_blocks}, 0) AS rows_before",
-            f"coalesce(sum(block_values) {higher_blocks}, 0) AS values_before",
-            f"sum(block_rows) {over(within)} AS rows_in_all",
-        )
+        .agg(F.sum("row_count").alias("block_rows"))
+        .withColumn("rows_in_higher_blocks", down_to_block - F.col("block_rows"))
+        .withColumn("rows_in_all", F.sum("block_rows").over(group))
     )
-    higher_values = over([*within, "block"], f"{value} DESC", EARLIER_ROWS)
-    return join_null_safe(blocked, blocks, [*within, "block"]).selectExpr(
+    in_block = Window.partitionBy(*within, "block").orderBy(F.desc(value))
+    higher_in_block = F.sum("row_count").over(in_block) - F.col("row_count")
+    return join_null_safe(blocked, blocks, [*within, "block"]).select(
         *within,
         value,
-        f"rows_before + coalesce(sum(row_count) {higher_values}, 0) AS rows_above",
-        f"values_before + count(*) {higher_values} AS values_above",
+        (F.col("rows_in_higher_blocks") + higher_in_block).alias("rows_above"),
         "rows_in_all",
     )
 
 
-def dense_rank_many(
-    stored: DataFrame, name: str, value: str, within: Sequence[str] = ()
+def top(
+    rows: DataFrame, count: int, order: Sequence[ColumnOrName], show: Sequence[str]
 ) -> DataFrame:
-    """Add the rank by a two-decimal ``value``, highest first, with ties and no gaps (1, 1, 2).
-
-    The rows are never sorted, but they are read more than once, so pass a stored table.
-    """
-    histogram = stored.groupBy(*within, value).agg(*named(row_count="count(*)"))
-    ranks = value_positions(histogram, value, within).selectExpr(
-        *within, value, f"int(values_above + 1) AS {name}"
-    )
-    return join_null_safe(stored, ranks, [*within, value])
-
-
-def top(rows: DataFrame, count: int, order: Sequence[Column | str], show: Sequence[str]) -> DataFrame:
     """The first ``count`` rows by ``order``. Each task keeps only its own best; nothing is sorted.
 
     End ``order`` with enough columns to settle ties, or the cut differs from run to run.
     """
-    return rows.orderBy(*order).limit(count).selectExpr(*show)
+    return rows.orderBy(*order).limit(count).select(*show)

@@ -7,40 +7,45 @@ groups, an incremental refresh and a stream, all with identical results.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import hundredths, mean_of_hundredths, named, over, percent, summed
+from onblock.functions.columns import summed
+from onblock.functions.numbers import hundredths, mean_of_hundredths, percent
 from onblock.schema import SHARED_CAUSES
 
-KPI_TOTALS = {
-    "row_count": "count(*)",
-    "flights": "sum(arr_flights)",
-    "delay_mins": "sum(arr_delay)",
-    "cancellations": "sum(arr_cancelled)",
-    "delay_hundredths": f"sum({hundredths('avg_delay_per_flight')})",
-    "on_time_hundredths": f"sum({hundredths('on_time_pct')})",
-    "cancellation_hundredths": f"sum({hundredths('cancellation_rate')})",
+# Each total and the Silver column that it adds up: measures as they are, rates in hundredths.
+_MEASURE_TOTALS = {
+    "flights": "arr_flights",
+    "delay_mins": "arr_delay",
+    "cancellations": "arr_cancelled",
 }
-SHARE_TOTALS = {
-    f"{cause}_hundredths": f"sum({hundredths(f'pct_{cause}_delay')})" for cause in SHARED_CAUSES
+_RATE_TOTALS = {
+    "delay_hundredths": "avg_delay_per_flight",
+    "on_time_hundredths": "on_time_pct",
+    "cancellation_hundredths": "cancellation_rate",
+    **{f"{cause}_hundredths": f"pct_{cause}_delay" for cause in SHARED_CAUSES},
 }
-ALL_TOTALS = {**KPI_TOTALS, **SHARE_TOTALS}
 
+# The six published figures and the total behind each.
 KPIS = {
-    "total_flights": "round(flights)",
-    "total_delay_mins": "round(delay_mins)",
-    "total_cancellations": "round(cancellations)",
-    "avg_delay_per_flight": mean_of_hundredths("delay_hundredths", "row_count"),
-    "avg_on_time_pct": mean_of_hundredths("on_time_hundredths", "row_count"),
-    "avg_cancellation_rate": mean_of_hundredths("cancellation_hundredths", "row_count"),
+    "total_flights": "flights",
+    "total_delay_mins": "delay_mins",
+    "total_cancellations": "cancellations",
+    "avg_delay_per_flight": "delay_hundredths",
+    "avg_on_time_pct": "on_time_hundredths",
+    "avg_cancellation_rate": "cancellation_hundredths",
 }
 
+KPI_TOTALS = ("row_count", *KPIS.values())
+SHARE_TOTALS = tuple(f"{cause}_hundredths" for cause in SHARED_CAUSES)
+
 
 def total_columns(rows: DataFrame, totals: Iterable[str] = KPI_TOTALS) -> list[Column]:
     """The aggregates that add up ``rows``, which are Silver records or finer totals."""
     if "row_count" in rows.columns:
         return summed(totals)
-    return named(**{total: ALL_TOTALS[total] for total in totals})
+    return [_total_of_records(total).alias(total) for total in totals]
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], totals: Iterable[str] = KPI_TOTALS) -> DataFrame:
@@ -48,13 +53,19 @@ def add_up(rows: DataFrame, keys: Sequence[str], totals: Iterable[str] = KPI_TOT
     return rows.groupBy(*keys).agg(*total_columns(rows, totals))
 
 
+def kpi(name: str) -> Column:
+    """One of the `KPIS` of a row that holds totals."""
+    total = KPIS[name]
+    return F.round(total) if total in _MEASURE_TOTALS else mean_of_hundredths(total, "row_count")
+
+
 def kpi_columns(*names: str) -> list[Column]:
-    """The named KPIs, or all six, of rows that hold totals."""
-    return named(**{name: KPIS[name] for name in names or KPIS})
+    """The named `KPIS`, or all six, of rows that hold totals."""
+    return [kpi(name).alias(name) for name in names or KPIS]
 
 
 def kpis_by(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
-    """The named KPIs, or all six, per ``keys`` of Silver records or finer totals."""
+    """The named `KPIS`, or all six, per ``keys`` of Silver records or finer totals."""
     return add_up(rows, keys).select(*keys, *kpi_columns(*names))
 
 
@@ -62,13 +73,23 @@ def with_yearly_changes(yearly: DataFrame, within: Sequence[str] = ()) -> DataFr
     """Compare each year's published averages with those of the latest earlier year present.
 
     Adds ``previous_year``, the delay's change in percent and the punctuality's change in points.
+    ``yearly`` has one row per ``within`` and year, so the window stays tiny.
     """
-    by_year = over(within, "year")
-    previous_delay = f"lag(avg_delay_per_flight) {by_year}"
-    delay_change = percent(f"avg_delay_per_flight - {previous_delay}", previous_delay)
-    return yearly.selectExpr(
-        "*",
-        f"lag(year) {by_year} AS previous_year",
-        f"round({delay_change}, 2) AS yoy_delay_change_pct",
-        f"round(avg_on_time_pct - lag(avg_on_time_pct) {by_year}, 2) AS yoy_on_time_change",
+    by_year = Window.partitionBy(*within).orderBy("year")
+    delay, on_time = F.col("avg_delay_per_flight"), F.col("avg_on_time_pct")
+    previous_delay = F.lag(delay).over(by_year)
+    return yearly.withColumns(
+        {
+            "previous_year": F.lag("year").over(by_year),
+            "yoy_delay_change_pct": F.round(percent(delay - previous_delay, previous_delay), 2),
+            "yoy_on_time_change": F.round(on_time - F.lag(on_time).over(by_year), 2),
+        }
     )
+
+
+def _total_of_records(total: str) -> Column:
+    if total == "row_count":
+        return F.count("*")
+    if total in _MEASURE_TOTALS:
+        return F.sum(_MEASURE_TOTALS[total])
+    return F.sum(hundredths(_RATE_TOTALS[total]))

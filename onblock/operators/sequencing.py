@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.formulas import EARLIER_ROWS, ROWS_SO_FAR, named, over
+from onblock.functions.numbers import zero_if_null
 from onblock.operators.joins import join_null_safe
 from onblock.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    counted: str,
+    counted: Column,
     carried: Sequence[str],
     slices: int | None = None,
 ) -> DataFrame:
@@ -29,43 +29,43 @@ def in_sequence(
     """
     sorting = [*keys, *order]
     cut = rows.repartitionByRange(slices, *sorting) if slices else rows.repartitionByRange(*sorting)
-    piece = [*keys, "slice"]
-    ordering = ", ".join(order)
-    itself = f"struct({', '.join(carried)})"
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     walked = materialize(
-        cut.withColumn("slice", F.spark_partition_id()).selectExpr(
-            "*",
-            f"count_if({counted}) {over(piece, ordering, ROWS_SO_FAR)} AS count_in_slice",
-            f"lead({itself}) {over(piece, ordering)} AS next_in_slice",
+        cut.withColumn("slice", F.spark_partition_id()).withColumns(
+            {
+                "count_in_slice": F.count_if(counted).over(in_slice),
+                "next_in_slice": F.lead(F.struct(*carried)).over(in_slice),
+            }
         )
     )
     # At most two rows per slice, however large the table is.
-    mends = F.broadcast(_across_slices(walked, keys, order, itself))
-    return join_null_safe(walked, mends, piece, "left").selectExpr(
+    mends = F.broadcast(_across_slices(walked, keys, order, carried))
+    return join_null_safe(walked, mends, [*keys, "slice"], "left").select(
         *rows.columns,
-        "count_in_slice + coalesce(count_before, 0) AS running_count",
-        "coalesce(next_in_slice, next_slice_start) AS successor",
+        (F.col("count_in_slice") + zero_if_null("count_before")).alias("running_count"),
+        F.coalesce("next_in_slice", "next_slice_start").alias("successor"),
     )
 
 
 def _across_slices(
-    walked: DataFrame, keys: Sequence[str], order: Sequence[str], itself: str
+    walked: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """For the keys at the ends of each slice: what came in earlier slices and what comes next."""
-    row = f"struct({', '.join([*keys, *order])}, {itself} AS itself, count_in_slice)"
+    row = F.struct(*keys, *order, F.struct(*carried).alias("carried"), "count_in_slice")
     ends = (
         walked.groupBy("slice")
-        .agg(*named(ends=f"array(min({row}), max({row}))"))
-        .selectExpr("slice", "posexplode(ends) AS (is_last, row)")
-        .selectExpr("slice", "is_last", "row.*")
+        .agg(F.array(F.min(row), F.max(row)).alias("ends"))
+        .select("slice", F.posexplode("ends").alias("is_last", "row"))
+        .select("slice", "is_last", "row.*")
     )
+    by_slice = Window.partitionBy(*keys).orderBy("slice")
     return (
         ends.groupBy(*keys, "slice")
-        .agg(*named(start="min_by(itself, is_last)", total="max(count_in_slice)"))
-        .selectExpr(
+        .agg(F.min_by("carried", "is_last").alias("start"), F.max("count_in_slice").alias("total"))
+        .select(
             *keys,
             "slice",
-            f"sum(total) {over(keys, 'slice', EARLIER_ROWS)} AS count_before",
-            f"lead(start) {over(keys, 'slice')} AS next_slice_start",
+            (F.sum("total").over(by_slice) - F.col("total")).alias("count_before"),
+            F.lead("start").over(by_slice).alias("next_slice_start"),
         )
     )
