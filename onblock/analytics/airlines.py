@@ -1,9 +1,11 @@
 """Airlines compared with one another and with their own past."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.analytics.cells import cells, monthly_cells, months_between
-from onblock.functions.formulas import ROWS_SO_FAR, all_present, named, over, percent, ratio
+from onblock.analytics.cells import cells, delay_over, monthly_cells, months_around
+from onblock.functions.columns import all_present, as_rows
+from onblock.functions.numbers import percent, ratio, zero_if_null
 from onblock.operators.chains import follow_to_roots
 from onblock.operators.ranking import rank_few
 from onblock.operators.rollup import add_up, kpi_columns, kpis_by, total_columns
@@ -16,79 +18,85 @@ def weighted_ranking(silver: DataFrame) -> DataFrame:
     The published average gives a month with ten flights the same say as one with ten thousand.
     """
     totals = silver.groupBy(*AIRLINE).agg(
-        *total_columns(silver), *named(late="sum(arr_del15)", diverted="sum(arr_diverted)")
+        *total_columns(silver),
+        F.sum("arr_del15").alias("late"),
+        F.sum("arr_diverted").alias("diverted"),
     )
     figures = totals.select(
         *AIRLINE,
-        *named(
-            total_flights="flights",
-            weighted_delay="delay_mins / flights",
-            late_pct=percent("late", "flights"),
-            cancelled_pct=percent("cancellations", "flights"),
-            diverted_pct=percent("diverted", "flights"),
-        ),
+        F.col("flights").alias("total_flights"),
+        ratio("delay_mins", "flights").alias("weighted_delay"),
+        percent("late", "flights").alias("late_pct"),
+        percent("cancellations", "flights").alias("cancelled_pct"),
+        percent("diverted", "flights").alias("diverted_pct"),
         *kpi_columns("avg_delay_per_flight"),
     )
     return (
         figures.transform(rank_few, "weighted_rank", "weighted_delay")
         .transform(rank_few, "performance_rank", "avg_delay_per_flight")
-        .selectExpr("*", "performance_rank - weighted_rank AS places_gained")
+        .withColumn("places_gained", F.col("performance_rank") - F.col("weighted_rank"))
     )
 
 
 def ranking_by_year(silver: DataFrame) -> DataFrame:
     """Each year's ranking of airline codes, and the places gained on the calendar year before."""
     keys = ["year", "carrier"]
-    yearly = kpis_by(silver.where(all_present(*keys)), keys, "total_flights", "avg_delay_per_flight")
-    history = over(["carrier"], "year")
-    previous_rank = f"IF(lag(year) {history} + 1 = year, lag(performance_rank) {history}, NULL)"
+    history = Window.partitionBy("carrier").orderBy("year")
+    flew_last_year = F.lag("year").over(history) + 1 == F.col("year")
+    previous_rank = F.when(flew_last_year, F.lag("performance_rank").over(history))
     return (
-        rank_few(yearly, "performance_rank", "avg_delay_per_flight", within=["year"])
-        .selectExpr("*", f"{previous_rank} AS previous_rank")
-        .selectExpr("*", "previous_rank - performance_rank AS places_gained")
+        kpis_by(silver.where(all_present(*keys)), keys, "total_flights", "avg_delay_per_flight")
+        .transform(rank_few, "performance_rank", "avg_delay_per_flight", within=["year"])
+        .withColumn("previous_rank", previous_rank)
+        .withColumn("places_gained", F.col("previous_rank") - F.col("performance_rank"))
     )
 
 
 def monthly_trends(silver: DataFrame) -> DataFrame:
     """Each airline's monthly delay beside the month before, a year before and the year to date."""
 
-    def delay_months_ago(months: int) -> str:
-        return f"max(delay) {over(['carrier'], 'month_no', months_between(-months, -months))}"
+    def delay_months_ago(months: int) -> Column:
+        return F.max("delay").over(months_around(["carrier"], -months, -months))
 
-    year_so_far = over(["carrier", "year"], "month", ROWS_SO_FAR)
-    return monthly_cells(silver, ["carrier"]).selectExpr(
+    return monthly_cells(silver, ["carrier"]).select(
         "carrier",
         "year",
         "month",
-        "flights AS total_flights",
-        "delay AS delay_per_flight",
-        f"{delay_months_ago(1)} AS prev_month_delay",
-        f"{delay_months_ago(12)} AS prev_year_delay",
-        f"sum(delay_mins) {year_so_far} / sum(flights) {year_so_far} AS ytd_delay",
+        F.col("flights").alias("total_flights"),
+        F.col("delay").alias("delay_per_flight"),
+        delay_months_ago(1).alias("prev_month_delay"),
+        delay_months_ago(12).alias("prev_year_delay"),
+        delay_over(Window.partitionBy("carrier", "year").orderBy("month")).alias("ytd_delay"),
     )
 
 
 def costliest_airports(silver: DataFrame, count: int = 3) -> DataFrame:
     """For each airline, the ``count`` airports where it loses the most delay minutes.
 
-    The airline's total rides along as place 0, so one scan serves both. Spark applies the cut in
-    every task before the shuffle, so a large network never gathers in one place.
+    The airline's total rides along in front of its airports, so one scan serves both. Spark applies
+    the cut in every task before the shuffle, so a large network never gathers in one place.
     """
-    most_minutes_first = over(["carrier"], "airport IS NOT NULL, total_delay_mins DESC, airport")
-    airline_total = f"max(IF(place = 0, total_delay_mins, NULL)) {over(['carrier'])}"
+    airline, minutes = Window.partitionBy("carrier"), F.col("total_delay_mins")
+    total_then_costliest = airline.orderBy(F.isnotnull("airport"), minutes.desc(), "airport")
     return (
         silver.where(all_present(*SERVICE))
         .groupingSets([SERVICE, ["carrier"]], *SERVICE)
-        .agg(*named(total_flights="sum(arr_flights)", total_delay_mins="sum(arr_delay)"))
-        .selectExpr("*", f"row_number() {most_minutes_first} AS position")
-        .where(f"position <= {count + 1}")
-        .selectExpr(*SERVICE, "position - 1 AS place", "total_flights", "total_delay_mins")
-        .selectExpr(
-            "*",
-            "total_delay_mins / total_flights AS delay_per_flight",
-            f"{ratio('total_delay_mins', airline_total)} AS share_of_airline_delay",
+        .agg(
+            F.sum("arr_flights").alias("total_flights"),
+            F.sum("arr_delay").alias("total_delay_mins"),
+        )
+        .withColumn("position", F.row_number().over(total_then_costliest))
+        .where(F.col("position") <= count + 1)
+        .withColumn("airline_mins", F.min_by(minutes, "position").over(airline))
+        .where(F.col("position") > 1)
+        .select(
+            *SERVICE,
+            (F.col("position") - 1).alias("place"),
+            "total_flights",
+            minutes,
+            ratio(minutes, "total_flights").alias("delay_per_flight"),
+            ratio(minutes, "airline_mins").alias("share_of_airline_delay"),
         )
-        .where("place > 0")
     )
 
 
@@ -98,26 +106,24 @@ def against_airport_peers(silver: DataFrame) -> DataFrame:
     A ``delay_ratio`` below 1 means that it did better than its network would lead one to expect.
     Its peers' figures are the airport's totals less its own, so no pairs of airlines are formed.
     """
-    same_place_and_time = over(["airport", "month_no"])
-    peer_delay = ratio(
-        f"sum(delay_mins) {same_place_and_time} - delay_mins",
-        f"sum(flights) {same_place_and_time} - flights",
-    )
+
+    def of_peers(total: str) -> Column:
+        return F.sum(total).over(Window.partitionBy("month_no", "airport")) - F.col(total)
+
+    peer_delay = F.col("peer_delay")
     return (
         monthly_cells(silver, SERVICE)
-        .selectExpr("*", f"{peer_delay} AS peer_delay")
-        .where("peer_delay IS NOT NULL")
+        .withColumn("peer_delay", ratio(of_peers("delay_mins"), of_peers("flights")))
+        .where(peer_delay.isNotNull())
         .groupBy("carrier")
         .agg(
-            *named(
-                compared_cells="count(*)",
-                better_cells="count_if(delay < peer_delay)",
-                total_flights="sum(flights)",
-                actual_mins="sum(delay_mins)",
-                expected_mins="sum(flights * peer_delay)",
-            )
+            F.count("*").alias("compared_cells"),
+            F.count_if(F.col("delay") < peer_delay).alias("better_cells"),
+            F.sum("flights").alias("total_flights"),
+            F.sum("delay_mins").alias("actual_mins"),
+            F.sum(F.col("flights") * peer_delay).alias("expected_mins"),
         )
-        .selectExpr("*", f"{ratio('actual_mins', 'expected_mins')} AS delay_ratio")
+        .withColumn("delay_ratio", ratio("actual_mins", "expected_mins"))
     )
 
 
@@ -127,38 +133,25 @@ def yearly_change_by_airline(silver: DataFrame) -> DataFrame:
     ``rate_effect`` comes from an airline getting better or worse and ``mix_effect`` from its share
     of flights changing. Over a year's airlines, the two add up to the whole change.
     """
-    # A year's figures serve twice: as its own "after" and as the next year's "before".
-    in_both_roles = cells(silver, ["year", "carrier"]).selectExpr(
-        "stack(2, bigint(year), 'after', year + 1L, 'before') AS (year, role)",
-        "carrier",
-        "flights",
-        "delay",
-    )
-    sides = in_both_roles.groupBy("year", "carrier").agg(
-        *named(
-            **{
-                f"{figure}_{role}": f"max(IF(role = '{role}', {figure}, NULL))"
-                for figure in ("flights", "delay")
-                for role in ("before", "after")
-            }
-        )
-    )
+
+    def share(flights: str) -> Column:
+        return zero_if_null(flights) / F.sum(flights).over(Window.partitionBy("year"))
+
+    share_before, share_after = F.col("share_before"), F.col("share_after")
+    delay_before, delay_after = F.col("delay_before"), F.col("delay_after")
     return (
-        sides.selectExpr(
-            "year",
+        _beside_previous_year(cells(silver, ["year", "carrier"]))
+        .select(
+            F.col("year").try_cast("int"),
             "carrier",
-            f"coalesce(flights_before, 0) / sum(flights_before) {over(['year'])} AS share_before",
-            f"coalesce(flights_after, 0) / sum(flights_after) {over(['year'])} AS share_after",
-            "coalesce(delay_before, delay_after) AS delay_before",
-            "coalesce(delay_after, delay_before) AS delay_after",
+            share("flights_before").alias("share_before"),
+            share("flights_after").alias("share_after"),
+            F.coalesce(delay_before, delay_after).alias("delay_before"),
+            F.coalesce(delay_after, delay_before).alias("delay_after"),
         )
         .where(all_present("share_before", "share_after"))
-        .selectExpr(
-            "int(year) AS year",
-            "* EXCEPT (year)",
-            "(delay_after - delay_before) * (share_before + share_after) / 2 AS rate_effect",
-            "(share_after - share_before) * (delay_before + delay_after) / 2 AS mix_effect",
-        )
+        .withColumn("rate_effect", (delay_after - delay_before) * (share_before + share_after) / 2)
+        .withColumn("mix_effect", (share_after - share_before) * (delay_before + delay_after) / 2)
     )
 
 
@@ -167,17 +160,34 @@ def ranking_after_mergers(silver: DataFrame, carriers: DataFrame) -> DataFrame:
 
     A code whose buyers form a loop has no final owner and stands for itself.
     """
-    bought = carriers.where("merged_into IS NOT NULL").select("carrier", "merged_into")
+    bought = carriers.where(F.isnotnull("merged_into")).select("carrier", "merged_into")
     owners = follow_to_roots(bought, "carrier", "merged_into")
-    members = add_up(silver.where("carrier IS NOT NULL"), ["carrier"]).join(owners, "carrier", "left")
-    groups = members.groupBy(*named(owner_code="coalesce(merged_into, carrier)")).agg(
-        *total_columns(members), *named(member_count="count(*)")
-    )
-    names = carriers.selectExpr("carrier AS owner_code", "carrier_name AS owner_name")
-    figures = groups.join(names, "owner_code", "left").select(
-        "owner_code",
-        "owner_name",
-        "member_count",
-        *kpi_columns("total_flights", "avg_delay_per_flight"),
+    members = add_up(silver.where(F.isnotnull("carrier")), ["carrier"])
+    names = carriers.select(*AIRLINE).toDF("owner_code", "owner_name")
+    return (
+        members.join(owners, "carrier", "left")
+        .groupBy(F.coalesce("merged_into", "carrier").alias("owner_code"))
+        .agg(*total_columns(members), F.count("*").alias("member_count"))
+        .join(names, "owner_code", "left")
+        .select(
+            *names.columns, "member_count", *kpi_columns("total_flights", "avg_delay_per_flight")
+        )
+        .transform(rank_few, "performance_rank", "avg_delay_per_flight")
     )
-    return rank_few(figures, "performance_rank", "avg_delay_per_flight")
+
+
+def _beside_previous_year(yearly: DataFrame) -> DataFrame:
+    """Flights and delay ``before`` and ``after`` each turn of the year, null where there were none.
+
+    A year's figures serve twice: as its own "after" and as the next year's "before".
+    """
+    year = F.col("year").cast("bigint")
+    roles = {"before": year + 1, "after": year}
+    in_both_roles = as_rows({"year": when, "role": F.lit(role)} for role, when in roles.items())
+    figures = [
+        F.max(F.when(F.col("role") == role, F.col(figure))).alias(f"{figure}_{role}")
+        for figure in ("flights", "delay")
+        for role in roles
+    ]
+    doubled = yearly.select(in_both_roles, "carrier", "flights", "delay")
+    return doubled.groupBy("year", "carrier").agg(*figures)

@@ -1,13 +1,15 @@
 """Airports by region, year and season, and through a collapse in traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.analytics.cells import cells, monthly_cells
-from onblock.functions.formulas import all_present, named, over, percent, ratio
-from onblock.functions.periods import MONTH_NO, VALID_MONTH, period_of
+from onblock.analytics.cells import cells, delay_over, monthly_cells
+from onblock.functions.columns import all_present
+from onblock.functions.numbers import percent, ratio, sum_where
+from onblock.functions.periods import is_valid_month, month_no, period_of
 from onblock.operators.joins import join_null_safe
 from onblock.operators.ranking import dense_rank_many
-from onblock.operators.rollup import KPIS, add_up, kpi_columns, kpis_by, with_yearly_changes
+from onblock.operators.rollup import add_up, kpi, kpi_columns, kpis_by, with_yearly_changes
 from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS
 from onblock.schema import AIRPORT
 from onblock.sources.scratch import materialize
@@ -20,16 +22,15 @@ def ranking_by_region(
 
     The region's own average includes its small airports. Airports without a region form one.
     """
-    located = materialize(
-        add_up(silver.where("airport IS NOT NULL"), ["airport"])
-        .join(airports.select(*AIRPORT, "region_name"), "airport", "left")
-        .select(*AIRPORT, "region_name", "flights", "row_count", "delay_hundredths")
+    totals = ["flights", "row_count", "delay_hundredths"]
+    by_airport = add_up(silver.where(F.isnotnull("airport")), ["airport"], totals)
+    places = airports.select(*AIRPORT, "region_name")
+    located = materialize(by_airport.join(places, "airport", "left"))
+    regions = add_up(located, ["region_name"], totals).select(
+        "region_name", kpi("avg_delay_per_flight").alias("region_avg_delay")
     )
-    regions = add_up(located, ["region_name"], ["row_count", "delay_hundredths"]).select(
-        "region_name", *named(region_avg_delay=KPIS["avg_delay_per_flight"])
-    )
-    major = located.where(f"flights >= {min_flights}").select(
-        *AIRPORT, "region_name", *kpi_columns("total_flights", "avg_delay_per_flight")
+    major = located.where(F.col("flights") >= min_flights).select(
+        *places.columns, *kpi_columns("total_flights", "avg_delay_per_flight")
     )
     ranked = dense_rank_many(major, "rank_in_region", "avg_delay_per_flight", ["region_name"])
     return join_null_safe(ranked, regions, ["region_name"]).select(
@@ -41,21 +42,22 @@ def yearly_trends(silver: DataFrame) -> DataFrame:
     """Every airport's yearly averages, compared with its latest earlier year."""
     keys = ["airport", "year"]
     figures = ["total_flights", "avg_delay_per_flight", "avg_on_time_pct"]
-    return with_yearly_changes(kpis_by(silver.where(all_present(*keys)), keys, *figures), ["airport"])
+    yearly = kpis_by(silver.where(all_present(*keys)), keys, *figures)
+    return with_yearly_changes(yearly, within=["airport"])
 
 
 def seasonality(silver: DataFrame) -> DataFrame:
     """Each airport's calendar months over all years; an index above 1 is worse than its average."""
-    airport = over(["airport"])
-    all_year = f"sum(delay_mins) {airport} / sum(flights) {airport}"
-    return cells(silver.where(VALID_MONTH), ["airport", "month"]).selectExpr(
+    airport = Window.partitionBy("airport")
+    worst_first = airport.orderBy(F.desc("delay"), "month")
+    return cells(silver.where(is_valid_month()), ["airport", "month"]).select(
         "airport",
         "month",
-        "flights AS total_flights",
-        "delay AS delay_per_flight",
-        f"{percent('cancellations', 'flights')} AS cancelled_pct",
-        f"{ratio('delay', all_year)} AS seasonal_index",
-        f"row_number() {over(['airport'], 'delay DESC, month')} = 1 AS is_peak",
+        F.col("flights").alias("total_flights"),
+        F.col("delay").alias("delay_per_flight"),
+        percent("cancellations", "flights").alias("cancelled_pct"),
+        ratio("delay", delay_over(airport)).alias("seasonal_index"),
+        (F.row_number().over(worst_first) == 1).alias("is_peak"),
     )
 
 
@@ -67,42 +69,41 @@ def slump_and_recovery(
     A month is measured against the same calendar month of the baseline year. Recovery is the first
     later month that reaches ``recovered_from`` of that level.
     """
-    reported = monthly_cells(silver.where(f"year >= {baseline_year}"), ["airport"])
-    same_month = ["airport", "month"]
-    in_baseline_year = f"year = {baseline_year}"
-    # A baseline month without a record one year later stands in for that month, with no flights.
-    compared = (
-        reported.repartition("airport")
-        .selectExpr(
-            *same_month,
-            f"IF({in_baseline_year}, year + 1, year) AS year",
-            f"IF({in_baseline_year}, 0, flights) AS flights",
-            f"max(IF({in_baseline_year}, flights, NULL)) {over(same_month)} AS baseline",
-            f"{in_baseline_year} AND any(year = {baseline_year + 1}) {over(same_month)} AS followed",
-        )
-        .where("baseline IS NOT NULL AND NOT followed")
-        .selectExpr("*", "flights / baseline AS level", f"{MONTH_NO} AS month_no")
-    )
-    in_slump_year = f"year = {baseline_year + 1}"
-    trough = f"min(IF({in_slump_year}, struct(level, month_no), NULL)) {over(['airport'])}"
-    is_recovered = f"month_no > trough.month_no AND level >= {recovered_from}D"
+    in_slump_year = F.col("year") == baseline_year + 1
+    lowest = F.min(F.when(in_slump_year, F.struct("level", "month_no")))
+    this_month, trough_month = F.col("month_no"), F.col("trough.month_no")
+    is_recovered = (this_month > trough_month) & (F.col("level") >= recovered_from)
+    trough, recovery = F.max(trough_month), F.min(F.when(is_recovered, this_month))
     return (
-        compared.selectExpr("*", f"{trough} AS trough")
+        _traffic_levels(silver, baseline_year)
+        .withColumn("trough", lowest.over(Window.partitionBy("airport")))
         .groupBy("airport")
         .agg(
-            *named(
-                baseline_flights=f"sum(IF({in_slump_year}, baseline, 0))",
-                trough_no="max(trough.month_no)",
-                trough_ratio="max(trough.level)",
-                recovery_no=f"min(IF({is_recovered}, month_no, NULL))",
-            )
-        )
-        .selectExpr(
-            "airport",
-            "baseline_flights",
-            f"{period_of('trough_no')} AS trough_period",
-            "trough_ratio",
-            f"{period_of('recovery_no')} AS recovery_period",
-            "recovery_no - trough_no AS months_to_recover",
+            sum_where(in_slump_year, "baseline").alias("baseline_flights"),
+            period_of(trough).alias("trough_period"),
+            F.max("trough.level").alias("trough_ratio"),
+            period_of(recovery).alias("recovery_period"),
+            (recovery - trough).alias("months_to_recover"),
         )
     )
+
+
+def _traffic_levels(silver: DataFrame, baseline_year: int) -> DataFrame:
+    """Each later month's ``baseline`` flights and the ``level`` that its own flights reach of them.
+
+    The year after the baseline is complete: where a month of it has no record, the baseline month's
+    row stands in for it, with no flights.
+    """
+    same_month = Window.partitionBy("airport", "month")
+    year, flights = F.col("year"), F.col("flights")
+    is_baseline = year == baseline_year
+    return (
+        monthly_cells(silver.where(year >= baseline_year), ["airport"])
+        .repartition("airport")
+        .withColumn("baseline", F.max(F.when(is_baseline, flights)).over(same_month))
+        .withColumn("has_next_year", F.some(year == baseline_year + 1).over(same_month))
+        .where(F.isnotnull("baseline") & ~(is_baseline & F.col("has_next_year")))
+        .withColumn("level", F.when(is_baseline, 0).otherwise(flights / F.col("baseline")))
+        .withColumn("year", F.greatest(year, F.lit(baseline_year + 1)))
+        .select("airport", "year", month_no().alias("month_no"), "baseline", "level")
+    )

@@ -1,27 +1,29 @@
 """What delays are blamed on, by the minutes that were reported for each cause."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, over, ratio, summed
+from onblock.functions.columns import as_rows, row_sum, summed
+from onblock.functions.numbers import ratio, sum_where
 from onblock.operators.ranking import rank_few
 from onblock.schema import CAUSE_COUNTS, CAUSE_MINUTES, CAUSES
 
 
 def totals_by_year(silver: DataFrame) -> DataFrame:
     """Each year's five causes by minutes, late flights and minutes per late flight."""
-    causes = ", ".join(f"'{cause}', {cause}_delay, {cause}_ct" for cause in CAUSES)
-    share = ratio("100 * delay_mins", f"sum(delay_mins) {over(['year'])}")
-    figures = (
+    causes = as_rows(
+        {"cause": F.lit(cause), "delay_mins": F.col(minutes), "late_flights": F.col(count)}
+        for cause, minutes, count in zip(CAUSES, CAUSE_MINUTES, CAUSE_COUNTS)
+    )
+    all_causes = F.sum("delay_mins").over(Window.partitionBy("year"))
+    return (
         silver.groupBy("year")
         .agg(*summed([*CAUSE_MINUTES, *CAUSE_COUNTS]))
-        .selectExpr("year", f"stack({len(CAUSES)}, {causes}) AS (cause, delay_mins, late_flights)")
-        .selectExpr(
-            "*",
-            f"{ratio('delay_mins', 'late_flights')} AS mins_per_late_flight",
-            f"{share} AS share_pct",
-        )
+        .select("year", causes)
+        .withColumn("mins_per_late_flight", ratio("delay_mins", "late_flights"))
+        .withColumn("share_pct", ratio(100 * F.col("delay_mins"), all_causes))
+        .transform(rank_few, "cause_rank", F.desc("delay_mins"), within=["year"])
     )
-    return rank_few(figures, "cause_rank", "delay_mins DESC", within=["year"])
 
 
 def measured_shares(silver: DataFrame) -> DataFrame:
@@ -29,21 +31,20 @@ def measured_shares(silver: DataFrame) -> DataFrame:
 
     Unlike in Gold, security is measured and months without delay are left out.
     """
-    when_delayed = {name: f"sum(IF(arr_delay > 0, {name}, 0))" for name in CAUSE_MINUTES}
-    shares = {f"pct_{cause}": ratio(f"100 * {cause}_delay", "total_delay_mins") for cause in CAUSES}
+    is_delayed, total = F.col("arr_delay") > 0, F.col("total_delay_mins")
+    shares = [ratio(100 * F.col(f"{cause}_delay"), total).alias(f"pct_{cause}") for cause in CAUSES]
     return (
         silver.groupBy("carrier_name")
         .agg(
-            *named(
-                rows_without_delay="count_if(arr_delay <= 0)",
-                total_delay_mins="sum(greatest(arr_delay, 0))",
-                **when_delayed,
-            )
+            F.count_if(~is_delayed).alias("rows_without_delay"),
+            sum_where(is_delayed, "arr_delay").alias("total_delay_mins"),
+            *(sum_where(is_delayed, minutes).alias(minutes) for minutes in CAUSE_MINUTES),
         )
         .select(
             "carrier_name",
             "rows_without_delay",
-            "total_delay_mins",
-            *named(**shares, unexplained_mins=f"total_delay_mins - ({' + '.join(CAUSE_MINUTES)})"),
+            total,
+            *shares,
+            (total - row_sum(CAUSE_MINUTES)).alias("unexplained_mins"),
         )
     )

@@ -2,38 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_present, named
-from onblock.functions.periods import MONTH_NO, VALID_MONTH
-
-FLIGHT_TOTALS = {
-    "flights": "sum(arr_flights)",
-    "late_flights": "sum(arr_del15)",
-    "cancellations": "sum(arr_cancelled)",
-    "delay_mins": "sum(arr_delay)",
-}
+from onblock.functions.columns import all_present
+from onblock.functions.periods import is_valid_month, month_no
 
 
 def cells(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`FLIGHT_TOTALS` and the unrounded ``delay`` per flight of the records that have all keys."""
+    """Flight totals and the unrounded ``delay`` per flight of the records that have all keys."""
     return (
         silver.where(all_present(*keys))
         .groupBy(*keys)
-        .agg(*named(**FLIGHT_TOTALS, delay="sum(arr_delay) / sum(arr_flights)"))
+        .agg(
+            F.sum("arr_flights").alias("flights"),
+            F.sum("arr_del15").alias("late_flights"),
+            F.sum("arr_cancelled").alias("cancellations"),
+            F.sum("arr_delay").alias("delay_mins"),
+        )
+        .withColumn("delay", F.col("delay_mins") / F.col("flights"))
     )
 
 
 def monthly_cells(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`cells` per ``keys`` and real calendar month, numbered through as ``month_no``."""
-    dated = cells(silver.where(VALID_MONTH), [*keys, "year", "month"])
-    return dated.selectExpr("*", f"{MONTH_NO} AS month_no")
+    dated = cells(silver.where(is_valid_month()), [*keys, "year", "month"])
+    return dated.withColumn("month_no", month_no())
+
+
+def log_delay() -> Column:
+    """A cell's delay on a log scale, where a single disastrous month weighs little."""
+    return F.log1p(F.greatest("delay", F.lit(0)))
+
+
+def in_time(keys: Sequence[str]) -> WindowSpec:
+    """The `monthly_cells` of equal ``keys`` in calendar order."""
+    return Window.partitionBy(*keys).orderBy("month_no")
+
 
+def months_around(keys: Sequence[str], first: int, last: int) -> WindowSpec:
+    """The calendar months from ``first`` to ``last``, where 0 is the row's own.
 
-def months_between(first: int, last: int) -> str:
-    """A window frame of calendar months counted from the current one; gaps do not stretch it."""
+    Missing months do not stretch the span.
+    """
+    return in_time(keys).rangeBetween(first, last)
 
-    def bound(offset: int) -> str:
-        return f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
 
-    return f"RANGE BETWEEN {bound(first)} AND {bound(last)}"
+def delay_over(window: WindowSpec) -> Column:
+    """The delay per flight of all `cells` in a window together."""
+    return F.sum("delay_mins").over(window) / F.sum("flights").over(window)

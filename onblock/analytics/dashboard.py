@@ -1,8 +1,10 @@
 """Figures for a dashboard: the headlines on top and the subtotals to drill into."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_labels, all_present, named, summed
+from onblock.functions.columns import all_present, as_rows, summed
+from onblock.functions.labels import all_labels
 from onblock.operators.rollup import (
     add_up,
     kpi_columns,
@@ -16,6 +18,9 @@ from onblock.schema import AIRLINE, AIRPORT, CAUSE_MINUTES
 
 DIMENSIONS = ("carrier", "airport", "year")
 
+# The factor that makes the winning figure of a headline the smallest.
+LOWEST, HIGHEST = 1, -1
+
 
 def subtotals(silver: DataFrame) -> DataFrame:
     """The six KPIs for every combination of airline, airport and year, named by ``grouped_by``.
@@ -23,16 +28,12 @@ def subtotals(silver: DataFrame) -> DataFrame:
     The cube is built over the finest totals, so it multiplies those eightfold and not the records.
     """
     finest = add_up(silver, DIMENSIONS)
-    grouped_by = all_labels({name: f"grouping({name}) = 0" for name in DIMENSIONS})
+    grouped = all_labels({name: F.grouping(name) == 0 for name in DIMENSIONS})
+    grouped_by = F.when(grouped == "", "all").otherwise(grouped)
     return (
         finest.cube(*DIMENSIONS)
-        .agg(*total_columns(finest), *named(grouped_by=grouped_by))
-        .select(
-            *named(grouped_by="IF(grouped_by = '', 'all', grouped_by)"),
-            *DIMENSIONS,
-            "row_count",
-            *kpi_columns(),
-        )
+        .agg(*total_columns(finest), grouped_by.alias("grouped_by"))
+        .select("grouped_by", *DIMENSIONS, "row_count", *kpi_columns())
     )
 
 
@@ -46,35 +47,31 @@ def headlines(silver: DataFrame, min_flights: float = MAJOR_AIRPORT_FLIGHTS) ->
     )
     airlines = kpis_by(airline_years.where(all_present(*AIRLINE)), AIRLINE)
     airports = major_airports(airport_totals.where(all_present(*AIRPORT)), min_flights)
-    years = with_yearly_changes(kpis_by(airline_years.where("year IS NOT NULL"), ["year"]))
+    years = with_yearly_changes(kpis_by(airline_years.where(F.isnotnull("year")), ["year"]))
     causes = airline_years.agg(*summed(CAUSE_MINUTES)).unpivot([], None, "cause", "minutes")
 
-    delay = "avg_delay_per_flight"
-    candidates = stacked(
-        [
-            _candidates(airlines, "carrier_name", delay, "worst_airline", "best_airline"),
-            _candidates(airports, "airport_name", delay, "worst_airport", "best_airport"),
-            _candidates(years, "year", delay, "worst_year"),
-            _candidates(years, "year", "yoy_delay_change_pct", "biggest_surge", "biggest_improvement"),
-            _candidates(causes, "cause", "minutes", "top_cause"),
-        ]
-    )
+    delay, change = "avg_delay_per_flight", "yoy_delay_change_pct"
+    candidates = [
+        _candidates(airlines, "carrier_name", delay, best_airline=LOWEST, worst_airline=HIGHEST),
+        _candidates(airports, "airport_name", delay, best_airport=LOWEST, worst_airport=HIGHEST),
+        _candidates(years, "year", delay, worst_year=HIGHEST),
+        _candidates(years, "year", change, biggest_improvement=LOWEST, biggest_surge=HIGHEST),
+        _candidates(causes, "cause", "minutes", top_cause=HIGHEST),
+    ]
     return (
-        candidates.groupBy("finding")
-        .agg(*named(winner="min(struct(standing, subject, figure))"))
+        stacked(candidates)
+        .groupBy("finding")
+        .agg(F.min(F.struct("standing", "subject", "figure")).alias("winner"))
         .select("finding", "winner.subject", "winner.figure")
     )
 
 
-def _candidates(
-    groups: DataFrame, subject: str, figure: str, if_highest: str, if_lowest: str | None = None
-) -> DataFrame:
-    """Enter groups for the findings that go to the highest and the lowest ``figure``."""
-    entries = [f"struct('{if_highest}', -{figure})"]
-    if if_lowest:
-        entries.append(f"struct('{if_lowest}', +{figure})")
-    return groups.where(f"{figure} IS NOT NULL").selectExpr(
-        f"inline(array({', '.join(entries)})) AS (finding, standing)",
-        f"string({subject}) AS subject",
-        f"{figure} AS figure",
+def _candidates(groups: DataFrame, subject: str, figure: str, **findings: int) -> DataFrame:
+    """Enter every group for the ``findings``, each won by the `LOWEST` or `HIGHEST` figure."""
+    entries = as_rows(
+        {"finding": F.lit(finding), "standing": factor * F.col(figure)}
+        for finding, factor in findings.items()
+    )
+    return groups.where(F.isnotnull(figure)).select(
+        entries, F.col(subject).cast("string").alias("subject"), F.col(figure).alias("figure")
     )

@@ -52,7 +52,9 @@ RECORD_RANKS = f"""
     FROM {SILVER_ROWS}
 """
 
-_CAUSE_SUMS = union_all(f"SELECT '{name}', sum({name}) FROM {SILVER_ROWS}" for name in CAUSE_MINUTES)
+_CAUSE_SUMS = union_all(
+    f"SELECT '{name}', sum({name}) FROM {SILVER_ROWS}" for name in CAUSE_MINUTES
+)
 _WINNERS = union_all(
     f"""SELECT '{finding}' AS finding, subject, figure FROM {candidates}
         WHERE subject IS NOT NULL AND figure IS NOT NULL ORDER BY figure {order}, subject LIMIT 1"""
@@ -93,7 +95,9 @@ def _subtotals(keys: tuple[str, ...]) -> str:
 
 
 KPI_SUBTOTALS = union_all(
-    _subtotals(keys) for size in range(4) for keys in combinations(("carrier", "airport", "year"), size)
+    _subtotals(keys)
+    for size in range(4)
+    for keys in combinations(("carrier", "airport", "year"), size)
 )
 
 _YEARLY_CAUSES = union_all(
@@ -135,8 +139,8 @@ WEIGHTED_RANKING = f"""
 
 RANKING_BY_YEAR = f"""
     WITH ranked AS (
-        SELECT *,
-               (rank() OVER (PARTITION BY year ORDER BY avg_delay_per_flight))::INT AS performance_rank
+        SELECT *, (rank() OVER (PARTITION BY year ORDER BY avg_delay_per_flight))::INT
+                      AS performance_rank
         FROM (SELECT year, carrier, {TOTAL_FLIGHTS}, {MEAN_DELAY} FROM {SILVER_ROWS}
               WHERE year IS NOT NULL AND carrier IS NOT NULL GROUP BY year, carrier)
     )
@@ -172,7 +176,8 @@ COSTLIEST_AIRPORTS = f"""
 """
 
 AGAINST_PEERS = f"""
-    SELECT carrier, count(*) AS compared_cells, count(*) FILTER (delay < peer_delay) AS better_cells,
+    SELECT carrier, count(*) AS compared_cells,
+           count(*) FILTER (delay < peer_delay) AS better_cells,
            sum(flights) AS total_flights, sum(mins) AS actual_mins,
            sum(flights * peer_delay) AS expected_mins,
            CASE WHEN expected_mins > 0 THEN actual_mins / expected_mins END AS delay_ratio
@@ -191,7 +196,8 @@ CHANGE_BY_AIRLINE = f"""
     )
     SELECT year::INT AS year, carrier,
            coalesce(earlier.s, 0) AS share_before, coalesce(later.s, 0) AS share_after,
-           coalesce(earlier.d, later.d) AS delay_before, coalesce(later.d, earlier.d) AS delay_after,
+           coalesce(earlier.d, later.d) AS delay_before,
+           coalesce(later.d, earlier.d) AS delay_after,
            (delay_after - delay_before) * (share_before + share_after) / 2 AS rate_effect,
            (share_after - share_before) * (delay_before + delay_after) / 2 AS mix_effect
     FROM yearly AS later
@@ -214,7 +220,8 @@ RANKING_AFTER_MERGERS = f"""
         FROM {SILVER_ROWS} LEFT JOIN owners USING (carrier)
         WHERE carrier IS NOT NULL GROUP BY 1
     )
-    SELECT owner_code, carrier_name AS owner_name, member_count, total_flights, avg_delay_per_flight,
+    SELECT owner_code, carrier_name AS owner_name, member_count,
+           total_flights, avg_delay_per_flight,
            (rank() OVER (ORDER BY avg_delay_per_flight))::INT AS performance_rank
     FROM totals LEFT JOIN carriers ON carrier = owner_code
 """
@@ -246,7 +253,8 @@ SEASONALITY = f"""
            CASE WHEN sum(mins) OVER whole > 0
                 THEN delay_per_flight / (sum(mins) OVER whole / sum(flights) OVER whole) END
                AS seasonal_index,
-           row_number() OVER (PARTITION BY airport ORDER BY mins / flights DESC, month) = 1 AS is_peak
+           row_number() OVER (PARTITION BY airport ORDER BY mins / flights DESC, month) = 1
+               AS is_peak
     FROM (SELECT airport, month, sum(arr_flights) AS flights, sum(arr_delay) AS mins,
                  sum(arr_cancelled) AS cancelled
           FROM {SILVER_ROWS} WHERE airport IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY ALL)
@@ -289,7 +297,8 @@ HIGH_DELAY_STREAKS = f"""
                       AS starts
         FROM {SERVICE_MONTHS} WHERE delay >= 20
     )
-    SELECT carrier, airport, start_period, max(period) AS end_period, count(*)::INT AS streak_months,
+    SELECT carrier, airport, start_period, max(period) AS end_period,
+           count(*)::INT AS streak_months,
            sum(flights) AS total_flights, sum(mins) AS total_delay_mins, max(delay) AS peak_delay
     FROM (SELECT *, max(period) FILTER (starts) OVER (PARTITION BY carrier, airport ORDER BY t)
                         AS start_period FROM high)
@@ -298,7 +307,8 @@ HIGH_DELAY_STREAKS = f"""
 
 BAND_TRANSITIONS = f"""
     WITH banded AS (SELECT *, {severity_of(round_half_up("delay"))} AS band FROM {SERVICE_MONTHS})
-    SELECT carrier, earlier.band AS from_category, later.band AS to_category, count(*) AS transitions,
+    SELECT carrier, earlier.band AS from_category, later.band AS to_category,
+           count(*) AS transitions,
            count(*) / sum(count(*)) OVER (PARTITION BY carrier, earlier.band) AS probability
     FROM banded AS earlier JOIN banded AS later USING (carrier, airport)
     WHERE later.t = earlier.t + 1
@@ -311,10 +321,12 @@ OUTLYING_MONTHS = f"""
         SELECT carrier, airport, median(delay) AS median_delay FROM cells
         GROUP BY ALL HAVING count(*) >= 12
     ), deviations AS (
-        SELECT carrier, airport, median_delay, median(abs(delay - median_delay)) AS typical_deviation
+        SELECT carrier, airport, median_delay,
+               median(abs(delay - median_delay)) AS typical_deviation
         FROM cells JOIN medians USING (carrier, airport) GROUP BY ALL
     )
-    SELECT carrier, airport, year, month, delay AS delay_per_flight, median_delay, typical_deviation,
+    SELECT carrier, airport, year, month, delay AS delay_per_flight,
+           median_delay, typical_deviation,
            (delay - median_delay) / (1.4826 * typical_deviation) AS outlier_score
     FROM cells JOIN deviations USING (carrier, airport)
     WHERE typical_deviation > 0 AND abs(outlier_score) > 3.5

@@ -1,74 +1,69 @@
-"""Answers from sketches and samples, whose size does not grow with the number of distinct values."""
+"""Answers from sketches and samples, which stay small however many different values there are."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.flights import IS_LATE
-from onblock.functions.formulas import ROWS_SO_FAR, all_present, named, over
+from onblock.functions.columns import all_present
+from onblock.functions.flights import is_late
+from onblock.functions.numbers import ratio
 from onblock.operators.joins import join_null_safe
 from onblock.schema import SERVICE
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# The percentiles of `delay_percentiles`; a position is off by at most one part in the accuracy.
+PERCENTILES = (50, 90, 99)
+PERCENTILE_ACCURACY = 10_000
 
 # 2**14 registers: about 8 KB per sketch and a standard error of 0.8%.
 COVERAGE_SKETCH_BITS = 14
 
+_SKETCHED = {"airports": ("airport",), "services": SERVICE}
+
 
 def delay_percentiles(silver: DataFrame) -> DataFrame:
     """Each airline's median and bad tail of delay per flight, between its exact extremes."""
-    quantiles = f"percentile_approx(delay, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx("delay", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
     return (
-        silver.selectExpr("carrier", "arr_delay / arr_flights AS delay")
+        silver.withColumn("delay", ratio("arr_delay", "arr_flights"))
         .groupBy("carrier")
         .agg(
-            *named(
-                row_count="count(*)",
-                min_delay="min(delay)",
-                p50_delay=f"{quantiles}[0]",
-                p90_delay=f"{quantiles}[1]",
-                p99_delay=f"{quantiles}[2]",
-                max_delay="max(delay)",
-            )
+            F.count("*").alias("row_count"),
+            F.min("delay").alias("min_delay"),
+            *(estimates[place].alias(f"p{p}_delay") for place, p in enumerate(PERCENTILES)),
+            F.max("delay").alias("max_delay"),
         )
     )
 
 
 def coverage_summaries(silver: DataFrame) -> DataFrame:
-    """One small row per year, with mergeable sketches of its airports and of its services."""
-    return (
-        silver.where(all_present(*SERVICE, "year"))
-        .groupBy("year")
-        .agg(
-            *named(
-                row_count="count(*)",
-                airports=f"hll_sketch_agg(xxhash64(airport), {COVERAGE_SKETCH_BITS})",
-                services=f"hll_sketch_agg(xxhash64(carrier, airport), {COVERAGE_SKETCH_BITS})",
-            )
-        )
-    )
+    """One small row per year, with mergeable sketches of its ``airports`` and ``services``."""
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(*columns), COVERAGE_SKETCH_BITS).alias(name)
+        for name, columns in _SKETCHED.items()
+    ]
+    placed = silver.where(all_present(*SERVICE, "year"))
+    return placed.groupBy("year").agg(F.count("*").alias("row_count"), *sketches)
 
 
 def coverage_by_year(summaries: DataFrame) -> DataFrame:
     """Active airports and services in each year and up to it, from `coverage_summaries` alone."""
-    to_date = over((), "year", ROWS_SO_FAR)
-    return summaries.selectExpr(
+    to_date = Window.orderBy("year")
+    return summaries.select(
         "year",
         "row_count",
-        "hll_sketch_estimate(airports) AS airport_count",
-        "hll_sketch_estimate(services) AS service_count",
-        f"hll_sketch_estimate(hll_union_agg(airports) {to_date}) AS airports_to_date",
-        f"hll_sketch_estimate(hll_union_agg(services) {to_date}) AS services_to_date",
+        F.hll_sketch_estimate("airports").alias("airport_count"),
+        F.hll_sketch_estimate("services").alias("service_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("airports").over(to_date)).alias("airports_to_date"),
+        F.hll_sketch_estimate(F.hll_union_agg("services").over(to_date)).alias("services_to_date"),
     )
 
 
 def coverage_between(summaries: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Active airports and services over any span of years, from `coverage_summaries` alone."""
-    return summaries.where(f"year BETWEEN {first_year} AND {last_year}").selectExpr(
-        "hll_sketch_estimate(hll_union_agg(airports)) AS airport_count",
-        "hll_sketch_estimate(hll_union_agg(services)) AS service_count",
+    return summaries.where(F.col("year").between(first_year, last_year)).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("airports")).alias("airport_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("services")).alias("service_count"),
     )
 
 
@@ -81,21 +76,20 @@ def frequent_late_routes(arrivals: DataFrame, min_share: float = 0.002) -> DataF
     """
     counters = math.ceil(20 / min_share)
     most_above_cut = math.ceil(2 / min_share)
-    route = "to_json(array(origin, airport))"
+    route = F.to_json(F.array("origin", "airport"))
+    frequent = F.call_function("approx_top_k", route, F.lit(most_above_cut), F.lit(counters))
+    ends = F.from_json("item", "array<string>")
     return (
-        arrivals.where(f"{IS_LATE} AND {all_present('origin', 'airport')}")
+        arrivals.where(is_late() & all_present("origin", "airport"))
         .select("flight_id", "origin", "airport")
         .distinct()
-        .selectExpr(
-            f"approx_top_k({route}, {most_above_cut}, {counters}) AS routes",
-            "count(*) AS all_late_flights",
-        )
-        .selectExpr("inline(routes) AS (route, late_flights)", "all_late_flights")
-        .where(f"late_flights >= {0.75 * min_share}D * all_late_flights")
-        .selectExpr(
-            "from_json(route, 'array<string>')[0] AS origin",
-            "from_json(route, 'array<string>')[1] AS airport",
-            "late_flights",
+        .agg(frequent.alias("routes"), F.count("*").alias("all_late_flights"))
+        .select(F.inline("routes"), "all_late_flights")
+        .where(F.col("count") >= 0.75 * min_share * F.col("all_late_flights"))
+        .select(
+            ends[0].alias("origin"),
+            ends[1].alias("airport"),
+            F.col("count").alias("late_flights"),
             "all_late_flights",
         )
     )
@@ -109,20 +103,17 @@ def repeatable_sample(stored: DataFrame, fraction: float, seed: int) -> DataFram
     shuffled.
     """
     place = stored.metadataColumn("_metadata")
-    draws = 2**32
-    draw = F.pmod(F.xxhash64(F.lit(seed), place["file_name"], place["row_index"]), F.lit(draws))
-    return stored.where(draw < fraction * draws)
+    signed_hash = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"])
+    return stored.where(signed_hash / 2.0**64 + 0.5 < fraction)
 
 
 def yearly_delay_from_sample(silver: DataFrame, sample: DataFrame) -> DataFrame:
-    """Each year's mean delay per flight in a sample, with its standard error and both row counts."""
-    delay = "arr_delay / arr_flights"
+    """Each year's mean delay per flight in a sample, its standard error and both row counts."""
+    delay = ratio("arr_delay", "arr_flights")
     estimates = sample.groupBy("year").agg(
-        *named(
-            sample_rows="count(*)",
-            estimated_delay=f"avg({delay})",
-            standard_error=f"stddev_samp({delay}) / sqrt(count(*))",
-        )
+        F.count("*").alias("sample_rows"),
+        F.avg(delay).alias("estimated_delay"),
+        (F.stddev_samp(delay) / F.sqrt(F.count("*"))).alias("standard_error"),
     )
-    sizes = silver.groupBy("year").agg(*named(row_count="count(*)"))
+    sizes = silver.groupBy("year").agg(F.count("*").alias("row_count"))
     return join_null_safe(sizes, estimates, ["year"], "left").fillna(0, "sample_rows")

@@ -1,9 +1,9 @@
 """How delay travels with the aircraft, from flight to flight and from airport to airport."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named
-from onblock.functions.kpis import DOMINANT_CAUSE
+from onblock.functions.kpis import dominant_cause
 from onblock.operators.chains import follow_to_roots
 from onblock.operators.pagerank import weighted_pagerank
 from onblock.schema import CAUSE_MINUTES
@@ -15,18 +15,19 @@ def knock_on_roots(arrivals: DataFrame) -> DataFrame:
     The root is the first earlier flight that did not itself inherit a delay from a known flight.
     Where the inbound links form a loop there is none, and the root columns are null.
     """
-    cause = f"IF(greatest({', '.join(CAUSE_MINUTES)}) > 0, {DOMINANT_CAUSE}, 'Unknown')"
-    inbound = arrivals.selectExpr(
-        "flight_id AS root_flight_id", "airport AS root_airport", f"{cause} AS root_cause"
+    cause = F.when(F.greatest(*CAUSE_MINUTES) > 0, dominant_cause()).otherwise("Unknown")
+    inbound = arrivals.select(
+        F.col("flight_id").alias("root_flight_id"),
+        F.col("airport").alias("root_airport"),
+        cause.alias("root_cause"),
     )
-    delayed = arrivals.where("late_aircraft_delay > 0").selectExpr(
-        "flight_id", "late_aircraft_delay", "inbound_flight_id AS root_flight_id"
+    delayed = arrivals.where(F.col("late_aircraft_delay") > 0).select(
+        "flight_id", "late_aircraft_delay", F.col("inbound_flight_id").alias("root_flight_id")
     )
     links = delayed.distinct().join(inbound.distinct(), "root_flight_id")
     about_root = ["root_airport", "root_cause"]
-    return follow_to_roots(links, "flight_id", "root_flight_id", about_root).selectExpr(
-        "flight_id", "late_aircraft_delay", "root_flight_id", "int(hops) AS hops", *about_root
-    )
+    traced = follow_to_roots(links, "flight_id", "root_flight_id", about_root)
+    return traced.select(*delayed.columns, F.col("hops").cast("int"), *about_root)
 
 
 def spread_scores(arrivals: DataFrame) -> DataFrame:
@@ -36,15 +37,15 @@ def spread_scores(arrivals: DataFrame) -> DataFrame:
     those links is high where delay comes from, more so if the receivers pass it on in turn.
     """
     links = (
-        arrivals.where("late_aircraft_delay > 0 AND origin <> airport")
-        .selectExpr("flight_id", "airport AS source", "origin AS target", "late_aircraft_delay")
+        arrivals.where((F.col("late_aircraft_delay") > 0) & (F.col("origin") != F.col("airport")))
+        .select("flight_id", "airport", "origin", "late_aircraft_delay")
         .distinct()
-        .groupBy("source", "target")
-        .agg(*named(weight="sum(late_aircraft_delay)"))
+        .groupBy(F.col("airport").alias("source"), F.col("origin").alias("target"))
+        .agg(F.sum("late_aircraft_delay").alias("weight"))
     )
-    return weighted_pagerank(links).selectExpr(
-        "node AS airport",
-        "weight_in AS exported_mins",
-        "weight_out AS imported_mins",
-        "score AS spread_score",
+    return weighted_pagerank(links).select(
+        F.col("node").alias("airport"),
+        F.col("weight_in").alias("exported_mins"),
+        F.col("weight_out").alias("imported_mins"),
+        F.col("score").alias("spread_score"),
     )

@@ -22,7 +22,9 @@ from onblock.sources.scratch import scratch_folder
 def silver_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add airport location and class and airline type to every record, known codes or not."""
     enriched = records.with_lookups(
-        silver_of(spark, data_dir), tables.airports(spark, data_dir), tables.carriers(spark, data_dir)
+        silver_of(spark, data_dir),
+        tables.airports(spark, data_dir),
+        tables.carriers(spark, data_dir),
     )
     return enriched.select(
         "year",
@@ -96,7 +98,8 @@ def delay_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank today's airline groups with the history of all airlines they absorbed."""
-    return airlines.ranking_after_mergers(silver_of(spark, data_dir), tables.carriers(spark, data_dir))
+    carriers = tables.carriers(spark, data_dir)
+    return airlines.ranking_after_mergers(silver_of(spark, data_dir), carriers)
 
 
 def region_airport_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

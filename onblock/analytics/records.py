@@ -1,8 +1,9 @@
 """Context for every single Silver record."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, summed
+from onblock.functions.columns import summed
 from onblock.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from onblock.operators.ranking import value_positions
 from onblock.sources.scratch import materialize
@@ -15,8 +16,8 @@ def with_lookups(records: DataFrame, airports: DataFrame, carriers: DataFrame) -
 
     While the lookups are small enough to broadcast, the records are not shuffled at all.
     """
-    places = airports.selectExpr("airport", *AIRPORT_ATTRIBUTES, "true AS airport_known")
-    types = carriers.selectExpr("carrier", "carrier_type", "true AS carrier_known")
+    places = airports.select("airport", *AIRPORT_ATTRIBUTES, F.lit(True).alias("airport_known"))
+    types = carriers.select("carrier", "carrier_type", F.lit(True).alias("carrier_known"))
     return (
         records.join(broadcast_if_small(places), "airport", "left")
         .join(broadcast_if_small(types), "carrier", "left")
@@ -31,14 +32,14 @@ def with_delay_ranks(silver: DataFrame) -> DataFrame:
     ranks are worked out on it and looked up; the records are never sorted.
     """
     delay = "avg_delay_per_flight"
-    histogram = materialize(silver.groupBy("carrier", delay).agg(*named(row_count="count(*)")))
-    overall = value_positions(histogram.groupBy(delay).agg(*summed(["row_count"])), delay).selectExpr(
+    above, in_all = F.col("rows_above"), F.col("rows_in_all")
+    histogram = materialize(silver.groupBy("carrier", delay).agg(F.count("*").alias("row_count")))
+    overall = value_positions(histogram.groupBy(delay).agg(*summed(["row_count"])), delay).select(
         delay,
-        "rows_above + 1 AS overall_rank",
-        "100 * (rows_in_all - rows_above) / rows_in_all AS percentile",
+        (above + 1).alias("overall_rank"),
+        (100 * (in_all - above) / in_all).alias("percentile"),
     )
-    by_airline = value_positions(histogram, delay, ["carrier"]).selectExpr(
-        "carrier", delay, "rows_above + 1 AS airline_rank"
+    by_airline = value_positions(histogram, delay, ["carrier"]).select(
+        "carrier", delay, (above + 1).alias("airline_rank")
     )
-    ranks = as_lookup(by_airline.join(overall, delay))
-    return join_null_safe(silver, ranks, ["carrier", delay])
+    return join_null_safe(silver, as_lookup(by_airline.join(overall, delay)), ["carrier", delay])

@@ -1,36 +1,33 @@
 """The month-by-month course of each service, which is one airline at one airport."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.analytics.cells import monthly_cells, months_between
-from onblock.functions.formulas import named, over, percent, rounded
+from onblock.analytics.cells import in_time, monthly_cells, months_around
 from onblock.functions.kpis import HIGH_DELAY, severity
+from onblock.functions.numbers import percent, ratio, rounded
 from onblock.functions.periods import period_of
 from onblock.schema import RECORD_KEY, SERVICE
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 
-_IN_TIME = over(SERVICE, "month_no")
-
 
 def trailing_year(silver: DataFrame) -> DataFrame:
     """Delay and punctuality over each month and the eleven before it, which evens out seasons."""
-    year = over(SERVICE, "month_no", months_between(-11, 0))
+    year = months_around(SERVICE, -11, 0)
+    rolling = {name: F.sum(name).over(year) for name in ("flights", "delay_mins", "late_flights")}
+    flights = F.col("flights")
     return (
         monthly_cells(silver, SERVICE)
-        .selectExpr(
+        .withColumns({**rolling, "months_present": F.count("*").over(year).cast("int")})
+        .select(
             *RECORD_KEY,
-            f"int(count(*) {year}) AS months_present",
-            "delay AS delay_per_flight",
-            f"sum(flights) {year} AS rolling_flights",
-            f"sum(delay_mins) {year} AS minutes",
-            f"sum(late_flights) {year} AS late",
-        )
-        .selectExpr(
-            "* EXCEPT (minutes, late)",
-            "minutes / rolling_flights AS rolling_delay",
-            f"{percent('rolling_flights - late', 'rolling_flights')} AS rolling_on_time_pct",
+            "months_present",
+            F.col("delay").alias("delay_per_flight"),
+            flights.alias("rolling_flights"),
+            ratio("delay_mins", flights).alias("rolling_delay"),
+            percent(flights - F.col("late_flights"), flights).alias("rolling_on_time_pct"),
         )
     )
 
@@ -39,62 +36,53 @@ def high_delay_streaks(silver: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of at least ``min_months`` calendar months in the High or Severe band."""
     return (
         monthly_cells(silver, SERVICE)
-        .where(f"delay >= {HIGH_DELAY}")
+        .where(F.col("delay") >= HIGH_DELAY)
         # Within a run, the month and the row number advance together.
-        .selectExpr("*", f"month_no - row_number() {_IN_TIME} AS streak")
+        .withColumn("streak", F.col("month_no") - F.row_number().over(in_time(SERVICE)))
         .groupBy(*SERVICE, "streak")
         .agg(
-            *named(
-                start_period=period_of("min(month_no)"),
-                end_period=period_of("max(month_no)"),
-                streak_months="int(count(*))",
-                total_flights="sum(flights)",
-                total_delay_mins="sum(delay_mins)",
-                peak_delay="max(delay)",
-            )
+            period_of(F.min("month_no")).alias("start_period"),
+            period_of(F.max("month_no")).alias("end_period"),
+            F.count("*").cast("int").alias("streak_months"),
+            F.sum("flights").alias("total_flights"),
+            F.sum("delay_mins").alias("total_delay_mins"),
+            F.max("delay").alias("peak_delay"),
         )
-        .where(f"streak_months >= {min_months}")
+        .where(F.col("streak_months") >= min_months)
         .drop("streak")
     )
 
 
 def band_transitions(silver: DataFrame) -> DataFrame:
     """Per airline, how often a service in one severity band is in another the month after."""
+    out_of_band = F.sum("transitions").over(Window.partitionBy("carrier", "from_category"))
     return (
         monthly_cells(silver, SERVICE)
-        .selectExpr(*SERVICE, "month_no", f"{rounded('delay')} AS delay")
-        .selectExpr(*SERVICE, "month_no", f"{severity('delay')} AS from_category")
-        .selectExpr(
-            "*",
-            f"lead(from_category) {_IN_TIME} AS to_category",
-            f"lead(month_no) {_IN_TIME} AS next_month_no",
-        )
-        .where("next_month_no = month_no + 1")
+        .withColumn("from_category", severity(rounded("delay")))
+        .withColumn("to_category", F.lead("from_category").over(in_time(SERVICE)))
+        .withColumn("next_month_no", F.lead("month_no").over(in_time(SERVICE)))
+        .where(F.col("next_month_no") == F.col("month_no") + 1)
         .groupBy("carrier", "from_category", "to_category")
-        .agg(*named(transitions="count(*)"))
-        .selectExpr(
-            "*", f"transitions / sum(transitions) {over(['carrier', 'from_category'])} AS probability"
-        )
+        .agg(F.count("*").alias("transitions"))
+        .withColumn("probability", F.col("transitions") / out_of_band)
     )
 
 
 def outlying_months(silver: DataFrame, min_months: int = 12, max_score: float = 3.5) -> DataFrame:
     """Months far outside a service's usual delay, by medians, which outliers cannot distort."""
-    service = over(SERVICE)
-    score = f"try_divide(delay_per_flight - median_delay, {MAD_TO_SIGMA}D * typical_deviation)"
+    service = Window.partitionBy(*SERVICE)
+    deviation = F.col("delay_per_flight") - F.col("median_delay")
     return (
         monthly_cells(silver, SERVICE)
-        .selectExpr(
+        .select(
             *RECORD_KEY,
-            "delay AS delay_per_flight",
-            f"median(delay) {service} AS median_delay",
-            f"count(*) {service} AS months",
-        )
-        .where(f"months >= {min_months}")
-        .selectExpr(
-            "* EXCEPT (months)",
-            f"median(abs(delay_per_flight - median_delay)) {service} AS typical_deviation",
+            F.col("delay").alias("delay_per_flight"),
+            F.median("delay").over(service).alias("median_delay"),
+            F.count("*").over(service).alias("months"),
         )
-        .selectExpr("*", f"{score} AS outlier_score")
-        .where(f"abs(outlier_score) > {max_score}D")
+        .where(F.col("months") >= min_months)
+        .withColumn("typical_deviation", F.median(F.abs(deviation)).over(service))
+        .withColumn("outlier_score", ratio(deviation, MAD_TO_SIGMA * F.col("typical_deviation")))
+        .where(F.abs("outlier_score") > max_score)
+        .drop("months")
     )

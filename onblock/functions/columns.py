@@ -20,6 +20,11 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator for ``select`` that turns each input row into several with these columns."""
+    return F.inline(F.array(*(F.struct(*aliased(row)) for row in rows)))
+
+
 def summed(names: Iterable[str]) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(name).alias(name) for name in names]

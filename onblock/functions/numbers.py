@@ -26,6 +26,11 @@ def zero_if_null(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def sum_where(condition: Column, amount: ColumnOrName) -> Column:
+    """An aggregate that adds up ``amount`` over the rows that meet a condition; 0 if none does."""
+    return zero_if_null(F.sum(F.when(condition, as_column(amount))))
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, null unless ``whole`` is above 0."""
     return F.when(as_column(whole) > 0, F.try_divide(part, whole))

@@ -27,7 +27,8 @@ _END_OF_TIME = "9999-12-31"
 _RUN_ENDS = ("2019-01-01", "2022-01-01", _END_OF_TIME, _END_OF_TIME)
 
 SILVER_YEARS_BY_RUN = union_all(
-    f"""SELECT {run_no} AS run_no, year, count(*) FILTER (ingested_at >= {utc(start)}) AS rows_added,
+    f"""SELECT {run_no} AS run_no, year,
+               count(*) FILTER (ingested_at >= {utc(start)}) AS rows_added,
                count(*) AS rows_stored, sum(arr_flights) AS total_flights,
                (SELECT max(ingested_at) FROM monthly_delays WHERE ingested_at < {utc(end)})
                    AS watermark

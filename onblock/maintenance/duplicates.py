@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from onblock.functions.formulas import all_present
+from onblock.functions.columns import all_present
 from onblock.operators.latest import greatest_per_key
 from onblock.plans.silver import fill_measures
 from onblock.schema import BIGINT, BRONZE, MEASURES, RECORD_KEY, schema_of
@@ -16,8 +16,6 @@ log = logging.getLogger(__name__)
 
 LATEST_RECORDS = schema_of(BRONZE, version_count=BIGINT)
 
-HAS_KEY = all_present(*RECORD_KEY)
-
 
 def latest_records(bronze: DataFrame) -> DataFrame:
     """The most recently loaded version of each complete key, with gaps filled.
@@ -26,7 +24,7 @@ def latest_records(bronze: DataFrame) -> DataFrame:
     depends on row order. ``version_count`` says how many rows the key had.
     """
     order = ["ingested_at", *MEASURES, "carrier_name", "airport_name"]
-    keyed = fill_measures(bronze.where(HAS_KEY))
+    keyed = fill_measures(bronze.where(all_present(*RECORD_KEY)))
     return greatest_per_key(keyed, RECORD_KEY, order, count_as="version_count")
 
 
@@ -34,7 +32,7 @@ def store_latest_records(bronze: DataFrame, folder: str, keyless_folder: str) ->
     """Store `latest_records`, set rows with an incomplete key aside, and count the records."""
     jobs = [
         partial(write_table, latest_records(bronze), folder),
-        partial(write_table, bronze.where(f"NOT {HAS_KEY}"), keyless_folder),
+        partial(write_table, bronze.where(~all_present(*RECORD_KEY)), keyless_folder),
     ]
     records, keyless = run_together(bronze.sparkSession, jobs)
     log.info("%d records kept, %d rows with an incomplete key set aside", records, keyless)

@@ -1,8 +1,9 @@
-"""Gold as a series of releases: published atomically, readable as of any date, refreshed by load."""
+"""Gold as a series of releases: published whole, readable as of any date, refreshed by load."""
 
-from datetime import date, datetime, time, timezone
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onblock.operators.joins import broadcast_if_small
 from onblock.operators.rollup import add_up
@@ -17,20 +18,20 @@ from onblock.sources.releases import Release, ReleaseSeries
 def publish_gold(
     series: ReleaseSeries, silver: DataFrame, published_at: datetime | None = None
 ) -> Release:
-    """Publish the four Gold tables together. After a failure, readers still see the last release."""
+    """Publish the four Gold tables together. After a failure, readers see the last release."""
     return series.publish(gold.gold_tables(silver), published_at)
 
 
 def release_manifest(release: Release) -> DataFrame:
     """Size and total delay minutes of each Gold table as a reader of the release finds it."""
-    return gold_manifest({name: release.read(name) for name in gold.SCHEMAS}).selectExpr(
-        "table_name", f"{release.number} AS release_no", "row_count", "total_delay_mins"
+    return gold_manifest({name: release.read(name) for name in gold.SCHEMAS}).select(
+        "table_name", F.lit(release.number).alias("release_no"), "row_count", "total_delay_mins"
     )
 
 
 def release_on(series: ReleaseSeries, day: date) -> Release | None:
     """The last release published on or before a UTC day, if any."""
-    return series.as_of(datetime.combine(day, time.max, timezone.utc))
+    return series.as_of(datetime.combine(day, time.max, UTC))
 
 
 def refresh_airport_rankings(

@@ -6,14 +6,13 @@ sees the rows that had been ingested by its date.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple
-from datetime import date, datetime, time, timezone
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named
-from onblock.functions.periods import ingested_before, ingested_between, utc_date
+from onblock.functions.periods import ingested_before, ingested_between, utc_date, utc_midnight
 from onblock.maintenance import compaction, duplicates, gold_releases, revisions, silver_loads
 from onblock.operators.stacking import labelled, stacked
 from onblock.plans import audit, gold
@@ -40,13 +39,13 @@ def incremental_silver_load(
     reports = []
     for run_no, day in enumerate([*run_dates, None, None], start=1):
         before = silver.snapshot()
-        after = silver_loads.load_new_rows(silver, bronze.where(ingested_between(None, day)))
-        figures = named(
-            rows_added=f"count_if({silver_loads.is_new_to(before)})",
-            rows_stored="count(*)",
-            total_flights="sum(arr_flights)",
-            watermark=silver_loads.watermark_of(after),
-        )
+        after = silver_loads.load_new_rows(silver, bronze.where(ingested_before(day)))
+        figures = [
+            F.count_if(silver_loads.is_new_to(before)).alias("rows_added"),
+            F.count("*").alias("rows_stored"),
+            F.sum("arr_flights").alias("total_flights"),
+            silver_loads.watermark_of(after).alias("watermark"),
+        ]
         reports.append(labelled(silver.read(after).groupBy("year").agg(*figures), run_no=run_no))
     return stacked(reports)
 
@@ -112,7 +111,7 @@ def gold_time_travel(
     name = "airline_performance"
     for day in publication_dates:
         ranking = gold.airline_performance(silver.where(ingested_before(day)))
-        series.publish({name: ranking}, datetime.combine(day, time.min, timezone.utc))
+        series.publish({name: ranking}, utc_midnight(day))
     readings = [empty_table(spark, schema_of(gold.SCHEMAS[name], as_of=DATE, version_no=INT))]
     for day in reading_dates:
         if release := gold_releases.release_on(series, day):
@@ -126,7 +125,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append Silver by year of ingestion, compact it and report each year's rows and files."""
     rows = silver_of(spark, data_dir)
     silver = versioned_silver(spark, scratch_folder(spark, "silver"))
-    load_years = rows.selectExpr(f"year({utc_date('ingested_at')})").distinct().collect()
+    load_years = rows.select(F.year(utc_date("ingested_at"))).distinct().collect()
     loads = [ingested_between(date(year, 1, 1), date(year + 1, 1, 1)) for (year,) in load_years]
     run_together(spark, [partial(silver.append, rows.where(load)) for load in loads])
     files = spark.createDataFrame(
@@ -134,7 +133,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition string, files_before bigint, files_after bigint",
     )
     by_year = audit.control_totals(silver.read(), ["year"])
-    return by_year.join(files, F.expr("year <=> try_cast(partition AS int)")).drop("partition")
+    same_year = F.col("year").eqNullSafe(F.col("partition").try_cast("int"))
+    return by_year.join(files, same_year).drop("partition")
 
 
 def concurrent_load_and_backfill(

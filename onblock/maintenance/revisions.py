@@ -1,11 +1,13 @@
-"""Corrections to monthly records: merging them, previewing their effect and tracing their history."""
+"""Corrections to monthly records: merging them, previewing their effect, tracing their history."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_present, hundredths, mean_of_hundredths, named
-from onblock.functions.kpis import DELAY_PER_FLIGHT
+from onblock.functions.columns import all_present, is_true
+from onblock.functions.kpis import delay_per_flight, has_flights
+from onblock.functions.numbers import hundredths, mean_of_hundredths, sum_where
 from onblock.operators.joins import as_lookup
 from onblock.operators.latest import greatest_per_key
 from onblock.operators.merges import append_unseen, upsert
@@ -17,13 +19,20 @@ from onblock.sources.versioned import VersionedTable
 
 ARCHIVE = schema_of(BRONZE, revision_id=BIGINT)
 
-IS_UPSERT = "change_type = 'upsert'"
-IS_USABLE = f"((change_type IN ('upsert', 'delete')) IS TRUE AND {all_present(*RECORD_KEY)})"
-
 # The later revision wins; of two issued at the same instant, the one with the higher id.
 ISSUE_ORDER = ("revised_at", "revision_id")
 
 
+def is_upsert() -> Column:
+    """True for a revision that brings a whole new record, false for a delete."""
+    return F.col("change_type") == "upsert"
+
+
+def is_usable() -> Column:
+    """True for an upsert or delete that has a complete key; never null."""
+    return is_true(F.col("change_type").isin("upsert", "delete")) & all_present(*RECORD_KEY)
+
+
 def revisable_archive(spark: SparkSession, folder: str) -> VersionedTable:
     """The archive by year. A revised record has its ``revision_id``, and its issue as load time."""
     return VersionedTable(spark, folder, ARCHIVE, partition_by="year")
@@ -36,12 +45,12 @@ def unusable_revisions(spark: SparkSession, folder: str) -> VersionedTable:
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The last usable revision of each record key, be it an upsert or a delete."""
-    return greatest_per_key(revisions.where(IS_USABLE), RECORD_KEY, ISSUE_ORDER)
+    return greatest_per_key(revisions.where(is_usable()), RECORD_KEY, ISSUE_ORDER)
 
 
 def set_aside_unusable(revisions: DataFrame, unusable: VersionedTable) -> None:
     """Add the revisions that cannot be applied to ``unusable``, each only once."""
-    append_unseen(unusable, revisions.where(f"NOT {IS_USABLE}"), "revision_id")
+    append_unseen(unusable, revisions.where(~is_usable()), "revision_id")
 
 
 def merge_revisions(
@@ -55,7 +64,7 @@ def merge_revisions(
     """
     winners = winning_revisions(revisions).withColumnRenamed("revised_at", "ingested_at")
     jobs = [
-        lambda: upsert(archive, as_lookup(winners), RECORD_KEY, keep=IS_UPSERT),
+        lambda: upsert(archive, as_lookup(winners), RECORD_KEY, keep=is_upsert()),
         partial(set_aside_unusable, revisions, unusable),
     ]
     run_together(archive.spark, jobs)
@@ -69,33 +78,29 @@ def yearly_impact(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
     stored = bronze.select(*figures).join(fates, list(RECORD_KEY), "left")
     records = fill_measures(stored.unionByName(winners, allowMissingColumns=True))
 
-    # A winner and the stored rows that it supersedes share a revision id. All other stored rows of
-    # a year fall into a single group without one.
-    counted = {
-        "before": "arr_flights > 0 AND change_type IS NULL",
-        "after": f"arr_flights > 0 AND (revision_id IS NULL OR {IS_UPSERT})",
-    }
-    amounts = {"rows": "1", "flights": "arr_flights", "delay": hundredths(DELAY_PER_FLIGHT)}
-    per_revision = records.groupBy("year", "revision_id").agg(
-        *named(
-            was_stored="any(change_type IS NULL)",
-            is_upsert=f"any({IS_UPSERT})",
-            **{
-                f"{name}_{moment}": f"sum(IF({counts}, {amount}, 0))"
-                for moment, counts in counted.items()
-                for name, amount in amounts.items()
-            },
-        )
-    )
-    return per_revision.where("year IS NOT NULL").groupBy("year").agg(
-        *named(
-            keys_inserted="count_if(is_upsert AND NOT was_stored)",
-            keys_replaced="count_if(is_upsert AND was_stored)",
-            keys_deleted="count_if(NOT is_upsert AND was_stored)",
-            flights_before="sum(flights_before)",
-            flights_after="sum(flights_after)",
-            avg_delay_before=mean_of_hundredths("sum(delay_before)", "sum(rows_before)"),
-            avg_delay_after=mean_of_hundredths("sum(delay_after)", "sum(rows_after)"),
+    is_stored = F.isnull("change_type")
+    counted = {"before": is_stored, "after": F.isnull("revision_id") | is_upsert()}
+    amounts = {"rows": F.lit(1), "flights": "arr_flights", "delay": "delay_hundredths"}
+    sums = [
+        sum_where(has_flights() & counts, amount).alias(f"{name}_{moment}")
+        for moment, counts in counted.items()
+        for name, amount in amounts.items()
+    ]
+    was_stored, upserted = F.col("was_stored"), F.col("upserted")
+    return (
+        records.where(F.isnotnull("year"))
+        .withColumn("delay_hundredths", hundredths(delay_per_flight()))
+        # A winner and the stored rows that it supersedes share a revision id. All other stored
+        # rows of a year fall into a single group without one.
+        .groupBy("year", "revision_id")
+        .agg(F.some(is_stored).alias("was_stored"), F.some(is_upsert()).alias("upserted"), *sums)
+        .groupBy("year")
+        .agg(
+            F.count_if(upserted & ~was_stored).alias("keys_inserted"),
+            F.count_if(upserted & was_stored).alias("keys_replaced"),
+            F.count_if(~upserted & was_stored).alias("keys_deleted"),
+            *(F.sum(f"flights_{moment}").alias(f"flights_{moment}") for moment in counted),
+            *(_average_delay(moment).alias(f"avg_delay_{moment}") for moment in counted),
         )
     )
 
@@ -103,17 +108,21 @@ def yearly_impact(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
 def version_history(revisions: DataFrame) -> DataFrame:
     """One row per upsert, valid from its issue until the key's next revision of either kind."""
     figures = ["arr_flights", "arr_del15", "arr_delay"]
-    usable = revisions.where(IS_USABLE).select(*RECORD_KEY, *ISSUE_ORDER, "change_type", *figures)
+    usable = revisions.where(is_usable()).select(*RECORD_KEY, *ISSUE_ORDER, "change_type", *figures)
     ordered = in_sequence(
-        usable.distinct(), RECORD_KEY, ISSUE_ORDER, IS_UPSERT, ["revised_at", "change_type"]
+        usable.distinct(), RECORD_KEY, ISSUE_ORDER, is_upsert(), ["revised_at", "change_type"]
     )
-    return ordered.where(IS_UPSERT).selectExpr(
+    return ordered.where(is_upsert()).select(
         "revision_id",
         *RECORD_KEY,
-        "int(running_count) AS version_no",
+        F.col("running_count").cast("int").alias("version_no"),
         *figures,
-        "revised_at AS valid_from",
-        "successor.revised_at AS valid_to",
-        "successor.change_type AS ended_by",
-        "successor IS NULL AS is_current",
+        F.col("revised_at").alias("valid_from"),
+        F.col("successor.revised_at").alias("valid_to"),
+        F.col("successor.change_type").alias("ended_by"),
+        F.isnull("successor").alias("is_current"),
     )
+
+
+def _average_delay(moment: str) -> Column:
+    return mean_of_hundredths(F.sum(f"delay_{moment}"), F.sum(f"rows_{moment}"))

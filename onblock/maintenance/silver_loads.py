@@ -9,9 +9,9 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named
 from onblock.plans.gold import in_years
 from onblock.plans.silver import to_silver
 from onblock.sources.commits import CommitConflict
@@ -31,14 +31,15 @@ class BackfillReport:
     redone_years: frozenset[int]
 
 
-def watermark_of(snapshot: Snapshot) -> str:
-    """The latest ``ingested_at`` that a version has taken in, as SQL; null before any load."""
-    return f"timestamp_micros(bigint({snapshot.marks.get(WATERMARK, 'NULL')}))"
+def watermark_of(snapshot: Snapshot) -> Column:
+    """The latest ``ingested_at`` that a version has taken in; null before any load."""
+    return F.timestamp_micros(F.lit(snapshot.marks.get(WATERMARK)).cast("bigint"))
 
 
-def is_new_to(snapshot: Snapshot) -> str:
+def is_new_to(snapshot: Snapshot) -> Column:
     """True for rows that were ingested after a version's watermark."""
-    return f"ingested_at > {watermark_of(snapshot)}" if WATERMARK in snapshot.marks else "true"
+    watermark = watermark_of(snapshot)
+    return watermark.isNull() | (F.col("ingested_at") > watermark)
 
 
 def stage_load(silver: VersionedTable, bronze: DataFrame) -> Change | None:
@@ -48,8 +49,8 @@ def stage_load(silver: VersionedTable, bronze: DataFrame) -> Change | None:
     """
     base = silver.snapshot()
     seen = Observation()
-    new = bronze.where(is_new_to(base)).observe(seen, *named(until="max(unix_micros(ingested_at))"))
-    added = silver.stage(to_silver(new))
+    newest = F.unix_micros(F.max("ingested_at")).alias("until")
+    added = silver.stage(to_silver(bronze.where(is_new_to(base)).observe(seen, newest)))
     until = seen.get["until"]
     return None if until is None else Change(base, added, marks={WATERMARK: until})
 
@@ -65,7 +66,7 @@ def stage_backfill(
 ) -> Change:
     """Rebuild ``years`` without publishing them. Rows past the watermark are left to the loads."""
     base, years = base or silver.snapshot(), list(years)
-    loaded = in_years(bronze, years).where(f"NOT ({is_new_to(base)})")
+    loaded = in_years(bronze, years).where(~is_new_to(base))
     return Change(base, silver.stage(to_silver(loaded)), frozenset(map(partition_name, years)))
 
 

@@ -1,6 +1,7 @@
 """How much of the delay per flight is down to the airline, and how much to the airport."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onblock.analytics.cells import cells
 from onblock.operators.effects import two_way_effects
@@ -13,7 +14,9 @@ def airline_and_airport_effects(silver: DataFrame) -> DataFrame:
     ``raw_delay`` mixes the two: an airline looks bad if it serves difficult airports. The effects
     are fitted by flight-weighted least squares, for which one row per service is all it takes.
     """
-    services = cells(silver, SERVICE).selectExpr(*SERVICE, "flights AS weight", "delay AS outcome")
+    services = cells(silver, SERVICE).select(
+        *SERVICE, F.col("flights").alias("weight"), F.col("delay").alias("outcome")
+    )
     return two_way_effects(services, few="carrier", many="airport").withColumnsRenamed(
         {"weight": "total_flights", "outcome": "raw_delay"}
     )

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, summed
+from onblock.functions.columns import aliased, row_sum, summed
 from onblock.schema import CAUSE_MINUTES, CAUSES
 from onblock.session import run_together
 from onblock.sources.scratch import cached, materialize_and_measure
@@ -21,23 +22,23 @@ TOLERANCE = 1e-6
 
 def cluster_by_cause_mix(silver: DataFrame, clusters: int = 4) -> DataFrame:
     """Each airport's five cause shares and its ``cluster_id`` from k-means over those shares."""
-    total = " + ".join(CAUSE_MINUTES)
-    shares = {f"share_{cause}": f"{cause}_delay / ({total})" for cause in CAUSES}
+    total = row_sum(CAUSE_MINUTES)
+    shares = {f"share_{cause}": F.col(f"{cause}_delay") / total for cause in CAUSES}
     airports, found = materialize_and_measure(
-        silver.where("airport IS NOT NULL")
+        silver.where(F.isnotnull("airport"))
         .groupBy("airport")
         .agg(*summed(CAUSE_MINUTES))
-        .where(f"{total} > 0")
-        .select("airport", *named(**shares)),
-        rows="count(*)",
+        .where(total > 0)
+        .select("airport", *aliased(shares)),
+        rows=F.count("*"),
     )
     if not found["rows"]:
-        return airports.selectExpr("*", "0 AS cluster_id")
+        return airports.withColumn("cluster_id", F.lit(0))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(airports)
-    learner = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
+    learner = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     with cached(points.select("features")) as training:
         fits = [partial(learner(seed=seed).fit, training) for seed in SEEDS]
         models = run_together(silver.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(points).select(*airports.columns, F.col("prediction").alias("cluster_id"))

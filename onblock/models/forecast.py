@@ -1,21 +1,23 @@
 """A year-ahead forecast of every service's monthly delay per flight.
 
-On a log scale, where single disastrous months weigh little, a month's delay is the network's level
-and season plus effects of the airline, the airport, the service and the airport's own season. Recent
-years count most, and an effect with little history is pulled towards 0, so new services start from
-their airline and airport, and unknown ones from the network. Fitting is nothing but aggregation.
+On a log scale, a month's delay is the network's level and season plus effects of the airline, the
+airport, the service and the airport's own season. Recent years count most, and an effect with
+little history is pulled towards 0, so new services start from their airline and airport, and
+unknown ones from the network. Fitting is nothing but aggregation: every table here holds a
+``weight`` and a weighted ``total``, whose ratio is a mean.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from onblock.analytics.cells import monthly_cells
-from onblock.functions.formulas import named, over, summed
+from onblock.analytics.cells import log_delay, monthly_cells
+from onblock.functions.columns import as_rows, summed
+from onblock.functions.numbers import zero_if_null
 from onblock.schema import RECORD_KEY, SERVICE
 from onblock.sources.scratch import materialize
 
-LOG_DELAY = "log1p(greatest(delay, 0))"
+# A year's weight is its distance from the forecast year to this power.
+RECENCY_EXPONENT = -1.5
 
 # A month with this many flights counts half as much as a very busy one.
 HALF_WEIGHT_FLIGHTS = 30
@@ -26,11 +28,11 @@ PRIOR_WEIGHT = 2
 
 def forecast_year(silver: DataFrame, year: int) -> DataFrame:
     """Predict each service's months of ``year`` from the years before, beside what really came."""
-    months = materialize(
-        monthly_cells(silver.where(f"year <= {year}"), SERVICE).select(*RECORD_KEY, "flights", "delay")
-    )
-    wanted = months.where(f"year = {year}").selectExpr(*RECORD_KEY, "delay AS actual_delay")
-    return predict_months(wanted, months.where(f"year < {year}"), year)
+    so_far = monthly_cells(silver.where(F.col("year") <= year), SERVICE)
+    months = materialize(so_far.select(*RECORD_KEY, "flights", "delay"))
+    actual = F.col("delay").alias("actual_delay")
+    wanted = months.where(F.col("year") == year).select(*RECORD_KEY, actual)
+    return predict_months(wanted, months.where(F.col("year") < year), year)
 
 
 def predict_months(wanted: DataFrame, history: DataFrame, year: int) -> DataFrame:
@@ -38,66 +40,74 @@ def predict_months(wanted: DataFrame, history: DataFrame, year: int) -> DataFram
 
     ``history`` is a stored table of earlier `monthly_cells`. If it is empty, so is the result.
     """
-    recency = f"pow({year}L - year, -1.5)"
-    past = history.selectExpr(
-        *RECORD_KEY,
-        f"{LOG_DELAY} AS value",
-        f"{recency} * flights / (flights + {HALF_WEIGHT_FLIGHTS}) AS weight",
-    )
-    network = materialize(_weighted_sums(past, ["year", "month"]))
-    levels = network.selectExpr("year", "month", "total / weight AS level")
+    recency = F.pow(year - F.col("year").cast("bigint"), RECENCY_EXPONENT)
+    volume = F.col("flights") / (F.col("flights") + HALF_WEIGHT_FLIGHTS)
+    past = history.select(*RECORD_KEY, log_delay().alias("log"), (recency * volume).alias("weight"))
+    network = materialize(past.groupBy("year", "month").agg(*_weighted_sums(F.col("log"))))
+    levels = network.select("year", "month", _mean().alias("level"))
     departures = materialize(
         past.join(levels, ["year", "month"])
         .groupingSets([SERVICE, ["airport", "month"]], *SERVICE, "month")
-        .agg(*named(weight="sum(weight)", total="sum(weight * (value - level))"))
+        .agg(*_weighted_sums(F.col("log") - F.col("level")))
     )
-    services = departures.where("month IS NULL")
-    airlines = _effects(services, "carrier", "0")
-    airports = _effects(services.join(airlines, "carrier"), "airport", "carrier_effect")
-    all_year = f"sum(total) {over(['airport'])} / sum(weight) {over(['airport'])}"
-    seasons = departures.where("month IS NOT NULL").selectExpr(
-        "airport", "month", f"{_shrunk(all_year)} AS season_effect"
+    services = departures.where(F.isnull("month")).drop("month")
+    airlines = _effects(services, "carrier", explained=F.lit(0))
+    airports = _effects(services.join(airlines, "carrier"), "airport", F.col("carrier_effect"))
+    seasons = departures.where(F.isnotnull("month")).select(
+        "airport", "month", _shrunk(_mean_of("airport")).alias("season_effect")
     )
 
-    expected = "(coalesce(carrier_effect, 0) + coalesce(airport_effect, 0))"
-    log_delay = f"outlook + {expected} + coalesce({_shrunk(expected)}, 0) + coalesce(season_effect, 0)"
+    inherited = zero_if_null("carrier_effect") + zero_if_null("airport_effect")
+    own = zero_if_null(_shrunk(inherited))
+    log = F.col("outlook") + inherited + own + zero_if_null("season_effect")
     return (
         wanted.join(_network_outlook(network), "month")
         .join(airlines, "carrier", "left")
         .join(airports, "airport", "left")
         .join(seasons, ["airport", "month"], "left")
-        .join(services.drop("month"), list(SERVICE), "left")
-        .selectExpr(*wanted.columns, f"greatest(expm1({log_delay}), 0) AS predicted_delay")
+        .join(services, list(SERVICE), "left")
+        .select(*wanted.columns, F.greatest(F.expm1(log), F.lit(0)).alias("predicted_delay"))
     )
 
 
-def _weighted_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(weight="sum(weight)", total="sum(weight * value)"))
+def _weighted_sums(value: Column) -> list[Column]:
+    return [F.sum("weight").alias("weight"), F.sum(F.col("weight") * value).alias("total")]
+
+
+def _mean() -> Column:
+    return F.col("total") / F.col("weight")
 
 
-def _shrunk(expected: str) -> str:
-    """How far the weighted mean lies above ``expected``, pulled towards 0 if it has little weight."""
-    return f"(total - weight * {expected}) / (weight + {PRIOR_WEIGHT})"
+def _mean_of(group: str) -> Column:
+    whole_group = Window.partitionBy(group)
+    return F.sum("total").over(whole_group) / F.sum("weight").over(whole_group)
 
 
-def _effects(services: DataFrame, key: str, explained: str) -> DataFrame:
+def _shrunk(expected: Column) -> Column:
+    """How far the mean lies above ``expected``, pulled towards 0 if it has little weight."""
+    return (_mean() - expected) * F.col("weight") / (F.col("weight") + PRIOR_WEIGHT)
+
+
+def _effects(services: DataFrame, key: str, explained: Column) -> DataFrame:
     """The effect of each value of ``key`` on what ``explained`` leaves over."""
     return (
-        services.selectExpr(key, "weight", f"total - weight * {explained} AS total")
+        services.withColumn("total", F.col("total") - F.col("weight") * explained)
         .groupBy(key)
         .agg(*summed(["weight", "total"]))
-        .selectExpr(key, f"{_shrunk('0')} AS {key}_effect")
+        .select(key, _shrunk(F.lit(0)).alias(f"{key}_effect"))
     )
 
 
 def _network_outlook(network: DataFrame) -> DataFrame:
     """The network's log delay for all twelve months: its recent level plus its usual season."""
-    in_its_year = f"sum(total) {over(['year'])} / sum(weight) {over(['year'])}"
-    seasons = ", ".join(f"median(IF(month = {month}, swing, NULL))" for month in range(1, 13))
+    level = F.sum("total") / F.sum("weight")
+
+    def outlook(month: int) -> dict[str, Column]:
+        season = F.median(F.when(F.col("month") == month, F.col("swing")))
+        return {"month": F.lit(month), "outlook": level + zero_if_null(season)}
+
     return (
-        network.selectExpr("*", f"total / weight - {in_its_year} AS swing")
-        .selectExpr("sum(total) / sum(weight) AS level", f"array({seasons}) AS seasons")
-        .where("level IS NOT NULL")
-        .selectExpr("level", "posexplode(seasons) AS (place, season)")
-        .selectExpr("place + 1 AS month", "level + coalesce(season, 0) AS outlook")
+        network.withColumn("swing", _mean() - _mean_of("year"))
+        .select(as_rows(map(outlook, range(1, 13))))
+        .where(F.isnotnull("outlook"))
     )

@@ -1,86 +1,82 @@
-"""A warning, one month ahead, that a service is likely to reach the High or Severe band."""
+"""A warning, one month ahead, that a service is likely to reach the High or Severe band.
 
-from pyspark.sql import DataFrame
+The features are made of a month's ``margin``: its log delay above the start of the High band.
+"""
 
-from onblock.analytics.cells import monthly_cells, months_between
-from onblock.functions.formulas import EARLIER_ROWS, named, over
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from onblock.analytics.cells import log_delay, monthly_cells, months_around
+from onblock.functions.columns import aliased
 from onblock.functions.kpis import HIGH_DELAY
-from onblock.models.forecast import LOG_DELAY
+from onblock.functions.numbers import zero_if_null
 from onblock.models.logistic import learn_and_score
 from onblock.schema import RECORD_KEY, SERVICE
 from onblock.sources.scratch import materialize
 
-# Log delay above the start of the High band.
-_MARGIN = f"{LOG_DELAY} - log1p({HIGH_DELAY})"
-
 # What is assumed of a margin that has never been observed: a delay of about 12 minutes.
-_ORDINARY_MARGIN = -0.5
+ORDINARY_MARGIN = -0.5
 
 
 def warn_of_high_delay(silver: DataFrame, year: int) -> DataFrame:
     """Learn from the years before ``year`` and give each of its months a ``high_probability``."""
-    examples = monthly_examples(silver.where(f"year <= {year}"))
-    features = [name for name in examples.columns if name not in (*RECORD_KEY, "is_high")]
-    scored = learn_and_score(examples, features, "is_high", f"year < {year}", "high_probability")
-    return scored.select(*RECORD_KEY, "is_high", "high_probability")
+    examples = monthly_examples(silver.where(F.col("year") <= year))
+    is_training = F.col("year") < year
+    return learn_and_score(examples, RECORD_KEY, "is_high", is_training, "high_probability")
 
 
 def monthly_examples(silver: DataFrame) -> DataFrame:
     """Every month of every service with ``is_high`` and features from earlier months only."""
     months = materialize(
-        monthly_cells(silver, SERVICE).selectExpr(
-            *RECORD_KEY, "month_no", "flights", f"{_MARGIN} AS margin", f"delay >= {HIGH_DELAY} AS is_high"
+        monthly_cells(silver, SERVICE).select(
+            *RECORD_KEY,
+            "month_no",
+            "flights",
+            (log_delay() - math.log1p(HIGH_DELAY)).alias("margin"),
+            (F.col("delay") >= HIGH_DELAY).alias("is_high"),
         )
     )
-
-    def of_service(aggregate: str, months_back: int) -> str:
-        return f"{aggregate} {over(SERVICE, 'month_no', months_between(-months_back, -1))}"
-
-    own_past = months.selectExpr(
-        *RECORD_KEY,
-        "is_high",
-        f"{of_service('avg(margin)', 3)} AS last_quarter",
-        f"{of_service('avg(margin)', 24)} AS last_two_years",
-        f"{of_service('avg(int(is_high))', 24)} AS high_share",
-        f"{of_service('avg(flights)', 3)} AS recent_flights",
-    )
-    usual = f"coalesce(last_two_years, airport_year, carrier_year, {_ORDINARY_MARGIN})"
+    quarter, two_years = months_around(SERVICE, -3, -1), months_around(SERVICE, -24, -1)
+    own_past = {
+        "last_quarter": F.avg("margin").over(quarter),
+        "recent_flights": F.avg("flights").over(quarter),
+        "last_two_years": F.avg("margin").over(two_years),
+        "high_share": F.avg(F.col("is_high").cast("int")).over(two_years),
+    }
     return (
-        own_past.join(_group_past(months, "airport"), ["airport", "year", "month"])
-        .join(_group_past(months, "carrier"), ["carrier", "year", "month"])
-        .select(
-            *RECORD_KEY,
-            "is_high",
-            *named(
-                usual=usual,
-                last_quarter=f"coalesce(last_quarter, {usual})",
-                high_share="coalesce(high_share, 0)",
-                is_new="int(last_two_years IS NULL)",
-                # The fewer flights a month has, the further its delay strays by chance.
-                volatility="coalesce(pow(1 + recent_flights, -0.5), 0)",
-                **{
-                    f"{group}_{span}": f"coalesce({group}_{span}, {fallback})"
-                    for group in SERVICE
-                    for span, fallback in (("month", usual), ("year", usual), ("season", "0"))
-                },
-            ),
-        )
+        months.withColumns(own_past)
+        .join(_group_past(months, "airport"), ["airport", "month_no"])
+        .join(_group_past(months, "carrier"), ["carrier", "month_no"])
+        .select(*RECORD_KEY, "is_high", *aliased(_features()))
     )
 
 
+def _features() -> dict[str, Column]:
+    """The features; where a service has no past, that of its airport or airline stands in."""
+    usual = F.coalesce("last_two_years", "airport_year", "carrier_year", F.lit(ORDINARY_MARGIN))
+    levels = ["last_quarter", "carrier_month", "carrier_year", "airport_month", "airport_year"]
+    return {
+        "usual": usual,
+        **{name: F.coalesce(name, usual) for name in levels},
+        **{name: zero_if_null(name) for name in ("high_share", "carrier_season", "airport_season")},
+        "is_new": F.isnull("last_two_years"),
+        # The fewer flights a month has, the further its delay strays by chance.
+        "volatility": zero_if_null(1 / F.sqrt(1 + F.col("recent_flights"))),
+    }
+
+
 def _group_past(months: DataFrame, group: str) -> DataFrame:
     """A group's mean margin last month and last year, and its past swing in this calendar month."""
-    last_month = over([group], "month_no", months_between(-1, -1))
-    last_year = over([group], "month_no", months_between(-12, -1))
-    same_month_before = over([group, "month"], "year", EARLIER_ROWS)
+    same_month = Window.partitionBy(group, "month").orderBy("year")
+    in_earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    swing = F.col("margin") - F.col(f"{group}_year")
     return (
         months.groupBy(group, "year", "month", "month_no")
-        .agg(*named(margin="avg(margin)"))
-        .selectExpr(
-            "*", f"avg(margin) {last_month} AS {group}_month", f"avg(margin) {last_year} AS {group}_year"
-        )
-        .selectExpr(
-            "* EXCEPT (month_no, margin)",
-            f"avg(margin - {group}_year) {same_month_before} AS {group}_season",
-        )
+        .agg(F.avg("margin").alias("margin"))
+        .withColumn(f"{group}_month", F.avg("margin").over(months_around([group], -1, -1)))
+        .withColumn(f"{group}_year", F.avg("margin").over(months_around([group], -12, -1)))
+        .withColumn(f"{group}_season", F.avg(swing).over(in_earlier_years))
+        .drop("year", "month", "margin")
     )

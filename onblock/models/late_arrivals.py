@@ -1,11 +1,14 @@
 """Whether a flight will be late, judged an hour before it is due from what the feed knows then."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.flights import IS_LANDED, IS_LATE, LATE_FROM_MINUTES
-from onblock.functions.formulas import all_present, named, summed
+from onblock.functions.columns import aliased, all_present, is_true, summed
+from onblock.functions.flights import LATE_FROM_MINUTES, has_outcome, is_late
+from onblock.functions.numbers import zero_if_null
 from onblock.functions.periods import HOUR, MINUTE, hour_no, micros_between, utc_midnight
 from onblock.models.logistic import learn_and_score
 from onblock.operators.joins import as_lookup
@@ -16,70 +19,67 @@ NOTICE_HOURS = 1
 # The hours of reports that describe current conditions at the destination and at the airline.
 LOOKBACK_HOURS = {"airport": 6, "carrier": 24}
 
-# Conditions with few reports are pulled towards this share of late flights, worth this many reports.
+# Conditions start from this share of late flights, which counts as this many reports.
 ORDINARY_LATE_SHARE = 0.2
 PRIOR_REPORTS = 10
 
 # From this many minutes between two arrivals, the aircraft has rested and inherits no delay.
 RESTED_MINUTES = 360
 
+# Beyond this many minutes of inbound delay, the next flight is late in any case.
+HOPELESS_MINUTES = 120
+
 
 def predict_lateness(arrivals: DataFrame, learn_before: date) -> DataFrame:
     """Learn from landings due before a UTC day and give all later ones a ``late_probability``."""
+    keys = ["flight_id", "scheduled_at"]
+    is_training = F.col("scheduled_at") < utc_midnight(learn_before)
     examples = flight_examples(arrivals)
-    features = [name for name in examples.columns if name not in ("flight_id", "scheduled_at", "is_late")]
-    is_training = f"scheduled_at < {utc_midnight(learn_before)}"
-    scored = learn_and_score(examples, features, "is_late", is_training, "late_probability")
-    return scored.select("flight_id", "is_late", "late_probability")
+    scored = learn_and_score(examples, keys, "is_late", is_training, "late_probability")
+    return scored.drop("scheduled_at")
 
 
 def flight_examples(arrivals: DataFrame) -> DataFrame:
     """Every landing with ``is_late`` and features that use neither its own nor any later report."""
-    columns = ["inbound_flight_id", "carrier", "airport", "scheduled_at", "reported_at", "arr_delay"]
-    flights = materialize(arrivals.select("flight_id", "outcome", *columns).distinct())
-    landings = flights.where(f"{IS_LANDED} AND {all_present('arr_delay', 'scheduled_at')}")
-    inbound = flights.selectExpr(
-        "flight_id AS inbound_flight_id",
-        "scheduled_at AS inbound_due",
-        "reported_at AS inbound_reported",
-        "arr_delay AS inbound_delay",
+    schedule = ["flight_id", "inbound_flight_id", "carrier", "airport", "scheduled_at"]
+    report = ["reported_at", "outcome", "arr_delay"]
+    flights = materialize(arrivals.select(*schedule, *report).distinct())
+    landings = flights.where(has_outcome("landed") & all_present("arr_delay", "scheduled_at"))
+    inbound = flights.select(
+        F.col("flight_id").alias("inbound_flight_id"),
+        F.struct("scheduled_at", "reported_at", "arr_delay").alias("inbound"),
     )
-    examples = landings.selectExpr(
-        "* EXCEPT (outcome, arr_delay, reported_at)",
-        f"{IS_LATE} AS is_late",
-        f"{hour_no('scheduled_at')} AS due_hour",
+    examples = landings.select(
+        *schedule, is_late().alias("is_late"), hour_no("scheduled_at").alias("due_hour")
     ).join(inbound, "inbound_flight_id", "left")
     for group in LOOKBACK_HOURS:
         examples = examples.join(_conditions(landings, group), [group, "due_hour"], "left")
 
-    # An inbound flight that has not reported in time looks exactly like one that never does.
-    is_known = (
-        f"(inbound_due < scheduled_at"
-        f" AND {micros_between('inbound_reported', 'scheduled_at')} >= {NOTICE_HOURS * HOUR}) IS TRUE"
-    )
-    known = examples.selectExpr(
-        "*",
-        f"{is_known} AS is_known",
-        f"IF({is_known}, greatest(inbound_delay, 0), 0) AS behind",
-        f"IF({is_known}, {micros_between('inbound_due', 'scheduled_at')} / {MINUTE}, 0) AS turnaround",
-    )
-    carried = f"IF(turnaround < {RESTED_MINUTES}, behind, 0)"
-    clock = "2 * pi() * pmod(due_hour, 24) / 24"
-    return known.select(
-        "flight_id",
-        "scheduled_at",
-        "is_late",
-        *named(
-            inbound_pending="int(inbound_flight_id IS NOT NULL AND NOT is_known)",
-            inbound_late=f"int({carried} >= {LATE_FROM_MINUTES})",
-            inbound_minutes=f"least({carried}, 120) / 120",
-            turnaround_used="least(behind / greatest(turnaround, 1), 1)",
-            rested=f"int(turnaround >= {RESTED_MINUTES})",
-            clock_sin=f"sin({clock})",
-            clock_cos=f"cos({clock})",
-            **{f"{group}_strain": f"coalesce({group}_strain, 0)" for group in LOOKBACK_HOURS},
-        ),
-    )
+    clock = 2 * math.pi * F.pmod("due_hour", 24) / 24
+    features = {
+        **_inbound_features(),
+        "clock_sin": F.sin(clock),
+        "clock_cos": F.cos(clock),
+        **{f"{group}_strain": zero_if_null(f"{group}_strain") for group in LOOKBACK_HOURS},
+    }
+    return examples.select("flight_id", "scheduled_at", "is_late", *aliased(features))
+
+
+def _inbound_features() -> dict[str, Column]:
+    """An inbound flight that has not reported in time looks exactly like one that never does."""
+    between_arrivals = micros_between("inbound.scheduled_at", "scheduled_at") / MINUTE
+    notice = micros_between("inbound.reported_at", "scheduled_at")
+    is_known = is_true((between_arrivals > 0) & (notice >= NOTICE_HOURS * HOUR))
+    turnaround = F.when(is_known, between_arrivals).otherwise(0)
+    behind = F.greatest(F.when(is_known, F.col("inbound.arr_delay")), F.lit(0))
+    carried = F.when(turnaround < RESTED_MINUTES, behind).otherwise(0)
+    return {
+        "inbound_pending": F.isnotnull("inbound_flight_id") & ~is_known,
+        "inbound_late": carried >= LATE_FROM_MINUTES,
+        "inbound_minutes": F.least(carried / HOPELESS_MINUTES, F.lit(1)),
+        "turnaround_used": F.least(behind / F.greatest(turnaround, F.lit(1)), F.lit(1)),
+        "rested": turnaround >= RESTED_MINUTES,
+    }
 
 
 def _conditions(landings: DataFrame, group: str) -> DataFrame:
@@ -87,15 +87,15 @@ def _conditions(landings: DataFrame, group: str) -> DataFrame:
 
     A landing counts from when it was both due and reported, so it never informs its own features.
     """
-    first_use = f"{hour_no('greatest(scheduled_at, reported_at)')} + {NOTICE_HOURS + 1}"
-    hours_of_use = f"sequence(first_use, first_use + {LOOKBACK_HOURS[group] - 1})"
-    strain = f"(late - {ORDINARY_LATE_SHARE}D * reports) / (reports + {PRIOR_REPORTS})"
-    return (
-        landings.groupBy(group, *named(first_use=first_use))
-        .agg(*named(reports="count(*)", late=f"count_if({IS_LATE})"))
-        .selectExpr("*", f"explode({hours_of_use}) AS due_hour")
+    first_use = hour_no(F.greatest("scheduled_at", "reported_at")) + NOTICE_HOURS + 1
+    hours_of_use = F.sequence("first_use", F.col("first_use") + LOOKBACK_HOURS[group] - 1)
+    late, reports = F.col("late"), F.col("reports")
+    strain = (late - ORDINARY_LATE_SHARE * reports) / (reports + PRIOR_REPORTS)
+    return as_lookup(
+        landings.groupBy(group, first_use.alias("first_use"))
+        .agg(F.count("*").alias("reports"), F.count_if(is_late()).alias("late"))
+        .withColumn("due_hour", F.explode(hours_of_use))
         .groupBy(group, "due_hour")
         .agg(*summed(["reports", "late"]))
-        .selectExpr(group, "due_hour", f"{strain} AS {group}_strain")
-        .transform(as_lookup)
+        .select(group, "due_hour", strain.alias(f"{group}_strain"))
     )

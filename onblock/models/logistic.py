@@ -1,11 +1,13 @@
-"""Fitting and applying a logistic regression on named features."""
+"""Fitting and applying a logistic regression."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from onblock.functions.columns import row_sum
 from onblock.sources.scratch import materialize_and_measure
 
 # A little regularisation keeps the fit finite where a feature separates the classes.
@@ -14,28 +16,33 @@ TOLERANCE = 1e-4
 
 
 def learn_and_score(
-    examples: DataFrame, features: Sequence[str], label: str, is_training: str, score_as: str
+    examples: DataFrame, keys: Sequence[str], label: str, is_training: Column, score_as: str
 ) -> DataFrame:
     """Learn the boolean ``label`` from the training rows and give all others its probability.
 
-    The features, which must not be null, are computed once. Without training rows there is no
-    model, and the result is empty.
+    Every column but ``keys`` and ``label`` is a feature: a number or boolean that is never null.
+    They are computed once. Without training rows there is no model, and the result is empty.
     """
+    features = [name for name in examples.columns if name not in (*keys, label)]
     stored, seen = materialize_and_measure(
-        examples, rows=f"count_if({is_training})", positive=f"count_if({is_training} AND {label})"
+        examples, rows=F.count_if(is_training), positive=F.count_if(is_training & F.col(label))
     )
-    wanted = stored.where(f"NOT ({is_training})")
-    if seen["positive"] in (0, seen["rows"]):
+    if 0 < seen["positive"] < seen["rows"]:
+        probability = _fitted_probability(stored.where(is_training), features, label)
+    else:
         # With a single class there is nothing to learn but how sure one can be of it.
-        base_rate = (seen["positive"] + 1) / (seen["rows"] + 2)
-        return wanted.where(f"{seen['rows']} > 0").selectExpr("*", f"{base_rate}D AS {score_as}")
+        probability = F.lit((seen["positive"] + 1) / (seen["rows"] + 2))
+    wanted = stored.where(~is_training & F.lit(seen["rows"] > 0))
+    return wanted.select(*keys, label, probability.alias(score_as))
 
+
+def _fitted_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The model as a plain formula, so that scoring stays in generated code."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = stored.where(is_training).selectExpr(*features, f"double({label}) AS label")
     learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE)
-    model = learner.fit(assembler.transform(training))
-
-    # As a plain formula, scoring stays in generated code and the model need not be shipped.
-    terms = [f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, features)]
-    log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return wanted.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS {score_as}")
+    model = learner.fit(assembler.transform(training.withColumn("label", F.col(label).cast("int"))))
+    log_odds = model.intercept + row_sum(
+        F.col(feature).cast("double") * float(weight)
+        for feature, weight in zip(features, model.coefficients.toArray())
+    )
+    return 1 / (1 + F.exp(-log_odds))

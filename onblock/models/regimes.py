@@ -7,25 +7,24 @@ the two years from it on.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from onblock.analytics.cells import monthly_cells, months_between
+from onblock.analytics.cells import delay_over, in_time, log_delay, monthly_cells, months_around
 from onblock.analytics.services import MAD_TO_SIGMA
-from onblock.functions.formulas import named, over
-from onblock.functions.periods import PERIOD
-from onblock.models.forecast import LOG_DELAY
+from onblock.functions.periods import period
 from onblock.operators.joins import as_lookup
 from onblock.sources.scratch import materialize
 
 SPAN_MONTHS = 24
 MIN_MONTHS_PER_SIDE = 12
 
+# The part of a shift that must still be there in the second year.
+MIN_LASTING_SHARE = 0.5
+
 # No series is taken to be steadier than this, so a flat one does not get an infinite score.
 MIN_NOISE = 0.01
 
-_AIRPORT = over(["airport"])
-_IN_TIME = over(["airport"], "month_no")
-
 
 def level_shifts(silver: DataFrame, min_change: float = 0.2, min_score: float = 5) -> DataFrame:
     """One row per airport and ``change_period``, the first month at a new level.
@@ -34,64 +33,68 @@ def level_shifts(silver: DataFrame, min_change: float = 0.2, min_score: float =
     is the airport's own part of that change, at least ``min_change`` in one direction or the other,
     and ``shift_score``, at least ``min_score``, measures it in standard errors.
     """
-    before, after = _months(-SPAN_MONTHS, -1), _months(0, SPAN_MONTHS - 1)
-    half = SPAN_MONTHS // 2
-    breaks = _own_levels(silver).selectExpr(
-        "airport",
-        "month_no",
-        "noise",
-        f"{PERIOD} AS change_period",
-        f"int(count(*) {before}) AS months_before",
-        f"int(count(*) {after}) AS months_after",
-        f"sum(delay_mins) {before} / sum(flights) {before} AS delay_before",
-        f"sum(delay_mins) {after} / sum(flights) {after} AS delay_after",
-        f"avg(level) {after} - avg(level) {before} AS shift",
-        # The same comparison between the far halves, which a passing spell does not reach.
-        f"avg(level) {_months(half, SPAN_MONTHS - 1)} - avg(level) {_months(-SPAN_MONTHS, -half - 1)}"
-        " AS lasting_shift",
-    )
-    score = "abs(shift) / (noise * sqrt(1 / months_before + 1 / months_after))"
-    clearest_nearby = f"max_by(month_no, shift_score) {_months(1 - SPAN_MONTHS, SPAN_MONTHS - 1)}"
+    shift, before, after = F.col("shift"), F.col("months_before"), F.col("months_after")
+    standard_error = F.col("noise") * F.sqrt(1 / before + 1 / after)
+    nearby = _months(1 - SPAN_MONTHS, SPAN_MONTHS - 1)
     return (
-        breaks.where(f"least(months_before, months_after) >= {MIN_MONTHS_PER_SIDE}")
-        .selectExpr("*", f"{score} AS shift_score")
-        .where(f"shift_score >= {min_score} AND abs(shift) >= {math.log1p(min_change)}D")
-        .selectExpr("*", f"month_no = {clearest_nearby} AS is_clearest")
-        .where("is_clearest AND coalesce(lasting_shift / shift >= 0.5, false)")
-        .selectExpr(
+        _trial_breaks(_own_levels(silver))
+        .where(F.least(before, after) >= MIN_MONTHS_PER_SIDE)
+        .withColumn("shift_score", F.abs(shift) / standard_error)
+        .where((F.col("shift_score") >= min_score) & (F.abs(shift) >= math.log1p(min_change)))
+        .withColumn("clearest_nearby", F.max_by("month_no", "shift_score").over(nearby))
+        .where(F.col("month_no") == F.col("clearest_nearby"))
+        .where(F.col("lasting_shift") / shift >= MIN_LASTING_SHARE)
+        .select(
             "airport",
-            "change_period",
-            "IF(shift > 0, 'worse', 'better') AS direction",
-            "months_before",
-            "months_after",
+            period().alias("change_period"),
+            F.when(shift > 0, "worse").otherwise("better").alias("direction"),
+            before.cast("int"),
+            after.cast("int"),
             "delay_before",
             "delay_after",
-            "expm1(shift) * 100 AS shift_pct",
+            (F.expm1(shift) * 100).alias("shift_pct"),
             "shift_score",
         )
     )
 
 
-def _months(first: int, last: int) -> str:
-    return over(["airport"], "month_no", months_between(first, last))
+def _months(first: int, last: int) -> WindowSpec:
+    return months_around(["airport"], first, last)
 
 
-def _own_levels(silver: DataFrame) -> DataFrame:
-    """Each airport's months with their cleared ``level``, and the airport's month-to-month noise."""
-    months = materialize(
-        monthly_cells(silver, ["airport"]).selectExpr(
-            "airport", "year", "month", "month_no", "flights", "delay_mins", f"{LOG_DELAY} AS value"
-        )
+def _trial_breaks(levels: DataFrame) -> DataFrame:
+    """Compare the span before each month with the span from it on.
+
+    ``lasting_shift`` compares only their far halves, which a passing spell does not reach.
+    """
+    half, level = SPAN_MONTHS // 2, F.avg("level")
+    before, after = _months(-SPAN_MONTHS, -1), _months(0, SPAN_MONTHS - 1)
+    long_before, long_after = _months(-SPAN_MONTHS, -half - 1), _months(half, SPAN_MONTHS - 1)
+    return levels.withColumns(
+        {
+            "months_before": F.count("*").over(before),
+            "months_after": F.count("*").over(after),
+            "delay_before": delay_over(before),
+            "delay_after": delay_over(after),
+            "shift": level.over(after) - level.over(before),
+            "lasting_shift": level.over(long_after) - level.over(long_before),
+        }
     )
-    network = months.groupBy("month_no").agg(*named(network="avg(value)"))
-    neighbours = f"lag(own, 1, own) {_IN_TIME}, own, lead(own, 1, own) {_IN_TIME}"
-    noise = f"{MAD_TO_SIGMA}D * median(abs(step)) {_AIRPORT} / sqrt(2)"
+
+
+def _own_levels(silver: DataFrame) -> DataFrame:
+    """Each airport's months with their cleared ``level``, and its month-to-month ``noise``."""
+    months = materialize(monthly_cells(silver, ["airport"]).drop("late_flights", "cancellations"))
+    network = months.groupBy("month_no").agg(F.avg(log_delay()).alias("network"))
+    relative, own, course = log_delay() - F.col("network"), F.col("own"), in_time(["airport"])
+    neighbours = [F.coalesce(step(own).over(course), own) for step in (F.lag, F.lead)]
+    typical_step = F.median(F.abs("step")).over(Window.partitionBy("airport"))
+    noise = MAD_TO_SIGMA * typical_step / math.sqrt(2)
     return (
         months.join(as_lookup(network), "month_no")
         .repartition("airport")
-        .selectExpr("*", f"value - network - avg(value - network) {over(['airport', 'month'])} AS own")
-        .selectExpr(
-            "*", f"sort_array(array({neighbours}))[1] AS level", f"own - lag(own) {_IN_TIME} AS step"
-        )
-        .selectExpr("*", f"greatest({noise}, {MIN_NOISE}D) AS noise")
+        .withColumn("own", relative - F.avg(relative).over(Window.partitionBy("airport", "month")))
+        .withColumn("level", F.sort_array(F.array(own, *neighbours))[1])
+        .withColumn("step", own - F.lag(own).over(course))
+        .withColumn("noise", F.greatest(noise, F.lit(MIN_NOISE)))
     )

@@ -24,7 +24,8 @@ def follow_to_roots(
     """
     inherited = [parent, *about_parent]
     is_open = ~F.col("settled")
-    latest = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "settled": F.lit(False)}))
+    at_start = {"hops": F.lit(1).cast("bigint"), "settled": F.lit(False)}
+    latest = materialize(links.withColumns(at_start))
     finished: list[DataFrame] = []
     while True:
         jumped = _jump(latest.where(is_open), stacked([latest, *finished]), node, inherited)
@@ -46,15 +47,15 @@ def _jump(moving: DataFrame, everyone: DataFrame, node: str, inherited: Sequence
     ancestors = everyone.select(
         F.col(node).alias("ancestor"), F.struct(*inherited, "hops", "settled").alias("up")
     )
-    at_root = F.isnull("up")
-    reached = {name: F.when(at_root, F.col(name)).otherwise(F.col("up")[name]) for name in inherited}
+    up, at_root = F.col("up"), F.isnull("up")
+    reached = {name: F.when(at_root, F.col(name)).otherwise(up[name]) for name in inherited}
     return (
         moving.join(ancestors, F.col(inherited[0]) == F.col("ancestor"), "left")
         .withColumns(
             {
                 **reached,
-                "hops": F.col("hops") + zero_if_null("up.hops"),
-                "settled": at_root | F.col("up.settled"),
+                "hops": F.col("hops") + zero_if_null(up["hops"]),
+                "settled": at_root | up["settled"],
             }
         )
         .drop("ancestor", "up")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.numbers import zero_if_null
+from onblock.functions.numbers import sum_where
 from onblock.sources.scratch import materialize, materialize_and_measure
 
 # Steps planned as one query, within which the links are shuffled only once.
@@ -52,13 +52,13 @@ def weighted_pagerank(
 
 def _nodes(links: DataFrame) -> DataFrame:
     """Every node at either end of a link, with the weight that points to it and away from it."""
-    is_target, weight = F.col("end") == "target", F.col("weight")
+    is_target = F.col("end") == "target"
     return (
         links.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
         .agg(
-            zero_if_null(F.sum(F.when(is_target, weight))).alias("weight_in"),
-            zero_if_null(F.sum(F.when(~is_target, weight))).alias("weight_out"),
+            sum_where(is_target, "weight").alias("weight_in"),
+            sum_where(~is_target, "weight").alias("weight_out"),
         )
     )
 

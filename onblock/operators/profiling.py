@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from onblock.functions.columns import aliased
-from onblock.functions.numbers import null_if_missing, zero_if_null
+from onblock.functions.numbers import null_if_missing, sum_where
 from onblock.operators.stacking import stacked
 
 
@@ -76,4 +76,4 @@ def _text_statistics() -> dict[str, Column]:
 
 
 def _rows_where(condition: Column) -> Column:
-    return zero_if_null(F.sum(F.when(condition, F.col("times"))))
+    return sum_where(condition, "times")

@@ -13,6 +13,9 @@ def labelled(rows: DataFrame, **labels: Any) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more parts, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+def stacked(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more parts, matched by column name.
+
+    With ``fill_missing``, a column that only some parts have is null in the others.
+    """
+    return reduce(lambda above, below: above.unionByName(below, fill_missing), parts)

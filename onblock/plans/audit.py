@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import is_missing, named, zero_if_missing
-from onblock.functions.kpis import HAS_FLIGHTS
+from onblock.functions.columns import ColumnOrName, as_rows, is_true
+from onblock.functions.kpis import has_flights
+from onblock.functions.numbers import is_missing, null_if_missing, zero_if_null
 from onblock.operators.stacking import labelled, stacked
 
 # Where each Gold key column goes in the long layout of `gold_metrics`.
@@ -16,76 +18,72 @@ _METRIC_KEYS = {
     "airport_name": "label",
     "year": "year",
 }
-_METRIC_KEY_TYPES = {"code": "string", "label": "string", "year": "int"}
+METRIC_KEY = ("table_name", "code", "label", "year", "metric")
 
 
-def total(measure: str) -> str:
+def total(measure: ColumnOrName) -> Column:
     """The sum of a measure without its nulls and NaNs; 0 over no rows."""
-    return f"coalesce(sum({zero_if_missing(measure)}), 0D)"
+    return zero_if_null(F.sum(null_if_missing(measure)))
 
 
 def control_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, flights and delay minutes per ``keys``, to reconcile one table with another."""
     return records.groupBy(*keys).agg(
-        *named(
-            row_count="count(*)",
-            total_flights=total("arr_flights"),
-            total_delay_mins=total("arr_delay"),
-        )
+        F.count("*").alias("row_count"),
+        total("arr_flights").alias("total_flights"),
+        total("arr_delay").alias("total_delay_mins"),
     )
 
 
 def row_accounting(bronze: DataFrame) -> DataFrame:
     """One row on what cleaning keeps and removes, why, and the delay minutes that go with it."""
-    removed = f"{HAS_FLIGHTS} IS NOT TRUE"
+    is_kept = is_true(has_flights())
     return bronze.agg(
-        *named(
-            rows_in="count(*)",
-            removed_missing=f"count_if({is_missing('arr_flights')})",
-            removed_zero="count_if(arr_flights = 0)",
-            removed_negative="count_if(arr_flights < 0)",
-            rows_removed=f"count_if({removed})",
-            rows_out=f"count_if({HAS_FLIGHTS})",
-            removed_delay_mins=total(f"IF({removed}, arr_delay, 0D)"),
-        )
+        F.count("*").alias("rows_in"),
+        F.count_if(is_missing("arr_flights")).alias("removed_missing"),
+        F.count_if(F.col("arr_flights") == 0).alias("removed_zero"),
+        F.count_if(F.col("arr_flights") < 0).alias("removed_negative"),
+        F.count_if(~is_kept).alias("rows_removed"),
+        F.count_if(is_kept).alias("rows_out"),
+        total(F.when(~is_kept, F.col("arr_delay"))).alias("removed_delay_mins"),
     )
 
 
 def column_audit(table: DataFrame) -> DataFrame:
     """Type, row count and null count of every column, from one pass."""
-    columns = ", ".join(
-        f"named_struct('column_name', '{name}', 'data_type', '{kind}',"
-        f" 'row_count', count(*), 'null_count', count(*) - count({name}))"
-        for name, kind in table.dtypes
+    rows = F.count("*")
+    return table.select(
+        as_rows(
+            {
+                "column_name": F.lit(name),
+                "data_type": F.lit(kind),
+                "row_count": rows,
+                "null_count": rows - F.count(name),
+            }
+            for name, kind in table.dtypes
+        )
     )
-    return table.agg(*named(columns=f"array({columns})")).selectExpr("inline(columns)")
 
 
 def gold_manifest(gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Size and total delay minutes of each Gold table. All but the airports' totals should agree."""
+    """Size and total delay minutes of each Gold table; all but the airports' total should agree."""
     return stacked(
-        table.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"{len(table.columns)} AS column_count",
-            f"{total('total_delay_mins')} AS total_delay_mins",
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+            total("total_delay_mins").alias("total_delay_mins"),
         )
         for name, table in gold.items()
     )
 
 
 def gold_metrics(gold: Mapping[str, DataFrame]) -> DataFrame:
-    """All Gold tables in one long layout, with a row per table row and metric."""
-    return stacked(labelled(_as_metrics(table), table_name=name) for name, table in gold.items())
+    """The four Gold tables in one long layout: a ``metric_value`` per table row and metric."""
+    long = [labelled(_as_metrics(table), table_name=name) for name, table in gold.items()]
+    return stacked(long, fill_missing=True).select(*METRIC_KEY, "metric_value")
 
 
 def _as_metrics(table: DataFrame) -> DataFrame:
-    sources = {_METRIC_KEYS[name]: name for name in table.columns if name in _METRIC_KEYS}
-    keys = [
-        f"CAST({sources.get(key, 'NULL')} AS {kind}) AS {key}"
-        for key, kind in _METRIC_KEY_TYPES.items()
-    ]
-    metrics = [name for name in table.columns if name not in _METRIC_KEYS]
-    return table.selectExpr(*keys, *metrics).unpivot(
-        list(_METRIC_KEY_TYPES), metrics, "metric", "metric_value"
-    )
+    keys = [_METRIC_KEYS[name] for name in table.columns if name in _METRIC_KEYS]
+    return table.withColumnsRenamed(_METRIC_KEYS).unpivot(keys, None, "metric", "metric_value")

@@ -5,16 +5,17 @@ and names are taken as they are, so a renamed airline or airport appears once pe
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onblock.functions.formulas import mean_of_hundredths, named
+from onblock.functions.columns import aliased, row_sum
+from onblock.functions.numbers import mean_of_hundredths
 from onblock.operators.ranking import dense_rank_many, rank_few
 from onblock.operators.rollup import (
-    ALL_TOTALS,
+    KPI_TOTALS,
     KPIS,
     SHARE_TOTALS,
     add_up,
@@ -72,18 +73,17 @@ def delay_causes(rows: DataFrame) -> DataFrame:
     Security is what the other four shares leave of 100, so months without any delay count
     towards it. `onblock.analytics.causes.measured_shares` gives the shares by reported minutes.
     """
+    totals = {
+        **dict(zip(SHARED_CAUSES, SHARE_TOTALS)),
+        "security": F.col("row_count") * 100 * 100 - row_sum(SHARE_TOTALS),
+    }
     shares = {
-        f"avg_pct_{cause}": mean_of_hundredths(f"{cause}_hundredths", "row_count")
-        for cause in SHARED_CAUSES
+        f"avg_pct_{cause}": mean_of_hundredths(total, "row_count")
+        for cause, total in totals.items()
     }
-    remainder = " - ".join(["row_count * 10000D", *SHARE_TOTALS])
     return (
         add_up(rows, ["carrier_name"], ["row_count", "delay_mins", *SHARE_TOTALS])
-        .select(
-            "carrier_name",
-            *kpi_columns("total_delay_mins"),
-            *named(**shares, avg_pct_security=mean_of_hundredths(remainder, "row_count")),
-        )
+        .select("carrier_name", *kpi_columns("total_delay_mins"), *aliased(shares))
         .orderBy(F.desc("total_delay_mins"), "carrier_name")
     )
 
@@ -95,7 +95,7 @@ def airport_rankings(rows: DataFrame, min_flights: float = MAJOR_AIRPORT_FLIGHTS
 
 def major_airports(totals: DataFrame, min_flights: float = MAJOR_AIRPORT_FLIGHTS) -> DataFrame:
     """The KPIs of the airports that reach ``min_flights``, from one row of totals per airport."""
-    return totals.where(f"flights >= {min_flights}").select(*AIRPORT, *kpi_columns())
+    return totals.where(F.col("flights") >= min_flights).select(*AIRPORT, *kpi_columns())
 
 
 def rank_airports(stored_kpis: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def rank_airports(stored_kpis: DataFrame) -> DataFrame:
 def yearly_trends(rows: DataFrame) -> DataFrame:
     """Each year's KPIs and their change from the row before; records without a year come first."""
     trends = with_yearly_changes(kpis_by(rows, ["year"]))
-    return trends.selectExpr(*SCHEMAS["yearly_trends"].names).orderBy("year")
+    return trends.select(*SCHEMAS["yearly_trends"].names).orderBy("year")
 
 
 def airline_and_airport_totals(
@@ -117,17 +117,18 @@ def airline_and_airport_totals(
     airline_year = [*AIRLINE, "year"]
     totals = materialize(
         silver.groupingSets([airline_year, AIRPORT], *airline_year, *AIRPORT).agg(
-            *aggregates, *named(per_airport="grouping(airport) = 0")
+            *aggregates, (F.grouping("airport") == 0).alias("per_airport")
         )
     )
-    return totals.where("NOT per_airport"), totals.where("per_airport")
+    return totals.where(~F.col("per_airport")), totals.where(F.col("per_airport"))
 
 
 def gold_tables(
     silver: DataFrame, min_flights: float = MAJOR_AIRPORT_FLIGHTS
 ) -> dict[str, DataFrame]:
     """All four tables by name. Silver is scanned once, here; the tables read the stored totals."""
-    airlines, airports = airline_and_airport_totals(silver, total_columns(silver, ALL_TOTALS))
+    totals = total_columns(silver, [*KPI_TOTALS, *SHARE_TOTALS])
+    airlines, airports = airline_and_airport_totals(silver, totals)
     return {
         "airline_performance": airline_performance(airlines),
         "delay_causes": delay_causes(airlines),

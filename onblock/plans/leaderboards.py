@@ -13,7 +13,8 @@ _AVERAGES = ("avg_delay_per_flight", "avg_on_time_pct")
 
 def best_airlines(airline_performance: DataFrame, count: int = 21) -> DataFrame:
     """The airlines with the lowest average delay per flight."""
-    show = ["performance_rank", "carrier_name", *_AVERAGES, "avg_cancellation_rate", "total_flights"]
+    figures = [*_AVERAGES, "avg_cancellation_rate", "total_flights"]
+    show = ["performance_rank", "carrier_name", *figures]
     return top(airline_performance, count, ["performance_rank", *AIRLINE], show)
 
 

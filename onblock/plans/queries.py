@@ -8,8 +8,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named
 from onblock.functions.periods import ingested_before
 from onblock.operators.stacking import labelled, stacked
 from onblock.plans import audit, gold, leaderboards, medallion
@@ -117,7 +117,11 @@ def _layer_sizes(spark: SparkSession, lake: Lake) -> DataFrame:
         ("gold", gold.read_gold(spark, lake.gold, "airline_performance"), "total_flights"),
     ]
     return stacked(
-        rows.agg(*named(layer=f"'{layer}'", row_count="count(*)", total_flights=audit.total(flights)))
+        rows.agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            audit.total(flights).alias("total_flights"),
+        )
         for layer, rows, flights in layers
     )
 
@@ -135,7 +139,7 @@ def silver_partition_overwrite(
     def rewritten(write_mode: str) -> DataFrame:
         folder, full_refresh = f"{root}/{write_mode}", write_mode == "full"
         write_silver(silver.where(ingested_before(loaded_until)), folder, full_refresh)
-        write_silver(silver.where(f"year >= {rewrite_from}"), folder, full_refresh)
+        write_silver(silver.where(F.col("year") >= rewrite_from), folder, full_refresh)
         by_year = audit.control_totals(read_silver(spark, folder), ["year"])
         return labelled(by_year, write_mode=write_mode)
 

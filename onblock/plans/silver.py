@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from onblock.functions import kpis
-from onblock.functions.formulas import named, zero_if_missing
+from onblock.functions.numbers import zero_if_missing
 from onblock.schema import MEASURES, SHARED_CAUSES, SILVER
 from onblock.sources import tables
 from onblock.sources.parquet import read_back, read_table, write_table
@@ -40,29 +40,28 @@ class SilverCounts:
 def fill_measures(records: DataFrame) -> DataFrame:
     """Turn null and NaN measures into 0: a gap means that there was nothing to report."""
     present = [measure for measure in MEASURES if measure in records.columns]
-    return records.withColumns({measure: F.expr(zero_if_missing(measure)) for measure in present})
+    return records.withColumns({measure: zero_if_missing(measure) for measure in present})
 
 
 def clean(records: DataFrame) -> DataFrame:
     """Keep the records with flights and fill their gaps. Filtering first reaches the scan."""
-    return fill_measures(records.where(kpis.HAS_FLIGHTS))
+    return fill_measures(records.where(kpis.has_flights()))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Clean Bronze and add rates, severity, dominant cause, cause shares and ``processed_at``."""
-    with_rates = clean(bronze).selectExpr(
-        "*",
-        f"{kpis.ON_TIME_PCT} AS on_time_pct",
-        f"{kpis.CANCELLATION_RATE} AS cancellation_rate",
-        f"{kpis.DELAY_PER_FLIGHT} AS avg_delay_per_flight",
-    )
-    return with_rates.selectExpr(
-        "*",
-        f"{kpis.severity('avg_delay_per_flight')} AS delay_category",
-        f"{kpis.DOMINANT_CAUSE} AS dominant_cause",
-        *(f"{kpis.cause_share(cause)} AS pct_{cause}_delay" for cause in SHARED_CAUSES),
-        "current_timestamp() AS processed_at",
-    )
+    rates = {
+        "on_time_pct": kpis.on_time_pct(),
+        "cancellation_rate": kpis.cancellation_rate(),
+        "avg_delay_per_flight": kpis.delay_per_flight(),
+    }
+    findings = {
+        "delay_category": kpis.severity("avg_delay_per_flight"),
+        "dominant_cause": kpis.dominant_cause(),
+        **{f"pct_{cause}_delay": kpis.cause_share(cause) for cause in SHARED_CAUSES},
+        "processed_at": F.current_timestamp(),
+    }
+    return clean(bronze).withColumns(rates).withColumns(findings)
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def build_silver(
     ``before_write`` sees the finished rows, for example to assert house rules on them.
     """
     read = Observation()
-    silver = to_silver(bronze.observe(read, *named(rows="count(*)")))
+    silver = to_silver(bronze.observe(read, F.count("*").alias("rows")))
     written = write_silver(before_write(silver) if before_write else silver, folder, full_refresh)
     counts = SilverCounts(read.get["rows"], written)
     log.info(

@@ -1,11 +1,13 @@
-"""What the archive lacks or spells differently: missing measures, missing months, changing names."""
+"""What the archive lacks or spells differently: missing measures, missing months, changed names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_present, is_missing, named, over, summed
-from onblock.functions.kpis import HAS_FLIGHTS
-from onblock.functions.periods import DATED, MONTH_NO, PERIOD, period_of
-from onblock.schema import MEASURES, SERVICE
+from onblock.functions.columns import aliased, all_present, as_rows, row_sum, summed
+from onblock.functions.kpis import has_flights
+from onblock.functions.numbers import is_missing, sum_where
+from onblock.functions.periods import is_valid_month, month_no, period, period_of
+from onblock.schema import AIRLINE, AIRPORT, MEASURES, SERVICE
 
 
 def missing_patterns(bronze: DataFrame) -> DataFrame:
@@ -14,22 +16,23 @@ def missing_patterns(bronze: DataFrame) -> DataFrame:
     A pattern with ``rows_with_flights`` shows gaps that Silver fills with 0 although there was
     service. Patterns travel as bit masks and become text only in the result.
     """
-    mask = " + ".join(
-        f"IF({is_missing(measure)}, {1 << bit}, 0)" for bit, measure in enumerate(reversed(MEASURES))
+    mask = row_sum(
+        is_missing(measure).cast("int") * 2**bit for bit, measure in enumerate(reversed(MEASURES))
     )
     totals = {
-        "row_count": "count(*)",
-        "rows_with_flights": f"count_if({HAS_FLIGHTS})",
-        "total_flights": f"sum(IF({HAS_FLIGHTS}, arr_flights, 0))",
+        "row_count": F.count("*"),
+        "rows_with_flights": F.count_if(has_flights()),
+        "total_flights": sum_where(has_flights(), "arr_flights"),
     }
     return (
-        bronze.groupBy(*named(mask=mask), "carrier")
-        .agg(*named(**totals))
+        bronze.withColumn("mask", mask)
+        .groupBy("mask", "carrier")
+        .agg(*aliased(totals))
         .groupBy("mask")
-        .agg(*summed(totals), *named(carrier_count="count(carrier)"))
-        .selectExpr(
-            f"lpad(bin(mask), {len(MEASURES)}, '0') AS missing_pattern",
-            "bit_count(mask) AS missing_measures",
+        .agg(*summed(totals), F.count("carrier").alias("carrier_count"))
+        .select(
+            F.lpad(F.bin("mask"), len(MEASURES), "0").alias("missing_pattern"),
+            F.bit_count("mask").alias("missing_measures"),
             *totals,
             "carrier_count",
         )
@@ -38,36 +41,40 @@ def missing_patterns(bronze: DataFrame) -> DataFrame:
 
 def unreported_months(bronze: DataFrame) -> DataFrame:
     """Each run of months without any record that lies between two reported months of a service."""
+    in_time = Window.partitionBy(*SERVICE).orderBy("reported")
+    reported, next_reported = F.col("reported"), F.col("next_reported")
     return (
-        bronze.where(f"{DATED} AND {all_present(*SERVICE)}")
-        .selectExpr(*SERVICE, f"{MONTH_NO} AS month_no")
+        bronze.where(is_valid_month() & all_present(*SERVICE, "year"))
+        .select(*SERVICE, month_no().alias("reported"))
         .distinct()
-        .selectExpr("*", f"lead(month_no) {over(SERVICE, 'month_no')} AS next_reported")
-        .where("next_reported > month_no + 1")
-        .selectExpr(
+        .withColumn("next_reported", F.lead(reported).over(in_time))
+        .where(next_reported > reported + 1)
+        .select(
             *SERVICE,
-            f"{period_of('month_no + 1')} AS gap_start",
-            f"{period_of('next_reported - 1')} AS gap_end",
-            "next_reported - month_no - 1 AS months_missing",
+            period_of(reported + 1).alias("gap_start"),
+            period_of(next_reported - 1).alias("gap_end"),
+            (next_reported - reported - 1).alias("months_missing"),
         )
     )
 
 
 def names_by_code(bronze: DataFrame) -> DataFrame:
     """Every name that an airline or airport code has carried, when, and which one is current."""
-    both = "stack(2, 'carrier', carrier, carrier_name, 'airport', airport, airport_name)"
-    code = ["dimension", "code"]
-    most_recent_first = "last_period DESC NULLS LAST, row_count DESC, label"
+    uses = as_rows(
+        {"dimension": F.lit(code), "code": F.col(code), "label": F.col(name)}
+        for code, name in (AIRLINE, AIRPORT)
+    )
+    same_code = Window.partitionBy("dimension", "code")
+    latest_first = same_code.orderBy(F.desc_nulls_last("last_period"), F.desc("row_count"), "label")
     return (
-        bronze.selectExpr(
-            f"{both} AS (dimension, code, label)", f"IF({DATED}, {PERIOD}, NULL) AS period"
-        )
+        bronze.select(uses, F.when(is_valid_month(), period()).alias("period"))
         .where(all_present("code", "label"))
-        .groupBy(*code, "label")
-        .agg(*named(row_count="count(*)", first_period="min(period)", last_period="max(period)"))
-        .selectExpr(
-            "*",
-            f"count(*) {over(code)} AS label_count",
-            f"row_number() {over(code, most_recent_first)} = 1 AS is_current",
+        .groupBy("dimension", "code", "label")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("period").alias("first_period"),
+            F.max("period").alias("last_period"),
         )
+        .withColumn("label_count", F.count("*").over(same_code))
+        .withColumn("is_current", F.row_number().over(latest_first) == 1)
     )

@@ -1,6 +1,6 @@
 """Checks on the text of CSV exports, for what a lenient load by position would hide.
 
-Both work on a table of lines, so a single huge file is spread over as many tasks as any other.
+They work on a table of lines, so a single huge file is spread over as many tasks as any other.
 """
 
 import logging
@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.csv_text import is_blank, is_decimal, is_integer, split_fields, unquoted
-from onblock.functions.formulas import first_label, named
+from onblock.functions.csv_text import fits_schema, is_blank, split_fields, unquoted
+from onblock.functions.labels import first_label
 from onblock.operators.joins import as_lookup
 from onblock.plans.bronze import to_bronze
-from onblock.schema import CSV_LINES, DOUBLE, INT, SOURCE, SOURCE_COLUMNS, STRING, schema_of
+from onblock.schema import CSV_LINES, INT, SOURCE, SOURCE_COLUMNS, STRING, schema_of
 from onblock.session import run_together
 from onblock.sources.csv_exports import FIELD_OPTIONS
 from onblock.sources.parquet import ReadBackError, write_table
@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 
 MALFORMED_LINES = schema_of(CSV_LINES, field_count=INT, reason=STRING)
 
-_NUMBER_CHECKS = {INT: is_integer, DOUBLE: is_decimal}
-
 
 @dataclass(frozen=True)
 class StrictLoadCounts:
@@ -34,45 +32,56 @@ class StrictLoadCounts:
     malformed: int
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file, its first non-blank line's ``header_no`` and ``names``, and its ``data_lines``.
+
+    The names are in lower case, without quotes and padding.
+    """
+    header = split_fields(F.min_by("line_text", "line_no"))
+    return (
+        lines.where(~is_blank("line_text"))
+        .groupBy("file_name")
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.transform(header, lambda field: F.lower(F.trim(unquoted(field)))).alias("names"),
+            (F.count("*") - 1).alias("data_lines"),
+        )
+    )
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Compare each file's header with the expected columns, ignoring case, quotes and padding.
+    """Compare each file's header with the expected columns.
 
     ``header_status`` is ``ok``, ``reordered``, ``missing`` (no expected name at all, so probably a
     record) or ``changed``; ``first_mismatch`` is the first position that would be loaded wrongly.
     """
-    expected = f"array({', '.join(map(repr, SOURCE_COLUMNS))})"
-    fields = f"transform({split_fields('header')}, field -> lower(trim({unquoted('field')})))"
-    status = {
-        "ok": f"names = {expected}",
-        "reordered": f"sort_array(names) = sort_array({expected})",
-        "missing": f"NOT arrays_overlap(names, {expected})",
+    names, expected = F.col("names"), F.lit(list(SOURCE_COLUMNS))
+    statuses = {
+        "ok": names == expected,
+        "reordered": F.sort_array(names) == F.sort_array(expected),
+        "missing": ~F.arrays_overlap(names, expected),
     }
-    matches = f"zip_with(names, {expected}, (found, wanted) -> found <=> wanted)"
-    return (
-        _file_summaries(lines)
-        .selectExpr("file_name", "data_lines", f"{fields} AS names")
-        .selectExpr(
-            "file_name",
-            f"{first_label(status, 'changed')} AS header_status",
-            "size(names) AS field_count",
-            f"int(nullif(array_position({matches}, false), 0)) AS first_mismatch",
-            "data_lines",
-        )
+    matches = F.zip_with(names, expected, lambda found, wanted: found.eqNullSafe(wanted))
+    return file_headers(lines).select(
+        "file_name",
+        first_label(statuses, "changed").alias("header_status"),
+        F.size(names).alias("field_count"),
+        F.nullifzero(F.array_position(matches, False)).cast("int").alias("first_mismatch"),
+        "data_lines",
     )
 
 
 def load_strictly(lines: DataFrame, bronze_folder: str, quarantine_folder: str) -> StrictLoadCounts:
     """Replace Bronze with the well-formed lines, and set the others aside with their reason."""
-    summaries = as_lookup(_file_summaries(lines).drop("header"))
-    data = _non_blank(lines).join(summaries, "file_name").where("line_no > header_no")
-    judged = _with_reason(data.selectExpr(*CSV_LINES.names))
-    records = judged.where("reason IS NULL").select(
-        F.inline(F.array(F.from_csv("line_text", SOURCE.simpleString(), FIELD_OPTIONS)))
+    files = as_lookup(file_headers(lines).drop("names"))
+    data = lines.join(files, "file_name").where(
+        ~is_blank("line_text") & (F.col("line_no") > F.col("header_no"))
     )
+    is_well_formed = fits_schema("line_text", SOURCE)
     jobs = [
-        partial(write_table, to_bronze(records), bronze_folder),
-        partial(write_table, judged.where("reason IS NOT NULL"), quarantine_folder),
-        lambda: summaries.selectExpr("coalesce(sum(data_lines), 0)").first()[0],
+        partial(write_table, to_bronze(_parsed(data.where(is_well_formed))), bronze_folder),
+        partial(write_table, _with_reason(data.where(~is_well_formed)), quarantine_folder),
+        lambda: files.agg(F.sum("data_lines")).first()[0] or 0,
     ]
     loaded, malformed, data_lines = run_together(lines.sparkSession, jobs)
     if loaded + malformed != data_lines:
@@ -81,32 +90,19 @@ def load_strictly(lines: DataFrame, bronze_folder: str, quarantine_folder: str)
     return StrictLoadCounts(loaded, malformed)
 
 
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(f"NOT {is_blank('line_text')}")
+def _parsed(lines: DataFrame) -> DataFrame:
+    record = F.from_csv("line_text", SOURCE.simpleString(), FIELD_OPTIONS)
+    return lines.select(record.alias("record")).select("record.*")
 
 
-def _file_summaries(lines: DataFrame) -> DataFrame:
-    summary = named(
-        header_no="min(line_no)", header="min_by(line_text, line_no)", data_lines="count(*) - 1"
-    )
-    return _non_blank(lines).groupBy("file_name").agg(*summary)
-
-
-def _with_reason(data: DataFrame) -> DataFrame:
-    """Add ``field_count`` and the ``reason`` why a line is malformed, null if it is not."""
-    numbers_fit = " AND ".join(
-        _NUMBER_CHECKS[column.dataType](f"get(fields, {place})")
-        for place, column in enumerate(SOURCE)
-        if column.dataType in _NUMBER_CHECKS
-    )
+def _with_reason(malformed: DataFrame) -> DataFrame:
+    field_count = F.col("field_count")
     reasons = {
-        "too_few_fields": f"size(fields) < {len(SOURCE)}",
-        "too_many_fields": f"size(fields) > {len(SOURCE)}",
-        "bad_number": f"NOT ({numbers_fit})",
+        "too_few_fields": field_count < len(SOURCE),
+        "too_many_fields": field_count > len(SOURCE),
     }
-    # As a generator's output, the split is done once per line. As a plain column, a later filter on
-    # the reason would get a copy of it for every field that it checks.
-    split = data.selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
-    return split.selectExpr(
-        *data.columns, "size(fields) AS field_count", f"{first_label(reasons)} AS reason"
+    return (
+        malformed.select(*CSV_LINES.names)
+        .withColumn("field_count", F.size(split_fields("line_text")))
+        .withColumn("reason", first_label(reasons, "bad_number"))
     )

@@ -71,7 +71,8 @@ MALFORMED_LINES = rf"""
            CASE WHEN len(fields) < 21 THEN 'too_few_fields'
                 WHEN len(fields) > 21 THEN 'too_many_fields'
                 WHEN list_bool_or([x <> '' AND (NOT regexp_full_match(x, '[+-]?\d+')
-                                                OR try_cast(x AS INT) IS NULL) FOR x IN fields[1:2]])
+                                                OR try_cast(x AS INT) IS NULL)
+                                   FOR x IN fields[1:2]])
                   OR list_bool_or([x NOT IN ('', 'NaN') AND NOT regexp_full_match(
                          x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR x IN fields[7:21]])
                 THEN 'bad_number' END AS reason

@@ -1,8 +1,10 @@
 """Learning from earlier loads what a normal load looks like, and holding later ones against it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import named, null_if_missing, over
+from onblock.functions.columns import aliased
+from onblock.functions.numbers import null_if_missing
 from onblock.schema import SOURCE, STRING
 from onblock.sources.scratch import materialize
 
@@ -19,62 +21,64 @@ MISSING_RATE_MARGIN = 0.01
 # A check that this share of later loads would have failed raises too many alarms to recommend.
 MAX_ALARM_SHARE = 0.2
 
+_NUMBER_METRICS = {"min": F.min, "mean": F.mean, "max": F.max}
+
 
 def load_metrics(bronze: DataFrame) -> DataFrame:
     """One ``value`` per load, column and metric, all from a single aggregation.
 
-    Every column has a ``missing_rate``, numbers have a ``min``, ``mean`` and ``max``, and the load
-    itself, under the column name ``*``, has a ``row_count``.
+    Every column has a ``missing_rate``, numbers have a ``min``, ``mean`` and ``max`` unless all are
+    missing, and the load itself, under the column name ``*``, has a ``row_count``.
     """
-    metrics = {(WHOLE_LOAD, "row_count"): "count(*)"}
+    rows = F.count("*")
+    metrics = {f"{WHOLE_LOAD}:row_count": rows}
     for column in SOURCE:
         is_text = column.dataType == STRING
-        value = column.name if is_text else null_if_missing(column.name)
-        metrics[column.name, "missing_rate"] = f"1 - count({value}) / count(*)"
-        for metric in () if is_text else ("min", "mean", "max"):
-            metrics[column.name, metric] = f"{metric}({value})"
-    listed = ", ".join(
-        f"struct('{column}', '{metric}', double({formula}))"
-        for (column, metric), formula in metrics.items()
-    )
+        value = F.col(column.name) if is_text else null_if_missing(column.name)
+        metrics[f"{column.name}:missing_rate"] = 1 - F.count(value) / rows
+        for metric, aggregate in () if is_text else _NUMBER_METRICS.items():
+            metrics[f"{column.name}:{metric}"] = aggregate(value)
     return (
         bronze.groupBy("ingested_at")
-        .agg(*named(metrics=f"array({listed})"))
-        .selectExpr("ingested_at", "inline(metrics) AS (column_name, metric, value)")
+        .agg(*aliased(metrics))
+        .unpivot("ingested_at", None, "check", "value")
+        .select(
+            "ingested_at",
+            F.substring_index("check", ":", 1).alias("column_name"),
+            F.substring_index("check", ":", -1).alias("metric"),
+            "value",
+        )
+        .where(F.isnotnull("value"))
     )
 
 
 def learn_bounds(metrics: DataFrame) -> DataFrame:
-    """The expected range of each metric: its usual span over the loads, and that span again as room.
+    """The expected range of each metric: its usual span over the loads, and as much again as room.
 
     A metric that is usually not negative is expected to stay so.
     """
-    usual = metrics.where("value IS NOT NULL").groupBy(*CHECK).agg(
-        *named(
-            low=f"percentile(value, {UNUSUAL_SHARE})",
-            high=f"percentile(value, {1 - UNUSUAL_SHARE})",
-            loads_learned="count(*)",
-        )
-    )
-    least_room = (
-        f"IF(metric = 'missing_rate', {MISSING_RATE_MARGIN},"
-        f" {RELATIVE_MARGIN} * greatest(abs(low), abs(high)))"
+    usual = metrics.groupBy(*CHECK).agg(
+        F.percentile_approx("value", UNUSUAL_SHARE).alias("low"),
+        F.percentile_approx("value", 1 - UNUSUAL_SHARE).alias("high"),
+        F.count("*").alias("loads_learned"),
     )
-    return usual.selectExpr("*", f"greatest(high - low, {least_room}) AS room").selectExpr(
+    low, high, is_rate = F.col("low"), F.col("high"), F.col("metric") == "missing_rate"
+    size = F.greatest(F.abs(low), F.abs(high))
+    least_room = F.when(is_rate, MISSING_RATE_MARGIN).otherwise(RELATIVE_MARGIN * size)
+    room = F.greatest(high - low, least_room)
+    return usual.select(
         *CHECK,
-        "IF(low >= 0, greatest(low - room, 0), low - room) AS lower_bound",
-        "IF(metric = 'missing_rate', least(high + room, 1), high + room) AS upper_bound",
+        F.greatest(low - room, F.when(low >= 0, 0)).alias("lower_bound"),
+        F.least(high + room, F.when(is_rate, 1)).alias("upper_bound"),
         "loads_learned",
     )
 
 
 def check_loads(metrics: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each load's metrics beside their bounds, and whether they ``passed``."""
-    return (
-        metrics.where("value IS NOT NULL")
-        .join(bounds.select(*CHECK, "lower_bound", "upper_bound"), list(CHECK))
-        .selectExpr("*", "value BETWEEN lower_bound AND upper_bound AS passed")
-    )
+    bounded = metrics.join(bounds.select(*CHECK, "lower_bound", "upper_bound"), list(CHECK))
+    passed = F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
+    return bounded.withColumn("passed", passed)
 
 
 def suggest_checks(bronze: DataFrame, learning_share: float = 0.8) -> DataFrame:
@@ -82,16 +86,12 @@ def suggest_checks(bronze: DataFrame, learning_share: float = 0.8) -> DataFrame:
 
     A check is ``recommended`` unless it fails so many later loads that its metric evidently drifts.
     """
-    is_earlier = f"percent_rank() {over(CHECK, 'ingested_at')} <= {learning_share}"
-    metrics = materialize(load_metrics(bronze).selectExpr("*", f"{is_earlier} AS is_earlier"))
-    bounds = learn_bounds(metrics.where("is_earlier"))
-    trials = (
-        check_loads(metrics.where("NOT is_earlier"), bounds)
-        .groupBy(*CHECK)
-        .agg(*named(later_loads="count(*)", later_failures="count_if(NOT passed)"))
-    )
-    return (
-        bounds.join(trials, list(CHECK), "left")
-        .fillna(0, ["later_loads", "later_failures"])
-        .selectExpr("*", f"later_failures <= {MAX_ALARM_SHARE} * later_loads AS recommended")
-    )
+    in_time = Window.partitionBy(*CHECK).orderBy("ingested_at")
+    metrics = materialize(load_metrics(bronze).withColumn("age", F.percent_rank().over(in_time)))
+    is_earlier = F.col("age") <= learning_share
+    bounds = learn_bounds(metrics.where(is_earlier))
+    outcome = {"later_loads": F.count("*"), "later_failures": F.count_if(~F.col("passed"))}
+    trials = check_loads(metrics.where(~is_earlier), bounds).groupBy(*CHECK).agg(*aliased(outcome))
+    is_quiet = F.col("later_failures") <= MAX_ALARM_SHARE * F.col("later_loads")
+    tried = bounds.join(trials, list(CHECK), "left").fillna(0, list(outcome))
+    return tried.withColumn("recommended", is_quiet)

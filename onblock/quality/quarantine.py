@@ -4,19 +4,22 @@ Both jobs rebuild their tables in full, so running them again doubles nothing.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_labels, named
+from onblock.functions.columns import any_of
+from onblock.functions.labels import all_labels
 from onblock.operators.joins import broadcast_if_small
-from onblock.plans.silver import to_silver, write_silver
-from onblock.quality.rules import FAULT_NAMES, FAULTS, IS_FAULTY, valid_records
+from onblock.plans.silver import build_silver
+from onblock.quality.rules import faults, is_faulty
 from onblock.schema import BRONZE, STRING, schema_of
 from onblock.session import run_together
-from onblock.sources.parquet import read_table, write_table
+from onblock.sources.parquet import stored_as, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +41,17 @@ def quarantine_faulty(
     bronze: DataFrame, silver_folder: str, quarantine_folder: str
 ) -> QuarantineCounts:
     """Build Silver from the valid records and store the others, unchanged, with their reasons."""
-    faulty = bronze.where(IS_FAULTY).selectExpr("*", f"{FAULT_NAMES} AS reasons")
-    return _store_split(bronze, valid_records(bronze), faulty, silver_folder, quarantine_folder)
+    return _store_split(bronze, faults(), silver_folder, quarantine_folder)
+
+
+def judge_loads(bronze: DataFrame, max_faulty_share: Fraction = MAX_FAULTY_SHARE) -> DataFrame:
+    """Per ``ingested_at``, the load's rows, its faulty ones and whether it is ``accepted``."""
+    part, whole = max_faulty_share.as_integer_ratio()
+    return (
+        bronze.groupBy("ingested_at")
+        .agg(F.count("*").alias("row_count"), F.count_if(is_faulty()).alias("faulty_rows"))
+        .withColumn("accepted", F.col("faulty_rows") * whole <= F.col("row_count") * part)
+    )
 
 
 def gate_loads(
@@ -52,42 +64,31 @@ def gate_loads(
     """As `quarantine_faulty`, but a load with too many faulty records is held back as a whole.
 
     Where that many records are visibly wrong, the rest cannot be trusted either. Its records carry
-    the reason ``rejected_load``. Returns the stored verdicts, one per ``ingested_at``.
+    the reason ``rejected_load``. Returns the stored verdicts of `judge_loads`.
     """
-    part, whole = max_faulty_share.as_integer_ratio()
-    verdicts = (
-        bronze.groupBy("ingested_at")
-        .agg(*named(row_count="count(*)", faulty_rows=f"count_if({IS_FAULTY})"))
-        .selectExpr("*", f"faulty_rows * {whole} <= row_count * {part} AS accepted")
-    )
-    write_table(verdicts, verdict_folder)
-    stored = read_table(bronze.sparkSession, verdict_folder, verdicts.schema)
-
-    judged = bronze.join(broadcast_if_small(stored.select("ingested_at", "accepted")), "ingested_at")
-    reasons = all_labels({"rejected_load": "NOT accepted", **FAULTS})
-    passed = valid_records(judged.where("accepted")).selectExpr(*bronze.columns)
-    held = judged.where(f"NOT accepted OR {IS_FAULTY}").selectExpr(
-        *bronze.columns, f"{reasons} AS reasons"
-    )
-    _store_split(bronze, passed, held, silver_folder, quarantine_folder)
-    return stored
+    verdicts = stored_as(judge_loads(bronze, max_faulty_share), verdict_folder)
+    by_load = broadcast_if_small(verdicts.select("ingested_at", "accepted"))
+    reasons = {"rejected_load": ~F.col("accepted"), **faults()}
+    _store_split(bronze.join(by_load, "ingested_at"), reasons, silver_folder, quarantine_folder)
+    return verdicts
 
 
 def with_published_rows(verdicts: DataFrame, silver: DataFrame) -> DataFrame:
     """Each load's verdict beside the number of its rows that Silver really holds."""
-    published = silver.groupBy("ingested_at").agg(*named(published_rows="count(*)"))
+    published = silver.groupBy("ingested_at").agg(F.count("*").alias("published_rows"))
     return verdicts.join(published, "ingested_at", "left").fillna(0, "published_rows")
 
 
 def _store_split(
-    bronze: DataFrame, valid: DataFrame, held: DataFrame, silver_folder: str, quarantine_folder: str
+    records: DataFrame, reasons: Mapping[str, Column], silver_folder: str, quarantine_folder: str
 ) -> QuarantineCounts:
+    is_held = any_of(reasons.values())
+    valid = records.where(~is_held).select(*BRONZE.names)
+    held = records.where(is_held).select(*BRONZE.names, all_labels(reasons).alias("reasons"))
     jobs = [
-        bronze.count,
+        partial(build_silver, valid, silver_folder, full_refresh=True),
         partial(write_table, held, quarantine_folder),
-        partial(write_silver, to_silver(valid), silver_folder, full_refresh=True),
     ]
-    records, quarantined, published = run_together(bronze.sparkSession, jobs)
-    counts = QuarantineCounts(records - quarantined, quarantined, published)
-    log.info("%d records valid, %d quarantined", counts.valid, counts.quarantined)
-    return counts
+    silver, quarantined = run_together(records.sparkSession, jobs)
+    log.info("%d records valid, %d quarantined", silver.rows_read, quarantined)
+    return QuarantineCounts(silver.rows_read, quarantined, silver.rows_written)

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.formulas import all_labels, all_present, is_missing, named, zero_if_missing
-from onblock.functions.periods import VALID_MONTH
+from onblock.functions.columns import aliased, all_present, any_of, is_true, row_sum
+from onblock.functions.numbers import is_missing, sum_where, zero_if_missing, zero_if_null
+from onblock.functions.periods import is_valid_month
 from onblock.operators.joins import broadcast_if_small
 from onblock.schema import CAUSE_COUNTS, CAUSE_MINUTES, MEASURES, RECORD_KEY, SERVICE
 
@@ -13,66 +15,72 @@ from onblock.schema import CAUSE_COUNTS, CAUSE_MINUTES, MEASURES, RECORD_KEY, SE
 MINUTES_TOLERANCE = 0.5
 COUNTS_TOLERANCE = 0.055
 
-
-def _sum_of(measures: Iterable[str]) -> str:
-    return "(" + " + ".join(map(zero_if_missing, measures)) + ")"
+_OUTCOMES = ("arr_del15", "arr_cancelled", "arr_diverted")
 
 
-def _differ(parts: Iterable[str], whole: str, tolerance: float) -> str:
-    return f"abs({_sum_of(parts)} - {zero_if_missing(whole)}) > {tolerance}D"
+def faults() -> dict[str, Column]:
+    """What makes a record unfit for Silver, in the order in which it is listed. None is null."""
+    return {
+        "missing_key": ~all_present(*RECORD_KEY),
+        "bad_month": is_true(~is_valid_month()),
+        "negative_measure": is_true(F.least(*MEASURES) < 0),
+        "too_many_outcomes": _sum_of(_OUTCOMES) > zero_if_missing("arr_flights"),
+        "minutes_mismatch": _distance(CAUSE_MINUTES, "arr_delay") > MINUTES_TOLERANCE,
+    }
 
 
-_OUTCOMES = ("arr_del15", "arr_cancelled", "arr_diverted")
+def blemishes() -> dict[str, Column]:
+    """What is worth reporting but does not keep a record out."""
+    return {
+        "counts_mismatch": _distance(CAUSE_COUNTS, "arr_del15") > COUNTS_TOLERANCE,
+        "missing_measure": any_of(map(is_missing, MEASURES)),
+    }
 
-# What makes a record unfit for Silver, in the order in which its faults are listed.
-FAULTS = {
-    "missing_key": f"NOT {all_present(*RECORD_KEY)}",
-    "bad_month": f"({VALID_MONTH}) IS FALSE",
-    "negative_measure": f"(least({', '.join(MEASURES)}) < 0) IS TRUE",
-    "too_many_outcomes": f"{_sum_of(_OUTCOMES)} > {zero_if_missing('arr_flights')}",
-    "minutes_mismatch": _differ(CAUSE_MINUTES, "arr_delay", MINUTES_TOLERANCE),
-}
 
-# What is worth reporting but does not keep a record out.
-WARNINGS = {
-    "counts_mismatch": _differ(CAUSE_COUNTS, "arr_del15", COUNTS_TOLERANCE),
-    "missing_measure": " OR ".join(map(is_missing, MEASURES)),
-}
-
-IS_FAULTY = "(" + " OR ".join(f"({fault})" for fault in FAULTS.values()) + ")"
-FAULT_NAMES = all_labels(FAULTS)
+def is_faulty() -> Column:
+    """True for a record with any of the `faults`."""
+    return any_of(faults().values())
 
 
 def valid_records(bronze: DataFrame) -> DataFrame:
-    """The records without any of the `FAULTS`."""
-    return bronze.where(f"NOT {IS_FAULTY}")
+    """The records without any of the `faults`."""
+    return bronze.where(~is_faulty())
 
 
 def rule_report(bronze: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """How many records break each rule, including repeated keys and codes missing from the lookups.
+    """How many records break each rule, including repeated keys and codes that no lookup has.
 
     Row rules are counted per service before the lookups are joined, and the search for repeated
     keys shuffles the four key columns only.
     """
-    row_rules = {**FAULTS, **WARNINGS}
-    services = bronze.groupBy(*SERVICE).agg(
-        *named(records="count(*)", **{rule: f"count_if({sql})" for rule, sql in row_rules.items()})
-    )
-    failures = {rule: rule for rule in row_rules}
+    records = F.count("*").alias("records")
+    broken = {rule: F.count_if(fails) for rule, fails in {**faults(), **blemishes()}.items()}
+    services = bronze.groupBy(*SERVICE).agg(records, *aliased(broken))
+    failures = {rule: zero_if_null(F.sum(rule)) for rule in broken}
     for code, lookup in (("carrier", carriers), ("airport", airports)):
-        listed = broadcast_if_small(lookup.selectExpr(code, f"true AS {code}_listed"))
+        listed = broadcast_if_small(lookup.select(code, F.lit(True).alias(f"{code}_listed")))
         services = services.join(listed, code, "left")
-        failures[f"unknown_{code}"] = f"IF({code} IS NULL OR {code}_listed, 0, records)"
+        is_unknown = F.isnotnull(code) & F.isnull(f"{code}_listed")
+        failures[f"unknown_{code}"] = sum_where(is_unknown, "records")
 
-    keys = bronze.groupBy(*RECORD_KEY).agg(*named(records="count(*)"))
-    repeats = {"repeated_key": f"IF(records > 1 AND {all_present(*RECORD_KEY)}, records, 0)"}
+    keys = bronze.groupBy(*RECORD_KEY).agg(records)
+    is_repeated = (F.col("records") > 1) & all_present(*RECORD_KEY)
+    repeats = {"repeated_key": sum_where(is_repeated, "records")}
     return _tally(services, failures).unionByName(_tally(keys, repeats))
 
 
-def _tally(groups: DataFrame, failures: Mapping[str, str]) -> DataFrame:
-    counts = {"checked_rows": "records", **failures}
+def _sum_of(measures: Iterable[str]) -> Column:
+    return row_sum(map(zero_if_missing, measures))
+
+
+def _distance(parts: Iterable[str], whole: str) -> Column:
+    return F.abs(_sum_of(parts) - zero_if_missing(whole))
+
+
+def _tally(groups: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     return (
-        groups.agg(*named(**{name: f"coalesce(sum({rows}), 0)" for name, rows in counts.items()}))
+        groups.agg(zero_if_null(F.sum("records")).alias("checked_rows"), *aliased(failures))
         .unpivot("checked_rows", list(failures), "rule_name", "failed_rows")
-        .selectExpr("rule_name", "checked_rows", "failed_rows", "failed_rows = 0 AS passed")
+        .select("rule_name", "checked_rows", "failed_rows")
+        .withColumn("passed", F.col("failed_rows") == 0)
     )

@@ -1,15 +1,21 @@
-"""Raw CSV exports: reading a landing folder, and restoring one from archived lines.
+"""Raw CSV exports, as files in a landing folder and as an archive table with one row per line.
 
-An export is a plain file, or a folder ``export=<name>`` of parts that each start with the header.
+An export is a plain file, or a folder ``export=<name>`` of parts that each start with a header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from onblock.functions.csv_text import is_blank
-from onblock.functions.formulas import named, over
+from onblock.functions.numbers import floor_div
 from onblock.schema import SOURCE
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
+
+# Takes the header's place in the later parts of a long export.
+CONTINUATION_HEADER = "continued"
 
 # Fields bind by position; one that is empty, absent or no number becomes null.
 FIELD_OPTIONS = {
@@ -23,20 +29,6 @@ FIELD_OPTIONS = {
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
 
 
-def _unescaped(path_segment: str) -> str:
-    return f"url_decode(replace({path_segment}, '+', '%2B'))"
-
-
-_EXPORT_FOLDER = "regexp_extract(_metadata.file_path, '/export=([^/]+)/part=[^/]+/[^/]+$', 1)"
-
-# The name of the export that a row was read from. A folder's name is escaped twice: once as a
-# partition value and once as part of a URI.
-EXPORT_NAME = (
-    f"coalesce(nullif({_unescaped(_unescaped(_EXPORT_FOLDER))}, ''),"
-    f" {_unescaped('_metadata.file_name')})"
-)
-
-
 def read_exports(spark: SparkSession, landing: str) -> DataFrame:
     """Every data line of the exports at ``landing``, a file or a folder, as 21 typed columns."""
     return spark.read.schema(SOURCE).options(**FILE_OPTIONS).csv(landing)
@@ -47,33 +39,51 @@ def watch_exports(spark: SparkSession, landing: str, **options: str) -> DataFram
     return spark.readStream.schema(SOURCE).options(**FILE_OPTIONS, **options).csv(landing)
 
 
-def restore_exports(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
+def export_name() -> Column:
+    """The name of the export that a row of `read_exports` or `watch_exports` comes from."""
+    folder = F.regexp_extract("_metadata.file_path", "/export=([^/]+)/part=[^/]+/[^/]+$", 1)
+    # A folder's name is escaped twice: once as a partition value and once as part of a URI.
+    return F.when(folder != "", _unescaped(_unescaped(folder))).otherwise(
+        _unescaped(F.col("_metadata.file_name"))
+    )
+
+
+def restore_exports(
+    lines: DataFrame,
+    landing: str,
+    folders_by: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
+) -> None:
     """Write archived lines back as CSV files into the new folder ``landing``.
 
-    A long export is written in parts, so that no task has to write more than one part of it.
+    A long export is written in parts, so that no task has to write all of it. ``folders_by`` names
+    columns, constant within an export, that sort the exports into subfolders.
     """
-    parts = lines.selectExpr(
-        "file_name AS export", f"line_no DIV {lines_per_part} AS part", "line_no", "line_text"
+    place = [*folders_by, "export", "part"]
+    parts = lines.select(
+        *folders_by,
+        F.col("file_name").alias("export"),
+        floor_div(F.col("line_no"), lines_per_part).alias("part"),
+        "line_no",
+        "line_text",
     )
-    in_export = over(["export"], "part")
-    continuation_headers = (
-        parts.where(f"NOT {is_blank('line_text')}")
-        .groupBy("export", "part")
-        .agg(*named(first_line="min_by(line_text, line_no)"))
-        .selectExpr(
-            "export",
-            "part",
-            f"first(first_line) {in_export} AS line_text",
-            f"row_number() {in_export} > 1 AS continues",
-        )
-        .where("continues")
-        .selectExpr("export", "part", "bigint(NULL) AS line_no", "line_text")
+    continuations = (
+        parts.where(~is_blank("line_text"))
+        .select(*place)
+        .distinct()
+        .withColumn("first_part", F.min("part").over(Window.partitionBy("export")))
+        .where(F.col("part") > F.col("first_part"))
+        .select(*place, F.lit(CONTINUATION_HEADER).alias("line_text"))
     )
     (
-        parts.unionByName(continuation_headers)
-        .repartition("export", "part")
-        .sortWithinPartitions("export", "part", "line_no")
+        parts.unionByName(continuations, allowMissingColumns=True)
+        .repartition(*place)
+        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("export", "part")
+        .write.partitionBy(*place)
         .text(landing)
     )
+
+
+def _unescaped(path_segment: Column) -> Column:
+    return F.url_decode(F.replace(path_segment, F.lit("+"), F.lit("%2B")))

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
-from onblock.functions.formulas import named
-
 log = logging.getLogger(__name__)
 
 
@@ -36,7 +35,7 @@ def write_table(
     With ``keep_other_partitions``, only the partitions that ``rows`` has data for are replaced.
     """
     written = Observation()
-    writer = rows.observe(written, *named(rows="count(*)")).write.mode("overwrite")
+    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     writer.parquet(folder, partitionBy=partition_by)
     return written.get["rows"]
@@ -45,7 +44,7 @@ def write_table(
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a table with the declared types and column order, wherever it is partitioned."""
     stored = spark.read.schema(schema).parquet(folder)
-    return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
+    return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
 def stored_as(rows: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +55,7 @@ def stored_as(rows: DataFrame, folder: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to have no rows, so joins and unions with it cost nothing."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def read_as_stored(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from onblock.functions.formulas import named
+from onblock.functions.columns import aliased
 from onblock.sources import files
 from onblock.sources.parquet import stored_as
 
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="onblock-"))
     return context.getCheckpointDir()
@@ -40,11 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, /, **measures: str
+    rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with whole-table aggregates taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**measures)))
+    stored = materialize(rows.observe(observation, *aliased(measures)))
     return stored, observation.get
 
 

@@ -105,7 +105,7 @@ class VersionedTable:
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def sizes_of(self, folders: Iterable[str]) -> dict[str, files.FolderSize]:
         """Count and size of the files in each of some data folders."""

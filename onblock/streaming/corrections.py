@@ -5,7 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.maintenance.revisions import IS_UPSERT, IS_USABLE, set_aside_unusable, winning_revisions
+from onblock.maintenance.revisions import (
+    is_upsert,
+    is_usable,
+    set_aside_unusable,
+    winning_revisions,
+)
 from onblock.operators.merges import merge_into
 from onblock.schema import REVISIONS
 from onblock.session import run_together
@@ -31,7 +36,7 @@ def apply_revisions(
 
     def merge(batch: DataFrame) -> None:
         jobs = [
-            partial(merge_into, winners, batch.where(IS_USABLE), compete),
+            partial(merge_into, winners, batch.where(is_usable()), compete),
             partial(set_aside_unusable, batch, unusable),
         ]
         run_together(winners.spark, jobs)
@@ -41,4 +46,4 @@ def apply_revisions(
 
 def current_records(winners: VersionedTable) -> DataFrame:
     """The revised records that are in force, with their ``revision_id`` and ``revised_at``."""
-    return winners.read().where(IS_UPSERT).drop("change_type")
+    return winners.read().where(is_upsert()).drop("change_type")

@@ -32,7 +32,8 @@ INTAKE_STATUSES = f"""
 
 _EXPLAINED = " + ".join(f"coalesce({minutes}, 0)::BIGINT" for minutes in CAUSE_MINUTES)
 _CAUSE_MEASURES = ", ".join(
-    f"""coalesce(sum({cause}_delay / explained) FILTER (is_late AND explained > 0), 0) AS {cause}_ct,
+    f"""coalesce(sum({cause}_delay / explained) FILTER (is_late AND explained > 0), 0)
+            AS {cause}_ct,
         coalesce(sum({cause}_delay) FILTER (is_late), 0)::DOUBLE AS {cause}_delay"""
     for cause in CAUSES
 )
@@ -108,6 +109,7 @@ STATUS_BOARD = f"""
            sum(late_mins) / count(*) AS avg_delay_per_flight,
            {severity_of("avg_delay_per_flight")} AS delay_category
     FROM (SELECT * FROM {FLIGHTS} WHERE airport IS NOT NULL AND scheduled_at IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY airport ORDER BY due_us DESC, flight_id DESC) <= 20)
+          QUALIFY row_number() OVER (PARTITION BY airport
+                                     ORDER BY due_us DESC, flight_id DESC) <= 20)
     GROUP BY airport
 """

@@ -1,15 +1,17 @@
 """Disruption episodes: an airport's late and cancelled flights, up to the next quiet hour.
 
-Spark's session windows would show an episode only a day after its end, once the watermark has
-passed. Here each batch is merged with the stored recent episodes, so an ongoing one shows at once.
+A streaming session window would show an episode only a day after its end, once the watermark has
+passed. Here each batch is sessionised together with the stored recent episodes, so an ongoing one
+shows at once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.flights import IS_CANCELLED, IS_LATE, late_minutes
-from onblock.functions.formulas import EARLIER_ROWS, named, over, summed
-from onblock.functions.periods import MINUTE, floor_div, micros_between, utc_date
+from onblock.functions.columns import summed
+from onblock.functions.flights import has_outcome, is_late, late_minutes
+from onblock.functions.periods import MINUTE, SECOND, hour_no, micros_between, utc_date
 from onblock.schema import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from onblock.sources.scratch import cached
 from onblock.sources.versioned import Change, VersionedTable, partition_name
@@ -37,7 +39,8 @@ def episodes_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def notable_episodes(table: VersionedTable, min_flights: int = 3) -> DataFrame:
     """The stored episodes of at least ``min_flights`` flights."""
-    return table.read().where(f"late_flights + cancelled_flights >= {min_flights}").drop("last_date")
+    flights = F.col("late_flights") + F.col("cancelled_flights")
+    return table.read().where(flights >= min_flights).drop("last_date")
 
 
 def track_episodes(arrivals: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -47,44 +50,47 @@ def track_episodes(arrivals: DataFrame, table: VersionedTable) -> DataStreamWrit
         base, mark = table.snapshot(), batch_mark(batch, batch_id)
         with cached(_fragments(batch)) as fragments:
             # Also for a repeated batch, since Spark needs it read to bring its own state forward.
-            earliest = utc_date(f"timestamp_micros(unix_micros(min(first_at)) - {MAX_PAUSE})")
-            within_reach = fragments.selectExpr(earliest).first()[0]
-            if within_reach is None or has_mark(base, mark):
+            reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - MAX_PAUSE)
+            first_day = fragments.agg(utc_date(reach)).first()[0]
+            if first_day is None or has_mark(base, mark):
                 return
-            recent = frozenset(day for day in base.partitions if day >= partition_name(within_reach))
+            recent = frozenset(day for day in base.partitions if day >= partition_name(first_day))
             stored = table.read_folders(base.folders_in(recent))
             merged = _joined_up(stored.unionByName(fragments))
             table.commit(Change(base, table.stage(merged), replaced=recent, marks=mark))
 
-    is_disrupted = f"airport IS NOT NULL AND ({IS_LATE} OR {IS_CANCELLED})"
+    is_disrupted = F.isnotnull("airport") & (is_late() | has_outcome("cancelled"))
     disrupted = timely_flights(arrivals, "airport", "outcome", "arr_delay", where=is_disrupted)
     return disrupted.writeStream.foreachBatch(add_batch)
 
 
 def _fragments(flights: DataFrame) -> DataFrame:
-    """Flights in one slot of the longest pause always share an episode, so they travel as one row."""
+    """Flights of one clock hour always share an episode, so even a hub has few rows to merge."""
     singles = flights.select(
         "airport",
-        *named(
-            episode=floor_div("unix_micros(scheduled_at)", MAX_PAUSE),
-            first_at="scheduled_at",
-            last_at="scheduled_at",
-            late_flights=f"int({IS_LATE})",
-            cancelled_flights=f"int({IS_CANCELLED})",
-            delay_mins=late_minutes(),
-        ),
+        F.col("scheduled_at").alias("first_at"),
+        F.col("scheduled_at").alias("last_at"),
+        is_late().cast("int").alias("late_flights"),
+        has_outcome("cancelled").cast("int").alias("cancelled_flights"),
+        late_minutes().alias("delay_mins"),
     )
-    return _added_up(singles)
+    return _added_up(singles, hour_no("first_at"))
 
 
 def _joined_up(spans: DataFrame) -> DataFrame:
     """Merge an airport's spans that overlap or lie no more than the longest pause apart."""
-    reached = f"max(last_at) {over(['airport'], 'first_at', EARLIER_ROWS)}"
-    paused = spans.selectExpr("*", f"{micros_between(reached, 'first_at')} AS pause")
-    episode = f"count_if(pause > {MAX_PAUSE}) {over(['airport'], 'first_at')}"
-    return _added_up(paused.selectExpr("*", f"{episode} AS episode"))
-
-
-def _added_up(spans: DataFrame) -> DataFrame:
-    ends = named(first_at="min(first_at)", last_at="max(last_at)", last_date=utc_date("max(last_at)"))
-    return spans.groupBy("airport", "episode").agg(*ends, *summed(_COUNTS)).drop("episode")
+    open_for = (micros_between("first_at", "last_at") + MAX_PAUSE).cast("decimal(20, 0)") / SECOND
+    return _added_up(spans, F.session_window("first_at", F.make_interval(secs=open_for)))
+
+
+def _added_up(spans: DataFrame, episode: Column) -> DataFrame:
+    return (
+        spans.groupBy("airport", episode)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            utc_date(F.max("last_at")).alias("last_date"),
+            *summed(_COUNTS),
+        )
+        .select(*EPISODES.names)
+    )

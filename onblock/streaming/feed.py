@@ -1,32 +1,34 @@
 """The live feed as event-time monitors need it: timely reports, each once, with bounded state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.functions.flights import IS_OVERDUE, OVERDUE_AFTER_HOURS
+from onblock.functions.flights import OVERDUE_AFTER_HOURS, is_overdue
 
 # How far a report may arrive behind a later-sent one and still be counted.
 DISORDER_HOURS = 6
 
 
-def timely_flights(arrivals: DataFrame, *columns: str, where: str = "true") -> DataFrame:
-    """Flights reported within 24 hours of schedule, without copies, watermarked on ``scheduled_at``.
+def timely_flights(arrivals: DataFrame, *columns: str, where: Column) -> DataFrame:
+    """Flights reported within 24 hours of schedule, each once, watermarked on ``scheduled_at``.
 
     The result has ``flight_id``, ``scheduled_at`` and ``columns``, for the flights that meet
     ``where``. The feed must arrive in order of ``reported_at``, give or take `DISORDER_HOURS`.
 
     A cancellation can be reported days ahead, and alone its schedule would push the watermark past
-    flights that are still to come. So a second branch, which passes on no rows, tracks the reporting
-    time. Spark takes the lower of two watermarks, and no timely report can be older than that.
+    flights that are still to come. So a second branch, which passes on no rows, tracks the time of
+    reporting. Spark takes the lower of two watermarks, and no timely report can be older than that.
     """
     delay = f"{OVERDUE_AFTER_HOURS + DISORDER_HOURS} hours"
     flights = (
-        arrivals.where(f"NOT {IS_OVERDUE} AND ({where})")
-        .selectExpr("flight_id", "scheduled_at", *columns)
+        arrivals.where(~is_overdue() & where)
+        .select("flight_id", "scheduled_at", *columns)
         .withWatermark("scheduled_at", delay)
     )
     clock = (
-        arrivals.selectExpr("flight_id", "reported_at AS scheduled_at", *columns)
+        arrivals.select(F.col("reported_at").alias("scheduled_at"))
         .withWatermark("scheduled_at", delay)
-        .where("scheduled_at IS NULL")
+        .where(F.isnull("scheduled_at"))
     )
-    return flights.union(clock).dropDuplicates(["flight_id", "scheduled_at"])
+    both = flights.unionByName(clock, allowMissingColumns=True)
+    return both.dropDuplicates(["flight_id", "scheduled_at"])

@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.flights import HAS_OUTCOME, IS_OVERDUE, REPORT_LAG
-from onblock.functions.formulas import all_present, first_label
-from onblock.functions.periods import SECOND, floor_div, utc_date
+from onblock.functions.columns import all_present
+from onblock.functions.flights import OUTCOMES, has_outcome, is_overdue, report_lag
+from onblock.functions.labels import first_label
+from onblock.functions.numbers import floor_div
+from onblock.functions.periods import SECOND, utc_date
 from onblock.operators.merges import append_unseen
 from onblock.schema import ARRIVALS, BIGINT, DATE, STRING, schema_of
 from onblock.session import run_together
@@ -42,15 +45,14 @@ class IntakeTables:
 
 def check_reports(arrivals: DataFrame) -> DataFrame:
     """Add each report's ``intake_status``, how long after schedule it was sent, and its date."""
-    problems = {
-        "invalid": f"NOT ({all_present('carrier', 'airport', 'scheduled_at')} AND {HAS_OUTCOME})",
-        "overdue": IS_OVERDUE,
-    }
-    return arrivals.selectExpr(
-        "*",
-        f"{first_label(problems, 'accepted')} AS intake_status",
-        f"{floor_div(REPORT_LAG, SECOND)} AS report_lag_seconds",
-        f"{utc_date('reported_at')} AS report_date",
+    is_valid = all_present("carrier", "airport", "scheduled_at") & has_outcome(*OUTCOMES)
+    problems = {"invalid": ~is_valid, "overdue": is_overdue()}
+    return arrivals.withColumns(
+        {
+            "intake_status": first_label(problems, "accepted"),
+            "report_lag_seconds": floor_div(report_lag(), SECOND),
+            "report_date": utc_date("reported_at"),
+        }
     )
 
 
@@ -58,11 +60,11 @@ def take_in(arrivals: DataFrame, tables: IntakeTables) -> DataStreamWriter:
     """Store each flight's report exactly once, however often and however late it is delivered."""
 
     def route(batch: DataFrame) -> None:
-        routes = [
-            (tables.accepted, batch.where("intake_status = 'accepted'")),
-            (tables.set_aside, batch.where("intake_status <> 'accepted'")),
+        is_accepted = F.col("intake_status") == "accepted"
+        jobs = [
+            partial(append_unseen, tables.accepted, batch.where(is_accepted), "flight_id"),
+            partial(append_unseen, tables.set_aside, batch.where(~is_accepted), "flight_id"),
         ]
-        jobs = [partial(append_unseen, table, reports, "flight_id") for table, reports in routes]
         run_together(tables.accepted.spark, jobs)
 
     return each_batch(check_reports(arrivals), route)

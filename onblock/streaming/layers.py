@@ -8,7 +8,7 @@ from onblock.plans.bronze import to_bronze
 from onblock.plans.gold import airline_performance
 from onblock.plans.silver import to_silver
 from onblock.schema import AIRLINE, SOURCE, STRING, TIMESTAMP, schema_of
-from onblock.sources.csv_exports import EXPORT_NAME
+from onblock.sources.csv_exports import export_name
 from onblock.sources.releases import ReleaseSeries
 from onblock.streaming.sinks import each_batch
 
@@ -17,13 +17,14 @@ STREAMED_BRONZE = schema_of(SOURCE, file_name=STRING, ingested_at=TIMESTAMP)
 
 def append_to_bronze(exports: DataFrame, folder: str) -> DataStreamWriter:
     """Append every export from `watch_exports` to Bronze once, with its name and load time."""
-    records = to_bronze(exports.selectExpr("*", f"{EXPORT_NAME} AS file_name"))
+    records = to_bronze(exports.withColumn("file_name", export_name()))
     return records.writeStream.format("parquet").option("path", folder)
 
 
 def append_to_silver(bronze: DataFrame, folder: str) -> DataStreamWriter:
     """Clean and enrich arriving records and append them by year. No record is ever too late."""
-    return to_silver(bronze).writeStream.format("parquet").partitionBy("year").option("path", folder)
+    silver = to_silver(bronze)
+    return silver.writeStream.format("parquet").partitionBy("year").option("path", folder)
 
 
 def publish_airline_ranking(bronze: DataFrame, series: ReleaseSeries) -> DataStreamWriter:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.analytics.cells import cells
-from onblock.functions.flights import IS_CANCELLED, IS_LATE, late_minutes
-from onblock.functions.formulas import named, percent, ratio
+from onblock.functions.flights import has_outcome, is_late, late_minutes
 from onblock.functions.kpis import HIGH_DELAY, severity
+from onblock.functions.numbers import percent, ratio
 from onblock.functions.periods import utc_date
 from onblock.operators.joins import as_lookup
 from onblock.operators.merges import upsert
@@ -69,9 +69,8 @@ def airport_days_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def monitor_airport_hours(arrivals: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep delay, punctuality and cancellations of every airport and UTC hour."""
-    hours = _window_figures(arrivals, "airport", "1 hour").selectExpr(
-        "*", f"{percent('flights - late_flights', 'flights')} AS on_time_pct"
-    )
+    on_time_pct = percent(F.col("flights") - F.col("late_flights"), "flights")
+    hours = _window_figures(arrivals, "airport", "1 hour").withColumn("on_time_pct", on_time_pct)
     return each_batch(hours, partial(upsert, table, keys=["airport", "window_start"]), "update")
 
 
@@ -82,12 +81,11 @@ def alert_on_airlines(
 
     An alert is raised at once, and withdrawn if later reports bring the window below the band.
     """
-    windows = _window_figures(arrivals, "carrier", "3 hours", slide="1 hour").selectExpr(
-        "*", f"{severity('avg_delay_per_flight')} AS delay_category"
-    )
-    is_alert = f"flights >= {min_flights} AND avg_delay_per_flight >= {HIGH_DELAY}"
+    delay = F.col("avg_delay_per_flight")
+    windows = _window_figures(arrivals, "carrier", "3 hours", slide="1 hour")
+    is_alert = (F.col("flights") >= min_flights) & (delay >= HIGH_DELAY)
     store = partial(upsert, table, keys=["carrier", "window_start"], keep=is_alert)
-    return each_batch(windows, store, "update")
+    return each_batch(windows.withColumn("delay_category", severity(delay)), store, "update")
 
 
 def compare_with_baseline(
@@ -97,41 +95,36 @@ def compare_with_baseline(
 
     The baseline is computed once, when the job is set up, and not for every batch.
     """
-    baseline = as_lookup(
-        cells(silver, ["airport", "month"]).selectExpr("airport", "month", "delay AS baseline_delay")
-    )
-    days = _window_figures(arrivals, "airport", "1 day").selectExpr(
-        "*", "month(flight_date) AS month", "avg_delay_per_flight AS live_delay"
-    )
-
-    def store(changed: DataFrame) -> None:
-        compared = changed.join(baseline, ["airport", "month"], "left").selectExpr(
-            "*", f"{ratio('live_delay', 'baseline_delay')} AS delay_ratio"
+    norm = F.col("delay").alias("baseline_delay")
+    baseline = as_lookup(cells(silver, ["airport", "month"]).select("airport", "month", norm))
+
+    def store(changed_days: DataFrame) -> None:
+        compared = (
+            changed_days.withColumn("month", F.month("flight_date"))
+            .withColumnRenamed("avg_delay_per_flight", "live_delay")
+            .join(baseline, ["airport", "month"], "left")
+            .withColumn("delay_ratio", ratio("live_delay", "baseline_delay"))
         )
         upsert(table, compared, ["airport", "flight_date"])
 
-    return each_batch(days, store, "update")
+    return each_batch(_window_figures(arrivals, "airport", "1 day"), store, "update")
 
 
 def _window_figures(
     arrivals: DataFrame, key: str, length: str, slide: str | None = None
 ) -> DataFrame:
-    """Flight counts and delay per ``key`` and window. Tasks add up first, so a hub is no hot spot."""
+    """Flights and delay per ``key`` and window. Tasks add up first, so a hub is no hot spot."""
     return (
-        timely_flights(arrivals, key, "outcome", "arr_delay", where=f"{key} IS NOT NULL")
+        timely_flights(arrivals, key, "outcome", "arr_delay", where=F.isnotnull(key))
         .groupBy(key, F.window("scheduled_at", length, slide))
         .agg(
-            *named(
-                flights="count(*)",
-                late_flights=f"count_if({IS_LATE})",
-                cancelled_flights=f"count_if({IS_CANCELLED})",
-                delay_mins=f"sum({late_minutes()})",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (window)",
-            "window.start AS window_start",
-            f"{utc_date('window.start')} AS flight_date",
-            "delay_mins / flights AS avg_delay_per_flight",
+            F.count("*").alias("flights"),
+            F.count_if(is_late()).alias("late_flights"),
+            F.count_if(has_outcome("cancelled")).alias("cancelled_flights"),
+            F.sum(late_minutes()).alias("delay_mins"),
         )
+        .withColumn("window_start", F.col("window.start"))
+        .withColumn("flight_date", utc_date("window_start"))
+        .withColumn("avg_delay_per_flight", ratio("delay_mins", "flights"))
+        .drop("window")
     )

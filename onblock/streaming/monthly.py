@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.flights import IS_CANCELLED, IS_DIVERTED, IS_LATE, late_minutes
-from onblock.functions.formulas import all_present, named, ratio, summed
-from onblock.functions.periods import PERIOD, utc_date
+from onblock.functions.columns import all_present, row_sum, summed
+from onblock.functions.flights import has_outcome, is_late, late_minutes
+from onblock.functions.numbers import ratio, zero_if_null
+from onblock.functions.periods import period, utc_date
 from onblock.operators.merges import merge_into, unseen
 from onblock.schema import (
     AIRLINE,
@@ -50,30 +52,24 @@ def monthly_measures(flights: DataFrame) -> DataFrame:
     A late flight is divided among the causes' counts in proportion to their minutes.
     """
     day = utc_date("scheduled_at")
-    explained = " + ".join(CAUSE_MINUTES)
+    of_one_flight = {
+        "year": F.year(day),
+        "month": F.month(day),
+        "arr_flights": F.lit(1),
+        "arr_del15": is_late(),
+        "arr_cancelled": has_outcome("cancelled"),
+        "arr_diverted": has_outcome("diverted"),
+        **{minutes: late_minutes(minutes) for minutes in ("arr_delay", *CAUSE_MINUTES)},
+    }
+    parts_of_flight = {
+        count: zero_if_null(ratio(minutes, row_sum(CAUSE_MINUTES)))
+        for count, minutes in zip(CAUSE_COUNTS, CAUSE_MINUTES)
+    }
     return (
-        flights.select(
-            *SERVICE,
-            *named(
-                year=f"year({day})",
-                month=f"month({day})",
-                arr_flights="1",
-                arr_del15=f"int({IS_LATE})",
-                arr_cancelled=f"int({IS_CANCELLED})",
-                arr_diverted=f"int({IS_DIVERTED})",
-                **{column: late_minutes(column) for column in ("arr_delay", *CAUSE_MINUTES)},
-            ),
-        )
-        .selectExpr(
-            "*",
-            f"{PERIOD} AS period",
-            *(
-                f"coalesce({ratio(minutes, explained)}, 0) AS {count}"
-                for count, minutes in zip(CAUSE_COUNTS, CAUSE_MINUTES)
-            ),
-        )
+        flights.withColumns(of_one_flight)
+        .withColumns({**parts_of_flight, "period": period()})
         .groupBy(*RECORD_KEY, "period")
-        .agg(*named(**{measure: f"double(sum({measure}))" for measure in MEASURES}))
+        .agg(*(F.sum(F.col(measure).cast("double")).alias(measure) for measure in MEASURES))
     )
 
 
@@ -104,5 +100,5 @@ def maintain_monthly_records(
             tables.counted.append(flights)
 
     placed = arrivals.where(all_present(*SERVICE, "scheduled_at"))
-    dated = placed.selectExpr("*", f"{utc_date('reported_at')} AS report_date")
+    dated = placed.withColumn("report_date", utc_date("reported_at"))
     return dated.writeStream.foreachBatch(add_batch)

@@ -13,7 +13,6 @@ from onblock.plans.audit import control_totals
 from onblock.plans.gold import SCHEMAS
 from onblock.plans.silver import read_silver, silver_of
 from onblock.sources import tables
-from onblock.sources.csv_exports import restore_exports, watch_exports
 from onblock.sources.parquet import empty_table, read_table
 from onblock.sources.releases import ReleaseSeries
 from onblock.sources.scratch import scratch_folder
@@ -27,21 +26,15 @@ from onblock.streaming import (
     status_board,
     turnarounds,
 )
-from onblock.streaming.replay import MIN_DELIVERIES, Job, replay
-from onblock.streaming.runner import catch_up
+from onblock.streaming.replay import Job, replay, replay_exports
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving CSV exports to Bronze across a restart; sum it up by file and year."""
-    root = scratch_folder(spark, "bronze-stream")
-    landing, bronze = f"{root}/landing", f"{root}/bronze"
-    lines = tables.delay_csv_lines(spark, data_dir)
-    for delivery in range(MIN_DELIVERIES):
-        arriving = lines.where(f"pmod(hash(file_name), {MIN_DELIVERIES}) = {delivery}")
-        restore_exports(arriving, f"{landing}/delivery-{delivery}")
-        job = layers.append_to_bronze(watch_exports(spark, landing), bronze)
-        catch_up(spark, job, f"{root}/checkpoint")
-    return control_totals(read_table(spark, bronze, layers.STREAMED_BRONZE), ["file_name", "year"])
+    folder = scratch_folder(spark, "bronze")
+    job = partial(layers.append_to_bronze, folder=folder)
+    replay_exports(tables.delay_csv_lines(spark, data_dir), job)
+    return control_totals(read_table(spark, folder, layers.STREAMED_BRONZE), ["file_name", "year"])
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +104,8 @@ def stream_airline_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_delay_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each airport's live daily delay with its norm for that calendar month."""
     table = monitors.airport_days_table(spark, scratch_folder(spark, "days"))
-    silver = silver_of(spark, data_dir)
-    _replay_feed(spark, data_dir, partial(monitors.compare_with_baseline, table=table, silver=silver))
+    job = partial(monitors.compare_with_baseline, table=table, silver=silver_of(spark, data_dir))
+    _replay_feed(spark, data_dir, job)
     return table.read()
 
 
@@ -133,7 +126,8 @@ def stream_inbound_delay_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_airport_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status for every airport from its 20 most recent flights."""
     table = status_board.board_table(spark, scratch_folder(spark, "board"))
-    replay(tables.flight_arrivals(spark, data_dir), partial(status_board.maintain_board, table=table))
+    job = partial(status_board.maintain_board, table=table)
+    replay(tables.flight_arrivals(spark, data_dir), job)
     return table.read().drop("recent")
 
 

@@ -1,12 +1,18 @@
-"""Playing a stored table through a streaming job, to backfill its target or to try it out."""
+"""Playing a stored table through a streaming job, to backfill its target or to try it out.
+
+The rows land unchanged, as files, in several deliveries, and the job resumes after each.
+"""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from onblock.functions.columns import row_sum
 from onblock.sources import files
+from onblock.sources.csv_exports import restore_exports, watch_exports
 from onblock.sources.scratch import scratch_folder
 from onblock.streaming.runner import catch_up, watch_folder
 
@@ -21,34 +27,47 @@ MAX_ROWS_PER_DELIVERY = 2_000_000_000
 def replay(
     rows: DataFrame, job: Job, in_order_of: str | None = None, deliveries: int | None = None
 ) -> None:
-    """Land ``rows``, unchanged, in several deliveries, and let ``job`` resume after each.
-
-    Deliveries follow the timestamp column ``in_order_of``; without one, rows arrive in any order.
-    """
+    """Deliver ``rows`` as Parquet, by the timestamp column ``in_order_of`` or else in any order."""
     spark = rows.sparkSession
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / MAX_ROWS_PER_DELIVERY))
+    deliveries = deliveries or _deliveries_for(rows)
     if in_order_of:
         delivery = _by_time(rows, in_order_of, deliveries)
     else:
-        delivery = f"floor(rand(0) * {deliveries})"
+        delivery = F.floor(F.rand(0) * deliveries)
     root = scratch_folder(spark, "replay")
-    waiting, landing = f"{root}/waiting", f"{root}/landing"
-    numbered = rows.selectExpr("*", f"lpad({delivery}, {len(str(deliveries))}, '0') AS delivery")
-    numbered.write.parquet(waiting, partitionBy="delivery")
+    rows.withColumn("delivery", delivery).write.parquet(f"{root}/waiting", partitionBy="delivery")
+    _deliver(spark, root, lambda landing: job(watch_folder(spark, landing, rows.schema)))
+
+
+def replay_exports(lines: DataFrame, job: Job, deliveries: int | None = None) -> None:
+    """Deliver archived ``lines`` as the CSV exports they came from, each export whole."""
+    spark = lines.sparkSession
+    delivery = F.pmod(F.hash("file_name"), deliveries or _deliveries_for(lines))
+    root = scratch_folder(spark, "replay")
+    restore_exports(lines.withColumn("delivery", delivery), f"{root}/waiting", ["delivery"])
+    _deliver(spark, root, lambda landing: job(watch_exports(spark, landing)))
 
-    files.make_folder(spark, landing)
-    writer = job(watch_folder(spark, landing, rows.schema))
-    # Without any rows the job still runs once, so that its target exists.
-    for name in files.list_names(spark, waiting) or [None]:
-        if name:
-            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
-        catch_up(spark, writer, f"{root}/checkpoint")
 
+def _deliveries_for(rows: DataFrame) -> int:
+    return max(MIN_DELIVERIES, math.ceil(rows.count() / MAX_ROWS_PER_DELIVERY))
 
-def _by_time(rows: DataFrame, column: str, deliveries: int) -> str:
+
+def _by_time(rows: DataFrame, column: str, deliveries: int) -> Column:
     """Number the rows' deliveries so that these are of about equal size and follow ``column``."""
-    instant = f"unix_micros({column})"
-    shares = ", ".join(str(number / deliveries) for number in range(1, deliveries + 1))
-    ends = rows.selectExpr(f"percentile_approx({instant}, array({shares}))").first()[0] or [0]
-    branches = " ".join(f"WHEN {instant} <= {end} THEN {number}" for number, end in enumerate(ends))
-    return f"CASE {branches} ELSE {deliveries - 1} END"
+    instant = F.unix_micros(column)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.agg(F.percentile_approx(instant, shares, 10 * deliveries)).first()[0] or [0]
+    return row_sum((instant > end).cast("int") for end in ends)
+
+
+def _deliver(spark: SparkSession, root: str, watching: Callable[[str], DataStreamWriter]) -> None:
+    """Move the waiting deliveries into the landing folder in turn, and catch up after each."""
+    waiting, landing = f"{root}/waiting", f"{root}/landing"
+    files.make_folder(spark, landing)
+    writer = watching(landing)
+    names = sorted(files.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2]))
+    for name in names:
+        files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+        catch_up(spark, writer, f"{root}/checkpoint")
+    if not names:
+        catch_up(spark, writer, f"{root}/checkpoint")

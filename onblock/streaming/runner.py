@@ -32,7 +32,9 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
-def watch_folder(spark: SparkSession, landing: str, schema: StructType, **options: str) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, landing: str, schema: StructType, **options: str
+) -> DataFrame:
     """The Parquet files that arrive below ``landing``, as a stream with a declared schema.
 
     ``options`` go to the source; ``maxBytesPerTrigger`` bounds the work of any one task.
@@ -44,7 +46,7 @@ def watch_folder(spark: SparkSession, landing: str, schema: StructType, **option
 def start(
     spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume a job: for good with a batch ``every`` interval, else for what has arrived."""
+    """Start or resume a job: with a batch ``every`` interval, or else just for what has arrived."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     mounted = MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
     # A stream copies the session's settings when it starts.

@@ -6,12 +6,13 @@ same result for late, repeated and replayed reports, so the board needs no other
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
+from onblock.functions.columns import all_present
 from onblock.functions.flights import late_minutes
-from onblock.functions.formulas import all_present, named, over
 from onblock.functions.kpis import severity
 from onblock.operators.merges import merge_into
 from onblock.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
@@ -41,29 +42,29 @@ def maintain_board(
 
     Spark applies that cut in every task before the shuffle, so a hub is no hot spot.
     """
-    latest_first = over(["airport"], "scheduled_at DESC, flight_id DESC")
+    latest_first = Window.partitionBy("airport").orderBy(
+        F.desc("scheduled_at"), F.desc("flight_id")
+    )
 
     def updated(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return (
-            stored.selectExpr("airport", "inline(recent)")
+            stored.select("airport", F.inline("recent"))
             .unionByName(arriving)
             .distinct()
-            .selectExpr("*", f"row_number() {latest_first} AS place")
-            .where(f"place <= {recent_flights}")
+            .withColumn("place", F.row_number().over(latest_first))
+            .where(F.col("place") <= recent_flights)
             .groupBy("airport")
             .agg(
-                *named(
-                    latest_at="max(scheduled_at)",
-                    flights="count(*)",
-                    late_flights="count_if(minutes > 0)",
-                    avg_delay_per_flight="avg(minutes)",
-                    delay_category=severity("avg(minutes)"),
-                    recent="collect_list(struct(scheduled_at, flight_id, minutes))",
-                )
+                F.max("scheduled_at").alias("latest_at"),
+                F.count("*").alias("flights"),
+                F.count_if(F.col("minutes") > 0).alias("late_flights"),
+                F.avg("minutes").alias("avg_delay_per_flight"),
+                severity(F.avg("minutes")).alias("delay_category"),
+                F.collect_list(F.struct("scheduled_at", "flight_id", "minutes")).alias("recent"),
             )
         )
 
-    flights = arrivals.where(all_present("airport", "scheduled_at")).selectExpr(
-        "airport", "scheduled_at", "flight_id", f"{late_minutes()} AS minutes"
+    flights = arrivals.where(all_present("airport", "scheduled_at")).select(
+        "airport", "scheduled_at", "flight_id", late_minutes().alias("minutes")
     )
     return each_batch(flights, partial(merge_into, table, combine=updated))

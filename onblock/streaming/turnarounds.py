@@ -1,14 +1,16 @@
 """Pairing each late flight with the aircraft's next one, whichever of the two is reported first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.flights import IS_LANDED, IS_LATE
+from onblock.functions.flights import has_outcome, is_late
 from onblock.schema import BIGINT, INT, STRING, schema_of
 from onblock.streaming.feed import timely_flights
 
-MAX_TURNAROUND_HOURS = 12
+MAX_TURNAROUND = timedelta(hours=12)
 
 DELAY_PAIRS = schema_of(
     flight_id=BIGINT,
@@ -25,26 +27,29 @@ def delay_pairs(arrivals: DataFrame, lanes: int = 4) -> DataFrame:
     """Each flight whose inbound flight was late, with the minutes it made up, as a stream.
 
     The time range lets the watermark clear both sides of the join. Flights are dealt into ``lanes``
-    and each late flight is offered in all of them, so that a single inbound id, however many flights
-    name it, is shared among that many tasks. Keep ``lanes`` the same for the life of a checkpoint.
+    and each late flight is offered in all of them, so that an inbound id which very many flights
+    name is shared among that many tasks. Keep ``lanes`` the same for the life of a checkpoint.
     """
     columns = ["inbound_flight_id", "carrier", "outcome", "arr_delay"]
-    onward = timely_flights(arrivals, *columns, where="inbound_flight_id IS NOT NULL").selectExpr(
-        "*", f"pmod(hash(flight_id), {lanes}) AS lane"
-    )
-    inbound = timely_flights(arrivals, "arr_delay", where=IS_LATE).selectExpr(
-        "flight_id AS late_flight_id",
-        "scheduled_at AS inbound_at",
-        "arr_delay AS inbound_delay",
-        f"explode(sequence(0, {lanes - 1})) AS inbound_lane",
+    onward = timely_flights(arrivals, *columns, where=F.isnotnull("inbound_flight_id"))
+    inbound = timely_flights(arrivals, "arr_delay", where=is_late()).select(
+        F.col("flight_id").alias("late_flight_id"),
+        F.col("scheduled_at").alias("inbound_at"),
+        F.col("arr_delay").alias("inbound_delay"),
+        F.explode(F.lit(list(range(lanes)))).alias("lane"),
     )
-    follows = F.expr(
-        "inbound_flight_id = late_flight_id AND lane = inbound_lane AND scheduled_at > inbound_at"
-        f" AND scheduled_at <= inbound_at + INTERVAL {MAX_TURNAROUND_HOURS} HOURS"
+    follows = [
+        F.col("inbound_flight_id") == F.col("late_flight_id"),
+        F.pmod(F.hash("flight_id"), lanes) == F.col("lane"),
+        F.col("scheduled_at") > F.col("inbound_at"),
+        F.col("scheduled_at") <= F.col("inbound_at") + MAX_TURNAROUND,
+    ]
+    made_up = F.col("inbound_delay").cast("bigint") - F.col("arr_delay")
+    return (
+        onward.join(inbound, follows)
+        .withColumn("recovered_mins", F.when(has_outcome("landed"), made_up))
+        .select(*DELAY_PAIRS.names)
     )
-    recovered = F.expr(f"IF({IS_LANDED}, bigint(inbound_delay) - arr_delay, NULL)")
-    pairs = onward.join(inbound, follows).withColumn("recovered_mins", recovered)
-    return pairs.selectExpr(*DELAY_PAIRS.names)
 
 
 def store_delay_pairs(arrivals: DataFrame, folder: str) -> DataStreamWriter:
