@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from onblock.analytics.cells import cells, delay_over, monthly_cells, months_around
 from onblock.functions.columns import all_present, as_rows
 from onblock.functions.numbers import percent, ratio, zero_if_null
+from onblock.functions.periods import is_valid_month, period
 from onblock.operators.chains import follow_to_roots
 from onblock.operators.ranking import rank_few
 from onblock.operators.rollup import add_up, kpi_columns, kpis_by, total_columns
+from onblock.plans.gold import airline_performance
 from onblock.schema import AIRLINE, SERVICE
 
 
@@ -155,6 +157,25 @@ def yearly_change_by_airline(silver: DataFrame) -> DataFrame:
     )
 
 
+def ranking_under_current_names(silver: DataFrame) -> DataFrame:
+    """The Gold airline ranking with every airline once, however its code and name were spelt.
+
+    Codes are compared in upper case and without padding. The name is the one used last, or of
+    several the most frequent.
+    """
+    spellings = (
+        silver.where(F.isnotnull("carrier"))
+        .groupBy(F.upper(F.trim("carrier")).alias("carrier"), "carrier_name")
+        .agg(*total_columns(silver), F.max(F.when(is_valid_month(), period())).alias("last_used"))
+    )
+    latest_first = Window.partitionBy("carrier").orderBy(
+        F.desc_nulls_last("last_used"), F.desc("row_count"), "carrier_name"
+    )
+    all_spellings = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    current_name = F.first("carrier_name", ignorenulls=True).over(all_spellings)
+    return airline_performance(spellings.withColumn("carrier_name", current_name))
+
+
 def ranking_after_mergers(silver: DataFrame, carriers: DataFrame) -> DataFrame:
     """Today's airline groups, ranked with the records of every airline they have absorbed.
 

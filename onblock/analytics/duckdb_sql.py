@@ -205,6 +205,22 @@ CHANGE_BY_AIRLINE = f"""
     WHERE year IN (SELECT year FROM yearly INTERSECT SELECT year + 1 FROM yearly)
 """
 
+RANKING_UNDER_CURRENT_NAMES = f"""
+    WITH coded AS (
+        SELECT * REPLACE (upper(trim(carrier, ' ')) AS carrier) FROM {SILVER_ROWS}
+        WHERE carrier IS NOT NULL
+    ), current_names AS (
+        SELECT DISTINCT ON (carrier) carrier, carrier_name AS current_name
+        FROM coded WHERE carrier_name IS NOT NULL GROUP BY carrier, carrier_name
+        ORDER BY max(year::BIGINT * 12 + month) FILTER (month BETWEEN 1 AND 12) DESC NULLS LAST,
+                 count(*) DESC, carrier_name
+    ), renamed AS (
+        SELECT * REPLACE (current_name AS carrier_name)
+        FROM coded LEFT JOIN current_names USING (carrier)
+    )
+    {gold_from("renamed")["airline_performance"]}
+"""
+
 RANKING_AFTER_MERGERS = f"""
     WITH RECURSIVE buyers(carrier, buyer) AS (
         SELECT carrier, merged_into FROM carriers WHERE merged_into IS NOT NULL

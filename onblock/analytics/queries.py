@@ -96,6 +96,11 @@ def delay_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.yearly_change_by_airline(silver_of(spark, data_dir))
 
 
+def current_name_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each airline once under its current name, where Gold has a row for every spelling."""
+    return airlines.ranking_under_current_names(silver_of(spark, data_dir))
+
+
 def merged_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank today's airline groups with the history of all airlines they absorbed."""
     carriers = tables.carriers(spark, data_dir)

@@ -1,62 +1,55 @@
-"""The command line: run the medallion, ask Silver a question, or run one of the named queries."""
+"""Build, maintain, stream and query a lake of airline on-time data."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from onblock.analytics import queries as analytics_queries
-from onblock.maintenance import queries as maintenance_queries
-from onblock.models import queries as model_queries
-from onblock.plans import medallion
-from onblock.plans import queries as medallion_queries
-from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS, read_all_gold
+from onblock.catalog import STREAM_JOBS, named_queries
+from onblock.maintenance import compaction, gold_releases, silver_loads
+from onblock.plans import audit, medallion
+from onblock.plans.bronze import read_bronze
+from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS, read_all_gold, read_gold
 from onblock.plans.leaderboards import gold_previews, most_delayed_records
 from onblock.plans.medallion import Lake, RunOptions
-from onblock.plans.silver import VIEW_NAME, ask, read_silver
-from onblock.quality import queries as quality_queries
+from onblock.plans.silver import ask, read_silver, versioned_silver
+from onblock.quality.csv_checks import check_headers
 from onblock.session import session_scope
-from onblock.streaming import queries as streaming_queries
-
-QUERY_MODULES = (
-    medallion_queries,
-    quality_queries,
-    maintenance_queries,
-    analytics_queries,
-    model_queries,
-    streaming_queries,
-)
+from onblock.sources.csv_exports import archive_exports
+from onblock.sources.releases import ReleaseSeries
+from onblock.sources.scratch import materialize
+from onblock.streaming import runner
 
 SHOWN_ROWS = 25
 SHOWN_CHARACTERS = 60
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules; each takes a session and a folder of tables."""
-    return {
-        name: member
-        for module in QUERY_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("onblock").setLevel(logging.INFO)
-    options.command(options)
+    options.action(options)
+
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="onblock", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="onblock", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
 
-    run = commands.add_parser("run", help="build the layers; without a stage flag, all three")
-    run.add_argument("lake", help="folder that holds the layers")
+    def lake_command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = command(name, action)
+        added.add_argument("lake", help="folder that holds the layers")
+        return added
+
+    run = lake_command("run", _run)
     run.add_argument("--raw", help="CSV file or folder of exports (default: LAKE/raw)")
     for stage in ("bronze", "silver", "gold"):
         run.add_argument(f"--{stage}", action="store_true", help=f"select the {stage} stage")
@@ -66,26 +59,35 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--min-flights", type=float, default=MAJOR_AIRPORT_FLIGHTS, help="to rank an airport"
     )
-    run.set_defaults(command=_run)
 
-    sql = commands.add_parser("sql", help=f"run SQL on Silver, which is the view {VIEW_NAME}")
-    sql.add_argument("lake", help="folder that holds the layers")
+    command("headers", _headers).add_argument("raw", help="folder of CSV files")
+    lake_command("audit", _audit)
+    lake_command("load", _load)
+    lake_command("backfill", _backfill).add_argument("years", type=int, nargs="+")
+    lake_command("compact", _compact)
+    lake_command("publish", _publish)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing", help="folder in which the input files arrive")
+    stream.add_argument("target", help="folder for the job's tables and its checkpoint")
+    stream.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+    stream.add_argument("--batch-bytes", type=int, default=2**40, help="most input per batch")
+    stream.add_argument("--tables", help="folder of input tables, for jobs that look things up")
+
+    sql = lake_command("sql", _sql)
     sql.add_argument("question", help="a SELECT statement")
-    sql.set_defaults(command=_sql)
-
-    query = commands.add_parser("query", help="run a named query on a folder of input tables")
+    query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("tables", help="folder with monthly_delays.parquet and the other tables")
-    query.set_defaults(command=_query)
-
     for answering in (sql, query):
         answering.add_argument("--output", help="store the whole result in this new Parquet folder")
-
-    commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
+    command("list", _list)
     return parser
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
+    """Build Bronze, Silver and Gold, or the stages selected."""
     lake = Lake.under(options.lake, options.raw)
     with session_scope() as spark:
         reports = medallion.run(
@@ -104,26 +106,105 @@ def _run(options: argparse.Namespace) -> None:
             previews.update(gold_previews(read_all_gold(spark, lake.gold)))
         for title, rows in previews.items():
             print(title)
-            rows.show(SHOWN_ROWS, SHOWN_CHARACTERS)
+            _deliver(rows)
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _headers(options: Namespace) -> None:
+    """Fail if a CSV file's header is not the expected one."""
+    with session_scope() as spark:
+        _insist_on_ok(check_headers(archive_exports(spark, options.raw)), "header_status")
+
+
+def _audit(options: Namespace) -> None:
+    """Fail if a year's totals differ between Bronze, Silver and Gold."""
+    lake = Lake.under(options.lake)
+    with session_scope() as spark:
+        years = audit.reconciliation(
+            read_bronze(spark, lake.bronze),
+            read_silver(spark, lake.silver),
+            read_gold(spark, lake.gold, "yearly_trends"),
+        )
+        _insist_on_ok(years, "status")
+
+
+def _load(options: Namespace) -> None:
+    """Add to Silver what has been appended to Bronze since the last load."""
+    lake = Lake.under(options.lake)
+    with session_scope() as spark:
+        silver = versioned_silver(spark, lake.silver)
+        snapshot = silver_loads.load_new_rows(silver, read_bronze(spark, lake.bronze))
+    print(f"Silver is at version {snapshot.version}")
+
+
+def _backfill(options: Namespace) -> None:
+    """Rebuild some years of a loaded Silver; loads can go on meanwhile."""
+    lake = Lake.under(options.lake)
+    with session_scope() as spark:
+        silver = versioned_silver(spark, lake.silver)
+        report = silver_loads.backfill(silver, read_bronze(spark, lake.bronze), options.years)
+    print(f"Silver is at version {report.snapshot.version}")
+
+
+def _compact(options: Namespace) -> None:
+    """Pack the small files that loads have left in Silver."""
+    with session_scope() as spark:
+        for year in compaction.compact(versioned_silver(spark, Lake.under(options.lake).silver)):
+            print(f"{year.partition}: {year.files_before} files, now {year.files_after}")
+
+
+def _publish(options: Namespace) -> None:
+    """Publish the four Gold tables together as the next release in LAKE/releases."""
+    with session_scope() as spark:
+        silver = read_silver(spark, Lake.under(options.lake).silver)
+        series = ReleaseSeries(spark, f"{options.lake}/releases")
+        release = gold_releases.publish_gold(series, silver)
+    print(f"Release {release.number} is in {release.folder}")
+
+
+def _stream(options: Namespace) -> None:
+    """Start or resume a streaming job."""
+    chosen = STREAM_JOBS[options.job]
+    if chosen.lookups and not options.tables:
+        raise SystemExit(f"the job {options.job} needs --tables")
+    with session_scope() as spark:
+        arriving = chosen.watch(spark, options.landing, maxBytesPerTrigger=options.batch_bytes)
+        lookups = {name: read(spark, options.tables) for name, read in chosen.lookups.items()}
+        job = chosen.job(arriving, options.target, **lookups)
+        checkpoint = f"{options.target}/_checkpoint"
+        if options.every:
+            runner.start(spark, job, checkpoint, options.every).awaitTermination()
+        else:
+            runner.catch_up(spark, job, checkpoint)
+
+
+def _sql(options: Namespace) -> None:
+    """Run SQL on Silver, which is the view silver_flights."""
     with session_scope() as spark:
         silver = read_silver(spark, Lake.under(options.lake).silver)
         _deliver(ask(silver, options.question), options.output)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
+    """Run a named query on a folder of input tables."""
     with session_scope() as spark:
         _deliver(named_queries()[options.name](spark, options.tables), options.output)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _insist_on_ok(findings: DataFrame, status: str) -> None:
+    problems = materialize(findings.where(F.col(status) != "ok"))
+    if count := problems.count():
+        _deliver(problems)
+        raise SystemExit(f"{count} not ok")
+    print("all ok")
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:

@@ -42,17 +42,18 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def rounded(value: ColumnOrName) -> Column:
-    """``round(value, 2)`` in plain arithmetic, for formulas that run on every record.
+    """Exactly ``round(value, 2)``, in plain arithmetic, for formulas that run on every record.
 
     Spark's ``round`` prints each double and parses the text as a decimal, which dominates a scan.
     That text reaches a tie such as 9.995 exactly when the double reaches the double nearest to the
-    tie, so one comparison gives the same result. This holds up to 1e12, beyond which a double has
-    no dependable third decimal. Adding 0 turns a negative zero into a plain one.
+    tie, so one comparison gives the same result wherever a double still has a third decimal.
+    Adding 0 turns a negative zero into a plain one.
     """
     size = F.abs(value)
     hundredths_below = F.rint(size * 100 - 0.5)
     reaches_tie = size >= (hundredths_below + 0.5) / 100
-    return F.signum(value) * (hundredths_below + reaches_tie.cast("double")) / 100 + 0.0
+    by_arithmetic = F.signum(value) * (hundredths_below + reaches_tie.cast("double")) / 100 + 0.0
+    return F.when(size < 1e12, by_arithmetic).otherwise(F.round(value, 2))
 
 
 def hundredths(two_decimal_value: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from onblock.functions.columns import ColumnOrName
+from onblock.functions.columns import ColumnOrName, as_column
 from onblock.functions.numbers import floor_div
 
 # Durations in microseconds, the resolution of a Spark timestamp.
@@ -20,9 +20,9 @@ def is_valid_month() -> Column:
     return F.col("month").between(1, 12)
 
 
-def month_no() -> Column:
+def month_no(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
     """``year`` and ``month`` numbered through, so that December and January differ by 1."""
-    return F.col("year").cast("bigint") * 12 + F.col("month") - 1
+    return as_column(year).cast("bigint") * 12 + as_column(month) - 1
 
 
 def period() -> Column:

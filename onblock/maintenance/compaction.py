@@ -2,13 +2,14 @@
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from onblock.session import run_together
 from onblock.sources.files import FolderSize
-from onblock.sources.versioned import Change, Snapshot, VersionedTable
+from onblock.sources.versioned import Change, Snapshot, VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +25,20 @@ class Compaction:
     files_after: int
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Compact every partition that needs it towards files of ``target_bytes``.
+def compact(
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, min_writes: int = 1
+) -> list[Compaction]:
+    """Compact partitions of at least ``min_writes`` writes towards files of ``target_bytes``.
 
-    Folders whose files average at least half the target stay as they are, so the work follows the
+    Writes whose files average at least half the target stay as they are, so the work follows the
     amount of small files and not the table's size; nothing is shuffled. Partitions are committed
     one by one, which keeps the progress of a stopped run, and loads can go on meanwhile.
     """
     base = table.snapshot()
     jobs = [
         partial(_compact_partition, table, base, partition, target_bytes)
-        for partition in sorted(base.partitions)
+        for partition, writes in sorted(Counter(map(partition_of, base.folders)).items())
+        if writes >= min_writes
     ]
     return run_together(table.spark, jobs)
 

@@ -6,6 +6,7 @@ from onblock.plans.duckdb_sql import (
     control_totals,
     filled,
     gold_from,
+    gold_metrics_from,
     silver_from,
     union_all,
     utc,
@@ -18,9 +19,14 @@ HAS_KEY = "carrier IS NOT NULL AND airport IS NOT NULL AND year IS NOT NULL AND
 SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
 
 
+def silver_before(day: str) -> str:
+    """The Silver rows that were ingested before a UTC day."""
+    return f"(SELECT * FROM {SILVER_ROWS} WHERE ingested_at < {utc(day)})"
+
+
 def gold_before(day: str) -> dict[str, str]:
     """The Gold tables of the records that were ingested before a UTC day."""
-    return gold_from(f"(SELECT * FROM {SILVER_ROWS} WHERE ingested_at < {utc(day)})")
+    return gold_from(silver_before(day))
 
 
 _END_OF_TIME = "9999-12-31"
@@ -112,6 +118,20 @@ AIRLINE_RANKINGS_AS_OF = union_all(
     )
 )
 
+CHANGED_FIGURES = f"""
+    WITH keyed AS (
+        SELECT is_later, metric_value,
+               struct_pack(table_name, code, label, year, metric) AS figure
+        FROM (SELECT false AS is_later, * FROM ({gold_metrics_from(silver_before("2024-01-01"))})
+              UNION ALL
+              SELECT true, * FROM ({gold_metrics_from(SILVER_ROWS)}))
+    )
+    SELECT unnest(figure), earlier.metric_value AS value_before, later.metric_value AS value_after
+    FROM (SELECT * FROM keyed WHERE NOT is_later) AS earlier
+    FULL JOIN (SELECT * FROM keyed WHERE is_later) AS later USING (figure)
+    WHERE value_before IS DISTINCT FROM value_after
+"""
+
 # A compaction's file counts depend on the cluster; this is the rest of its report.
 COMPACTED_YEARS = control_totals(SILVER_ROWS, "year")
 

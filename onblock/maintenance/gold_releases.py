@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from onblock.operators.joins import broadcast_if_small
 from onblock.operators.rollup import add_up
+from onblock.operators.stacking import labelled
 from onblock.plans import gold
-from onblock.plans.audit import gold_manifest
+from onblock.plans.audit import METRIC_KEY, gold_manifest, gold_metrics
 from onblock.plans.silver import to_silver
 from onblock.schema import AIRPORT
 from onblock.session import run_together
@@ -24,11 +25,24 @@ def publish_gold(
 
 def release_manifest(release: Release) -> DataFrame:
     """Size and total delay minutes of each Gold table as a reader of the release finds it."""
-    return gold_manifest({name: release.read(name) for name in gold.SCHEMAS}).select(
+    return gold_manifest(release.read_all()).select(
         "table_name", F.lit(release.number).alias("release_no"), "row_count", "total_delay_mins"
     )
 
 
+def changes_between(earlier: Release, later: Release) -> DataFrame:
+    """Every Gold figure that differs between two releases; null on the side that lacks it."""
+    before = labelled(gold_metrics(earlier.read_all()), side="value_before")
+    after = labelled(gold_metrics(later.read_all()), side="value_after")
+    return (
+        before.unionByName(after)
+        .groupBy(*METRIC_KEY)
+        .pivot("side", ["value_before", "value_after"])
+        .agg(F.max("metric_value"))
+        .where(~F.equal_null("value_before", "value_after"))
+    )
+
+
 def release_on(series: ReleaseSeries, day: date) -> Release | None:
     """The last release published on or before a UTC day, if any."""
     return series.as_of(datetime.combine(day, time.max, UTC))

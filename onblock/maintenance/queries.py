@@ -121,6 +121,16 @@ def gold_time_travel(
     )
 
 
+def gold_release_changes(
+    spark: SparkSession, data_dir: str, last_release: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Publish Gold as of a date and as of now, and list every figure that readers will see move."""
+    silver = silver_of(spark, data_dir)
+    series = ReleaseSeries(spark, scratch_folder(spark, "releases"))
+    earlier = gold_releases.publish_gold(series, silver.where(ingested_before(last_release)))
+    return gold_releases.changes_between(earlier, gold_releases.publish_gold(series, silver))
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append Silver by year of ingestion, compact it and report each year's rows and files."""
     rows = silver_of(spark, data_dir)

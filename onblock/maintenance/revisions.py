@@ -15,6 +15,7 @@ from onblock.operators.sequencing import in_sequence
 from onblock.plans.silver import fill_measures
 from onblock.schema import BIGINT, BRONZE, RECORD_KEY, REVISIONS, schema_of
 from onblock.session import run_together
+from onblock.sources.scratch import materialize
 from onblock.sources.versioned import VersionedTable
 
 ARCHIVE = schema_of(BRONZE, revision_id=BIGINT)
@@ -64,7 +65,7 @@ def merge_revisions(
     """
     winners = winning_revisions(revisions).withColumnRenamed("revised_at", "ingested_at")
     jobs = [
-        lambda: upsert(archive, as_lookup(winners), RECORD_KEY, keep=is_upsert()),
+        lambda: upsert(archive, materialize(winners), RECORD_KEY, keep=is_upsert()),
         partial(set_aside_unusable, revisions, unusable),
     ]
     run_together(archive.spark, jobs)

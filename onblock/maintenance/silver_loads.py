@@ -48,10 +48,7 @@ def stage_load(silver: VersionedTable, bronze: DataFrame) -> Change | None:
     The watermark is pushed down to the scan, and the next one is observed during the same pass.
     """
     base = silver.snapshot()
-    seen = Observation()
-    newest = F.unix_micros(F.max("ingested_at")).alias("until")
-    added = silver.stage(to_silver(bronze.where(is_new_to(base)).observe(seen, newest)))
-    until = seen.get["until"]
+    added, until = _stage(silver, bronze.where(is_new_to(base)))
     return None if until is None else Change(base, added, marks={WATERMARK: until})
 
 
@@ -66,8 +63,8 @@ def stage_backfill(
 ) -> Change:
     """Rebuild ``years`` without publishing them. Rows past the watermark are left to the loads."""
     base, years = base or silver.snapshot(), list(years)
-    loaded = in_years(bronze, years).where(~is_new_to(base))
-    return Change(base, silver.stage(to_silver(loaded)), frozenset(map(partition_name, years)))
+    added, _ = _stage(silver, in_years(bronze, years).where(~is_new_to(base)))
+    return Change(base, added, replaced=frozenset(map(partition_name, years)))
 
 
 def commit_backfill(silver: VersionedTable, bronze: DataFrame, change: Change) -> BackfillReport:
@@ -90,3 +87,12 @@ def commit_backfill(silver: VersionedTable, bronze: DataFrame, change: Change) -
 def backfill(silver: VersionedTable, bronze: DataFrame, years: Iterable[int]) -> BackfillReport:
     """Rebuild ``years`` from Bronze, for example after a rule has changed."""
     return commit_backfill(silver, bronze, stage_backfill(silver, bronze, years))
+
+
+def _stage(silver: VersionedTable, records: DataFrame) -> tuple[list[str], int | None]:
+    """Write the records' Silver rows; return their folders and the last load time among them."""
+    seen = Observation()
+    measures = F.count("*").alias("rows"), F.unix_micros(F.max("ingested_at")).alias("until")
+    folders = silver.stage(to_silver(records.observe(seen, *measures)))
+    log.info("silver: %d rows read, %d years staged", seen.get["rows"], len(folders))
+    return folders, seen.get["until"]

@@ -1,0 +1,22 @@
+"""Dropping redelivered rows before they reach a shuffle."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per integer ``key`` out of every few thousand that a task reads in a row.
+
+    On a stream, ``dropDuplicates`` shuffles every copy, so a row that is sent again without end
+    would swamp one task. This supplies the partial step that it has in batch.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

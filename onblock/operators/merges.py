@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
+from onblock.operators.joins import broadcast_if_small
 from onblock.sources.versioned import Change, VersionedTable
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -32,10 +33,11 @@ def upsert(
     """Let each arriving row replace the stored rows of its key, which must not be null.
 
     An arriving row for which ``keep`` does not hold only deletes. Repeating this changes nothing.
+    While the arriving keys are few enough to broadcast, the stored rows are not shuffled.
     """
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        untouched = stored.join(rows.select(*keys), list(keys), "anti")
+        untouched = stored.join(broadcast_if_small(rows.select(*keys)), list(keys), "anti")
         kept = rows if keep is None else rows.where(keep)
         return untouched.unionByName(kept.select(*stored.columns))
 

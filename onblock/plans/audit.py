@@ -1,13 +1,15 @@
 """Figures that show whether the layers hold what they should."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.columns import ColumnOrName, as_rows, is_true
+from onblock.functions.columns import ColumnOrName, aliased, any_of, as_rows, is_true
 from onblock.functions.kpis import has_flights
-from onblock.functions.numbers import is_missing, null_if_missing, zero_if_null
+from onblock.functions.labels import first_label
+from onblock.functions.numbers import is_missing, null_if_missing, sum_where, zero_if_null
 from onblock.operators.stacking import labelled, stacked
 
 # Where each Gold key column goes in the long layout of `gold_metrics`.
@@ -20,6 +22,9 @@ _METRIC_KEYS = {
 }
 METRIC_KEY = ("table_name", "code", "label", "year", "metric")
 
+# Gold publishes its totals as whole numbers.
+ROUNDING_GAP = 0.5
+
 
 def total(measure: ColumnOrName) -> Column:
     """The sum of a measure without its nulls and NaNs; 0 over no rows."""
@@ -65,6 +70,35 @@ def column_audit(table: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(bronze: DataFrame, silver: DataFrame, yearly_trends: DataFrame) -> DataFrame:
+    """Each year's totals in Bronze (of records with flights), Silver and Gold, side by side.
+
+    ``status`` is ``ok`` or names the first layer to rebuild: ``silver_differs``, as after late rows
+    or when a year has left Bronze, or ``gold_differs``.
+    """
+    layers = [
+        labelled(control_totals(bronze.where(has_flights()), ["year"]), layer="bronze"),
+        labelled(control_totals(silver, ["year"]), layer="silver"),
+        labelled(yearly_trends, layer="gold"),
+    ]
+    amounts = ("flights", "delay_mins")
+    totals = {f"{layer}_rows": _of_layer(layer, "row_count") for layer in ("bronze", "silver")}
+    for amount, layer in product(amounts, ("bronze", "silver", "gold")):
+        totals[f"{layer}_{amount}"] = _of_layer(layer, f"total_{amount}")
+
+    def differ(one: str, other: str) -> Column:
+        gaps = (F.col(f"{one}_{amount}") - F.col(f"{other}_{amount}") for amount in amounts)
+        return any_of(F.abs(gap) > ROUNDING_GAP for gap in gaps)
+
+    rows_differ = F.col("bronze_rows") != F.col("silver_rows")
+    problems = {
+        "silver_differs": rows_differ | differ("bronze", "silver"),
+        "gold_differs": differ("silver", "gold"),
+    }
+    by_year = stacked(layers, fill_missing=True).groupBy("year").agg(*aliased(totals))
+    return by_year.withColumn("status", first_label(problems, "ok"))
+
+
 def gold_manifest(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Size and total delay minutes of each Gold table; all but the airports' total should agree."""
     return stacked(
@@ -84,6 +118,10 @@ def gold_metrics(gold: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(long, fill_missing=True).select(*METRIC_KEY, "metric_value")
 
 
+def _of_layer(layer: str, amount: str) -> Column:
+    return sum_where(F.col("layer") == layer, amount)
+
+
 def _as_metrics(table: DataFrame) -> DataFrame:
     keys = [_METRIC_KEYS[name] for name in table.columns if name in _METRIC_KEYS]
     return table.withColumnsRenamed(_METRIC_KEYS).unpivot(keys, None, "metric", "metric_value")

@@ -4,6 +4,8 @@ These statements share no formula with the Spark jobs: they round through decima
 integers. The tests compare the two. The other packages' statements build on the pieces here.
 """
 
+from collections.abc import Iterable
+
 from onblock.schema import AIRLINE, AIRPORT, MEASURES, SILVER, SOURCE, SOURCE_COLUMNS
 
 
@@ -28,7 +30,7 @@ def utc(day: str) -> str:
     return f"TIMESTAMPTZ '{day} 00:00:00+00'"
 
 
-def union_all(statements) -> str:
+def union_all(statements: Iterable[str]) -> str:
     """Several statements as one."""
     return "\nUNION ALL\n".join(f"SELECT * FROM ({statement})" for statement in statements)
 
@@ -141,7 +143,8 @@ SPLIT_LINES = """(
 )"""
 
 
-def _parsed(position: int, column: str) -> str:
+def parsed_field(position: int | str, column: str) -> str:
+    """One of the ``fields`` of `SPLIT_LINES`, counted from 1, as a typed source column."""
     text = f"nullif(fields[{position}], '')"
     if column in (*AIRLINE, *AIRPORT):
         return f"{text} AS {column}"
@@ -150,10 +153,8 @@ def _parsed(position: int, column: str) -> str:
     return f"try_cast(nullif(regexp_extract({text}, '^[+-]?[0-9]+$'), '') AS INT) AS {column}"
 
 
-PARSED_LINES = f"""(
-    SELECT file_name, {", ".join(_parsed(*field) for field in enumerate(SOURCE_COLUMNS, start=1))}
-    FROM {SPLIT_LINES} WHERE NOT is_header
-)"""
+_BY_POSITION = ", ".join(parsed_field(*field) for field in enumerate(SOURCE_COLUMNS, start=1))
+PARSED_LINES = f"(SELECT file_name, {_BY_POSITION} FROM {SPLIT_LINES} WHERE NOT is_header)"
 
 INGESTED_RECORDS = f"SELECT * EXCLUDE (file_name) FROM {PARSED_LINES}"
 
@@ -183,16 +184,23 @@ _LONG_KEYS = {
     "airport_rankings": ("airport, airport_name, NULL", "airport, airport_name"),
     "yearly_trends": ("NULL, NULL, year", "year"),
 }
-_LONG_GOLD = union_all(
-    f"""SELECT '{name}', {_LONG_KEYS[name][0]}, metric, metric_value
-        FROM ({table}) UNPIVOT INCLUDE NULLS (
-            metric_value FOR metric IN (COLUMNS(* EXCLUDE ({_LONG_KEYS[name][1]}))))"""
-    for name, table in gold_from("silver").items()
-)
-GOLD_METRICS_OF_EXPORTS = f"""
-    WITH silver AS MATERIALIZED {silver_from(PARSED_LINES)}
-    SELECT * FROM ({_LONG_GOLD}) AS metrics(table_name, code, label, year, metric, metric_value)
-"""
+
+
+def gold_metrics_from(silver: str) -> str:
+    """The four Gold tables of a relation of Silver rows, with a row per table row and metric."""
+    metrics = union_all(
+        f"""SELECT '{name}', {_LONG_KEYS[name][0]}, metric, metric_value
+            FROM ({table}) UNPIVOT INCLUDE NULLS (
+                metric_value FOR metric IN (COLUMNS(* EXCLUDE ({_LONG_KEYS[name][1]}))))"""
+        for name, table in gold_from("silver").items()
+    )
+    return f"""
+        WITH silver AS MATERIALIZED {silver}
+        SELECT * FROM ({metrics}) AS metrics(table_name, code, label, year, metric, metric_value)
+    """
+
+
+GOLD_METRICS_OF_EXPORTS = gold_metrics_from(silver_from(PARSED_LINES))
 
 
 def _layer_sizes(run_no: int, bronze: str, silver: str) -> str:
@@ -263,6 +271,19 @@ LAYER_COLUMNS = f"""
     {_COLUMN_COUNTS}
 """
 
+RECONCILED_YEARS = f"""
+    SELECT year, count(*) AS bronze_rows, count(*) FILTER (is_built) AS silver_rows,
+           sum(arr_flights) AS bronze_flights,
+           coalesce(sum(arr_flights) FILTER (is_built), 0) AS silver_flights,
+           {round_half_up("silver_flights", 0)} AS gold_flights,
+           sum(arr_delay) AS bronze_delay_mins,
+           coalesce(sum(arr_delay) FILTER (is_built), 0) AS silver_delay_mins,
+           {round_half_up("silver_delay_mins", 0)} AS gold_delay_mins,
+           CASE WHEN bool_and(is_built) THEN 'ok' ELSE 'silver_differs' END AS status
+    FROM (SELECT *, ingested_at < {utc("2023-01-01")} AS is_built FROM {SILVER_ROWS})
+    GROUP BY year
+"""
+
 SEVERITY_BY_CAUSE = f"""
     SELECT year, delay_category, dominant_cause, count(*) AS row_count,
            sum(arr_flights) AS total_flights, count(*) / any_value(year_rows) AS share_of_year

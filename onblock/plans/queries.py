@@ -162,6 +162,18 @@ def layer_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, built_on: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Build Silver and Gold as of a date and show which years the later loads have outdated."""
+    bronze = tables.monthly_delays(spark, data_dir)
+    lake = Lake.under(scratch_folder(spark, "lake"))
+    build_silver(bronze.where(ingested_before(built_on)), lake.silver, full_refresh=True)
+    silver = read_silver(spark, lake.silver)
+    gold.write_gold(gold.yearly_trends(silver), lake.gold, "yearly_trends")
+    return audit.reconciliation(bronze, silver, gold.read_gold(spark, lake.gold, "yearly_trends"))
+
+
 def silver_view_severity_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the Silver SQL view how severity and dominant cause combine in each year."""
     return ask(silver_of(spark, data_dir), SEVERITY_BY_CAUSE)

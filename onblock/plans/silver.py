@@ -6,12 +6,12 @@ Every step works row by row, so Silver is built without a shuffle, in batch and
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from onblock.functions import kpis
-from onblock.functions.numbers import zero_if_missing
 from onblock.schema import MEASURES, SHARED_CAUSES, SILVER
 from onblock.sources import tables
 from onblock.sources.parquet import read_back, read_table, write_table
@@ -39,8 +39,7 @@ class SilverCounts:
 
 def fill_measures(records: DataFrame) -> DataFrame:
     """Turn null and NaN measures into 0: a gap means that there was nothing to report."""
-    present = [measure for measure in MEASURES if measure in records.columns]
-    return records.withColumns({measure: zero_if_missing(measure) for measure in present})
+    return records.fillna(0.0, [measure for measure in MEASURES if measure in records.columns])
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -50,18 +49,7 @@ def clean(records: DataFrame) -> DataFrame:
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Clean Bronze and add rates, severity, dominant cause, cause shares and ``processed_at``."""
-    rates = {
-        "on_time_pct": kpis.on_time_pct(),
-        "cancellation_rate": kpis.cancellation_rate(),
-        "avg_delay_per_flight": kpis.delay_per_flight(),
-    }
-    findings = {
-        "delay_category": kpis.severity("avg_delay_per_flight"),
-        "dominant_cause": kpis.dominant_cause(),
-        **{f"pct_{cause}_delay": kpis.cause_share(cause) for cause in SHARED_CAUSES},
-        "processed_at": F.current_timestamp(),
-    }
-    return clean(bronze).withColumns(rates).withColumns(findings)
+    return clean(bronze).select("*", *_rate_columns()).select("*", *_finding_columns())
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +111,24 @@ def ask(silver: DataFrame, question: str) -> DataFrame:
     """Offer ``silver`` to SQL as the view ``silver_flights`` and run ``question``."""
     silver.createOrReplaceTempView(VIEW_NAME)
     return silver.sparkSession.sql(question)
+
+
+# Nearly every job starts from these formulas, and building them takes hundreds of calls into the
+# JVM, so they are built once.
+@cache
+def _rate_columns() -> list[Column]:
+    return [
+        kpis.on_time_pct().alias("on_time_pct"),
+        kpis.cancellation_rate().alias("cancellation_rate"),
+        kpis.delay_per_flight().alias("avg_delay_per_flight"),
+    ]
+
+
+@cache
+def _finding_columns() -> list[Column]:
+    return [
+        kpis.severity("avg_delay_per_flight").alias("delay_category"),
+        kpis.dominant_cause().alias("dominant_cause"),
+        *(kpis.cause_share(cause).alias(f"pct_{cause}_delay") for cause in SHARED_CAUSES),
+        F.current_timestamp().alias("processed_at"),
+    ]

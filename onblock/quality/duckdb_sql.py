@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from onblock.plans.duckdb_sql import SPLIT_LINES, filled, number_or_zero, union_all
+from onblock.plans.duckdb_sql import SPLIT_LINES, filled, number_or_zero, parsed_field, union_all
 from onblock.schema import CAUSE_COUNTS, CAUSE_MINUTES, MEASURES, SOURCE, SOURCE_COLUMNS, STRING
 
 
@@ -80,6 +80,22 @@ MALFORMED_LINES = rf"""
     WHERE NOT is_header AND reason IS NOT NULL
 """
 
+_BY_HEADER = ", ".join(
+    parsed_field(
+        f"""CASE WHEN list_contains(names, '{column}') THEN list_position(names, '{column}')
+                 WHEN names[{usual}] IN {SOURCE_COLUMNS} THEN NULL ELSE {usual} END""",
+        column,
+    )
+    for usual, column in enumerate(SOURCE_COLUMNS, start=1)
+)
+RECORDS_BY_HEADER = f"""
+    SELECT {_BY_HEADER}
+    FROM {SPLIT_LINES}
+    JOIN (SELECT file_name, [lower(trim(field, ' ')) FOR field IN fields] AS names
+          FROM {SPLIT_LINES} WHERE is_header) USING (file_name)
+    WHERE NOT (is_header AND list_has_any(names, {list(SOURCE_COLUMNS)}))
+"""
+
 
 def _sum(*measures: str) -> str:
     return "(" + " + ".join(map(number_or_zero, measures)) + ")"
@@ -167,3 +183,25 @@ NAMES_BY_CODE = """
                AS is_current
     FROM labels
 """
+
+MONTHS_UNTIL_LOADED = """
+    SELECT months_after, count(*) AS row_count, 100 * max(reached) AS loaded_pct
+    FROM (SELECT *, cume_dist() OVER (ORDER BY months_after) AS reached
+          FROM (SELECT (year(loaded) - year) * 12 + month(loaded) - month AS months_after
+                FROM (SELECT *, make_timestamp(epoch_us(ingested_at)) AS loaded FROM monthly_delays)
+                WHERE year IS NOT NULL AND month BETWEEN 1 AND 12))
+    GROUP BY months_after
+"""
+
+REPORTING_SPEED = """
+    SELECT carrier, count(*) AS flights,
+           100 * avg((hours <= 1)::INT) AS within_1h_pct,
+           100 * avg((hours <= 6)::INT) AS within_6h_pct,
+           100 * avg((hours <= 24)::INT) AS within_24h_pct,
+           100 * avg((hours <= 72)::INT) AS within_72h_pct,
+           max(hours) AS longest_lag_hours
+    FROM (SELECT DISTINCT flight_id, carrier,
+                 (epoch_us(reported_at) - epoch_us(scheduled_at)) / 3600e6 AS hours
+          FROM flight_arrivals WHERE scheduled_at IS NOT NULL)
+    GROUP BY carrier
+"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onblock.operators.correlation import pairwise_correlations
 from onblock.operators.profiling import profile_columns
+from onblock.plans.bronze import to_bronze
 from onblock.plans.silver import read_silver
-from onblock.quality import coverage, csv_checks, expectations, quarantine, rules
+from onblock.quality import coverage, csv_checks, expectations, quarantine, rules, timeliness
 from onblock.schema import MEASURES
 from onblock.sources import tables
-from onblock.sources.parquet import read_table
+from onblock.sources.parquet import read_table, stored_as
 from onblock.sources.scratch import scratch_folder
 
 
@@ -40,6 +41,13 @@ def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/quarantine", csv_checks.MALFORMED_LINES)
 
 
+def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports into Bronze by their headers, so that moved columns end up in place."""
+    records = csv_checks.records_by_header(tables.delay_csv_lines(spark, data_dir))
+    folder = f"{scratch_folder(spark, 'lake')}/bronze"
+    return stored_as(to_bronze(records), folder).drop("ingested_at")
+
+
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that break each of ten rules on completeness, ranges, keys and codes."""
     return rules.rule_report(
@@ -82,3 +90,13 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose bounds on row counts, missing rates and value ranges, tried out on later loads."""
     return expectations.suggest_checks(tables.monthly_delays(spark, data_dir))
+
+
+def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months records take to be loaded, and so when a month is nearly complete."""
+    return timeliness.months_until_loaded(tables.monthly_delays(spark, data_dir))
+
+
+def feed_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how promptly each airline reports, and so what a watermark would leave out."""
+    return timeliness.reporting_speed(tables.flight_arrivals(spark, data_dir))

@@ -1,6 +1,6 @@
 """Numbered JSON notes that say which finished Parquet folders make up a table.
 
-Spark writes the data first, into a folder of its own. Creating the next note then publishes it in
+Spark writes the data first, into a folder of its own. Adding the next note then publishes it in
 one step, so whatever a failed or unfinished job wrote stays invisible.
 """
 
@@ -8,11 +8,14 @@ import json
 from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from onblock.sources import files
 
+_NOTE = "note.json"
+
 
 class CommitConflict(RuntimeError):
     """Another writer changed what this one had read. Nothing was published; work it out again."""
@@ -35,14 +38,24 @@ class CommitLog:
 
     def read(self, number: int) -> dict[str, Any]:
         """The note with this number."""
-        return json.loads(files.read_text(self.spark, self._path(number)))
+        return json.loads(self._text_of(number))
 
     def try_write(self, number: int, note: dict[str, Any]) -> bool:
-        """Publish a note, or return False if the number has been taken."""
-        return files.create_once(self.spark, self._path(number), json.dumps(note, indent=1))
+        """Publish a note, or return False if the number has been taken.
+
+        A note comes in a folder of its own because moving a folder, unlike a file, never replaces
+        another. So of two writers only the first finds its own text under the number.
+        """
+        text, draft = json.dumps(note, indent=1), f"{self.root}/_commits/draft-{uuid4().hex}"
+        files.write_text(self.spark, f"{draft}/{_NOTE}", text)
+        files.move(self.spark, draft, self._folder(number))
+        return self._text_of(number) == text
+
+    def _text_of(self, number: int) -> str:
+        return files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}")
 
     def _is_used(self, number: int) -> bool:
-        return files.exists(self.spark, self._path(number))
+        return files.exists(self.spark, self._folder(number))
 
-    def _path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:010d}.json"
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}"

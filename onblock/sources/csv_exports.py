@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from onblock.functions.csv_text import is_blank
 from onblock.functions.numbers import floor_div
-from onblock.schema import SOURCE
+from onblock.schema import CSV_LINES, SOURCE
+from onblock.sources.scratch import materialize
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 1_000_000
 
 # Takes the header's place in the later parts of a long export.
 CONTINUATION_HEADER = "continued"
@@ -48,6 +49,30 @@ def export_name() -> Column:
     )
 
 
+def archive_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """The numbered lines of the plain files in the folder ``landing``, unparsed.
+
+    Tasks number the lines of their own block of a file; the blocks' sizes then give the offsets.
+    """
+    lines = materialize(
+        spark.read.text(landing).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg(
+        (last_line_no - F.max("line_id")).alias("offset")
+    )
+    return (
+        lines.join(blocks, ["file_name", "block"])
+        .withColumn("line_no", F.col("line_id") + F.col("offset"))
+        .select(*CSV_LINES.names)
+    )
+
+
 def restore_exports(
     lines: DataFrame,
     landing: str,

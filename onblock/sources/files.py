@@ -1,32 +1,20 @@
 """File operations through Hadoop, so that they work on any file system that Spark can reach."""
 
-import os
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class FolderSize(NamedTuple):
-    """The data files directly inside a folder."""
+    """The files in a folder."""
 
     files: int
     bytes: int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def _visible_entries(spark: SparkSession, folder: str) -> dict[str, JavaObject]:
-    system, located = _locate(spark, folder)
-    entries = {status.getPath().getName(): status for status in system.listStatus(located)}
-    return {name: status for name, status in entries.items() if not name.startswith(("_", "."))}
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, located = _locate(spark, path)
@@ -39,15 +27,18 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without markers and hidden files."""
-    return sorted(_visible_entries(spark, folder))
+def partition_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the ``<column>=<value>`` folders that a partitioned write has made."""
+    system, located = _locate(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(located))
+    return sorted(name for name in names if "=" in name)
 
 
 def folder_size(spark: SparkSession, folder: str) -> FolderSize:
-    """Count and size of the data files in a folder."""
-    sizes = [status.getLen() for status in _visible_entries(spark, folder).values()]
-    return FolderSize(len(sizes), sum(sizes))
+    """Count and size of the files in a folder."""
+    system, located = _locate(spark, folder)
+    summary = system.getContentSummary(located)
+    return FolderSize(summary.getFileCount(), summary.getLength())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -67,7 +58,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder within one file system."""
+    """Rename a folder. If ``target`` is taken, the folder ends up inside it, replacing nothing."""
     system, located = _locate(spark, source)
     if not system.rename(located, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
@@ -76,32 +67,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, located = _locate(spark, path)
-    stream = system.open(located)
-    try:
+    with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole, or return False if another writer got there first."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    system, located = _locate(spark, path)
+    with closing(system.create(located, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    try:
-        if is_mounted(spark, path):
-            # A POSIX rename would overwrite the other writer's file; a link refuses to.
-            os.link(system.pathToFile(draft).getPath(), system.pathToFile(target).getPath())
-        elif not system.rename(draft, target):
-            raise OSError(f"cannot create {path}")
-        return True
-    except (OSError, Py4JJavaError):
-        if system.exists(target):
-            return False
-        raise
-    finally:
-        system.delete(draft, False)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

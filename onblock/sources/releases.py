@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
 
@@ -29,6 +29,10 @@ class Release:
         """One of the release's tables."""
         return read_table(self.spark, f"{self.folder}/{table}", self.schemas[table])
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """All of the release's tables by name."""
+        return {table: self.read(table) for table in self.schemas}
+
 
 class ReleaseSeries:
     """The releases stored under ``root``, numbered from 1 in order of publication."""
@@ -90,7 +94,7 @@ class Draft:
 
     def publish(self, published_at: datetime | None = None) -> Release:
         """Make the tables visible; raises `CommitConflict` if another release came first."""
-        published_at = (published_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        published_at = (published_at or datetime.now(UTC)).astimezone(UTC)
         if self.previous and published_at < self.previous.published_at:
             raise ValueError(f"release {self.previous.number} is dated after {published_at}")
         number = self.previous.number + 1 if self.previous else 1

@@ -20,6 +20,8 @@ from onblock.sources.parquet import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def partition_name(value: int | date | None) -> str:
     """A partition value as Spark spells it in a folder name."""
@@ -122,10 +124,11 @@ class VersionedTable:
         """Write ``rows`` to new data folders, which no reader sees until they are committed."""
         write = f"write=w{uuid4().hex}"
         target = f"{self._data}/{write}"
-        rows.to(self.schema).write.parquet(target, partitionBy=self.partition_by)
+        writer = rows.to(self.schema).write.options(**_WITHOUT_SUCCESS_FILE)
+        writer.parquet(target, partitionBy=self.partition_by)
         if not self.partition_by:
             return [write]
-        return [f"{write}/{name}" for name in files.list_names(self.spark, target)]
+        return [f"{write}/{name}" for name in files.partition_folders(self.spark, target)]
 
     def commit(self, change: Change) -> Snapshot:
         """Publish a change on top of the latest version, or raise `CommitConflict`."""
@@ -138,12 +141,11 @@ class VersionedTable:
         """Add rows."""
         return self.commit(Change(Snapshot(), self.stage(rows)))
 
-    def overwrite(self, rows: DataFrame) -> Snapshot:
-        """Replace all rows."""
-        base = self.snapshot()
-        added = self.stage(rows)
-        replaced = frozenset([*base.partitions, *map(partition_of, added)])
-        return self.commit(Change(base, added, replaced))
+    def expired_folders(self, oldest_version_kept: int) -> list[str]:
+        """The paths that only earlier versions use, for a retention policy to remove."""
+        in_use = self.snapshot(oldest_version_kept).folders
+        earlier = (self.snapshot(version).folders for version in range(1, oldest_version_kept))
+        return [f"{self._data}/{name}" for name in sorted(set().union(*earlier).difference(in_use))]
 
     @property
     def _log(self) -> CommitLog:

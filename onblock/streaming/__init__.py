@@ -1,6 +1,7 @@
 """Structured Streaming jobs: the medallion as streams, and live monitoring of the arrival feed.
 
-Each job takes a streaming DataFrame and a target and returns a configured writer, which
-`onblock.streaming.runner.start` sets going. All of them resume from their checkpoint after a stop
-or a crash without losing or doubling a row.
+Each job takes a streaming DataFrame and a folder and returns a configured writer, which
+`onblock.streaming.runner.start` sets going; a ``read_`` function beside it returns what is stored
+so far. All jobs resume from their checkpoint after a stop or a crash without losing or doubling a
+row.
 """

@@ -1,4 +1,8 @@
-"""Applying revisions that arrive in any order."""
+"""Applying revisions that arrive in any order.
+
+The job keeps the winning revision of every key so far. Winning deletes are kept as well, so that an
+older upsert which arrives later stays without effect.
+"""
 
 from functools import partial
 
@@ -9,27 +13,20 @@ from onblock.maintenance.revisions import (
     is_upsert,
     is_usable,
     set_aside_unusable,
+    unusable_revisions,
     winning_revisions,
 )
 from onblock.operators.merges import merge_into
 from onblock.schema import REVISIONS
 from onblock.session import run_together
 from onblock.sources.versioned import VersionedTable
-from onblock.streaming.sinks import each_batch
-
-
-def winners_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The winning revision of every key so far, by year.
+from onblock.streaming.sinks import each_batch, keep_compact
 
-    Winning deletes are kept as well, so that an older upsert arriving later stays without effect.
-    """
-    return VersionedTable(spark, folder, REVISIONS, partition_by="year")
 
-
-def apply_revisions(
-    revisions: DataFrame, winners: VersionedTable, unusable: VersionedTable
-) -> DataStreamWriter:
+def apply_revisions(revisions: DataFrame, folder: str) -> DataStreamWriter:
     """Let each batch compete with the stored winners of its years, and set unusable ones aside."""
+    spark = revisions.sparkSession
+    winners, unusable = _winners(spark, folder), _unusable(spark, folder)
 
     def compete(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return winning_revisions(stored.unionByName(arriving))
@@ -39,11 +36,25 @@ def apply_revisions(
             partial(merge_into, winners, batch.where(is_usable()), compete),
             partial(set_aside_unusable, batch, unusable),
         ]
-        run_together(winners.spark, jobs)
+        run_together(spark, jobs)
+        keep_compact(unusable)
 
     return each_batch(revisions, merge)
 
 
-def current_records(winners: VersionedTable) -> DataFrame:
+def read_revised_records(spark: SparkSession, folder: str) -> DataFrame:
     """The revised records that are in force, with their ``revision_id`` and ``revised_at``."""
-    return winners.read().where(is_upsert()).drop("change_type")
+    return _winners(spark, folder).read().where(is_upsert()).drop("change_type")
+
+
+def read_unusable_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The revisions that were set aside."""
+    return _unusable(spark, folder).read()
+
+
+def _winners(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/winners", REVISIONS, partition_by="year")
+
+
+def _unusable(spark: SparkSession, folder: str) -> VersionedTable:
+    return unusable_revisions(spark, f"{folder}/unusable")

@@ -32,19 +32,9 @@ EPISODES = schema_of(
 )
 
 
-def episodes_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """Episodes by the day they end on, including the small ones that may yet grow."""
-    return VersionedTable(spark, folder, EPISODES, partition_by="last_date")
-
-
-def notable_episodes(table: VersionedTable, min_flights: int = 3) -> DataFrame:
-    """The stored episodes of at least ``min_flights`` flights."""
-    flights = F.col("late_flights") + F.col("cancelled_flights")
-    return table.read().where(flights >= min_flights).drop("last_date")
-
-
-def track_episodes(arrivals: DataFrame, table: VersionedTable) -> DataStreamWriter:
+def track_episodes(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Let each disrupted flight start an episode, extend one or join two of them."""
+    table = _table(arrivals.sparkSession, folder)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         base, mark = table.snapshot(), batch_mark(batch, batch_id)
@@ -64,6 +54,16 @@ def track_episodes(arrivals: DataFrame, table: VersionedTable) -> DataStreamWrit
     return disrupted.writeStream.foreachBatch(add_batch)
 
 
+def read_episodes(spark: SparkSession, folder: str, min_flights: int = 3) -> DataFrame:
+    """The episodes of at least ``min_flights`` flights; smaller ones are kept, as they may grow."""
+    flights = F.col("late_flights") + F.col("cancelled_flights")
+    return _table(spark, folder).read().where(flights >= min_flights).drop("last_date")
+
+
+def _table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, EPISODES, partition_by="last_date")
+
+
 def _fragments(flights: DataFrame) -> DataFrame:
     """Flights of one clock hour always share an episode, so even a hub has few rows to merge."""
     singles = flights.select(

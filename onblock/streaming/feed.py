@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.flights import OVERDUE_AFTER_HOURS, is_overdue
+from onblock.operators.copies import thin_out_copies
 
 # How far a report may arrive behind a later-sent one and still be counted.
 DISORDER_HOURS = 6
@@ -23,6 +24,7 @@ def timely_flights(arrivals: DataFrame, *columns: str, where: Column) -> DataFra
     flights = (
         arrivals.where(~is_overdue() & where)
         .select("flight_id", "scheduled_at", *columns)
+        .transform(thin_out_copies, "flight_id")
         .withWatermark("scheduled_at", delay)
     )
     clock = (

@@ -4,7 +4,6 @@ A copy can come at any time, so no watermark could ever forget a flight. The sto
 as the memory instead: a copy has its original's report date, and only those days' ids are read.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +19,13 @@ from onblock.operators.merges import append_unseen
 from onblock.schema import ARRIVALS, BIGINT, DATE, STRING, schema_of
 from onblock.session import run_together
 from onblock.sources.versioned import VersionedTable
-from onblock.streaming.sinks import each_batch
+from onblock.streaming.sinks import each_batch, keep_compact
 
 CHECKED_REPORTS = schema_of(
     ARRIVALS, intake_status=STRING, report_lag_seconds=BIGINT, report_date=DATE
 )
 
 
-@dataclass(frozen=True)
-class IntakeTables:
-    """The whole reports that were ``accepted``, and the invalid or overdue ones ``set_aside``."""
-
-    accepted: VersionedTable
-    set_aside: VersionedTable
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "IntakeTables":
-        """Both tables under one folder."""
-        return cls(
-            VersionedTable(spark, f"{root}/accepted", CHECKED_REPORTS, "report_date"),
-            VersionedTable(spark, f"{root}/set_aside", CHECKED_REPORTS, "report_date"),
-        )
-
-
 def check_reports(arrivals: DataFrame) -> DataFrame:
     """Add each report's ``intake_status``, how long after schedule it was sent, and its date."""
     is_valid = all_present("carrier", "airport", "scheduled_at") & has_outcome(*OUTCOMES)
@@ -56,15 +39,32 @@ def check_reports(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def take_in(arrivals: DataFrame, tables: IntakeTables) -> DataStreamWriter:
+def take_in(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Store each flight's report exactly once, however often and however late it is delivered."""
+    spark = arrivals.sparkSession
+    is_accepted = F.col("intake_status") == "accepted"
+    routes = {"accepted": is_accepted, "set_aside": ~is_accepted}
+
+    def store(batch: DataFrame, route: str) -> None:
+        table = _table(spark, folder, route)
+        append_unseen(table, batch.where(routes[route]), "flight_id")
+        keep_compact(table)
+
+    def store_both(batch: DataFrame) -> None:
+        run_together(spark, [partial(store, batch, route) for route in routes])
+
+    return each_batch(check_reports(arrivals), store_both)
+
+
+def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole reports that passed the checks."""
+    return _table(spark, folder, "accepted").read()
+
+
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole reports that are invalid or overdue."""
+    return _table(spark, folder, "set_aside").read()
 
-    def route(batch: DataFrame) -> None:
-        is_accepted = F.col("intake_status") == "accepted"
-        jobs = [
-            partial(append_unseen, tables.accepted, batch.where(is_accepted), "flight_id"),
-            partial(append_unseen, tables.set_aside, batch.where(~is_accepted), "flight_id"),
-        ]
-        run_together(tables.accepted.spark, jobs)
 
-    return each_batch(check_reports(arrivals), route)
+def _table(spark: SparkSession, folder: str, route: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/{route}", CHECKED_REPORTS, partition_by="report_date")

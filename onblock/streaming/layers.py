@@ -1,19 +1,22 @@
 """Bronze, Silver and the airline ranking as streams, built by the same code as in batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.operators.rollup import add_up
 from onblock.plans.bronze import to_bronze
-from onblock.plans.gold import airline_performance
+from onblock.plans.gold import SCHEMAS, airline_performance
 from onblock.plans.silver import to_silver
 from onblock.schema import AIRLINE, SOURCE, STRING, TIMESTAMP, schema_of
 from onblock.sources.csv_exports import export_name
+from onblock.sources.parquet import empty_table, read_table
 from onblock.sources.releases import ReleaseSeries
 from onblock.streaming.sinks import each_batch
 
 STREAMED_BRONZE = schema_of(SOURCE, file_name=STRING, ingested_at=TIMESTAMP)
 
+_RANKING = "airline_performance"
+
 
 def append_to_bronze(exports: DataFrame, folder: str) -> DataStreamWriter:
     """Append every export from `watch_exports` to Bronze once, with its name and load time."""
@@ -21,19 +24,31 @@ def append_to_bronze(exports: DataFrame, folder: str) -> DataStreamWriter:
     return records.writeStream.format("parquet").option("path", folder)
 
 
+def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze as `append_to_bronze` stores it, which includes each record's ``file_name``."""
+    return read_table(spark, folder, STREAMED_BRONZE)
+
+
 def append_to_silver(bronze: DataFrame, folder: str) -> DataStreamWriter:
     """Clean and enrich arriving records and append them by year. No record is ever too late."""
     silver = to_silver(bronze)
     return silver.writeStream.format("parquet").partitionBy("year").option("path", folder)
 
 
-def publish_airline_ranking(bronze: DataFrame, series: ReleaseSeries) -> DataStreamWriter:
-    """Publish the whole ``airline_performance`` table after each batch.
+def publish_airline_ranking(bronze: DataFrame, folder: str) -> DataStreamWriter:
+    """Publish the whole Gold airline ranking as a new release after each batch.
 
     The state is one row of totals per airline; ranking happens on those, outside the stream.
     """
+    series = ReleaseSeries(bronze.sparkSession, folder)
 
     def publish(totals: DataFrame) -> None:
-        series.publish({"airline_performance": airline_performance(totals)})
+        series.publish({_RANKING: airline_performance(totals)})
 
     return each_batch(add_up(to_silver(bronze), AIRLINE), publish, mode="complete")
+
+
+def read_airline_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking that was published last; empty before the first batch."""
+    release = ReleaseSeries(spark, folder).latest()
+    return release.read(_RANKING) if release else empty_table(spark, SCHEMAS[_RANKING])

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from onblock.analytics.cells import cells
 from onblock.functions.flights import has_outcome, is_late, late_minutes
@@ -18,9 +19,10 @@ from onblock.functions.periods import utc_date
 from onblock.operators.joins import as_lookup
 from onblock.operators.merges import upsert
 from onblock.schema import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema_of
+from onblock.sources.scratch import cached
 from onblock.sources.versioned import VersionedTable
 from onblock.streaming.feed import timely_flights
-from onblock.streaming.sinks import each_batch
+from onblock.streaming.sinks import each_update
 
 AIRPORT_HOURS = schema_of(
     airport=STRING,
@@ -52,49 +54,43 @@ AIRPORT_DAYS = schema_of(
 )
 
 
-def airport_hours_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `monitor_airport_hours` maintains."""
-    return VersionedTable(spark, folder, AIRPORT_HOURS, partition_by="flight_date")
-
-
-def airline_alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `alert_on_airlines` maintains."""
-    return VersionedTable(spark, folder, AIRLINE_ALERTS, partition_by="flight_date")
-
-
-def airport_days_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `compare_with_baseline` maintains."""
-    return VersionedTable(spark, folder, AIRPORT_DAYS, partition_by="flight_date")
-
-
-def monitor_airport_hours(arrivals: DataFrame, table: VersionedTable) -> DataStreamWriter:
+def monitor_airport_hours(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Keep delay, punctuality and cancellations of every airport and UTC hour."""
+    table = _by_day(arrivals.sparkSession, folder, AIRPORT_HOURS)
     on_time_pct = percent(F.col("flights") - F.col("late_flights"), "flights")
     hours = _window_figures(arrivals, "airport", "1 hour").withColumn("on_time_pct", on_time_pct)
-    return each_batch(hours, partial(upsert, table, keys=["airport", "window_start"]), "update")
+    return each_update(hours, partial(upsert, table, keys=["airport", "window_start"]))
+
 
+def read_airport_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of `monitor_airport_hours`, including hours that are still under way."""
+    return _by_day(spark, folder, AIRPORT_HOURS).read().drop("flight_date")
 
-def alert_on_airlines(
-    arrivals: DataFrame, table: VersionedTable, min_flights: int = 3
-) -> DataStreamWriter:
+
+def alert_on_airlines(arrivals: DataFrame, folder: str, min_flights: int = 3) -> DataStreamWriter:
     """Keep one alert for each airline and sliding three hours in the High or Severe band.
 
     An alert is raised at once, and withdrawn if later reports bring the window below the band.
     """
+    table = _by_day(arrivals.sparkSession, folder, AIRLINE_ALERTS)
     delay = F.col("avg_delay_per_flight")
     windows = _window_figures(arrivals, "carrier", "3 hours", slide="1 hour")
     is_alert = (F.col("flights") >= min_flights) & (delay >= HIGH_DELAY)
     store = partial(upsert, table, keys=["carrier", "window_start"], keep=is_alert)
-    return each_batch(windows.withColumn("delay_category", severity(delay)), store, "update")
+    return each_update(windows.withColumn("delay_category", severity(delay)), store)
+
 
+def read_airline_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of `alert_on_airlines` that stand."""
+    return _by_day(spark, folder, AIRLINE_ALERTS).read().drop("flight_date")
 
-def compare_with_baseline(
-    arrivals: DataFrame, table: VersionedTable, silver: DataFrame
-) -> DataStreamWriter:
+
+def compare_with_baseline(arrivals: DataFrame, folder: str, silver: DataFrame) -> DataStreamWriter:
     """Keep each airport's delay per UTC day beside its delay in that calendar month in ``silver``.
 
     The baseline is computed once, when the job is set up, and not for every batch.
     """
+    table = _by_day(arrivals.sparkSession, folder, AIRPORT_DAYS)
     norm = F.col("delay").alias("baseline_delay")
     baseline = as_lookup(cells(silver, ["airport", "month"]).select("airport", "month", norm))
 
@@ -105,9 +101,19 @@ def compare_with_baseline(
             .join(baseline, ["airport", "month"], "left")
             .withColumn("delay_ratio", ratio("live_delay", "baseline_delay"))
         )
-        upsert(table, compared, ["airport", "flight_date"])
+        with cached(compared):
+            upsert(table, compared, ["airport", "flight_date"])
+
+    return each_update(_window_figures(arrivals, "airport", "1 day"), store)
+
+
+def read_airport_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparisons of `compare_with_baseline`, including days that are still under way."""
+    return _by_day(spark, folder, AIRPORT_DAYS).read()
+
 
-    return each_batch(_window_figures(arrivals, "airport", "1 day"), store, "update")
+def _by_day(spark: SparkSession, folder: str, schema: StructType) -> VersionedTable:
+    return VersionedTable(spark, folder, schema, partition_by="flight_date")
 
 
 def _window_figures(

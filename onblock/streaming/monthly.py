@@ -1,7 +1,5 @@
 """Rolling the live feed up into monthly records of the same shape as the CSV exports."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,24 +24,7 @@ from onblock.schema import (
 )
 from onblock.sources.scratch import cached
 from onblock.sources.versioned import VersionedTable
-from onblock.streaming.sinks import batch_mark, has_mark
-
-
-@dataclass(frozen=True)
-class MonthlyTables:
-    """The monthly ``records`` by period, and the ids of the flights ``counted`` in them."""
-
-    records: VersionedTable
-    counted: VersionedTable
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "MonthlyTables":
-        """Both tables under one folder."""
-        flight_ids = schema_of(flight_id=BIGINT, report_date=DATE)
-        return cls(
-            VersionedTable(spark, f"{root}/records", schema_of(SOURCE, period=BIGINT), "period"),
-            VersionedTable(spark, f"{root}/counted", flight_ids, "report_date"),
-        )
+from onblock.streaming.sinks import batch_mark, has_mark, keep_compact
 
 
 def monthly_measures(flights: DataFrame) -> DataFrame:
@@ -74,13 +55,17 @@ def monthly_measures(flights: DataFrame) -> DataFrame:
 
 
 def maintain_monthly_records(
-    arrivals: DataFrame, tables: MonthlyTables, carriers: DataFrame, airports: DataFrame
+    arrivals: DataFrame, folder: str, carriers: DataFrame, airports: DataFrame
 ) -> DataStreamWriter:
     """Add each flight to its month's record once, however late or often it is reported.
 
     Only the months that a batch touches are rewritten. The sums are committed before the flights
     are noted as counted: a batch repeated in between finds the same new flights and its own mark.
     """
+    spark = arrivals.sparkSession
+    records = _records(spark, folder)
+    flight_ids = schema_of(flight_id=BIGINT, report_date=DATE)
+    counted = VersionedTable(spark, f"{folder}/counted", flight_ids, partition_by="report_date")
 
     def added_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
         return (
@@ -94,11 +79,25 @@ def maintain_monthly_records(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         mark = batch_mark(batch, batch_id)
-        with cached(unseen(tables.counted, batch, "flight_id")) as flights:
-            if not has_mark(tables.records.snapshot(), mark):
-                merge_into(tables.records, monthly_measures(flights), added_up, mark)
-            tables.counted.append(flights)
+        with cached(unseen(counted, batch, "flight_id")) as flights:
+            if not has_mark(records.snapshot(), mark):
+                merge_into(records, monthly_measures(flights), added_up, mark)
+            counted.append(flights)
+        keep_compact(counted)
+
+    needed = ["flight_id", *SERVICE, "scheduled_at", "outcome", "arr_delay", *CAUSE_MINUTES]
+    return (
+        arrivals.where(all_present(*SERVICE, "scheduled_at"))
+        .select(*needed, utc_date("reported_at").alias("report_date"))
+        .writeStream.foreachBatch(add_batch)
+    )
+
+
+def read_monthly_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records so far, with the 21 columns of an export."""
+    return _records(spark, folder).read().drop("period")
+
 
-    placed = arrivals.where(all_present(*SERVICE, "scheduled_at"))
-    dated = placed.withColumn("report_date", utc_date("reported_at"))
-    return dated.writeStream.foreachBatch(add_batch)
+def _records(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = schema_of(SOURCE, period=BIGINT)
+    return VersionedTable(spark, f"{folder}/records", schema, partition_by="period")

@@ -4,17 +4,15 @@ The input is replayed as arriving files, with a stop and a restart between deliv
 table that the job has maintained is returned.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.maintenance.revisions import unusable_revisions
 from onblock.plans.audit import control_totals
-from onblock.plans.gold import SCHEMAS
 from onblock.plans.silver import read_silver, silver_of
 from onblock.sources import tables
-from onblock.sources.parquet import empty_table, read_table
-from onblock.sources.releases import ReleaseSeries
 from onblock.sources.scratch import scratch_folder
 from onblock.streaming import (
     corrections,
@@ -26,49 +24,42 @@ from onblock.streaming import (
     status_board,
     turnarounds,
 )
-from onblock.streaming.replay import Job, replay, replay_exports
+from onblock.streaming.replay import replay, replay_exports
+
+FolderJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving CSV exports to Bronze across a restart; sum it up by file and year."""
-    folder = scratch_folder(spark, "bronze")
+    folder = scratch_folder(spark, "stream")
     job = partial(layers.append_to_bronze, folder=folder)
     replay_exports(tables.delay_csv_lines(spark, data_dir), job)
-    return control_totals(read_table(spark, folder, layers.STREAMED_BRONZE), ["file_name", "year"])
+    return control_totals(layers.read_streamed_bronze(spark, folder), ["file_name", "year"])
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich records as they arrive, ending with the same Silver as the batch job."""
-    folder = scratch_folder(spark, "silver")
-    job = partial(layers.append_to_silver, folder=folder)
-    replay(tables.monthly_delays(spark, data_dir), job, in_order_of="ingested_at")
+    bronze = tables.monthly_delays(spark, data_dir)
+    folder = _replayed(bronze, layers.append_to_silver, in_order_of="ingested_at")
     return read_silver(spark, folder).drop("processed_at")
 
 
 def stream_airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Gold airline ranking current while records stream in."""
-    series = ReleaseSeries(spark, scratch_folder(spark, "ranking"))
-    job = partial(layers.publish_airline_ranking, series=series)
-    replay(tables.monthly_delays(spark, data_dir), job)
-    name, release = "airline_performance", series.latest()
-    return release.read(name) if release else empty_table(spark, SCHEMAS[name])
+    folder = _replayed(tables.monthly_delays(spark, data_dir), layers.publish_airline_ranking)
+    return layers.read_airline_ranking(spark, folder)
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply corrections that arrive out of order and return the revised records in force."""
-    root = scratch_folder(spark, "corrections")
-    winners = corrections.winners_table(spark, f"{root}/winners")
-    unusable = unusable_revisions(spark, f"{root}/unusable")
-    job = partial(corrections.apply_revisions, winners=winners, unusable=unusable)
-    replay(tables.delay_revisions(spark, data_dir), job)
-    return corrections.current_records(winners)
+    folder = _replayed(tables.delay_revisions(spark, data_dir), corrections.apply_revisions)
+    return corrections.read_revised_records(spark, folder)
 
 
 def stream_arrival_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the live feed and return each flight once, as accepted, invalid or overdue."""
-    stored = intake.IntakeTables.under(spark, scratch_folder(spark, "intake"))
-    replay(tables.flight_arrivals(spark, data_dir), partial(intake.take_in, tables=stored))
-    reports = stored.accepted.read().unionByName(stored.set_aside.read())
+    folder = _replayed_feed(spark, data_dir, intake.take_in)
+    reports = intake.read_accepted(spark, folder).unionByName(intake.read_set_aside(spark, folder))
     return reports.select(
         "flight_id", "carrier", "airport", "scheduled_at", "intake_status", "report_lag_seconds"
     )
@@ -76,60 +67,55 @@ def stream_arrival_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the live feed up into monthly records with the 21 columns of an export."""
-    stored = monthly.MonthlyTables.under(spark, scratch_folder(spark, "monthly"))
     job = partial(
         monthly.maintain_monthly_records,
-        tables=stored,
         carriers=tables.carriers(spark, data_dir),
         airports=tables.airports(spark, data_dir),
     )
-    replay(tables.flight_arrivals(spark, data_dir), job)
-    return stored.records.read().drop("period")
+    return monthly.read_monthly_records(spark, _replayed_feed(spark, data_dir, job))
 
 
 def stream_hourly_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor delay, punctuality and cancellations at every airport hour by hour."""
-    table = monitors.airport_hours_table(spark, scratch_folder(spark, "hours"))
-    _replay_feed(spark, data_dir, partial(monitors.monitor_airport_hours, table=table))
-    return table.read().drop("flight_date")
+    folder = _replayed_feed(spark, data_dir, monitors.monitor_airport_hours)
+    return monitors.read_airport_hours(spark, folder)
 
 
 def stream_airline_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an airline's delay over a sliding three hours is High or Severe."""
-    table = monitors.airline_alerts_table(spark, scratch_folder(spark, "alerts"))
-    _replay_feed(spark, data_dir, partial(monitors.alert_on_airlines, table=table))
-    return table.read().drop("flight_date")
+    folder = _replayed_feed(spark, data_dir, monitors.alert_on_airlines)
+    return monitors.read_airline_alerts(spark, folder)
 
 
 def stream_delay_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each airport's live daily delay with its norm for that calendar month."""
-    table = monitors.airport_days_table(spark, scratch_folder(spark, "days"))
-    job = partial(monitors.compare_with_baseline, table=table, silver=silver_of(spark, data_dir))
-    _replay_feed(spark, data_dir, job)
-    return table.read()
+    job = partial(monitors.compare_with_baseline, silver=silver_of(spark, data_dir))
+    return monitors.read_airport_days(spark, _replayed_feed(spark, data_dir, job))
 
 
 def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each airport's late and cancelled flights into episodes that end after a quiet hour."""
-    table = episodes.episodes_table(spark, scratch_folder(spark, "episodes"))
-    _replay_feed(spark, data_dir, partial(episodes.track_episodes, table=table))
-    return episodes.notable_episodes(table)
+    return episodes.read_episodes(spark, _replayed_feed(spark, data_dir, episodes.track_episodes))
 
 
 def stream_inbound_delay_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair late flights with their aircraft's next flight, to see how much delay is passed on."""
-    folder = scratch_folder(spark, "pairs")
-    _replay_feed(spark, data_dir, partial(turnarounds.store_delay_pairs, folder=folder))
-    return read_table(spark, folder, turnarounds.DELAY_PAIRS)
+    folder = _replayed_feed(spark, data_dir, turnarounds.store_delay_pairs)
+    return turnarounds.read_delay_pairs(spark, folder)
 
 
 def stream_airport_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status for every airport from its 20 most recent flights."""
-    table = status_board.board_table(spark, scratch_folder(spark, "board"))
-    job = partial(status_board.maintain_board, table=table)
-    replay(tables.flight_arrivals(spark, data_dir), job)
-    return table.read().drop("recent")
+    folder = _replayed_feed(spark, data_dir, status_board.maintain_board)
+    return status_board.read_board(spark, folder)
+
+
+def _replayed(rows: DataFrame, job: FolderJob, in_order_of: str | None = None) -> str:
+    """A scratch folder that ``job`` has filled from ``rows``."""
+    folder = scratch_folder(rows.sparkSession, "stream")
+    replay(rows, lambda stream: job(stream, folder), in_order_of)
+    return folder
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay(tables.flight_arrivals(spark, data_dir), job, in_order_of="reported_at")
+def _replayed_feed(spark: SparkSession, data_dir: str, job: FolderJob) -> str:
+    return _replayed(tables.flight_arrivals(spark, data_dir), job, in_order_of="reported_at")

@@ -65,9 +65,7 @@ def _deliver(spark: SparkSession, root: str, watching: Callable[[str], DataStrea
     waiting, landing = f"{root}/waiting", f"{root}/landing"
     files.make_folder(spark, landing)
     writer = watching(landing)
-    names = sorted(files.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2]))
-    for name in names:
+    names = files.partition_folders(spark, waiting)
+    for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
         files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
         catch_up(spark, writer, f"{root}/checkpoint")
-    if not names:
-        catch_up(spark, writer, f"{root}/checkpoint")

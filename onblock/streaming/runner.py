@@ -18,6 +18,8 @@ STREAM_SETTINGS = {
     # State lives off the heap, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for the watermark to emit a result, so a batch without input has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -5,7 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.sources.versioned import Snapshot
+from onblock.maintenance.compaction import compact
+from onblock.sources.scratch import cached
+from onblock.sources.versioned import Snapshot, VersionedTable
+
+# A partition that a stream appends to is compacted when it has this many writes.
+WRITES_PER_COMPACTION = 50
 
 
 def each_batch(
@@ -15,6 +20,21 @@ def each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
 
 
+def each_update(aggregation: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """`each_batch` for changed groups, cached so that Spark loads and saves its state just once."""
+
+    def write_cached(changed: DataFrame) -> None:
+        with cached(changed):
+            write(changed)
+
+    return each_batch(aggregation, write_cached, mode="update")
+
+
+def keep_compact(table: VersionedTable) -> None:
+    """Pack the small files of many appended batches; for most batches there is nothing to do."""
+    compact(table, min_writes=WRITES_PER_COMPACTION)
+
+
 def batch_mark(batch: DataFrame, batch_id: int) -> dict[str, int]:
     """The mark to commit together with a write that must not be repeated, such as adding to sums.
 

@@ -30,18 +30,12 @@ BOARD = schema_of(
 )
 
 
-def board_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `maintain_board` maintains."""
-    return VersionedTable(spark, folder, BOARD)
-
-
-def maintain_board(
-    arrivals: DataFrame, table: VersionedTable, recent_flights: int = 20
-) -> DataStreamWriter:
+def maintain_board(arrivals: DataFrame, folder: str, recent_flights: int = 20) -> DataStreamWriter:
     """Update the board after each batch from every airport's ``recent_flights`` by schedule.
 
     Spark applies that cut in every task before the shuffle, so a hub is no hot spot.
     """
+    table = VersionedTable(arrivals.sparkSession, folder, BOARD)
     latest_first = Window.partitionBy("airport").orderBy(
         F.desc("scheduled_at"), F.desc("flight_id")
     )
@@ -68,3 +62,8 @@ def maintain_board(
         "airport", "scheduled_at", "flight_id", late_minutes().alias("minutes")
     )
     return each_batch(flights, partial(merge_into, table, combine=updated))
+
+
+def read_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of every airport after the last batch."""
+    return VersionedTable(spark, folder, BOARD).read().drop("recent")

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.functions.flights import has_outcome, is_late
 from onblock.schema import BIGINT, INT, STRING, schema_of
+from onblock.sources.parquet import read_table
 from onblock.streaming.feed import timely_flights
 
 MAX_TURNAROUND = timedelta(hours=12)
@@ -55,3 +56,8 @@ def delay_pairs(arrivals: DataFrame, lanes: int = 4) -> DataFrame:
 def store_delay_pairs(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Append each of the `delay_pairs` to a Parquet table exactly once."""
     return delay_pairs(arrivals).writeStream.format("parquet").option("path", folder)
+
+
+def read_delay_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs stored so far."""
+    return read_table(spark, folder, DELAY_PAIRS)
