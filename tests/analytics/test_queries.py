@@ -17,6 +17,7 @@ STATEMENTS = {
     queries.worst_airports_per_airline: sql.COSTLIEST_AIRPORTS,
     queries.airline_vs_airport_peers: sql.AGAINST_PEERS,
     queries.delay_change_drivers: sql.CHANGE_BY_AIRLINE,
+    queries.current_name_airline_performance: sql.RANKING_UNDER_CURRENT_NAMES,
     queries.merged_airline_performance: sql.RANKING_AFTER_MERGERS,
     queries.region_airport_rankings: sql.RANKING_BY_REGION,
     queries.airport_yearly_trends: sql.AIRPORT_YEARS,
@@ -31,5 +32,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, sample, query):
-    assert_same_rows(query(spark, sample.folder), sample.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(spark, dataset, query):
+    assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))

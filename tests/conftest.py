@@ -1,20 +1,27 @@
-"""Fixtures: one Spark session for the whole run, and the input tables in both engines."""
+"""Fixtures: one Spark session for the whole run, and three sets of input tables."""
 
 import os
 
 import pytest
 
 from onblock.session import open_session
+from tests.awkward import awkward_rows, write_tables
 from tests.helpers import Dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = open_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before an optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # No result may depend on the session's time zone.
+            "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -27,3 +34,25 @@ def spark():
 def sample():
     """The supplied tables at scale 0.01."""
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return Dataset(write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows()))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return Dataset(write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def dataset(request):
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path for a job to write to; it does not exist yet."""
+    return str(tmp_path / "table")

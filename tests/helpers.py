@@ -1,20 +1,17 @@
-"""Comparing results across engines and looking at query plans."""
+"""Comparing results across engines, looking at plans and files, and making jobs fail."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-TABLES = (
-    "monthly_delays",
-    "delay_csv_lines",
-    "delay_revisions",
-    "flight_arrivals",
-    "airports",
-    "carriers",
-)
+from tests.awkward import SCHEMAS
 
 
 class Dataset:
@@ -24,7 +21,7 @@ class Dataset:
         self.folder = str(folder)
         self._duckdb = duckdb.connect()
         self._duckdb.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             self._duckdb.execute(
                 f"CREATE VIEW {table} AS SELECT * FROM '{self.folder}/{table}.parquet'"
             )
@@ -64,6 +61,33 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder; every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def failing(rows: DataFrame, where: str = "true") -> DataFrame:
+    """``rows``, except that a task which reaches a row that meets ``where`` fails on purpose."""
+    crash, in_a_task = F.raise_error(F.lit("made-up failure")), F.spark_partition_id() >= 0
+    return rows.repartition(2).where(F.when(F.expr(where) & in_a_task, crash).isNull())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

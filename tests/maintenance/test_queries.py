@@ -12,18 +12,19 @@ STATEMENTS = {
     queries.revision_impact: sql.REVISION_IMPACT,
     queries.revision_history: sql.VERSION_HISTORY,
     queries.gold_time_travel: sql.AIRLINE_RANKINGS_AS_OF,
+    queries.gold_release_changes: sql.CHANGED_FIGURES,
     queries.concurrent_load_and_backfill: sql.SILVER_YEARS_BY_COMMIT,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, sample, query):
-    assert_same_rows(query(spark, sample.folder), sample.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(spark, dataset, query):
+    assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))
 
 
-def test_compaction_keeps_all_rows_and_leaves_one_file_per_small_year(spark, sample):
-    report = queries.silver_compaction(spark, sample.folder)
+def test_compaction_keeps_all_rows_and_leaves_one_file_per_small_year(spark, dataset):
+    report = queries.silver_compaction(spark, dataset.folder)
 
-    assert_same_rows(report.drop("files_before", "files_after"), sample.sql(sql.COMPACTED_YEARS))
+    assert_same_rows(report.drop("files_before", "files_after"), dataset.sql(sql.COMPACTED_YEARS))
     files = tuples_of(report, "files_before", "files_after")
     assert all(before >= after == 1 for before, after in files)

@@ -18,6 +18,7 @@ STATEMENTS = {
     queries.silver_partition_overwrite: sql.YEARS_AFTER_OVERWRITE,
     queries.silver_row_accounting: sql.ROW_ACCOUNTING,
     queries.layer_readback_audit: sql.LAYER_COLUMNS,
+    queries.layer_reconciliation: sql.RECONCILED_YEARS,
     queries.silver_view_severity_by_cause: sql.SEVERITY_BY_CAUSE,
     queries.top_worst_airports: sql.WORST_AIRPORTS,
     queries.top_best_airports: sql.BEST_AIRPORTS,
@@ -29,5 +30,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, sample, query):
-    assert_same_rows(query(spark, sample.folder), sample.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(spark, dataset, query):
+    assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))

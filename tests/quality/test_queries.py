@@ -10,14 +10,17 @@ STATEMENTS = {
     queries.measure_correlations: sql.MEASURE_CORRELATIONS,
     queries.csv_header_check: sql.HEADER_CHECKS,
     queries.csv_malformed_quarantine: sql.MALFORMED_LINES,
+    queries.csv_load_by_header: sql.RECORDS_BY_HEADER,
     queries.quality_rule_report: sql.RULE_REPORT,
     queries.quality_quarantine: sql.QUARANTINED_RECORDS,
     queries.load_quality_gate: sql.LOAD_VERDICTS,
     queries.reporting_gaps: sql.UNREPORTED_MONTHS,
     queries.label_history: sql.NAMES_BY_CODE,
+    queries.load_lateness_profile: sql.MONTHS_UNTIL_LOADED,
+    queries.feed_report_lag: sql.REPORTING_SPEED,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, sample, query):
-    assert_same_rows(query(spark, sample.folder), sample.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(spark, dataset, query):
+    assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))

@@ -22,5 +22,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_stream_ends_with_the_batch_result(spark, sample, query):
-    assert_same_rows(query(spark, sample.folder), sample.sql(STATEMENTS[query]))
+def test_stream_ends_with_the_batch_result(spark, dataset, query):
+    assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))
