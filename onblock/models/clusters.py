@@ -30,13 +30,16 @@ def cluster_by_cause_mix(silver: DataFrame, clusters: int = 4) -> DataFrame:
         .agg(*summed(CAUSE_MINUTES))
         .where(total > 0)
         .select("airport", *aliased(shares)),
-        rows=F.count("*"),
+        mixes=F.approx_count_distinct(F.xxhash64(*shares)),
     )
-    if not found["rows"]:
+    # Spark's k-means fails unless it starts with k different centres. Each of its starting steps
+    # finds at least one more, provided that there are any.
+    k = min(clusters, found["mixes"])
+    if k < 2:
         return airports.withColumn("cluster_id", F.lit(0))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(airports)
-    learner = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    learner = partial(KMeans, k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     with cached(points.select("features")) as training:
         fits = [partial(learner(seed=seed).fit, training) for seed in SEEDS]
         models = run_together(silver.sparkSession, fits)

@@ -19,8 +19,9 @@ from onblock.sources.scratch import materialize
 SPAN_MONTHS = 24
 MIN_MONTHS_PER_SIDE = 12
 
-# The part of a shift that must still be there in the second year.
-MIN_LASTING_SHARE = 0.5
+# The part of a shift that must show within the first months, and still in the second year.
+MIN_SHARE_OF_SHIFT = 0.5
+ONSET_MONTHS = 6
 
 # No series is taken to be steadier than this, so a flat one does not get an infinite score.
 MIN_NOISE = 0.01
@@ -43,7 +44,8 @@ def level_shifts(silver: DataFrame, min_change: float = 0.2, min_score: float =
         .where((F.col("shift_score") >= min_score) & (F.abs(shift) >= math.log1p(min_change)))
         .withColumn("clearest_nearby", F.max_by("month_no", "shift_score").over(nearby))
         .where(F.col("month_no") == F.col("clearest_nearby"))
-        .where(F.col("lasting_shift") / shift >= MIN_LASTING_SHARE)
+        .where(F.col("onset_shift") / shift >= MIN_SHARE_OF_SHIFT)
+        .where(F.col("lasting_shift") / shift >= MIN_SHARE_OF_SHIFT)
         .select(
             "airport",
             period().alias("change_period"),
@@ -65,10 +67,12 @@ def _months(first: int, last: int) -> WindowSpec:
 def _trial_breaks(levels: DataFrame) -> DataFrame:
     """Compare the span before each month with the span from it on.
 
-    ``lasting_shift`` compares only their far halves, which a passing spell does not reach.
+    ``onset_shift`` compares only the months next to the break and ``lasting_shift`` only the far
+    halves of the spans. A passing spell does not reach both.
     """
     half, level = SPAN_MONTHS // 2, F.avg("level")
     before, after = _months(-SPAN_MONTHS, -1), _months(0, SPAN_MONTHS - 1)
+    just_before, just_after = _months(-ONSET_MONTHS, -1), _months(0, ONSET_MONTHS - 1)
     long_before, long_after = _months(-SPAN_MONTHS, -half - 1), _months(half, SPAN_MONTHS - 1)
     return levels.withColumns(
         {
@@ -77,6 +81,7 @@ def _trial_breaks(levels: DataFrame) -> DataFrame:
             "delay_before": delay_over(before),
             "delay_after": delay_over(after),
             "shift": level.over(after) - level.over(before),
+            "onset_shift": level.over(just_after) - level.over(just_before),
             "lasting_shift": level.over(long_after) - level.over(long_before),
         }
     )
