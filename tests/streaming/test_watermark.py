@@ -1,0 +1,36 @@
+import pytest
+
+from onblock.streaming import monitors, turnarounds
+from tests.helpers import settings, tuples_of
+from tests.samples import at, flight
+
+COUNT_STATE_ROWS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
+
+def test_a_cancellation_far_ahead_does_not_shut_out_current_flights(spark, feed_for):
+    feed = feed_for(monitors.monitor_airport_hours)
+
+    feed.deliver(flight(1, due=500, lag=-500, outcome="cancelled"))
+    feed.deliver(flight(2))
+    feed.deliver(flight(3, lag=24))
+
+    hours = monitors.read_airport_hours(spark, feed.target)
+    assert tuples_of(hours, "window_start", "flights") == [(at(0), 2), (at(500), 1)]
+
+
+@pytest.mark.parametrize("job", [monitors.monitor_airport_hours, turnarounds.store_delay_pairs])
+def test_state_is_released_and_a_report_far_out_of_order_is_logged(spark, feed_for, job, caplog):
+    def state_after(first_hour, *more):
+        hours = range(first_hour, first_hour + 10)
+        query = feed.deliver(*(flight(n, due=n, inbound_flight_id=n - 1) for n in hours), *more)
+        return [state.numRowsTotal for state in query.lastProgress.stateOperators]
+
+    feed = feed_for(job)
+    with settings(spark, COUNT_STATE_ROWS):
+        of_one_delivery = state_after(0)
+        state_after(500)
+        at_the_end = state_after(1000, flight(-1, due=-100))
+
+    assert min(of_one_delivery) > 0
+    assert at_the_end == [2 * rows for rows in of_one_delivery]
+    assert "1 rows arrived behind the watermark" in caplog.text
