@@ -17,7 +17,7 @@ from onblock.operators.joins import as_lookup
 from onblock.plans.bronze import to_bronze
 from onblock.schema import CSV_LINES, INT, SOURCE, SOURCE_COLUMNS, STRING, schema_of
 from onblock.session import run_together
-from onblock.sources.csv_exports import FIELD_OPTIONS
+from onblock.sources.csv_exports import FIELD_OPTIONS, MAX_FIELDS
 from onblock.sources.parquet import ReadBackError, write_table
 
 log = logging.getLogger(__name__)
@@ -97,15 +97,16 @@ def records_by_header(lines: DataFrame) -> DataFrame:
     """
     fields, places = F.col("fields"), F.split("layout", ",").cast("array<int>")
     in_order = F.array_join(F.transform(places, lambda place: F.get(fields, place)), ",", "")
+    needs_rebuilding = F.col("has_drifted") | (F.octet_length("line_text") >= MAX_FIELDS)
     return _parsed(
         _data_lines(lines, as_lookup(_file_layouts(lines)))
-        .withColumn("fields", F.when(F.isnotnull("layout"), split_fields("line_text")))
+        .withColumn("fields", F.when(needs_rebuilding, split_fields("line_text")))
         .withColumn("line_text", F.when(fields.isNull(), F.col("line_text")).otherwise(in_order))
     )
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, the places of the 21 columns as text; null if its header is as expected."""
+    """Per file, its ``layout``: the places of the 21 columns, joined by commas."""
     names, expected = F.col("names"), F.lit(list(SOURCE_COLUMNS))
 
     def place(column: Column, usual: Column) -> Column:
@@ -117,7 +118,8 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
     return file_headers(lines).select(
         "file_name",
         F.when(F.arrays_overlap(names, expected), F.col("header_no")).alias("header_no"),
-        F.when(names != expected, layout).alias("layout"),
+        (names != expected).alias("has_drifted"),
+        layout.alias("layout"),
     )
 
 

@@ -18,26 +18,35 @@ LINES_PER_PART = 1_000_000
 # Takes the header's place in the later parts of a long export.
 CONTINUATION_HEADER = "continued"
 
+# Spark's parser fails on a line with more fields than this. It reserves room for all of them, and
+# with room for a million it runs ten times slower.
+MAX_FIELDS = 100_000
+
 # Fields bind by position; one that is empty, absent or no number becomes null.
 FIELD_OPTIONS = {
     "mode": "PERMISSIVE",
     "nullValue": "",
     # Quotes are escaped by doubling, so a backslash is ordinary text.
     "escape": '"',
-    # Spark fails the whole load on a line with more fields than this.
-    "maxColumns": "1000000",
+    "maxColumns": str(MAX_FIELDS),
 }
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
 
 
-def read_exports(spark: SparkSession, landing: str) -> DataFrame:
+def read_exports(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
     """Every data line of the exports at ``landing``, a file or a folder, as 21 typed columns."""
-    return spark.read.schema(SOURCE).options(**FILE_OPTIONS).csv(landing)
+    return spark.read.schema(SOURCE).options(**FILE_OPTIONS | options).csv(landing)
 
 
-def watch_exports(spark: SparkSession, landing: str, **options: str) -> DataFrame:
+def watch_exports(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
     """`read_exports` as a stream. ``options`` go to the source, like ``maxFilesPerTrigger``."""
-    return spark.readStream.schema(SOURCE).options(**FILE_OPTIONS, **options).csv(landing)
+    return spark.readStream.schema(SOURCE).options(**FILE_OPTIONS | options).csv(landing)
+
+
+def most_fields(spark: SparkSession, landing: str) -> int:
+    """A value of the option ``maxColumns`` that is enough for every line at ``landing``."""
+    lines = spark.read.text(landing, recursiveFileLookup=True)
+    return (lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
 
 
 def export_name() -> Column:

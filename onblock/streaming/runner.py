@@ -35,7 +35,7 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 
 
 def watch_folder(
-    spark: SparkSession, landing: str, schema: StructType, **options: str
+    spark: SparkSession, landing: str, schema: StructType, **options: str | int
 ) -> DataFrame:
     """The Parquet files that arrive below ``landing``, as a stream with a declared schema.
 

@@ -27,6 +27,13 @@ def test_silver_needs_no_shuffle_and_filters_in_the_scan(spark, sample):
     assert "GreaterThan(arr_flights,0.0)" in plan
 
 
+def test_code_generated_for_silver_is_short_enough_for_the_jvm_to_compile(spark, sample, capsys):
+    silver_of(spark, sample.folder).sortWithinPartitions("year").explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample):
     plan = plan_of(plans.yearly_trend_preview(spark, sample.folder))
 
