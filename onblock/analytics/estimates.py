@@ -9,11 +9,13 @@ from onblock.functions.columns import all_present
 from onblock.functions.flights import is_late
 from onblock.functions.numbers import ratio
 from onblock.operators.joins import join_null_safe
+from onblock.operators.sketching import aggregate_in_tiers
 from onblock.schema import SERVICE
 
-# The percentiles of `delay_percentiles`; a position is off by at most one part in the accuracy.
 PERCENTILES = (50, 90, 99)
-PERCENTILE_ACCURACY = 10_000
+
+# About 200 KB per sketch. A percentile is then rarely more than 0.04% of the rows from its place.
+DELAY_SKETCH_SIZE = 8192
 
 # 2**14 registers: about 8 KB per sketch and a standard error of 0.8%.
 COVERAGE_SKETCH_BITS = 14
@@ -23,27 +25,29 @@ _SKETCHED = {"airports": ("airport",), "services": SERVICE}
 
 def delay_percentiles(silver: DataFrame) -> DataFrame:
     """Each airline's median and bad tail of delay per flight, between its exact extremes."""
-    estimates = F.percentile_approx("delay", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
-    return (
-        silver.withColumn("delay", ratio("arr_delay", "arr_flights"))
-        .groupBy("carrier")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("delay").alias("min_delay"),
-            *(estimates[place].alias(f"p{p}_delay") for place, p in enumerate(PERCENTILES)),
-            F.max("delay").alias("max_delay"),
-        )
-    )
+    aggregates = {
+        "row_count": (F.count("*"), F.sum),
+        "min_delay": (F.min("delay"), F.min),
+        "max_delay": (F.max("delay"), F.max),
+        "sketch": (F.kll_sketch_agg_double("delay", DELAY_SKETCH_SIZE), F.kll_merge_agg_double),
+    }
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_delay")
+        for percent in PERCENTILES
+    ]
+    delays = silver.select("carrier", ratio("arr_delay", "arr_flights").alias("delay"))
+    airlines = aggregate_in_tiers(delays, ["carrier"], aggregates)
+    return airlines.select("carrier", "row_count", "min_delay", *estimates, "max_delay")
 
 
 def coverage_summaries(silver: DataFrame) -> DataFrame:
     """One small row per year, with mergeable sketches of its ``airports`` and ``services``."""
-    sketches = [
-        F.hll_sketch_agg(F.xxhash64(*columns), COVERAGE_SKETCH_BITS).alias(name)
+    sketches = {
+        name: (F.hll_sketch_agg(F.xxhash64(*columns), COVERAGE_SKETCH_BITS), F.hll_union_agg)
         for name, columns in _SKETCHED.items()
-    ]
+    }
     placed = silver.where(all_present(*SERVICE, "year"))
-    return placed.groupBy("year").agg(F.count("*").alias("row_count"), *sketches)
+    return aggregate_in_tiers(placed, ["year"], {"row_count": (F.count("*"), F.sum), **sketches})
 
 
 def coverage_by_year(summaries: DataFrame) -> DataFrame:
@@ -74,17 +78,26 @@ def frequent_late_routes(arrivals: DataFrame, min_share: float = 0.002) -> DataF
     most 3.5 / counters of all flights, which is kept under a quarter of ``min_share``; the cut lies
     at three quarters, so neither kind of route can end up on the wrong side.
     """
-    counters = math.ceil(20 / min_share)
-    most_above_cut = math.ceil(2 / min_share)
+    counters = F.lit(math.ceil(20 / min_share))
+    most_above_cut = F.lit(math.ceil(2 / min_share))
     route = F.to_json(F.array("origin", "airport"))
-    frequent = F.call_function("approx_top_k", route, F.lit(most_above_cut), F.lit(counters))
+    aggregates = {
+        "all_late_flights": (F.count("*"), F.sum),
+        "sketch": (
+            F.call_function("approx_top_k_accumulate", route, counters),
+            lambda sketch: F.call_function("approx_top_k_combine", F.col(sketch), counters),
+        ),
+    }
+    routes = F.call_function("approx_top_k_estimate", F.col("sketch"), most_above_cut)
     ends = F.from_json("item", "array<string>")
     return (
         arrivals.where(is_late() & all_present("origin", "airport"))
         .select("flight_id", "origin", "airport")
         .distinct()
-        .agg(frequent.alias("routes"), F.count("*").alias("all_late_flights"))
-        .select(F.inline("routes"), "all_late_flights")
+        # Grouping by a constant gives no row, and not an empty sketch, when no flight is late.
+        .withColumn("all", F.lit(True))
+        .transform(aggregate_in_tiers, ["all"], aggregates)
+        .select(F.inline(routes), "all_late_flights")
         .where(F.col("count") >= 0.75 * min_share * F.col("all_late_flights"))
         .select(
             ends[0].alias("origin"),

@@ -17,6 +17,7 @@ from onblock.plans.leaderboards import gold_previews, most_delayed_records
 from onblock.plans.medallion import Lake, RunOptions
 from onblock.plans.silver import ask, read_silver, versioned_silver
 from onblock.quality.csv_checks import check_headers
+from onblock.quality.quarantine import gate_loads
 from onblock.session import session_scope
 from onblock.sources.csv_exports import archive_exports
 from onblock.sources.releases import ReleaseSeries
@@ -61,6 +62,7 @@ def _parser() -> ArgumentParser:
     )
 
     command("headers", _headers).add_argument("raw", help="folder of CSV files")
+    lake_command("gate", _gate)
     lake_command("audit", _audit)
     lake_command("load", _load)
     lake_command("backfill", _backfill).add_argument("years", type=int, nargs="+")
@@ -115,6 +117,19 @@ def _headers(options: Namespace) -> None:
         _insist_on_ok(check_headers(archive_exports(spark, options.raw)), "header_status")
 
 
+def _gate(options: Namespace) -> None:
+    """Rebuild Silver from sound loads only, with all other records in LAKE/quarantine."""
+    lake = Lake.under(options.lake)
+    with session_scope() as spark:
+        verdicts = gate_loads(
+            read_bronze(spark, lake.bronze),
+            silver_folder=lake.silver,
+            quarantine_folder=f"{options.lake}/quarantine",
+            verdict_folder=f"{options.lake}/verdicts",
+        )
+        _deliver(verdicts.orderBy("accepted", F.desc("ingested_at")))
+
+
 def _audit(options: Namespace) -> None:
     """Fail if a year's totals differ between Bronze, Silver and Gold."""
     lake = Lake.under(options.lake)

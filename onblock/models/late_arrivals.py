@@ -46,12 +46,15 @@ def flight_examples(arrivals: DataFrame) -> DataFrame:
     flights = materialize(arrivals.select(*schedule, *report).distinct())
     landings = flights.where(has_outcome("landed") & all_present("arr_delay", "scheduled_at"))
     inbound = flights.select(
-        F.col("flight_id").alias("inbound_flight_id"),
+        F.col("flight_id").alias("inbound_id"),
         F.struct("scheduled_at", "reported_at", "arr_delay").alias("inbound"),
     )
+    # A flight without an inbound one is matched with itself, which tells nothing, so that all those
+    # flights do not meet in the task for null.
+    follows = F.coalesce("inbound_flight_id", "flight_id") == F.col("inbound_id")
     examples = landings.select(
         *schedule, is_late().alias("is_late"), hour_no("scheduled_at").alias("due_hour")
-    ).join(inbound, "inbound_flight_id", "left")
+    ).join(inbound, follows, "left")
     for group in LOOKBACK_HOURS:
         examples = examples.join(_conditions(landings, group), [group, "due_hour"], "left")
 

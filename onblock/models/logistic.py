@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +38,12 @@ def learn_and_score(
 
 def _fitted_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The model as a plain formula, so that scoring stays in generated code."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE)
-    model = learner.fit(assembler.transform(training.withColumn("label", F.col(label).cast("int"))))
-    log_odds = model.intercept + row_sum(
-        F.col(feature).cast("double") * float(weight)
-        for feature, weight in zip(features, model.coefficients.toArray())
+    numbers = [F.col(feature).cast("double") for feature in features]
+    points = training.select(
+        array_to_vector(F.array(*numbers)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
-    return 1 / (1 + F.exp(-log_odds))
+    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE)
+    model = learner.fit(points)
+    terms = [number * float(weight) for number, weight in zip(numbers, model.coefficients)]
+    return 1 / (1 + F.exp(-(model.intercept + row_sum(terms))))

@@ -15,13 +15,12 @@ from onblock.operators.stacking import labelled, stacked
 from onblock.plans import audit, gold, leaderboards, medallion
 from onblock.plans.bronze import load_bronze, read_bronze
 from onblock.plans.medallion import Lake
-from onblock.plans.scratch_lakes import lake_with_bronze, lake_with_exports, lake_with_silver
+from onblock.plans.scratch_lakes import empty_lake, lake_with_exports, lake_with_silver
 from onblock.plans.silver import ask, build_silver, read_silver, silver_of, write_silver
 from onblock.schema import BRONZE, SILVER
 from onblock.session import run_together
 from onblock.sources import tables
-from onblock.sources.csv_exports import restore_exports
-from onblock.sources.parquet import read_as_stored
+from onblock.sources.parquet import read_as_stored, write_table
 from onblock.sources.scratch import materialize, scratch_folder
 
 SEVERITY_BY_CAUSE = """
@@ -36,14 +35,14 @@ SEVERITY_BY_CAUSE = """
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into Bronze under the declared schema, never failing on a bad line."""
-    lake = lake_with_exports(spark, data_dir)
-    load_bronze(spark, lake.raw, lake.bronze, verify=True)
+    with lake_with_exports(spark, data_dir) as lake:
+        load_bronze(spark, lake.raw, lake.bronze, verify=True)
     return read_bronze(spark, lake.bronze).drop("ingested_at")
 
 
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the archive, add every record's KPIs and store the result by year."""
-    folder = f"{scratch_folder(spark, 'lake')}/silver"
+    folder = empty_lake(spark).silver
     build_silver(tables.monthly_delays(spark, data_dir), folder, verify=True)
     return read_silver(spark, folder).drop("processed_at")
 
@@ -71,15 +70,15 @@ def gold_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def _one_gold_table(
     spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    lake = lake_with_silver(spark, data_dir)
-    gold.write_gold(derive(read_silver(spark, lake.silver)), lake.gold, name)
+    with lake_with_silver(spark, data_dir) as lake:
+        gold.write_gold(derive(read_silver(spark, lake.silver)), lake.gold, name)
     return gold.read_gold(spark, lake.gold, name)
 
 
 def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all four Gold tables from one scan of stored Silver and list what was stored."""
-    lake = lake_with_silver(spark, data_dir)
-    gold.build_gold(spark, lake.silver, lake.gold)
+    with lake_with_silver(spark, data_dir) as lake:
+        gold.build_gold(spark, lake.silver, lake.gold)
     return audit.gold_manifest(gold.read_all_gold(spark, lake.gold))
 
 
@@ -87,26 +86,27 @@ def gold_selected_years(
     spark: SparkSession, data_dir: str, years: Iterable[int] = (2022, 2023)
 ) -> DataFrame:
     """Rank airlines over chosen years, reading only those years of stored Silver."""
-    lake = lake_with_silver(spark, data_dir)
-    return gold.airline_performance(gold.in_years(read_silver(spark, lake.silver), years))
+    folder = empty_lake(spark).silver
+    build_silver(tables.monthly_delays(spark, data_dir), folder)
+    return gold.airline_performance(gold.in_years(read_silver(spark, folder), years))
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw CSV files and return all Gold figures in one long table."""
-    lake = lake_with_exports(spark, data_dir)
-    medallion.run(lake, spark=spark)
+    with lake_with_exports(spark, data_dir) as lake:
+        medallion.run(lake, spark=spark)
     return audit.gold_metrics(gold.read_all_gold(spark, lake.gold))
 
 
 def medallion_selected_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Silver and Gold, then Bronze and Gold, then everything, sizing the layers each time."""
-    lake = lake_with_bronze(spark, data_dir)
-    restore_exports(tables.delay_csv_lines(spark, data_dir), lake.raw)
     selections = [{"silver": True, "gold": True}, {"bronze": True, "gold": True}, {}]
     sizes = []
-    for run_no, selection in enumerate(selections, start=1):
-        medallion.run(lake, spark=spark, **selection)
-        sizes.append(labelled(materialize(_layer_sizes(spark, lake)), run_no=run_no))
+    with lake_with_exports(spark, data_dir) as lake:
+        write_table(tables.monthly_delays(spark, data_dir), lake.bronze)
+        for run_no, selection in enumerate(selections, start=1):
+            medallion.run(lake, spark=spark, **selection)
+            sizes.append(labelled(materialize(_layer_sizes(spark, lake)), run_no=run_no))
     return stacked(sizes)
 
 
@@ -153,7 +153,8 @@ def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Bronze and Silver, then report the columns, types and nulls found in their files."""
-    lake = lake_with_bronze(spark, data_dir)
+    lake = empty_lake(spark)
+    write_table(tables.monthly_delays(spark, data_dir), lake.bronze)
     medallion.run(lake, silver=True, spark=spark)
     layers = [("bronze", lake.bronze, BRONZE), ("silver", lake.silver, SILVER)]
     return stacked(
@@ -167,7 +168,7 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Build Silver and Gold as of a date and show which years the later loads have outdated."""
     bronze = tables.monthly_delays(spark, data_dir)
-    lake = Lake.under(scratch_folder(spark, "lake"))
+    lake = empty_lake(spark)
     build_silver(bronze.where(ingested_before(built_on)), lake.silver, full_refresh=True)
     silver = read_silver(spark, lake.silver)
     gold.write_gold(gold.yearly_trends(silver), lake.gold, "yearly_trends")

@@ -1,4 +1,12 @@
-"""Throwaway lakes filled from a folder of input tables, to run jobs without touching a real one."""
+"""Throwaway lakes filled from a folder of input tables, to run jobs without touching a real one.
+
+The layer that a lake starts with is as large as the input, so it lasts only for the ``with`` block.
+What jobs build from it lasts until the application ends.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -6,26 +14,27 @@ from onblock.plans.medallion import Lake
 from onblock.plans.silver import build_silver
 from onblock.sources import tables
 from onblock.sources.csv_exports import restore_exports
-from onblock.sources.parquet import write_table
-from onblock.sources.scratch import scratch_folder
+from onblock.sources.scratch import scratch_folder, temporary_folder
 
 
-def lake_with_exports(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds only the raw CSV files."""
-    lake = Lake.under(scratch_folder(spark, "lake"))
-    restore_exports(tables.delay_csv_lines(spark, data_dir), lake.raw)
-    return lake
+def empty_lake(spark: SparkSession) -> Lake:
+    """A scratch lake that holds nothing yet."""
+    return Lake.under(scratch_folder(spark, "lake"))
 
 
-def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds only Bronze, a copy of the archive."""
-    lake = Lake.under(scratch_folder(spark, "lake"))
-    write_table(tables.monthly_delays(spark, data_dir), lake.bronze)
-    return lake
+@contextmanager
+def lake_with_exports(spark: SparkSession, data_dir: str) -> Iterator[Lake]:
+    """A scratch lake that holds the raw CSV files."""
+    with temporary_folder(spark, "exports") as folder:
+        lake = replace(empty_lake(spark), raw=f"{folder}/raw")
+        restore_exports(tables.delay_csv_lines(spark, data_dir), lake.raw)
+        yield lake
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds only Silver, built from the archive."""
-    lake = Lake.under(scratch_folder(spark, "lake"))
-    build_silver(tables.monthly_delays(spark, data_dir), lake.silver, full_refresh=True)
-    return lake
+@contextmanager
+def lake_with_silver(spark: SparkSession, data_dir: str) -> Iterator[Lake]:
+    """A scratch lake that holds Silver, built from the archive."""
+    with temporary_folder(spark, "silver") as folder:
+        lake = replace(empty_lake(spark), silver=f"{folder}/silver")
+        build_silver(tables.monthly_delays(spark, data_dir), lake.silver, full_refresh=True)
+        yield lake

@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that they work on any file system that Spark can reach."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -48,7 +49,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
     make_folder(spark, folder)
@@ -57,6 +58,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` and remove it again after the block."""
+    created = folder_until_exit(spark, parent, label)
+    system, located = _locate(spark, created)
+    try:
+        yield created
+    finally:
+        system.delete(located, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. If ``target`` is taken, the folder ends up inside it, replacing nothing."""
     system, located = _locate(spark, source)

@@ -2,12 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from onblock.functions.columns import aliased
+from onblock.session import is_single_machine
 from onblock.sources import files
 from onblock.sources.parquet import stored_as
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="onblock-"))
     return context.getCheckpointDir()
@@ -28,7 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"onblock-{label}")
+    return files.folder_until_exit(spark, shared_folder(spark), f"onblock-{label}")
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new empty folder on shared storage that lasts for a ``with`` block."""
+    return files.folder_for_block(spark, shared_folder(spark), f"onblock-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from onblock.functions.columns import row_sum
 from onblock.sources import files
 from onblock.sources.csv_exports import restore_exports, watch_exports
-from onblock.sources.scratch import scratch_folder
+from onblock.sources.scratch import scratch_folder, temporary_folder
 from onblock.streaming.runner import catch_up, watch_folder
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -34,18 +34,19 @@ def replay(
         delivery = _by_time(rows, in_order_of, deliveries)
     else:
         delivery = F.floor(F.rand(0) * deliveries)
-    root = scratch_folder(spark, "replay")
-    rows.withColumn("delivery", delivery).write.parquet(f"{root}/waiting", partitionBy="delivery")
-    _deliver(spark, root, lambda landing: job(watch_folder(spark, landing, rows.schema)))
+    numbered = rows.withColumn("delivery", delivery)
+    with temporary_folder(spark, "replay") as root:
+        numbered.write.parquet(f"{root}/waiting", partitionBy="delivery")
+        _deliver(spark, root, lambda landing: job(watch_folder(spark, landing, rows.schema)))
 
 
 def replay_exports(lines: DataFrame, job: Job, deliveries: int | None = None) -> None:
     """Deliver archived ``lines`` as the CSV exports they came from, each export whole."""
     spark = lines.sparkSession
     delivery = F.pmod(F.hash("file_name"), deliveries or _deliveries_for(lines))
-    root = scratch_folder(spark, "replay")
-    restore_exports(lines.withColumn("delivery", delivery), f"{root}/waiting", ["delivery"])
-    _deliver(spark, root, lambda landing: job(watch_exports(spark, landing)))
+    with temporary_folder(spark, "replay") as root:
+        restore_exports(lines.withColumn("delivery", delivery), f"{root}/waiting", ["delivery"])
+        _deliver(spark, root, lambda landing: job(watch_exports(spark, landing)))
 
 
 def _deliveries_for(rows: DataFrame) -> int:
@@ -64,8 +65,8 @@ def _deliver(spark: SparkSession, root: str, watching: Callable[[str], DataStrea
     """Move the waiting deliveries into the landing folder in turn, and catch up after each."""
     waiting, landing = f"{root}/waiting", f"{root}/landing"
     files.make_folder(spark, landing)
-    writer = watching(landing)
+    writer, checkpoint = watching(landing), scratch_folder(spark, "checkpoint")
     names = files.partition_folders(spark, waiting)
     for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
         files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
-        catch_up(spark, writer, f"{root}/checkpoint")
+        catch_up(spark, writer, checkpoint)

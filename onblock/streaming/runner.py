@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from onblock.session import is_single_machine
 from onblock.sources import files
 
 log = logging.getLogger(__name__)
@@ -50,9 +51,8 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a job: with a batch ``every`` interval, or else just for what has arrived."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    mounted = MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
     # A stream copies the session's settings when it starts.
-    with _unless_set(spark, {**STREAM_SETTINGS, **mounted}):
+    with _unless_set(spark, _default_settings(spark, checkpoint)):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -73,6 +73,16 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Str
     return query
 
 
+def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(STREAM_SETTINGS)
+    if files.is_mounted(spark, checkpoint):
+        settings.update(MOUNTED_CHECKPOINT_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition has state stores of its own, and Spark never coalesces those.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the user has not chosen."""

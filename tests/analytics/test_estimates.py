@@ -26,6 +26,16 @@ def test_percentiles_are_real_delays_close_to_their_exact_position(spark, datase
     assert not delays_of
 
 
+def test_percentiles_stay_close_with_far_more_records_than_a_sketch_holds(spark):
+    records = spark.range(3_000_000).selectExpr(
+        "'AA' AS carrier", "1D AS arr_flights", "double(id * 7919 % 3000000) AS arr_delay"
+    )
+
+    found = tuples_of(estimates.delay_percentiles(records), "p50_delay", "p90_delay", "p99_delay")
+
+    assert found == [pytest.approx((1_500_000, 2_700_000, 2_970_000), abs=3000)]
+
+
 def test_coverage_is_within_five_percent_per_year_and_to_date(spark, dataset):
     placed = "year IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL"
     records = dataset.rows(f"SELECT year, carrier, airport FROM {SILVER_ROWS} WHERE {placed}")

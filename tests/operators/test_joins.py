@@ -15,6 +15,21 @@ def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, prepare
     assert join in plan_of(joined)
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+    facts = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS id", "uuid() AS payload")
+    at_toy_scale = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+
+    with settings(spark, at_toy_scale):
+        joined = facts.join(as_lookup(spark.range(1000), limit_bytes=1), "id", "left")
+        assert joined.toArrow().num_rows == 60_000
+
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_nothing_is_broadcast_where_the_session_forbids_it(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(spark.range(9).join(broadcast_if_small(spark.range(3)), "id"))

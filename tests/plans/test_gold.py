@@ -8,7 +8,8 @@ from tests.samples import record, silver
 
 
 def test_each_table_is_stored_in_its_published_order(spark, sample, folder):
-    counts = gold.build_gold(spark, lake_with_silver(spark, sample.folder).silver, folder)
+    with lake_with_silver(spark, sample.folder) as lake:
+        counts = gold.build_gold(spark, lake.silver, folder)
 
     def stored(name, column):
         return pq.read_table(sorted(data_files(f"{folder}/{name}")))[column].to_pylist()

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from onblock.sources.scratch import scratch_folder, shared_folder
+from onblock.sources import files
+from onblock.sources.scratch import scratch_folder, shared_folder, temporary_folder
 
 
 def cluster_session(settings):
@@ -28,3 +29,13 @@ def test_every_scratch_folder_is_new(spark):
 
     assert first != second
     assert first.startswith(shared_folder(spark))
+
+
+def test_a_temporary_folder_takes_nothing_else_with_it(spark):
+    neighbour = scratch_folder(spark, "trial")
+
+    with temporary_folder(spark, "trial") as folder:
+        files.write_text(spark, f"{folder}/note", "text")
+
+    assert not files.exists(spark, folder)
+    assert files.exists(spark, neighbour)

@@ -54,6 +54,15 @@ def test_a_lake_kept_up_by_stream_and_loads(lake, capsys):
     assert "Release 1" in printed
 
 
+def test_the_gate_quarantines_a_faulty_load(spark, lake):
+    land(lake, "faulty.csv", HEADER, csv_line(month=13))
+    onblock("run", lake, "--bronze")
+
+    onblock("gate", lake)
+
+    assert spark.read.parquet(str(lake / "quarantine")).count() == 3
+
+
 def test_a_drifted_header_fails_the_check(lake, capsys):
     onblock("headers", lake / "raw")
     land(lake, "drifted.csv", HEADER.replace("year,month", "month,year"))

@@ -40,6 +40,12 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample):
     assert "struct<year:int,arr_flights:double,arr_del15:double,arr_delay:double>" in plan
 
 
+def test_a_sketch_reads_only_the_columns_that_it_needs(spark, sample):
+    plan = plan_of(analytics.approx_delay_percentiles(spark, sample.folder))
+
+    assert "struct<carrier:string,arr_flights:double,arr_delay:double>" in plan
+
+
 def test_a_load_pushes_its_watermark_into_the_scan(spark, sample):
     is_new = is_new_to(Snapshot(marks={WATERMARK: 0}))
 
