@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblock.functions.columns import all_present
@@ -17,7 +17,8 @@ PERCENTILES = (50, 90, 99)
 # About 200 KB per sketch. A percentile is then rarely more than 0.04% of the rows from its place.
 DELAY_SKETCH_SIZE = 8192
 
-# 2**14 registers: about 8 KB per sketch and a standard error of 0.8%.
+# Theta sketches keep the 2**14 smallest hashes: 128 KB, for a standard error of 0.8%. Unlike with
+# HyperLogLog, the estimate does not depend on the order of the rows or their split into tasks.
 COVERAGE_SKETCH_BITS = 14
 
 _SKETCHED = {"airports": ("airport",), "services": SERVICE}
@@ -43,7 +44,7 @@ def delay_percentiles(silver: DataFrame) -> DataFrame:
 def coverage_summaries(silver: DataFrame) -> DataFrame:
     """One small row per year, with mergeable sketches of its ``airports`` and ``services``."""
     sketches = {
-        name: (F.hll_sketch_agg(F.xxhash64(*columns), COVERAGE_SKETCH_BITS), F.hll_union_agg)
+        name: (F.theta_sketch_agg(F.xxhash64(*columns), COVERAGE_SKETCH_BITS), _united)
         for name, columns in _SKETCHED.items()
     }
     placed = silver.where(all_present(*SERVICE, "year"))
@@ -56,18 +57,18 @@ def coverage_by_year(summaries: DataFrame) -> DataFrame:
     return summaries.select(
         "year",
         "row_count",
-        F.hll_sketch_estimate("airports").alias("airport_count"),
-        F.hll_sketch_estimate("services").alias("service_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("airports").over(to_date)).alias("airports_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("services").over(to_date)).alias("services_to_date"),
+        F.theta_sketch_estimate("airports").alias("airport_count"),
+        F.theta_sketch_estimate("services").alias("service_count"),
+        F.theta_sketch_estimate(_united("airports").over(to_date)).alias("airports_to_date"),
+        F.theta_sketch_estimate(_united("services").over(to_date)).alias("services_to_date"),
     )
 
 
 def coverage_between(summaries: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Active airports and services over any span of years, from `coverage_summaries` alone."""
     return summaries.where(F.col("year").between(first_year, last_year)).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("airports")).alias("airport_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("services")).alias("service_count"),
+        F.theta_sketch_estimate(_united("airports")).alias("airport_count"),
+        F.theta_sketch_estimate(_united("services")).alias("service_count"),
     )
 
 
@@ -130,3 +131,7 @@ def yearly_delay_from_sample(silver: DataFrame, sample: DataFrame) -> DataFrame:
     )
     sizes = silver.groupBy("year").agg(F.count("*").alias("row_count"))
     return join_null_safe(sizes, estimates, ["year"], "left").fillna(0, "sample_rows")
+
+
+def _united(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, COVERAGE_SKETCH_BITS)

@@ -5,7 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock.catalog import STREAM_JOBS, named_queries
@@ -15,7 +15,7 @@ from onblock.plans.bronze import read_bronze
 from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS, read_all_gold, read_gold
 from onblock.plans.leaderboards import gold_previews, most_delayed_records
 from onblock.plans.medallion import Lake, RunOptions
-from onblock.plans.silver import ask, read_silver, versioned_silver
+from onblock.plans.silver import ask, read_silver, rebalance_by_year, versioned_silver
 from onblock.quality.csv_checks import check_headers
 from onblock.quality.quarantine import gate_loads
 from onblock.session import session_scope
@@ -24,6 +24,8 @@ from onblock.sources.releases import ReleaseSeries
 from onblock.sources.scratch import materialize
 from onblock.streaming import runner
 
+Action = Callable[[SparkSession, Namespace], None]
+
 SHOWN_ROWS = 25
 SHOWN_CHARACTERS = 60
 
@@ -31,21 +33,28 @@ SHOWN_CHARACTERS = 60
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("onblock").setLevel(logging.INFO)
-    options.action(options)
+    with session_scope() as spark:
+        spark.sparkContext.setLogLevel(options.spark_log)
+        options.action(spark, options)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="onblock", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser.add_argument("--spark-log", default="ERROR", metavar="LEVEL", help="default: ERROR")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
 
-    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+    def command(name: str, action: Action) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
-    def lake_command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+    def lake_command(name: str, action: Action) -> ArgumentParser:
         added = command(name, action)
         added.add_argument("lake", help="folder that holds the layers")
         return added
@@ -55,6 +64,7 @@ def _parser() -> ArgumentParser:
     for stage in ("bronze", "silver", "gold"):
         run.add_argument(f"--{stage}", action="store_true", help=f"select the {stage} stage")
     run.add_argument("--full-refresh", action="store_true", help="drop years that Bronze lacks")
+    run.add_argument("--rebalance", action="store_true", help="shuffle Silver into fewer files")
     run.add_argument("--verify", action="store_true", help="read Bronze and Silver back")
     run.add_argument("--preview", action="store_true", help="print leaderboards of what was built")
     run.add_argument(
@@ -84,131 +94,119 @@ def _parser() -> ArgumentParser:
     query.add_argument("tables", help="folder with monthly_delays.parquet and the other tables")
     for answering in (sql, query):
         answering.add_argument("--output", help="store the whole result in this new Parquet folder")
-    command("list", _list)
+    commands.add_parser("list", help="List the named queries.")
     return parser
 
 
-def _run(options: Namespace) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Build Bronze, Silver and Gold, or the stages selected."""
     lake = Lake.under(options.lake, options.raw)
-    with session_scope() as spark:
-        reports = medallion.run(
-            lake,
-            bronze=options.bronze,
-            silver=options.silver,
-            gold=options.gold,
-            options=RunOptions(options.full_refresh, options.verify, options.min_flights),
-            spark=spark,
-        )
-        previewed = {report.stage for report in reports} if options.preview else set()
-        previews = {}
-        if "silver" in previewed:
-            previews["Most delayed records"] = most_delayed_records(read_silver(spark, lake.silver))
-        if "gold" in previewed:
-            previews.update(gold_previews(read_all_gold(spark, lake.gold)))
-        for title, rows in previews.items():
-            print(title)
-            _deliver(rows)
-
-
-def _headers(options: Namespace) -> None:
+    reports = medallion.run(
+        lake,
+        bronze=options.bronze,
+        silver=options.silver,
+        gold=options.gold,
+        options=RunOptions(
+            full_refresh=options.full_refresh,
+            verify=options.verify,
+            min_flights=options.min_flights,
+            before_silver_write=rebalance_by_year if options.rebalance else None,
+        ),
+        spark=spark,
+    )
+    previewed = {report.stage for report in reports} if options.preview else set()
+    previews = {}
+    if "silver" in previewed:
+        previews["Most delayed records"] = most_delayed_records(read_silver(spark, lake.silver))
+    if "gold" in previewed:
+        previews.update(gold_previews(read_all_gold(spark, lake.gold)))
+    for title, rows in previews.items():
+        print(title)
+        _deliver(rows)
+
+
+def _headers(spark: SparkSession, options: Namespace) -> None:
     """Fail if a CSV file's header is not the expected one."""
-    with session_scope() as spark:
-        _insist_on_ok(check_headers(archive_exports(spark, options.raw)), "header_status")
+    _insist_on_ok(check_headers(archive_exports(spark, options.raw)), "header_status")
 
 
-def _gate(options: Namespace) -> None:
+def _gate(spark: SparkSession, options: Namespace) -> None:
     """Rebuild Silver from sound loads only, with all other records in LAKE/quarantine."""
     lake = Lake.under(options.lake)
-    with session_scope() as spark:
-        verdicts = gate_loads(
-            read_bronze(spark, lake.bronze),
-            silver_folder=lake.silver,
-            quarantine_folder=f"{options.lake}/quarantine",
-            verdict_folder=f"{options.lake}/verdicts",
-        )
-        _deliver(verdicts.orderBy("accepted", F.desc("ingested_at")))
+    verdicts = gate_loads(
+        read_bronze(spark, lake.bronze),
+        silver_folder=lake.silver,
+        quarantine_folder=f"{options.lake}/quarantine",
+        verdict_folder=f"{options.lake}/verdicts",
+    )
+    _deliver(verdicts.orderBy("accepted", F.desc("ingested_at")))
 
 
-def _audit(options: Namespace) -> None:
+def _audit(spark: SparkSession, options: Namespace) -> None:
     """Fail if a year's totals differ between Bronze, Silver and Gold."""
     lake = Lake.under(options.lake)
-    with session_scope() as spark:
-        years = audit.reconciliation(
-            read_bronze(spark, lake.bronze),
-            read_silver(spark, lake.silver),
-            read_gold(spark, lake.gold, "yearly_trends"),
-        )
-        _insist_on_ok(years, "status")
+    years = audit.reconciliation(
+        read_bronze(spark, lake.bronze),
+        read_silver(spark, lake.silver),
+        read_gold(spark, lake.gold, "yearly_trends"),
+    )
+    _insist_on_ok(years, "status")
 
 
-def _load(options: Namespace) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Add to Silver what has been appended to Bronze since the last load."""
     lake = Lake.under(options.lake)
-    with session_scope() as spark:
-        silver = versioned_silver(spark, lake.silver)
-        snapshot = silver_loads.load_new_rows(silver, read_bronze(spark, lake.bronze))
+    silver = versioned_silver(spark, lake.silver)
+    snapshot = silver_loads.load_new_rows(silver, read_bronze(spark, lake.bronze))
     print(f"Silver is at version {snapshot.version}")
 
 
-def _backfill(options: Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild some years of a loaded Silver; loads can go on meanwhile."""
     lake = Lake.under(options.lake)
-    with session_scope() as spark:
-        silver = versioned_silver(spark, lake.silver)
-        report = silver_loads.backfill(silver, read_bronze(spark, lake.bronze), options.years)
+    silver = versioned_silver(spark, lake.silver)
+    report = silver_loads.backfill(silver, read_bronze(spark, lake.bronze), options.years)
     print(f"Silver is at version {report.snapshot.version}")
 
 
-def _compact(options: Namespace) -> None:
+def _compact(spark: SparkSession, options: Namespace) -> None:
     """Pack the small files that loads have left in Silver."""
-    with session_scope() as spark:
-        for year in compaction.compact(versioned_silver(spark, Lake.under(options.lake).silver)):
-            print(f"{year.partition}: {year.files_before} files, now {year.files_after}")
+    for year in compaction.compact(versioned_silver(spark, Lake.under(options.lake).silver)):
+        print(f"{year.partition}: {year.files_before} files, now {year.files_after}")
 
 
-def _publish(options: Namespace) -> None:
+def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the four Gold tables together as the next release in LAKE/releases."""
-    with session_scope() as spark:
-        silver = read_silver(spark, Lake.under(options.lake).silver)
-        series = ReleaseSeries(spark, f"{options.lake}/releases")
-        release = gold_releases.publish_gold(series, silver)
+    silver = read_silver(spark, Lake.under(options.lake).silver)
+    series = ReleaseSeries(spark, f"{options.lake}/releases")
+    release = gold_releases.publish_gold(series, silver)
     print(f"Release {release.number} is in {release.folder}")
 
 
-def _stream(options: Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     chosen = STREAM_JOBS[options.job]
     if chosen.lookups and not options.tables:
         raise SystemExit(f"the job {options.job} needs --tables")
-    with session_scope() as spark:
-        arriving = chosen.watch(spark, options.landing, maxBytesPerTrigger=options.batch_bytes)
-        lookups = {name: read(spark, options.tables) for name, read in chosen.lookups.items()}
-        job = chosen.job(arriving, options.target, **lookups)
-        checkpoint = f"{options.target}/_checkpoint"
-        if options.every:
-            runner.start(spark, job, checkpoint, options.every).awaitTermination()
-        else:
-            runner.catch_up(spark, job, checkpoint)
+    arriving = chosen.watch(spark, options.landing, maxBytesPerTrigger=options.batch_bytes)
+    lookups = {name: read(spark, options.tables) for name, read in chosen.lookups.items()}
+    job = chosen.job(arriving, options.target, **lookups)
+    checkpoint = f"{options.target}/_checkpoint"
+    if options.every:
+        runner.start(spark, job, checkpoint, options.every).awaitTermination()
+    else:
+        runner.catch_up(spark, job, checkpoint)
 
 
-def _sql(options: Namespace) -> None:
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL on Silver, which is the view silver_flights."""
-    with session_scope() as spark:
-        silver = read_silver(spark, Lake.under(options.lake).silver)
-        _deliver(ask(silver, options.question), options.output)
+    silver = read_silver(spark, Lake.under(options.lake).silver)
+    _deliver(ask(silver, options.question), options.output)
 
 
-def _query(options: Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    with session_scope() as spark:
-        _deliver(named_queries()[options.name](spark, options.tables), options.output)
-
-
-def _list(_: Namespace) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+    _deliver(named_queries()[options.name](spark, options.tables), options.output)
 
 
 def _insist_on_ok(findings: DataFrame, status: str) -> None:

@@ -1,5 +1,7 @@
 """Looking inside one line of CSV text. The patterns never backtrack, so long lines are safe."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,11 @@ def unquoted(field: ColumnOrName) -> Column:
     return F.regexp_replace(field, '(?s)^"(.*)"$', "$1")
 
 
+def column_name(field: Column) -> Column:
+    """A header's field without quotes and padding, and with ASCII letters in lower case."""
+    return F.translate(F.trim(unquoted(field)), ascii_uppercase, ascii_lowercase)
+
+
 def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
     """True for a line with one field per column of ``schema``, each empty or of the column's type.
 

@@ -39,7 +39,7 @@ def upsert(
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
         untouched = stored.join(broadcast_if_small(rows.select(*keys)), list(keys), "anti")
         kept = rows if keep is None else rows.where(keep)
-        return untouched.unionByName(kept.select(*stored.columns))
+        return untouched.unionByName(table.rebalanced(kept.select(*stored.columns)))
 
     merge_into(table, arriving, combine)
 

@@ -41,7 +41,7 @@ class RunOptions:
         full_refresh: Replace all of Silver, not only the years that Bronze has rows for.
         verify: Read Bronze and Silver back after writing them.
         min_flights: Flights from which an airport is ranked.
-        before_silver_write: A last step on the Silver rows, such as assertions of your own.
+        before_silver_write: A last step on the Silver rows, such as rebalancing or assertions.
     """
 
     full_refresh: bool = False

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onblock.functions import kpis
 from onblock.schema import MEASURES, SHARED_CAUSES, SILVER
 from onblock.sources import tables
-from onblock.sources.parquet import read_back, read_table, write_table
+from onblock.sources.parquet import is_streamed, read_back, read_table, write_table
 from onblock.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,15 @@ def versioned_silver(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, SILVER, partition_by="year")
 
 
+def rebalance_by_year(silver: DataFrame) -> DataFrame:
+    """Gather each year into evenly sized tasks, a large year into several, before a write.
+
+    Every task writes a file for each year that it holds. Where Bronze mixes all years throughout,
+    this shuffle saves many small files.
+    """
+    return silver.hint("rebalance", "year")
+
+
 def write_silver(silver: DataFrame, folder: str, full_refresh: bool = False) -> int:
     """Store Silver with one folder per year and return the rows written.
 
@@ -70,6 +79,8 @@ def write_silver(silver: DataFrame, folder: str, full_refresh: bool = False) ->
     """
     if versioned_silver(silver.sparkSession, folder).snapshot().version:
         raise ValueError(f"{folder} is a versioned table; change it by loads and backfills")
+    if is_streamed(silver.sparkSession, folder):
+        raise ValueError(f"{folder} is maintained by a stream")
     return write_table(silver, folder, partition_by="year", keep_other_partitions=not full_refresh)
 
 
@@ -82,7 +93,7 @@ def build_silver(
 ) -> SilverCounts:
     """Derive and store Silver, counting the rows on both sides in the same single pass.
 
-    ``before_write`` sees the finished rows, for example to assert house rules on them.
+    ``before_write`` is a last step on the finished rows, such as `rebalance_by_year`.
     """
     read = Observation()
     silver = to_silver(bronze.observe(read, F.count("*").alias("rows")))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.csv_text import fits_schema, is_blank, split_fields, unquoted
+from onblock.functions.csv_text import column_name, fits_schema, is_blank, split_fields
 from onblock.functions.labels import first_label
 from onblock.operators.joins import as_lookup
 from onblock.plans.bronze import to_bronze
@@ -34,17 +34,14 @@ class StrictLoadCounts:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its first non-blank line's ``header_no`` and ``names``, and its ``data_lines``.
-
-    The names are in lower case, without quotes and padding.
-    """
+    """Per file, its first non-blank line's ``header_no`` and ``names``, and its ``data_lines``."""
     header = split_fields(F.min_by("line_text", "line_no"))
     return (
         lines.where(~is_blank("line_text"))
         .groupBy("file_name")
         .agg(
             F.min("line_no").alias("header_no"),
-            F.transform(header, lambda field: F.lower(F.trim(unquoted(field)))).alias("names"),
+            F.transform(header, column_name).alias("names"),
             (F.count("*") - 1).alias("data_lines"),
         )
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.columns import aliased
+from onblock.functions.columns import aliased, is_true
 from onblock.functions.numbers import null_if_missing
-from onblock.schema import SOURCE, STRING
+from onblock.quality.rules import faults
+from onblock.schema import LABELS, MEASURES
 from onblock.sources.scratch import materialize
 
 WHOLE_LOAD = "*"
@@ -14,30 +15,33 @@ CHECK = ("column_name", "metric")
 # The share of earlier loads on either side that may be broken without widening a bound.
 UNUSUAL_SHARE = 0.05
 
-# The least room that a bound leaves: relative to the metric's size, and for a missing rate.
+# The least room that a bound leaves: relative to the metric's size, and for a rate.
 RELATIVE_MARGIN = 0.1
-MISSING_RATE_MARGIN = 0.01
+RATE_MARGIN = 0.01
 
 # A check that this share of later loads would have failed raises too many alarms to recommend.
 MAX_ALARM_SHARE = 0.2
 
-_NUMBER_METRICS = {"min": F.min, "mean": F.mean, "max": F.max}
+_MEASURE_METRICS = {"min": F.min, "mean": F.mean, "max": F.max}
 
 
 def load_metrics(bronze: DataFrame) -> DataFrame:
     """One ``value`` per load, column and metric, all from a single aggregation.
 
-    Every column has a ``missing_rate``, numbers have a ``min``, ``mean`` and ``max`` unless all are
-    missing, and the load itself, under the column name ``*``, has a ``row_count``.
+    Every column has a ``missing_rate``, and a measure with any value a ``min``, ``mean`` and
+    ``max``. The load itself, as column ``*``, has a ``row_count`` and the rate of each fault.
     """
     rows = F.count("*")
     metrics = {f"{WHOLE_LOAD}:row_count": rows}
-    for column in SOURCE:
-        is_text = column.dataType == STRING
-        value = F.col(column.name) if is_text else null_if_missing(column.name)
-        metrics[f"{column.name}:missing_rate"] = 1 - F.count(value) / rows
-        for metric, aggregate in () if is_text else _NUMBER_METRICS.items():
-            metrics[f"{column.name}:{metric}"] = aggregate(value)
+    for fault, holds in faults().items():
+        metrics[f"{WHOLE_LOAD}:{fault}_rate"] = F.count_if(holds) / rows
+    for label in LABELS:
+        metrics[f"{label}:missing_rate"] = 1 - F.count(label) / rows
+    for measure in MEASURES:
+        value = null_if_missing(measure)
+        metrics[f"{measure}:missing_rate"] = 1 - F.count(value) / rows
+        for metric, aggregate in _MEASURE_METRICS.items():
+            metrics[f"{measure}:{metric}"] = aggregate(value)
     return (
         bronze.groupBy("ingested_at")
         .agg(*aliased(metrics))
@@ -55,21 +59,23 @@ def load_metrics(bronze: DataFrame) -> DataFrame:
 def learn_bounds(metrics: DataFrame) -> DataFrame:
     """The expected range of each metric: its usual span over the loads, and as much again as room.
 
-    A metric that is usually not negative is expected to stay so.
+    A metric that is usually not negative is expected to stay so. A ``min`` has no upper bound and
+    a ``max`` no lower one.
     """
     usual = metrics.groupBy(*CHECK).agg(
         F.percentile_approx("value", UNUSUAL_SHARE).alias("low"),
         F.percentile_approx("value", 1 - UNUSUAL_SHARE).alias("high"),
         F.count("*").alias("loads_learned"),
     )
-    low, high, is_rate = F.col("low"), F.col("high"), F.col("metric") == "missing_rate"
-    size = F.greatest(F.abs(low), F.abs(high))
-    least_room = F.when(is_rate, MISSING_RATE_MARGIN).otherwise(RELATIVE_MARGIN * size)
-    room = F.greatest(high - low, least_room)
+    low, high, metric = F.col("low"), F.col("high"), F.col("metric")
+    is_rate, size = metric.endswith("_rate"), F.greatest(F.abs(low), F.abs(high))
+    room = F.greatest(high - low, F.when(is_rate, RATE_MARGIN).otherwise(RELATIVE_MARGIN * size))
+    lower = F.greatest(low - room, F.when(low >= 0, 0))
+    upper = F.least(high + room, F.when(is_rate, 1))
     return usual.select(
         *CHECK,
-        F.greatest(low - room, F.when(low >= 0, 0)).alias("lower_bound"),
-        F.least(high + room, F.when(is_rate, 1)).alias("upper_bound"),
+        F.when(metric != "max", lower).alias("lower_bound"),
+        F.when(metric != "min", upper).alias("upper_bound"),
         "loads_learned",
     )
 
@@ -77,8 +83,8 @@ def learn_bounds(metrics: DataFrame) -> DataFrame:
 def check_loads(metrics: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each load's metrics beside their bounds, and whether they ``passed``."""
     bounded = metrics.join(bounds.select(*CHECK, "lower_bound", "upper_bound"), list(CHECK))
-    passed = F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
-    return bounded.withColumn("passed", passed)
+    is_outside = (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))
+    return bounded.withColumn("passed", ~is_true(is_outside))
 
 
 def suggest_checks(bronze: DataFrame, learning_share: float = 0.8) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
+from onblock.sources import files
+
 log = logging.getLogger(__name__)
 
 
@@ -41,6 +43,11 @@ def write_table(
     return written.get["rows"]
 
 
+def is_streamed(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream appends to ``folder``; readers then see only the files that it has noted."""
+    return files.exists(spark, f"{folder}/_spark_metadata")
+
+
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a table with the declared types and column order, wherever it is partitioned."""
     stored = spark.read.schema(schema).parquet(folder)

@@ -120,6 +120,10 @@ class VersionedTable:
         values = rows.select(self.partition_by).distinct().collect()
         return frozenset(partition_name(value) for (value,) in values)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that they make a few even files, however many tasks held them."""
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to new data folders, which no reader sees until they are committed."""
         write = f"write=w{uuid4().hex}"

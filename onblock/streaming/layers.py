@@ -11,7 +11,7 @@ from onblock.schema import AIRLINE, SOURCE, STRING, TIMESTAMP, schema_of
 from onblock.sources.csv_exports import export_name
 from onblock.sources.parquet import empty_table, read_table
 from onblock.sources.releases import ReleaseSeries
-from onblock.streaming.sinks import each_batch
+from onblock.streaming.sinks import append_to_parquet, each_batch
 
 STREAMED_BRONZE = schema_of(SOURCE, file_name=STRING, ingested_at=TIMESTAMP)
 
@@ -20,8 +20,7 @@ _RANKING = "airline_performance"
 
 def append_to_bronze(exports: DataFrame, folder: str) -> DataStreamWriter:
     """Append every export from `watch_exports` to Bronze once, with its name and load time."""
-    records = to_bronze(exports.withColumn("file_name", export_name()))
-    return records.writeStream.format("parquet").option("path", folder)
+    return append_to_parquet(to_bronze(exports.withColumn("file_name", export_name())), folder)
 
 
 def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +30,7 @@ def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_to_silver(bronze: DataFrame, folder: str) -> DataStreamWriter:
     """Clean and enrich arriving records and append them by year. No record is ever too late."""
-    silver = to_silver(bronze)
-    return silver.writeStream.format("parquet").partitionBy("year").option("path", folder)
+    return append_to_parquet(to_silver(bronze), folder).partitionBy("year")
 
 
 def publish_airline_ranking(bronze: DataFrame, folder: str) -> DataStreamWriter:

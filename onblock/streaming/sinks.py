@@ -1,4 +1,4 @@
-"""Writing micro-batches to versioned tables so that a batch run twice counts once."""
+"""Writing micro-batches to tables so that a batch run twice counts once."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.maintenance.compaction import compact
+from onblock.sources import files
+from onblock.sources.parquet import is_streamed
 from onblock.sources.scratch import cached
 from onblock.sources.versioned import Snapshot, VersionedTable
 
@@ -13,6 +15,15 @@ from onblock.sources.versioned import Snapshot, VersionedTable
 WRITES_PER_COMPACTION = 50
 
 
+def append_to_parquet(stream: DataFrame, folder: str) -> DataStreamWriter:
+    """Append every row exactly once, through Spark's file sink, to a folder of the stream's own."""
+    spark = stream.sparkSession
+    is_foreign = files.exists(spark, folder) and not is_streamed(spark, folder)
+    if is_foreign and files.folder_size(spark, folder).files:
+        raise ValueError(f"{folder} already holds files, which a stream would hide")
+    return stream.writeStream.format("parquet").option("path", folder)
+
+
 def each_batch(
     stream: DataFrame, write: Callable[[DataFrame], object], mode: str = "append"
 ) -> DataStreamWriter:

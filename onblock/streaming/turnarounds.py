@@ -10,6 +10,7 @@ from onblock.functions.flights import has_outcome, is_late
 from onblock.schema import BIGINT, INT, STRING, schema_of
 from onblock.sources.parquet import read_table
 from onblock.streaming.feed import timely_flights
+from onblock.streaming.sinks import append_to_parquet
 
 MAX_TURNAROUND = timedelta(hours=12)
 
@@ -55,7 +56,7 @@ def delay_pairs(arrivals: DataFrame, lanes: int = 4) -> DataFrame:
 
 def store_delay_pairs(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Append each of the `delay_pairs` to a Parquet table exactly once."""
-    return delay_pairs(arrivals).writeStream.format("parquet").option("path", folder)
+    return append_to_parquet(delay_pairs(arrivals), folder)
 
 
 def read_delay_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,16 +54,23 @@ def test_coverage_is_within_five_percent_per_year_and_to_date(spark, dataset):
         assert estimated == pytest.approx([*counts(in_year), *counts(to_date)], rel=0.05)
 
 
-def test_yearly_sketches_of_a_large_network_combine_over_any_span(spark):
+def test_sketches_of_a_large_network_combine_over_years_and_ignore_repeats(spark):
     records = spark.range(300_000).selectExpr(
         "int(2020 + id DIV 100000) AS year",
         "string(id % 2) AS carrier",
         "string(id % 100000 DIV 2 + id DIV 100000 * 10000) AS airport",
     )
 
-    span = estimates.coverage_between(estimates.coverage_summaries(records), 2021, 2022)
+    def coverage(rows):
+        summaries = estimates.coverage_summaries(rows)
+        by_year = estimates.coverage_by_year(summaries).drop("row_count")
+        return tuples_of(estimates.coverage_between(summaries, 2021, 2022)), tuples_of(by_year)
 
-    assert tuples_of(span) == [pytest.approx((60_000, 120_000), rel=0.05)]
+    span, years = coverage(records.coalesce(1))
+
+    assert span == [pytest.approx((60_000, 120_000), rel=0.05)]
+    assert years[-1] == pytest.approx((2022, 50_000, 100_000, 70_000, 140_000), rel=0.05)
+    assert coverage(records.union(records).repartition(5)) == (span, years)
 
 
 def test_frequent_routes_include_all_common_ones_and_no_rare_one(spark, dataset):

@@ -2,7 +2,13 @@ import pytest
 
 from onblock.plans.audit import reconciliation
 from onblock.plans.gold import yearly_trends
-from onblock.plans.silver import build_silver, read_silver, versioned_silver, write_silver
+from onblock.plans.silver import (
+    build_silver,
+    read_silver,
+    rebalance_by_year,
+    versioned_silver,
+    write_silver,
+)
 from tests.helpers import data_files, failing, tuples_of
 from tests.samples import bronze, record, silver
 
@@ -43,6 +49,15 @@ def test_a_rerun_that_fails_leaves_the_stored_years_as_they_were(spark, stored):
     assert flights_by_year(spark, stored) == [(None, 100), (2020, 100), (2021, 100)]
 
 
+@pytest.mark.parametrize(("flights", "files"), [(100.0, 2), (0.0, 0)])
+def test_rebalancing_leaves_one_file_per_small_year(spark, folder, flights, files):
+    records = bronze(spark, *(record(year=2020 + n % 2, arr_flights=flights) for n in range(16)))
+
+    counts = build_silver(records, folder, before_write=rebalance_by_year)
+
+    assert (counts.rows_read, len(data_files(folder))) == (16, files)
+
+
 def test_a_rebuild_refuses_a_table_that_loads_maintain(spark, folder):
     versioned_silver(spark, folder).append(silver(spark, record()))
 

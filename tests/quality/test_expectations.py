@@ -25,6 +25,7 @@ def test_learned_bounds_pass_an_ordinary_load_and_name_what_is_wrong_with_others
         (utc(2011), "*", "row_count"),
         (utc(2012), "airport_name", "missing_rate"),
         (utc(2012), "nas_ct", "missing_rate"),
+        (utc(2013), "*", "minutes_mismatch_rate"),
         (utc(2013), "arr_delay", "max"),
     ]
 
@@ -39,5 +40,7 @@ def test_checks_on_a_metric_that_drifts_are_not_recommended(spark):
 
 def test_suggested_bounds_are_proper_ranges(spark, dataset):
     for check in rows_of(queries.suggest_quality_rules(spark, dataset.folder)):
-        assert check["lower_bound"] <= check["upper_bound"]
+        metric, lower, upper = check["metric"], check["lower_bound"], check["upper_bound"]
+        assert (lower is None, upper is None) == (metric == "max", metric == "min")
+        assert None in (lower, upper) or lower <= upper
         assert check["later_failures"] <= check["later_loads"]

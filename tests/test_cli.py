@@ -2,6 +2,7 @@ import pytest
 
 from onblock.catalog import STREAM_JOBS, named_queries
 from onblock.cli import main
+from onblock.plans.silver import read_silver
 from tests.helpers import tuples_of
 from tests.samples import HEADER, csv_line
 
@@ -54,6 +55,17 @@ def test_a_lake_kept_up_by_stream_and_loads(lake, capsys):
     assert "Release 1" in printed
 
 
+def test_streams_feed_one_another_but_share_no_folder_with_batch_jobs(spark, lake):
+    onblock("stream", "bronze", lake / "raw", lake / "bronze")
+    onblock("stream", "silver", lake / "bronze", lake / "silver")
+    assert read_silver(spark, str(lake / "silver")).count() == 2
+
+    with pytest.raises(ValueError, match="maintained by a stream"):
+        onblock("run", lake)
+    with pytest.raises(ValueError, match="already holds files"):
+        onblock("stream", "bronze", lake / "raw", lake / "bronze")
+
+
 def test_the_gate_quarantines_a_faulty_load(spark, lake):
     land(lake, "faulty.csv", HEADER, csv_line(month=13))
     onblock("run", lake, "--bronze")
