@@ -14,22 +14,22 @@ from onblock.functions.columns import row_sum
 from onblock.functions.numbers import zero_if_null
 from onblock.sources.scratch import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+LIMIT_SETTING = "spark.onblock.broadcastLimitBytes"
+DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
 
 # Spark holds each field in eight bytes, and a row costs about two fields more.
 _FIELD_BYTES = 8
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a stored lookup and mark it for broadcast if it fits into ``limit_bytes``."""
-    size = lookup.agg(_bytes_in_memory(lookup)).first()[0]
-    return _hinted(lookup, size <= limit_bytes)
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a stored lookup and mark it for broadcast if it is within the limit."""
+    return with_join_hint(lookup, lookup.agg(bytes_in_memory(lookup)).first()[0])
 
 
-def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def as_lookup(rows: DataFrame) -> DataFrame:
     """`broadcast_if_small` for computed rows, which are stored and measured in a single pass."""
-    stored, measured = materialize_and_measure(rows, size=_bytes_in_memory(rows))
-    return _hinted(stored, measured["size"] <= limit_bytes)
+    stored, measured = materialize_and_measure(rows, size=bytes_in_memory(rows))
+    return with_join_hint(stored, measured["size"])
 
 
 def join_null_safe(
@@ -41,7 +41,7 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _bytes_in_memory(rows: DataFrame) -> Column:
+def bytes_in_memory(rows: DataFrame) -> Column:
     """An aggregate for the uncompressed size, which the size of Parquet files does not reveal."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise TypeError("only lookups without nested columns can be measured")
@@ -54,7 +54,9 @@ def _bytes_in_memory(rows: DataFrame) -> Column:
     return zero_if_null(F.sum(row_sum([fixed_bytes, *text_bytes])))
 
 
-def _hinted(lookup: DataFrame, fits: bool) -> DataFrame:
-    threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    broadcasts_allowed = not threshold.startswith("-")
-    return F.broadcast(lookup) if fits and broadcasts_allowed else lookup.hint("merge")
+def with_join_hint(lookup: DataFrame, size: int) -> DataFrame:
+    """Mark a lookup whose `bytes_in_memory` are known for a broadcast or a shuffle join."""
+    settings = lookup.sparkSession.conf
+    is_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    fits = size <= int(settings.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))
+    return F.broadcast(lookup) if is_allowed and fits else lookup.hint("merge")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.numbers import sum_where
+from onblock.operators.joins import bytes_in_memory, with_join_hint
 from onblock.sources.scratch import materialize, materialize_and_measure
 
-# Steps planned as one query, within which the links are shuffled only once.
+# Steps planned as one query, within which the links are shuffled at most once.
 STEPS_PER_CHECKPOINT = 6
 MAX_CHECKPOINTS = 100
 
@@ -23,22 +24,28 @@ def weighted_pagerank(
     score among all nodes. Only a few totals per checkpoint ever leave the executors.
     """
     links = materialize(links)
+    nodes = _nodes(links)
     nodes, totals = materialize_and_measure(
-        _nodes(links), all=F.count("*"), passed_on=F.count_if(F.col("weight_out") > 0)
+        nodes,
+        all=F.count("*"),
+        passed_on=F.count_if(F.col("weight_out") > 0),
+        size=bytes_in_memory(nodes),
     )
-    node_count, score = totals["all"], F.col("score")
+    node_count, size, score = totals["all"], totals["size"], F.col("score")
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     if not node_count:
         return nodes.join(scores, "node")
 
-    shares = materialize(_shares(links, nodes))
+    # Sorted by target, links add up within their task, and a hub's are spread over several.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    shares = materialize(_shares(links, nodes).repartitionByRange(tasks, "target", "source"))
     small_enough = _largest_safe_change(node_count, damping, tolerance)
     for _ in range(MAX_CHECKPOINTS):
         # What is not passed along links is spread evenly. Its amount only scales the solution, so
         # it need not be refreshed at every step.
         evenly = (totals["all"] - damping * totals["passed_on"]) / node_count
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(shares, scores, damping, evenly)
+            scores = _step(shares, with_join_hint(scores, size), damping, evenly)
         scores, totals = materialize_and_measure(
             scores,
             all=F.sum(score),

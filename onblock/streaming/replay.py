@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.columns import row_sum
 from onblock.sources import files
 from onblock.sources.csv_exports import restore_exports, watch_exports
 from onblock.sources.scratch import scratch_folder, temporary_folder
@@ -30,10 +29,7 @@ def replay(
     """Deliver ``rows`` as Parquet, by the timestamp column ``in_order_of`` or else in any order."""
     spark = rows.sparkSession
     deliveries = deliveries or _deliveries_for(rows)
-    if in_order_of:
-        delivery = _by_time(rows, in_order_of, deliveries)
-    else:
-        delivery = F.floor(F.rand(0) * deliveries)
+    delivery = _by_time(rows, in_order_of, deliveries) if in_order_of else _by_chance(deliveries)
     numbered = rows.withColumn("delivery", delivery)
     with temporary_folder(spark, "replay") as root:
         numbered.write.parquet(f"{root}/waiting", partitionBy="delivery")
@@ -54,11 +50,16 @@ def _deliveries_for(rows: DataFrame) -> int:
 
 
 def _by_time(rows: DataFrame, column: str, deliveries: int) -> Column:
-    """Number the rows' deliveries so that these are of about equal size and follow ``column``."""
+    """Cut the span that most rows lie in evenly; strays join the first or the last delivery."""
     instant = F.unix_micros(column)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(instant, shares, 10 * deliveries)).first()[0] or [0]
-    return row_sum((instant > end).cast("int") for end in ends)
+    start, end = rows.agg(F.percentile_approx(instant, [0.02, 0.98], 100)).first()[0] or (0, 0)
+    number = F.width_bucket(instant, F.lit(start), F.lit(end + 1), deliveries)
+    return F.least(F.greatest(number, F.lit(1)), F.lit(deliveries))
+
+
+def _by_chance(deliveries: int) -> Column:
+    """Each task deals its rows into just two deliveries, so that it writes just two files."""
+    return F.pmod(F.spark_partition_id() + F.floor(F.rand(0) * 2), deliveries)
 
 
 def _deliver(spark: SparkSession, root: str, watching: Callable[[str], DataStreamWriter]) -> None:

@@ -1,6 +1,6 @@
 import pytest
 
-from onblock.operators.joins import as_lookup, broadcast_if_small, join_null_safe
+from onblock.operators.joins import LIMIT_SETTING, as_lookup, broadcast_if_small, join_null_safe
 from tests.helpers import plan_of, settings, tuples_of
 from tests.samples import table
 
@@ -10,7 +10,8 @@ from tests.samples import table
 def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, prepare, limit, join):
     lookup = table(spark, "id bigint, name string", [(n, "x" * 2000) for n in range(10)])
 
-    joined = spark.range(10**7).join(prepare(lookup, limit), "id", "left")
+    with settings(spark, {LIMIT_SETTING: str(limit)}):
+        joined = spark.range(10**7).join(prepare(lookup), "id", "left")
 
     assert join in plan_of(joined)
 
@@ -18,13 +19,14 @@ def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, prepare
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     facts = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS id", "uuid() AS payload")
     at_toy_scale = {
+        LIMIT_SETTING: "1",
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
 
     with settings(spark, at_toy_scale):
-        joined = facts.join(as_lookup(spark.range(1000), limit_bytes=1), "id", "left")
+        joined = facts.join(as_lookup(spark.range(1000)), "id", "left")
         assert joined.toArrow().num_rows == 60_000
 
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
