@@ -24,19 +24,18 @@ def in_sequence(
     with the ``carried`` columns of the key's next row, or null after its last.
 
     A plain window would put a whole key into one task. Here the rows are cut into even sorted
-    slices, by default as many as Spark sees fit, and each slice is walked by itself. Only a slice's
+    slices, by default one per shuffle partition, and each slice is walked by itself. Only a slice's
     first and last key can continue elsewhere, so two rows per slice mend the cuts.
     """
-    sorting = [*keys, *order]
-    cut = rows.repartitionByRange(slices, *sorting) if slices else rows.repartitionByRange(*sorting)
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     walked = materialize(
-        cut.withColumn("slice", F.spark_partition_id()).withColumns(
-            {
-                "count_in_slice": F.count_if(counted).over(in_slice),
-                "next_in_slice": F.lead(F.struct(*carried)).over(in_slice),
-            }
-        )
+        rows.repartitionByRange(slices, *keys, *order)
+        .withColumn("slice", F.spark_partition_id())
+        # Left to itself, the window would hash the slices, and some would share a task.
+        .repartitionById(slices, "slice")
+        .withColumn("count_in_slice", F.count_if(counted).over(in_slice))
+        .withColumn("next_in_slice", F.lead(F.struct(*carried)).over(in_slice))
     )
     # At most two rows per slice, however large the table is.
     mends = F.broadcast(_across_slices(walked, keys, order, carried))
