@@ -1,18 +1,21 @@
 """Joins against lookups whose size is measured before anything is broadcast.
 
-A lookup above the limit is joined by a shuffle instead. Both sides then reach the join straight
-from their shuffles, which is the shape in which adaptive execution splits hot keys.
+A lookup above the limit is joined by a shuffle instead. `join_evenly` then splits hot keys itself;
+after `as_lookup` and `broadcast_if_small` that is left to adaptive execution.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from onblock.functions.columns import row_sum
+from onblock.functions.columns import ColumnOrName, row_sum
 from onblock.functions.numbers import zero_if_null
-from onblock.sources.scratch import materialize_and_measure
+from onblock.session import shuffle_partitions
+from onblock.sources.scratch import Scratch
 
 LIMIT_SETTING = "spark.onblock.broadcastLimitBytes"
 DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
@@ -21,6 +24,33 @@ DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 8
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with its row ``count`` and its ``size`` in memory."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    scratch: Scratch
+
+    @classmethod
+    def of(cls, rows: DataFrame, scratch: Scratch | None = None) -> Self:
+        """Store and measure ``rows`` in a single pass."""
+        scratch = scratch or Scratch(rows.sparkSession)
+        stored, measured = scratch.store_and_measure(
+            rows, count=F.count("*"), size=bytes_in_memory(rows)
+        )
+        return cls(stored, measured["count"], measured["size"], scratch)
+
+    def select(self, *columns: ColumnOrName) -> Self:
+        """The same lookup with fewer or renamed columns."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast or a shuffle join."""
+        return with_join_hint(self.rows, self.size)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a stored lookup and mark it for broadcast if it is within the limit."""
     return with_join_hint(lookup, lookup.agg(bytes_in_memory(lookup)).first()[0])
@@ -28,8 +58,44 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """`broadcast_if_small` for computed rows, which are stored and measured in a single pass."""
-    stored, measured = materialize_and_measure(rows, size=bytes_in_memory(rows))
-    return with_join_hint(stored, measured["size"])
+    return Lookup.of(rows).hinted()
+
+
+def join_evenly(rows: DataFrame, lookup: Lookup, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any share may have one key: by broadcast, or else `join_salted`."""
+    if _may_broadcast(rows.sparkSession, lookup.size):
+        return rows.join(F.broadcast(lookup.rows), key, how)
+    return join_salted(rows, lookup.rows, key, how, lookup.scratch)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", scratch: Scratch | None = None
+) -> DataFrame:
+    """An inner or left join by shuffle that deals the rows of each hot key over many tasks.
+
+    A key gets one lane for every half of a task's fair share that it has in ``rows``, which are
+    read twice. Its rows of ``lookup`` are copied to each lane.
+    """
+    spark = rows.sparkSession
+    counts, measured = (scratch or Scratch(spark)).store_and_measure(
+        rows.groupBy(F.col(key).alias("hot_key")).count(), rows=zero_if_null(F.sum("count"))
+    )
+    lane_rows = measured["rows"] // (2 * shuffle_partitions(spark)) + 1
+    # Fewer than two keys per shuffle partition can have this many rows.
+    hot = F.broadcast(
+        counts.where(F.col("count") > lane_rows).select(
+            "hot_key", F.ceil(F.col("count") / lane_rows).alias("hot_lanes")
+        )
+    )
+    lanes = F.coalesce("hot_lanes", F.lit(1))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left")
+        return marked.select(*side.columns, lane.alias("hot_lane"))
+
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), lanes))
+    copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied.hint("merge"), [key, "hot_lane"], how).drop("hot_lane")
 
 
 def join_null_safe(
@@ -56,7 +122,10 @@ def bytes_in_memory(rows: DataFrame) -> Column:
 
 def with_join_hint(lookup: DataFrame, size: int) -> DataFrame:
     """Mark a lookup whose `bytes_in_memory` are known for a broadcast or a shuffle join."""
-    settings = lookup.sparkSession.conf
-    is_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    fits = size <= int(settings.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))
-    return F.broadcast(lookup) if is_allowed and fits else lookup.hint("merge")
+    is_small = _may_broadcast(lookup.sparkSession, size)
+    return F.broadcast(lookup) if is_small else lookup.hint("merge")
+
+
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and size <= int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))

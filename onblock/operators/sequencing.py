@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onblock.functions.numbers import zero_if_null
 from onblock.operators.joins import join_null_safe
+from onblock.session import shuffle_partitions
 from onblock.sources.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def in_sequence(
     slices, by default one per shuffle partition, and each slice is walked by itself. Only a slice's
     first and last key can continue elsewhere, so two rows per slice mend the cuts.
     """
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_partitions(rows.sparkSession)
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     walked = materialize(
         rows.repartitionByRange(slices, *keys, *order)

@@ -1,7 +1,6 @@
 """File operations through Hadoop, so that they work on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,6 +15,30 @@ class FolderSize(NamedTuple):
     bytes: int
 
 
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. It goes away with the application at the latest.
+
+    As a context manager it gives its path, and is removed after the block.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._located = _locate(spark, self.path)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written into it."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, located = _locate(spark, path)
@@ -49,26 +72,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    make_folder(spark, folder)
-    system, located = _locate(spark, folder)
-    system.deleteOnExit(located)
-    return folder
-
-
-@contextmanager
-def folder_for_block(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Create a uniquely named folder in ``parent`` and remove it again after the block."""
-    created = folder_until_exit(spark, parent, label)
-    system, located = _locate(spark, created)
-    try:
-        yield created
-    finally:
-        system.delete(located, True)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. If ``target`` is taken, the folder ends up inside it, replacing nothing."""
     system, located = _locate(spark, source)

@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
 import tempfile
+from collections import deque
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-from typing import Any
+from contextlib import contextmanager
+from itertools import count
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -27,31 +29,80 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, label: str) -> files.OwnFolder:
+    """A new empty folder on shared storage that lasts for a ``with`` block."""
+    return files.OwnFolder(spark, shared_folder(spark), f"onblock-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder on shared storage that lasts until the application ends."""
-    return files.folder_until_exit(spark, shared_folder(spark), f"onblock-{label}")
+    return temporary_folder(spark, label).path
 
 
-def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
-    """A new empty folder on shared storage that lasts for a ``with`` block."""
-    return files.folder_for_block(spark, shared_folder(spark), f"onblock-{label}")
+class Scratch:
+    """Intermediate tables that are freed together: by `free`, or after a ``with`` block.
 
+    Storing rows cuts their lineage, survives the loss of executors and tells the planner the size.
+    """
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table.
+    def __init__(self, spark: SparkSession):
+        self._folder = temporary_folder(spark, "step")
+        self._numbers = count()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as a stored table."""
+        return stored_as(rows, f"{self._folder.path}/{next(self._numbers)}")
+
+    def store_and_measure(
+        self, rows: DataFrame, /, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """`store`, with whole-table aggregates taken in the same pass."""
+        observation = Observation()
+        return self.store(rows.observe(observation, *aliased(measures))), observation.get
+
+    def free(self) -> None:
+        """Remove the tables stored here; nothing may read them afterwards."""
+        self._folder.remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.free()
 
-    This cuts the lineage, survives the loss of executors and tells the planner the true size.
+
+@contextmanager
+def passes(spark: SparkSession) -> Iterator[Iterator[Scratch]]:
+    """A `Scratch` for each pass of a loop in which a pass reads only what the one before stored.
+
+    At most two are on disk at a time, and none after the block: store the outcome elsewhere.
     """
-    return stored_as(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    alive: deque[Scratch] = deque()
+
+    def each_pass() -> Iterator[Scratch]:
+        while True:
+            if len(alive) == 2:
+                alive.popleft().free()
+            alive.append(Scratch(spark))
+            yield alive[-1]
+
+    try:
+        yield each_pass()
+    finally:
+        for scratch in alive:
+            scratch.free()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`Scratch.store` for a table that lasts until the application ends."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def materialize_and_measure(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with whole-table aggregates taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *aliased(measures)))
-    return stored, observation.get
+    return Scratch(rows.sparkSession).store_and_measure(rows, **measures)
 
 
 @contextmanager
