@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from onblock.functions.columns import ColumnOrName, any_of, as_column
 from onblock.schema import DOUBLE, INT, STRING
@@ -12,12 +12,12 @@ from onblock.schema import DOUBLE, INT, STRING
 _ANY_FIELD = r'(?:"[^"]*+"|[^,"]++|")*+'
 _INTEGER = r"[+-]?+[0-9]++"
 _DECIMAL = r"NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBERS = {INT: _INTEGER, DOUBLE: _DECIMAL}
 
 # What a field of each type may look like. A number may be empty, and may stand in quotes.
 _FIELD_PATTERNS = {
     STRING: _ANY_FIELD,
-    INT: f'(?>"(?:{_INTEGER})?+"|(?:{_INTEGER})?+)',
-    DOUBLE: f'(?>"(?:{_DECIMAL})?+"|(?:{_DECIMAL})?+)',
+    **{kind: f'(?>"(?:{number})?+"|(?:{number})?+)' for kind, number in _NUMBERS.items()},
 }
 
 # An integer with fewer digits always fits into 32 bits.
@@ -44,6 +44,17 @@ def column_name(field: Column) -> Column:
     return F.translate(F.trim(unquoted(field)), ascii_uppercase, ascii_lowercase)
 
 
+def typed_fields(fields: ColumnOrName, schema: StructType) -> list[Column]:
+    """The columns of ``schema`` from the result of `split_fields`, by position.
+
+    A field that is absent, empty or no number of its type is null. Further fields are ignored.
+    """
+    return [
+        _typed(F.get(fields, place), column.dataType).alias(column.name)
+        for place, column in enumerate(schema)
+    ]
+
+
 def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
     """True for a line with one field per column of ``schema``, each empty or of the column's type.
 
@@ -58,3 +69,13 @@ def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
     ]
     overflows = any_of((text != "") & text.try_cast("int").isNull() for text in integers)
     return line.rlike(rf"\A{layout}\z") & ~(line.rlike(_LONG_NUMBER) & overflows)
+
+
+def _typed(field: Column, kind: DataType) -> Column:
+    if kind == STRING:
+        # Inside quotes, a quote is written twice.
+        inside = F.replace(unquoted(field), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inside).otherwise(field)
+        return F.when(~field.isin("", '""'), text)
+    is_number = field.rlike(rf'\A("?+)(?:{_NUMBERS[kind]})\1\z')
+    return F.when(is_number, F.btrim(field, F.lit('"')).try_cast(kind))

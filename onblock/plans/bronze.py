@@ -2,13 +2,13 @@
 
 import logging
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock.schema import BRONZE
-from onblock.sources.csv_exports import most_fields, read_exports
-from onblock.sources.parquet import read_back, read_table, write_table
+from onblock.sources.csv_exports import read_exports
+from onblock.sources.parquet import read_back, write_table
+from onblock.sources.versioned import VersionedTable, insist_on_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -21,21 +21,9 @@ def to_bronze(records: DataFrame) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, landing: str, folder: str, verify: bool = False) -> int:
-    """Replace Bronze with the exports at ``landing`` and return the rows written.
-
-    This takes one pass, unless a line has more fields than the parser has room for.
-    """
-
-    def load(**options: int) -> int:
-        return write_table(to_bronze(read_exports(spark, landing, **options)), folder)
-
-    try:
-        rows = load()
-    except Py4JJavaError as error:
-        if "MALFORMED_CSV_RECORD" not in str(error):
-            raise
-        log.warning("bronze: a line has too many fields; loading again with room for all")
-        rows = load(maxColumns=most_fields(spark, landing))
+    """Replace Bronze with the exports at ``landing``, in one pass, and return the rows written."""
+    insist_on_replaceable(spark, folder)
+    rows = write_table(to_bronze(read_exports(spark, landing)), folder)
     log.info("bronze: %d rows written to %s", rows, folder)
     if verify:
         read_back(spark, folder, BRONZE, rows, SAMPLE_ROWS)
@@ -43,5 +31,5 @@ def load_bronze(spark: SparkSession, landing: str, folder: str, verify: bool = F
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored Bronze table."""
-    return read_table(spark, folder, BRONZE)
+    """The stored Bronze table, whether plain or versioned."""
+    return VersionedTable(spark, folder, BRONZE, partition_by="year").read_or_plain()

@@ -1,4 +1,4 @@
-"""Finding and mending what a lenient load of CSV exports by position would hide.
+"""Finding what a lenient load of CSV exports by position would hide.
 
 These jobs work on a table of lines (see `onblock.sources.csv_exports.archive_exports`), so a single
 huge file is spread over as many tasks as any other.
@@ -8,7 +8,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.csv_text import column_name, fits_schema, is_blank, split_fields
@@ -17,8 +17,9 @@ from onblock.operators.joins import as_lookup
 from onblock.plans.bronze import to_bronze
 from onblock.schema import CSV_LINES, INT, SOURCE, SOURCE_COLUMNS, STRING, schema_of
 from onblock.session import run_together
-from onblock.sources.csv_exports import FIELD_OPTIONS, MAX_FIELDS
+from onblock.sources.csv_exports import parse_records
 from onblock.sources.parquet import ReadBackError, write_table
+from onblock.sources.versioned import insist_on_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +72,13 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def load_strictly(lines: DataFrame, bronze_folder: str, quarantine_folder: str) -> StrictLoadCounts:
     """Replace Bronze with the well-formed lines, and set the others aside with their reason."""
+    insist_on_replaceable(lines.sparkSession, bronze_folder)
     files = as_lookup(file_headers(lines).drop("names"))
     data = _data_lines(lines, files)
     is_well_formed = fits_schema("line_text", SOURCE)
+    records = parse_records(data.where(is_well_formed), split_fields("line_text"))
     jobs = [
-        partial(write_table, to_bronze(_parsed(data.where(is_well_formed))), bronze_folder),
+        partial(write_table, to_bronze(records), bronze_folder),
         partial(write_table, _with_reason(data.where(~is_well_formed)), quarantine_folder),
         lambda: files.agg(F.sum("data_lines")).first()[0] or 0,
     ]
@@ -86,50 +89,11 @@ def load_strictly(lines: DataFrame, bronze_folder: str, quarantine_folder: str)
     return StrictLoadCounts(loaded, malformed)
 
 
-def records_by_header(lines: DataFrame) -> DataFrame:
-    """The 21 typed columns of every data line, taken from wherever its file's header has them.
-
-    A column that the header lacks is read from its usual place if an unknown name stands there, as
-    after a renaming, and is null otherwise. A file without a header keeps its first record.
-    """
-    fields, places = F.col("fields"), F.split("layout", ",").cast("array<int>")
-    in_order = F.array_join(F.transform(places, lambda place: F.get(fields, place)), ",", "")
-    needs_rebuilding = F.col("has_drifted") | (F.octet_length("line_text") >= MAX_FIELDS)
-    return _parsed(
-        _data_lines(lines, as_lookup(_file_layouts(lines)))
-        .withColumn("fields", F.when(needs_rebuilding, split_fields("line_text")))
-        .withColumn("line_text", F.when(fields.isNull(), F.col("line_text")).otherwise(in_order))
-    )
-
-
-def _file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its ``layout``: the places of the 21 columns, joined by commas."""
-    names, expected = F.col("names"), F.lit(list(SOURCE_COLUMNS))
-
-    def place(column: Column, usual: Column) -> Column:
-        is_taken = F.array_contains(expected, F.get(names, usual))
-        by_name = F.nullifzero(F.array_position(names, column)) - 1
-        return F.coalesce(by_name, F.when(is_taken, -1), usual)
-
-    layout = F.array_join(F.transform(expected, place).cast("array<string>"), ",")
-    return file_headers(lines).select(
-        "file_name",
-        F.when(F.arrays_overlap(names, expected), F.col("header_no")).alias("header_no"),
-        (names != expected).alias("has_drifted"),
-        layout.alias("layout"),
-    )
-
-
 def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     is_header = F.col("line_no").eqNullSafe(F.col("header_no"))
     return lines.join(files, "file_name").where(~is_blank("line_text") & ~is_header)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    record = F.from_csv("line_text", SOURCE.simpleString(), FIELD_OPTIONS)
-    return lines.select(record.alias("record")).select("record.*")
-
-
 def _with_reason(malformed: DataFrame) -> DataFrame:
     field_count = F.col("field_count")
     reasons = {

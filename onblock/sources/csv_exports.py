@@ -3,14 +3,19 @@
 An export is a plain file, or a folder ``export=<name>`` of parts that each start with a header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.csv_text import is_blank
+from onblock.functions.columns import ColumnOrName
+from onblock.functions.csv_text import is_blank, split_fields, typed_fields
 from onblock.functions.numbers import floor_div
 from onblock.schema import CSV_LINES, SOURCE
+from onblock.sources import files
 from onblock.sources.scratch import materialize
 
 LINES_PER_PART = 1_000_000
@@ -18,55 +23,65 @@ LINES_PER_PART = 1_000_000
 # Takes the header's place in the later parts of a long export.
 CONTINUATION_HEADER = "continued"
 
-# Spark's parser fails on a line with more fields than this. It reserves room for all of them, and
-# with room for a million it runs ten times slower.
-MAX_FIELDS = 100_000
+_PATH = "_metadata.file_path"
 
-# Fields bind by position; one that is empty, absent or no number becomes null.
-FIELD_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "nullValue": "",
-    # Quotes are escaped by doubling, so a backslash is ordinary text.
-    "escape": '"',
-    "maxColumns": str(MAX_FIELDS),
-}
-FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
 
+def read_exports(spark: SparkSession, landing: str, only: Sequence[str] = ()) -> DataFrame:
+    """Every data line of the exports at ``landing``, a file or a folder, as 21 typed columns.
 
-def read_exports(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
-    """Every data line of the exports at ``landing``, a file or a folder, as 21 typed columns."""
-    return spark.read.schema(SOURCE).options(**FILE_OPTIONS | options).csv(landing)
+    Blank lines and each file's first other line are skipped. A line may have any number of fields.
+    If ``only`` names some exports, the files of the others are not opened.
+    """
+    lines = spark.read.text(landing, recursiveFileLookup=True)
+    return _records(lines.where(export_name().isin(*only)) if only else lines)
 
 
 def watch_exports(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
     """`read_exports` as a stream. ``options`` go to the source, like ``maxFilesPerTrigger``."""
-    return spark.readStream.schema(SOURCE).options(**FILE_OPTIONS | options).csv(landing)
+    return _records(spark.readStream.options(**options).text(landing, recursiveFileLookup=True))
 
 
-def most_fields(spark: SparkSession, landing: str) -> int:
-    """A value of the option ``maxColumns`` that is enough for every line at ``landing``."""
-    lines = spark.read.text(landing, recursiveFileLookup=True)
-    return (lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+def parse_records(lines: DataFrame, fields: Column) -> DataFrame:
+    """The 21 typed columns of lines whose ``fields`` are in the usual order."""
+    return lines.select(fields.alias("fields")).select(*_source_columns())
 
 
-def export_name() -> Column:
+def export_name(path: ColumnOrName = _PATH) -> Column:
     """The name of the export that a row of `read_exports` or `watch_exports` comes from."""
-    folder = F.regexp_extract("_metadata.file_path", "/export=([^/]+)/part=[^/]+/[^/]+$", 1)
+    folder = F.regexp_extract(path, "/export=([^/]+)/part=[^/]+/[^/]+$", 1)
     # A folder's name is escaped twice: once as a partition value and once as part of a URI.
     return F.when(folder != "", _unescaped(_unescaped(folder))).otherwise(
-        _unescaped(F.col("_metadata.file_name"))
+        _unescaped(F.substring_index(path, "/", -1))
+    )
+
+
+def list_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """Each export's ``file_name``, and a ``signature`` of its files' sizes and modification times.
+
+    No file is opened. Files of the same name in different folders count as parts of one export.
+    """
+    found = spark.read.load(landing, "binaryFile", recursiveFileLookup=True)
+    stamps = found.select(_PATH, F.xxhash64("path", "length", "modificationTime"))
+    # Spark gives no row for an empty file, but it does list it.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    return (
+        listed.withColumn("stamp", F.lit(0))
+        .union(stamps)
+        .groupBy(export_name("path").alias("file_name"))
+        .agg(F.bit_xor("stamp").alias("signature"))
     )
 
 
 def archive_exports(spark: SparkSession, landing: str) -> DataFrame:
-    """The numbered lines of the plain files in the folder ``landing``, unparsed.
+    """The numbered, unparsed lines of every file that a load reads, named by its path in there.
 
     Tasks number the lines of their own block of a file; the blocks' sizes then give the offsets.
     """
+    to_landing = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{0,{files.depth(spark, landing)}}}/"
     lines = materialize(
-        spark.read.text(landing).select(
+        spark.read.text(landing, recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
-            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+            _unescaped(F.regexp_replace(_PATH, to_landing, "")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line_text"),
         )
@@ -119,5 +134,34 @@ def restore_exports(
     )
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    return parse_records(lines.where(~is_blank("value")).where(~_is_first()), split_fields("value"))
+
+
+# Building these takes hundreds of calls into the JVM, so it is done once.
+@cache
+def _source_columns() -> list[Column]:
+    return typed_fields("fields", SOURCE)
+
+
+def _is_first() -> Column:
+    """True for the first row that a task reads from the start of a file.
+
+    No built-in function sees the row before without a shuffle, and Spark's CSV source would also
+    skip lines of tabs. So one number per line, not the line itself, passes through Arrow.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            numbers = np.append(previous, batch.to_numpy())
+            previous = numbers[-1]
+            yield pa.array(numbers[1:] != numbers[:-1])
+
+    start = F.col("_metadata.file_block_start")
+    return differs_from_previous.asNondeterministic()(F.xxhash64(_PATH, start)) & (start == 0)
+
+
 def _unescaped(path_segment: Column) -> Column:
     return F.url_decode(F.replace(path_segment, F.lit("+"), F.lit("%2B")))

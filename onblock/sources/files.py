@@ -51,11 +51,22 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, counted from the root of its file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).depth()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in a folder; none if it does not exist."""
+    system, located = _locate(spark, folder)
+    found = system.listStatus(located) if system.exists(located) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
 def partition_folders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the ``<column>=<value>`` folders that a partitioned write has made."""
-    system, located = _locate(spark, folder)
-    names = (status.getPath().getName() for status in system.listStatus(located))
-    return sorted(name for name in names if "=" in name)
+    return [name for name in names_in(spark, folder) if "=" in name]
 
 
 def folder_size(spark: SparkSession, folder: str) -> FolderSize:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from onblock.sources import files
 from onblock.sources.commits import CommitConflict, CommitLog
-from onblock.sources.parquet import empty_table
+from onblock.sources.parquet import empty_table, is_streamed, read_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,6 +33,20 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def is_versioned(spark: SparkSession, folder: str) -> bool:
+    """Whether a version of a table has been committed in ``folder``."""
+    return CommitLog(spark, folder).latest() > 0
+
+
+def insist_on_replaceable(spark: SparkSession, *folders: str) -> None:
+    """Refuse to overwrite a table that other jobs add to, as their progress would be lost."""
+    for folder in folders:
+        if is_versioned(spark, folder):
+            raise ValueError(f"{folder} is a versioned table; change it by the job that keeps it")
+        if is_streamed(spark, folder):
+            raise ValueError(f"{folder} is maintained by a stream")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One committed version: its data folders, and progress marks such as a watermark."""
@@ -101,6 +115,26 @@ class VersionedTable:
         """The rows of a version, by default the latest."""
         return self.read_folders((snapshot or self.snapshot()).folders)
 
+    def read_or_plain(self) -> DataFrame:
+        """The latest version, or the plain table at ``root`` if there is none."""
+        latest = self.snapshot()
+        if latest.version:
+            return self.read(latest)
+        return read_table(self.spark, self.root, self.schema)
+
+    def own_snapshot(self, *own_marks: str) -> Snapshot:
+        """The latest version, for a job that tracks its progress by ``own_marks`` to build on.
+
+        A plain or streamed table at ``root`` is refused, as a first version would hide it. So is
+        one with other marks, whose rows the job would add a second time.
+        """
+        if set(files.names_in(self.spark, self.root)) - {"_commits", "data"}:
+            raise ValueError(f"{self.root} holds a plain or streamed table, which would be hidden")
+        latest = self.snapshot()
+        if foreign := sorted(set(latest.marks).difference(own_marks)):
+            raise ValueError(f"{self.root} is kept by another kind of job, which marks {foreign}")
+        return latest
+
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the data folders."""
         paths = [f"{self._data}/{folder}" for folder in folders]
@@ -141,9 +175,10 @@ class VersionedTable:
             if self._log.try_write(following.version, asdict(following)):
                 return following
 
-    def append(self, rows: DataFrame) -> Snapshot:
-        """Add rows."""
-        return self.commit(Change(Snapshot(), self.stage(rows)))
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Snapshot:
+        """Add rows, and move ``marks`` in the same step."""
+        base = self.snapshot() if marks else Snapshot()
+        return self.commit(Change(base, self.stage(rows), marks=marks or {}))
 
     def expired_folders(self, oldest_version_kept: int) -> list[str]:
         """The paths that only earlier versions use, for a retention policy to remove."""

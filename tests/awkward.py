@@ -143,7 +143,9 @@ def _exports() -> dict[str, list[str]]:
         csv_line(year='"2021"', carrier_name='"Bjørk \\"', airport=" NOR "),
         csv_line(airport_name="x" * 20_000),
         csv_line() + ",",
-        csv_line() + "," * 30_000,
+        csv_line() + "," * 300_000,
+        csv_line(arr_flights="12d", arr_del15="5F", arr_delay="0x1p3"),
+        "\t",
         "2019,3",
         "#2019,3",
         ",",
@@ -156,6 +158,8 @@ def _exports() -> dict[str, list[str]]:
         ".swapped+%20=:#.gz": [swapped, csv_line()],
         "renamed.csv": [HEADER.replace("arr_del15", "late"), csv_line()],
         "shifted é.csv": [HEADER.replace("month,", ""), csv_line().replace(",1,", ",", 1)],
+        "tab first.csv": ["\t", HEADER, csv_line(), swapped, csv_line(arr_del15=7)],
+        "ambiguous.csv": [f"id,{HEADER.replace('year', 'yr')}", f"77,{csv_line()}"],
         "extra.csv": [f"id,{HEADER}", f"7,{csv_line()}"],
         "shouting.csv": [",".join(f'" {name.upper()} "' for name in schema.SOURCE_COLUMNS)],
         "blank.csv": ["", " "],

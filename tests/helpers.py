@@ -1,16 +1,21 @@
 """Comparing results across engines, looking at plans and files, and making jobs fail."""
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onblock.sources.versioned import Change, Snapshot, VersionedTable
 from tests.awkward import SCHEMAS
 
 
@@ -72,6 +77,21 @@ def failing(rows: DataFrame, where: str = "true") -> DataFrame:
     return rows.repartition(2).where(F.when(F.expr(where) & in_a_task, crash).isNull())
 
 
+@contextmanager
+def stopped_before_commit_to(table_name: str) -> Iterator[None]:
+    """Expect the block to die, on purpose, when it is about to commit to the table of this name."""
+    commit = VersionedTable.commit
+
+    def commit_to_others(table: VersionedTable, change: Change) -> Snapshot:
+        if table.root.endswith(f"/{table_name}"):
+            raise OSError("made-up failure")
+        return commit(table, change)
+
+    with patch.object(VersionedTable, "commit", commit_to_others):
+        with pytest.raises(Exception, match="made-up failure"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
@@ -88,6 +108,52 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@dataclass(frozen=True)
+class Task:
+    """The rows that one finished task handled."""
+
+    stage: int
+    scanned: int
+    received: int
+    shuffled: int
+    written: int
+
+
+@contextmanager
+def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """Keep an event log in the new ``folder`` during a block, and list its tasks afterwards."""
+    folder.mkdir()
+    jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            tasks.append(
+                Task(
+                    event["Stage ID"],
+                    metrics["Input Metrics"]["Records Read"],
+                    metrics["Shuffle Read Metrics"]["Total Records Read"],
+                    metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    metrics["Output Metrics"]["Records Written"],
+                )
+            )
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

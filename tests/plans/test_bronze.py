@@ -1,8 +1,7 @@
 import gzip
 
 from onblock.plans.bronze import load_bronze, read_bronze
-from onblock.sources.csv_exports import MAX_FIELDS
-from tests.helpers import assert_same_rows, tuples_of
+from tests.helpers import assert_same_rows, logged_tasks, tuples_of
 from tests.samples import HEADER, bronze, csv_line, record
 
 
@@ -19,11 +18,25 @@ def test_compressed_files_and_those_from_spreadsheets_load_like_plain_ones(spark
     assert_same_rows(read_bronze(spark, folder).drop("ingested_at"), expected.drop("ingested_at"))
 
 
-def test_a_line_too_wide_for_the_parser_does_not_fail_the_load(spark, tmp_path, folder):
+def test_a_very_wide_line_is_loaded_in_one_pass(spark, tmp_path, folder):
     # The second line is malformed on purpose.
     export = tmp_path / "export.csv"
-    export.write_text("\n".join([HEADER, csv_line() + "," * MAX_FIELDS, csv_line(month=2)]))
+    export.write_text("\n".join([HEADER, csv_line() + "," * 300_000, csv_line(month=2)]))
 
-    assert load_bronze(spark, str(export), folder) == 2
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        assert load_bronze(spark, str(export), folder) == 2
 
+    assert [task.scanned for task in tasks] == [3]
     assert tuples_of(read_bronze(spark, folder), "month", "arr_flights") == [(1, 100), (2, 100)]
+
+
+def test_only_plain_numbers_count_and_a_tab_is_not_blank(spark, tmp_path, folder):
+    # All lines but the header are malformed on purpose.
+    lines = [csv_line(arr_flights=text, carrier='"A""B"') for text in ("12d", "5F", "0x1p3")]
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join(["  ", "\t", HEADER, *lines, "\t", ""]))
+
+    load_bronze(spark, str(export), folder)
+
+    found = tuples_of(read_bronze(spark, folder), "carrier", "arr_flights")
+    assert found == [(None, None), *[('A"B', None)] * 3, ("carrier", None)]

@@ -1,7 +1,6 @@
 from onblock.plans.bronze import read_bronze
-from onblock.quality.csv_checks import StrictLoadCounts, load_strictly, records_by_header
+from onblock.quality.csv_checks import StrictLoadCounts, load_strictly
 from onblock.schema import CSV_LINES
-from onblock.sources.csv_exports import MAX_FIELDS
 from tests.helpers import assert_same_rows
 from tests.samples import HEADER, bronze, csv_line, frame, lines_of, record
 
@@ -16,21 +15,3 @@ def test_a_strict_load_stores_the_well_formed_lines_typed(spark, folder):
     assert counts == StrictLoadCounts(loaded=2, malformed=2)
     loaded = read_bronze(spark, f"{folder}/bronze").drop("ingested_at")
     assert_same_rows(loaded, bronze(spark, record(), record(carrier=None)).drop("ingested_at"))
-
-
-def test_a_load_by_header_finds_the_same_record_in_every_layout(spark):
-    swapped = HEADER.replace("year,month", "MONTH, Year")
-    files = {
-        "usual.csv": [HEADER, csv_line()],
-        "swapped.csv": [swapped, csv_line(year=1, month=2020)],
-        "extra.csv": [f"note,{HEADER}", f'"a, b",{csv_line()}'],
-        "renamed.csv": [HEADER.replace("arr_del15", "late"), csv_line()],
-        "bare.csv": [csv_line()],
-        "wide.csv": [HEADER, csv_line() + "," * MAX_FIELDS],
-        "no_year.csv": [HEADER.removeprefix("year,"), csv_line().removeprefix("2020,")],
-    }
-
-    records = records_by_header(frame(spark, CSV_LINES, lines_of(files)))
-
-    expected = bronze(spark, *[record()] * 6, record(year=None))
-    assert_same_rows(records, expected.drop("ingested_at"))

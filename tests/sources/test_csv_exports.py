@@ -2,6 +2,7 @@ from onblock.plans.duckdb_sql import PARSED_LINES
 from onblock.sources import tables
 from onblock.sources.csv_exports import archive_exports, export_name, read_exports, restore_exports
 from tests.helpers import assert_same_rows, settings, tuples_of
+from tests.samples import HEADER, csv_line
 
 
 def test_exports_restored_in_parts_give_the_same_records_under_their_names(spark, awkward, folder):
@@ -12,8 +13,27 @@ def test_exports_restored_in_parts_give_the_same_records_under_their_names(spark
     assert_same_rows(records, awkward.sql(f"SELECT * FROM {PARSED_LINES}"))
 
 
+def test_only_the_header_is_skipped_however_files_are_split_and_packed(spark, tmp_path):
+    months = {"long.csv": range(40), "a.csv": [40], "b.csv": [41], "c.csv": []}
+    for name, numbers in months.items():
+        (tmp_path / name).write_text("\n".join([HEADER, *(csv_line(month=n) for n in numbers)]))
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+
+    with settings(spark, small_pieces):
+        found = tuples_of(read_exports(spark, str(tmp_path)), "month")
+
+    assert found == [(month,) for month in range(42)]
+
+
 def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path):
     files = {"a long+one.csv": [f"line {n}" if n % 9 else "" for n in range(500)], "b.csv": ["é"]}
+    files["2024/b.csv"] = ["in a folder"]
+    (tmp_path / "2024").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
 
@@ -21,4 +41,4 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path)
         archived = archive_exports(spark, str(tmp_path))
 
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
-    assert tuples_of(archived.drop("line_id")) == expected
+    assert tuples_of(archived.drop("line_id")) == sorted(expected)
