@@ -81,19 +81,39 @@ MALFORMED_LINES = rf"""
 """
 
 _BY_HEADER = ", ".join(
-    parsed_field(
-        f"""CASE WHEN list_contains(names, '{column}') THEN list_position(names, '{column}')
-                 WHEN names[{usual}] IN {SOURCE_COLUMNS} THEN NULL ELSE {usual} END""",
-        column,
-    )
+    parsed_field(f"CASE WHEN places IS NULL THEN {usual} ELSE places[{usual}] END", column)
     for usual, column in enumerate(SOURCE_COLUMNS, start=1)
 )
 RECORDS_BY_HEADER = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT file_name, line_no, fields, {list(SOURCE_COLUMNS)} AS expected,
+               [lower(trim(field, ' ')) FOR field IN fields] AS names,
+               len(list_intersect(names, expected)) >= 2 AS starts_layout
+        FROM {SPLIT_LINES}
+    ), named AS (
+        SELECT lines.*, usual, list_position(names, expected[usual]) AS place
+        FROM lines, range(1, 22) AS columns(usual) WHERE starts_layout
+    ), flanked AS (
+        SELECT *,
+               coalesce(arg_max(place, usual) OVER leftwards, 0) AS left_place,
+               coalesce(arg_max(place - usual, usual) OVER leftwards, 0) AS left_shift,
+               coalesce(arg_min(place, usual) OVER rightwards, len(names) + 1) AS right_place,
+               coalesce(arg_min(place - usual, usual) OVER rightwards, len(names) - 21)
+                   AS right_shift
+        FROM named
+        WINDOW leftwards AS (PARTITION BY file_name, line_no ORDER BY usual),
+               rightwards AS (PARTITION BY file_name, line_no ORDER BY usual DESC)
+    ), layouts AS (
+        SELECT file_name, line_no,
+               list(CASE WHEN list_contains(names[place + 1:], expected[usual]) THEN NULL
+                         WHEN place IS NOT NULL THEN place
+                         WHEN left_shift = right_shift
+                          AND NOT list_has_any(names[left_place + 1:right_place - 1], expected)
+                         THEN usual + left_shift END ORDER BY usual) AS places
+        FROM flanked GROUP BY file_name, line_no
+    )
     SELECT {_BY_HEADER}
-    FROM {SPLIT_LINES}
-    JOIN (SELECT file_name, [lower(trim(field, ' ')) FOR field IN fields] AS names
-          FROM {SPLIT_LINES} WHERE is_header) USING (file_name)
-    WHERE NOT (is_header AND list_has_any(names, {list(SOURCE_COLUMNS)}))
+    FROM lines ASOF LEFT JOIN layouts USING (file_name, line_no) WHERE NOT starts_layout
 """
 
 
@@ -148,6 +168,20 @@ LOAD_VERDICTS = f"""
     FROM {filled(JUDGED_RECORDS)} GROUP BY ingested_at
 """
 
+_VALUES = {
+    name: f"CASE WHEN NOT isnan({name}) THEN {name} END" if name in MEASURES else name
+    for name in SOURCE_COLUMNS
+}
+LOAD_METRICS = union_all(
+    f"""SELECT ingested_at, '{metric}' AS metric, '{name}' AS column_name,
+               ({aggregate})::DOUBLE AS observed FROM monthly_delays GROUP BY ingested_at"""
+    for metric, name, aggregate in [
+        ("row_count", "*", "count(*)"),
+        *(("null_rate", name, f"1 - count({value}) / count(*)") for name, value in _VALUES.items()),
+        *((end, name, f"{end}({_VALUES[name]})") for name in MEASURES for end in ("min", "max")),
+    ]
+)
+
 UNREPORTED_MONTHS = """
     WITH reported AS (
         SELECT DISTINCT carrier, airport, year::BIGINT AS year, month FROM monthly_delays

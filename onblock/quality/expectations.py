@@ -1,17 +1,30 @@
 """Learning from earlier loads what a normal load looks like, and holding later ones against it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onblock.functions.columns import aliased, is_true
 from onblock.functions.numbers import null_if_missing
+from onblock.operators.joins import broadcast_if_small
 from onblock.quality.rules import faults
-from onblock.schema import LABELS, MEASURES
+from onblock.schema import BOOLEAN, DOUBLE, LABELS, MEASURES, STRING, TIMESTAMP, schema_of
 from onblock.sources.scratch import materialize
+from onblock.sources.versioned import VersionedTable
 
 WHOLE_LOAD = "*"
 CHECK = ("column_name", "metric")
 
+BOUNDS = schema_of(column_name=STRING, metric=STRING, lower_bound=DOUBLE, upper_bound=DOUBLE)
+CHECK_RESULTS = schema_of(
+    ingested_at=TIMESTAMP,
+    metric=STRING,
+    column_name=STRING,
+    observed=DOUBLE,
+    lower_bound=DOUBLE,
+    upper_bound=DOUBLE,
+    passed=BOOLEAN,
+)
+
 # The share of earlier loads on either side that may be broken without widening a bound.
 UNUSUAL_SHARE = 0.05
 
@@ -19,6 +32,10 @@ UNUSUAL_SHARE = 0.05
 RELATIVE_MARGIN = 0.1
 RATE_MARGIN = 0.01
 
+# Both of the above for the tighter bounds of `learn_ranges`, where the room is absolute.
+TRIMMED_SHARE = 0.04
+RANGE_MARGIN = 0.005
+
 # A check that this share of later loads would have failed raises too many alarms to recommend.
 MAX_ALARM_SHARE = 0.2
 
@@ -28,18 +45,18 @@ _MEASURE_METRICS = {"min": F.min, "mean": F.mean, "max": F.max}
 def load_metrics(bronze: DataFrame) -> DataFrame:
     """One ``value`` per load, column and metric, all from a single aggregation.
 
-    Every column has a ``missing_rate``, and a measure with any value a ``min``, ``mean`` and
-    ``max``. The load itself, as column ``*``, has a ``row_count`` and the rate of each fault.
+    Every column has a ``null_rate``, which counts NaN too, and every measure a ``min``, ``mean``
+    and ``max``, null without values. The load, column ``*``, has a ``row_count`` and fault rates.
     """
     rows = F.count("*")
     metrics = {f"{WHOLE_LOAD}:row_count": rows}
     for fault, holds in faults().items():
         metrics[f"{WHOLE_LOAD}:{fault}_rate"] = F.count_if(holds) / rows
     for label in LABELS:
-        metrics[f"{label}:missing_rate"] = 1 - F.count(label) / rows
+        metrics[f"{label}:null_rate"] = F.count_if(F.isnull(label)) / rows
     for measure in MEASURES:
         value = null_if_missing(measure)
-        metrics[f"{measure}:missing_rate"] = 1 - F.count(value) / rows
+        metrics[f"{measure}:null_rate"] = F.count_if(value.isNull()) / rows
         for metric, aggregate in _MEASURE_METRICS.items():
             metrics[f"{measure}:{metric}"] = aggregate(value)
     return (
@@ -52,7 +69,6 @@ def load_metrics(bronze: DataFrame) -> DataFrame:
             F.substring_index("check", ":", -1).alias("metric"),
             "value",
         )
-        .where(F.isnotnull("value"))
     )
 
 
@@ -62,7 +78,8 @@ def learn_bounds(metrics: DataFrame) -> DataFrame:
     A metric that is usually not negative is expected to stay so. A ``min`` has no upper bound and
     a ``max`` no lower one.
     """
-    usual = metrics.groupBy(*CHECK).agg(
+    measured = metrics.dropna(subset="value")
+    usual = measured.groupBy(*CHECK).agg(
         F.percentile_approx("value", UNUSUAL_SHARE).alias("low"),
         F.percentile_approx("value", 1 - UNUSUAL_SHARE).alias("high"),
         F.count("*").alias("loads_learned"),
@@ -80,20 +97,54 @@ def learn_bounds(metrics: DataFrame) -> DataFrame:
     )
 
 
+def learn_ranges(metrics: DataFrame) -> DataFrame:
+    """Tight bounds on both sides of the row count, each null rate, and each minimum and maximum.
+
+    They hold over nine in ten of the values, with their span as room on either side. A check
+    without any value has no bounds.
+    """
+    low = F.percentile_approx("value", TRIMMED_SHARE)
+    high = F.percentile_approx("value", 1 - TRIMMED_SHARE)
+    room, metric = high - low + RANGE_MARGIN, F.col("metric")
+    return (
+        metrics.where(metric.isin("row_count", "null_rate", "min", "max"))
+        .groupBy(*CHECK)
+        .agg(
+            F.greatest(low - room, F.when(low >= 0, 0)).alias("lower_bound"),
+            F.least(high + room, F.when(metric == "null_rate", 1)).alias("upper_bound"),
+        )
+    )
+
+
 def check_loads(metrics: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each load's metrics beside their bounds, and whether they ``passed``."""
-    bounded = metrics.join(bounds.select(*CHECK, "lower_bound", "upper_bound"), list(CHECK))
+    # One row per check, and the schema fixes those.
+    limits = F.broadcast(bounds.select(*CHECK, "lower_bound", "upper_bound"))
+    bounded = metrics.join(limits, list(CHECK))
     is_outside = (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))
     return bounded.withColumn("passed", ~is_true(is_outside))
 
 
+def check_results(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that `check_new_loads` adds to."""
+    return VersionedTable(spark, folder, CHECK_RESULTS)
+
+
+def check_new_loads(bronze: DataFrame, bounds: DataFrame, results: VersionedTable) -> None:
+    """Hold the loads in ``bronze`` that have no ``results`` yet against stored ``bounds``."""
+    checked = broadcast_if_small(results.read().select("ingested_at").distinct())
+    metrics = load_metrics(bronze.join(checked, "ingested_at", "anti"))
+    results.append(check_loads(metrics, bounds).withColumnRenamed("value", "observed"))
+
+
 def suggest_checks(bronze: DataFrame, learning_share: float = 0.8) -> DataFrame:
     """Learn bounds from the first ``learning_share`` of the loads and try them on the others.
 
     A check is ``recommended`` unless it fails so many later loads that its metric evidently drifts.
     """
     in_time = Window.partitionBy(*CHECK).orderBy("ingested_at")
-    metrics = materialize(load_metrics(bronze).withColumn("age", F.percent_rank().over(in_time)))
+    measured = load_metrics(bronze).dropna(subset="value")
+    metrics = materialize(measured.withColumn("age", F.percent_rank().over(in_time)))
     is_earlier = F.col("age") <= learning_share
     bounds = learn_bounds(metrics.where(is_earlier))
     outcome = {"later_loads": F.count("*"), "later_failures": F.count_if(~F.col("passed"))}

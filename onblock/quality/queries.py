@@ -1,12 +1,16 @@
 """The profiles, checks and quarantines, each runnable on a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from onblock.functions.periods import ingested_before
 from onblock.operators.correlation import pairwise_correlations
 from onblock.operators.profiling import profile_columns
 from onblock.plans.bronze import to_bronze
 from onblock.plans.silver import read_silver
 from onblock.quality import coverage, csv_checks, expectations, quarantine, rules, timeliness
+from onblock.quality.csv_layouts import records_by_header
 from onblock.schema import MEASURES
 from onblock.sources import tables
 from onblock.sources.parquet import read_table, stored_as
@@ -43,7 +47,7 @@ def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into Bronze by their headers, so that moved columns end up in place."""
-    records = csv_checks.records_by_header(tables.delay_csv_lines(spark, data_dir))
+    records = records_by_header(tables.delay_csv_lines(spark, data_dir))
     folder = f"{scratch_folder(spark, 'lake')}/bronze"
     return stored_as(to_bronze(records), folder).drop("ingested_at")
 
@@ -92,11 +96,24 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.suggest_checks(tables.monthly_delays(spark, data_dir))
 
 
+def apply_learned_quality_checks(
+    spark: SparkSession, data_dir: str, learned_until: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Store bounds learned from the loads before a date, and hold every later load against them."""
+    root = scratch_folder(spark, "checks")
+    bronze, is_earlier = tables.monthly_delays(spark, data_dir), ingested_before(learned_until)
+    learned = expectations.learn_ranges(expectations.load_metrics(bronze.where(is_earlier)))
+    bounds = stored_as(learned, f"{root}/bounds")
+    results = expectations.check_results(spark, f"{root}/results")
+    expectations.check_new_loads(bronze.where(~is_earlier), bounds, results)
+    return results.read()
+
+
 def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many months records take to be loaded, and so when a month is nearly complete."""
     return timeliness.months_until_loaded(tables.monthly_delays(spark, data_dir))
 
 
 def feed_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how promptly each airline reports, and so what a watermark would leave out."""
+    """Show how promptly each airline reports, and so what a deadline would leave out."""
     return timeliness.reporting_speed(tables.flight_arrivals(spark, data_dir))

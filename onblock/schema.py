@@ -1,6 +1,7 @@
 """Declared schemas of every input and layer, and the column groups that jobs share."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()

@@ -1,5 +1,18 @@
+from collections import defaultdict
+
+import pytest
+
 from onblock.quality import queries
-from onblock.quality.expectations import check_loads, learn_bounds, load_metrics, suggest_checks
+from onblock.quality.duckdb_sql import LOAD_METRICS
+from onblock.quality.expectations import (
+    check_loads,
+    check_new_loads,
+    check_results,
+    learn_bounds,
+    learn_ranges,
+    load_metrics,
+    suggest_checks,
+)
 from tests.helpers import rows_of, tuples_of
 from tests.samples import NAN, bronze, record, utc
 
@@ -23,8 +36,8 @@ def test_learned_bounds_pass_an_ordinary_load_and_name_what_is_wrong_with_others
 
     assert tuples_of(failures, "ingested_at", "column_name", "metric") == [
         (utc(2011), "*", "row_count"),
-        (utc(2012), "airport_name", "missing_rate"),
-        (utc(2012), "nas_ct", "missing_rate"),
+        (utc(2012), "airport_name", "null_rate"),
+        (utc(2012), "nas_ct", "null_rate"),
         (utc(2013), "*", "minutes_mismatch_rate"),
         (utc(2013), "arr_delay", "max"),
     ]
@@ -38,9 +51,44 @@ def test_checks_on_a_metric_that_drifts_are_not_recommended(spark):
     assert set(tuples_of(rejected, "column_name")) == {("arr_diverted",)}
 
 
-def test_suggested_bounds_are_proper_ranges(spark, dataset):
-    for check in rows_of(queries.suggest_quality_rules(spark, dataset.folder)):
+def test_suggested_bounds_are_proper_ranges(spark, dataset, empty):
+    checks = rows_of(queries.suggest_quality_rules(spark, dataset.folder))
+
+    assert checks or dataset is empty
+    for check in checks:
         metric, lower, upper = check["metric"], check["lower_bound"], check["upper_bound"]
         assert (lower is None, upper is None) == (metric == "max", metric == "min")
         assert None in (lower, upper) or lower <= upper
         assert check["later_failures"] <= check["later_loads"]
+
+
+def test_later_loads_are_held_against_tight_bounds_from_the_earlier_ones(spark, dataset):
+    earlier, later = defaultdict(list), {}
+    for loaded_at, *check, value in map(dict.values, dataset.rows(LOAD_METRICS)):
+        if loaded_at >= utc(2023):
+            later[loaded_at, *check] = value
+        elif value is not None:
+            earlier[*check].append(value)
+
+    results = tuples_of(queries.apply_learned_quality_checks(spark, dataset.folder))
+
+    assert len(results) == len(later)
+    for loaded_at, *check, observed, lower, upper, passed in results:
+        values = earlier[*check]
+        room = max(values) - min(values) + 0.01
+        assert observed == pytest.approx(later[loaded_at, *check])
+        assert sum(lower <= value <= upper for value in values) >= 0.9 * len(values)
+        assert min(values) - room <= lower and upper <= max(values) + room
+        assert passed == (observed is None or lower <= observed <= upper)
+
+
+def test_checks_without_values_pass_and_a_load_is_checked_once(spark, folder):
+    bounds = learn_ranges(load_metrics(bronze(spark, *load(2000, nas_ct=None))))
+    results = check_results(spark, folder)
+
+    for _ in range(2):
+        check_new_loads(bronze(spark, *load(2001, weather_ct=NAN)), bounds, results)
+
+    failed = tuples_of(results.read().where("NOT passed"), "column_name", "metric")
+    assert failed == [("nas_ct", "null_rate"), ("weather_ct", "null_rate")]
+    assert results.read().count() == 52
