@@ -3,10 +3,12 @@
 import logging
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from onblock.session import run_together
 from onblock.sources.files import FolderSize
 from onblock.sources.versioned import Change, Snapshot, VersionedTable, partition_of
@@ -15,6 +17,8 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -26,39 +30,57 @@ class Compaction:
 
 
 def compact(
-    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, min_writes: int = 1
+    table: VersionedTable,
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_writes: int = 1,
+    fold: Fold | None = None,
 ) -> list[Compaction]:
     """Compact partitions of at least ``min_writes`` writes towards files of ``target_bytes``.
 
     Writes whose files average at least half the target stay as they are, so the work follows the
     amount of small files and not the table's size; nothing is shuffled. Partitions are committed
     one by one, which keeps the progress of a stopped run, and loads can go on meanwhile.
+
+    ``fold`` may leave out those of the packed rows that others among them supersede.
     """
     base = table.snapshot()
     jobs = [
-        partial(_compact_partition, table, base, partition, target_bytes)
+        partial(_compact_partition, table, base, partition, target_bytes, fold)
         for partition, writes in sorted(Counter(map(partition_of, base.folders)).items())
         if writes >= min_writes
     ]
     return run_together(table.spark, jobs)
 
 
+def pack_staged(table: VersionedTable, staged: Sequence[str]) -> list[str]:
+    """Folders to commit in place of ``staged``: the rows of small files are shuffled into few."""
+    sizes = _small(table.sizes_of(staged), TARGET_FILE_BYTES)
+    scattered = [folder for folder, size in sizes.items() if size.files > 1]
+    packed = table.stage(table.rebalanced(table.read_folders(scattered))) if scattered else []
+    return [*(folder for folder in staged if folder not in scattered), *packed]
+
+
 def _compact_partition(
-    table: VersionedTable, base: Snapshot, partition: str, target_bytes: int
+    table: VersionedTable, base: Snapshot, partition: str, target_bytes: int, fold: Fold | None
 ) -> Compaction:
     sizes = table.sizes_of(base.folders_in([partition]))
-    small = {
-        folder: size for folder, size in sizes.items() if size.bytes < size.files * target_bytes / 2
-    }
+    small = _small(sizes, target_bytes)
     files_needed = math.ceil(sum(size.bytes for size in small.values()) / target_bytes)
     before = after = _file_count(sizes)
     if _file_count(small) > files_needed:
-        packed = table.stage(table.read_folders(small).coalesce(files_needed))
+        rows = table.read_folders(small)
+        packed = table.stage((fold(rows) if fold else rows).coalesce(files_needed))
         table.commit(Change(base, packed, dropped=frozenset(small)))
         after += _file_count(table.sizes_of(packed)) - _file_count(small)
         log.info("compacted partition %s from %d to %d files", partition, before, after)
     return Compaction(partition, before, after)
 
 
+def _small(sizes: Mapping[str, FolderSize], target_bytes: int) -> dict[str, FolderSize]:
+    return {
+        folder: size for folder, size in sizes.items() if size.bytes < size.files * target_bytes / 2
+    }
+
+
 def _file_count(sizes: Mapping[str, FolderSize]) -> int:
     return sum(size.files for size in sizes.values())

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from onblock.maintenance.compaction import pack_staged
 from onblock.plans.gold import in_years
 from onblock.plans.silver import to_silver
 from onblock.sources.commits import CommitConflict
@@ -42,19 +43,24 @@ def is_new_to(snapshot: Snapshot) -> Column:
     return watermark.isNull() | (F.col("ingested_at") > watermark)
 
 
-def stage_load(silver: VersionedTable, bronze: DataFrame) -> Change | None:
+def stage_load(silver: VersionedTable, bronze: DataFrame, rebalance: bool = False) -> Change | None:
     """Write the Silver rows of what is new in Bronze without publishing them; None if nothing is.
 
     The watermark is pushed down to the scan, and the next one is observed during the same pass.
+    Every task writes a file for each year that it holds. With ``rebalance``, the small files that
+    late rows make are packed right away.
     """
-    base = silver.snapshot()
+    base = silver.own_snapshot(WATERMARK)
     added, until = _stage(silver, bronze.where(is_new_to(base)))
-    return None if until is None else Change(base, added, marks={WATERMARK: until})
+    if until is None:
+        return None
+    folders = pack_staged(silver, added) if rebalance else added
+    return Change(base, folders, marks={WATERMARK: until})
 
 
-def load_new_rows(silver: VersionedTable, bronze: DataFrame) -> Snapshot:
+def load_new_rows(silver: VersionedTable, bronze: DataFrame, rebalance: bool = False) -> Snapshot:
     """Add the newly ingested rows, late ones of old years included, and return the new version."""
-    change = stage_load(silver, bronze)
+    change = stage_load(silver, bronze, rebalance)
     return silver.commit(change) if change else silver.snapshot()
 
 
@@ -85,7 +91,9 @@ def commit_backfill(silver: VersionedTable, bronze: DataFrame, change: Change) -
 
 
 def backfill(silver: VersionedTable, bronze: DataFrame, years: Iterable[int]) -> BackfillReport:
-    """Rebuild ``years`` from Bronze, for example after a rule has changed."""
+    """Rebuild ``years`` of a loaded Silver from Bronze, for example after a rule has changed."""
+    if WATERMARK not in silver.own_snapshot(WATERMARK).marks:
+        raise ValueError(f"nothing has been loaded into {silver.root}, so nothing can be rebuilt")
     return commit_backfill(silver, bronze, stage_backfill(silver, bronze, years))
 
 

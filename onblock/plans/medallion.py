@@ -6,6 +6,7 @@ finished layer: select the remaining stages and run again.
 
 import logging
 import time
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ from onblock.plans.bronze import load_bronze, read_bronze
 from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS, build_gold
 from onblock.plans.silver import Step, build_silver
 from onblock.session import session_scope
+from onblock.sources.parquet import is_streamed
+from onblock.sources.versioned import insist_on_replaceable, is_versioned
 
 log = logging.getLogger(__name__)
 
@@ -70,13 +73,15 @@ def run(
 ) -> list[StageReport]:
     """Run the selected stages in layer order; selecting none runs all three.
 
-    A failure is logged and raised, and no later stage runs. Without a given or running session,
-    one is opened and closed again.
+    A lake that streams or loads maintain is refused before anything is written. A failure is logged
+    and raised, and no later stage runs. Without a given or running session, one is opened and
+    closed again.
     """
     stages = {"bronze": _bronze_stage, "silver": _silver_stage, "gold": _gold_stage}
     selected = [name for name, chosen in zip(stages, (bronze, silver, gold)) if chosen]
     reports = []
     with session_scope(spark) as session:
+        _check_targets(session, lake, selected or stages)
         for name in selected or stages:
             started = time.monotonic()
             try:
@@ -89,6 +94,13 @@ def run(
     return reports
 
 
+def _check_targets(spark: SparkSession, lake: Lake, selected: Collection[str]) -> None:
+    insist_on_replaceable(spark, *(getattr(lake, layer) for layer in selected))
+    is_followed = is_versioned(spark, lake.silver) or is_streamed(spark, lake.silver)
+    if "bronze" in selected and is_followed:
+        raise ValueError(f"{lake.silver} grows with Bronze, and would take a new one in again")
+
+
 def _bronze_stage(spark: SparkSession, lake: Lake, options: RunOptions) -> int:
     return load_bronze(spark, lake.raw, lake.bronze, options.verify)
 

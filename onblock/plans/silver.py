@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from onblock.functions import kpis
 from onblock.schema import MEASURES, SHARED_CAUSES, SILVER
 from onblock.sources import tables
-from onblock.sources.parquet import is_streamed, read_back, read_table, write_table
-from onblock.sources.versioned import VersionedTable
+from onblock.sources.parquet import read_back, write_table
+from onblock.sources.versioned import VersionedTable, insist_on_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -77,10 +77,7 @@ def write_silver(silver: DataFrame, folder: str, full_refresh: bool = False) ->
     The years that ``silver`` has rows for are replaced and the others left alone, unless
     ``full_refresh`` asks for the whole table to be replaced so that no stale year remains.
     """
-    if versioned_silver(silver.sparkSession, folder).snapshot().version:
-        raise ValueError(f"{folder} is a versioned table; change it by loads and backfills")
-    if is_streamed(silver.sparkSession, folder):
-        raise ValueError(f"{folder} is maintained by a stream")
+    insist_on_replaceable(silver.sparkSession, folder)
     return write_table(silver, folder, partition_by="year", keep_other_partitions=not full_refresh)
 
 
@@ -113,9 +110,7 @@ def build_silver(
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The stored Silver table, whether plain or versioned. Filters on year skip whole folders."""
-    table = versioned_silver(spark, folder)
-    snapshot = table.snapshot()
-    return table.read(snapshot) if snapshot.version else read_table(spark, folder, SILVER)
+    return versioned_silver(spark, folder).read_or_plain()
 
 
 def ask(silver: DataFrame, question: str) -> DataFrame:

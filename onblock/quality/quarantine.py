@@ -20,6 +20,7 @@ from onblock.quality.rules import faults, is_faulty
 from onblock.schema import BRONZE, STRING, schema_of
 from onblock.session import run_together
 from onblock.sources.parquet import stored_as, write_table
+from onblock.sources.versioned import insist_on_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ def quarantine_faulty(
     bronze: DataFrame, silver_folder: str, quarantine_folder: str
 ) -> QuarantineCounts:
     """Build Silver from the valid records and store the others, unchanged, with their reasons."""
+    insist_on_replaceable(bronze.sparkSession, silver_folder, quarantine_folder)
     return _store_split(bronze, faults(), silver_folder, quarantine_folder)
 
 
@@ -66,13 +68,26 @@ def gate_loads(
     Where that many records are visibly wrong, the rest cannot be trusted either. Its records carry
     the reason ``rejected_load``. Returns the stored verdicts of `judge_loads`.
     """
+    insist_on_replaceable(bronze.sparkSession, silver_folder, quarantine_folder, verdict_folder)
     verdicts = stored_as(judge_loads(bronze, max_faulty_share), verdict_folder)
     by_load = broadcast_if_small(verdicts.select("ingested_at", "accepted"))
-    reasons = {"rejected_load": ~F.col("accepted"), **faults()}
-    _store_split(bronze.join(by_load, "ingested_at"), reasons, silver_folder, quarantine_folder)
+    judged = bronze.join(by_load, "ingested_at")
+    _store_split(judged, reasons_to_hold(), silver_folder, quarantine_folder)
     return verdicts
 
 
+def reasons_to_hold() -> dict[str, Column]:
+    """What keeps a record out of Silver, given whether its load is ``accepted``."""
+    return {"rejected_load": ~F.col("accepted"), **faults()}
+
+
+def split_by(records: DataFrame, reasons: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The records for which none of the reasons holds, and the others with their ``reasons``."""
+    is_held = any_of(reasons.values())
+    held = records.where(is_held).select(*BRONZE.names, all_labels(reasons).alias("reasons"))
+    return records.where(~is_held).select(*BRONZE.names), held
+
+
 def with_published_rows(verdicts: DataFrame, silver: DataFrame) -> DataFrame:
     """Each load's verdict beside the number of its rows that Silver really holds."""
     published = silver.groupBy("ingested_at").agg(F.count("*").alias("published_rows"))
@@ -82,9 +97,7 @@ def with_published_rows(verdicts: DataFrame, silver: DataFrame) -> DataFrame:
 def _store_split(
     records: DataFrame, reasons: Mapping[str, Column], silver_folder: str, quarantine_folder: str
 ) -> QuarantineCounts:
-    is_held = any_of(reasons.values())
-    valid = records.where(~is_held).select(*BRONZE.names)
-    held = records.where(is_held).select(*BRONZE.names, all_labels(reasons).alias("reasons"))
+    valid, held = split_by(records, reasons)
     jobs = [
         partial(build_silver, valid, silver_folder, full_refresh=True),
         partial(write_table, held, quarantine_folder),

@@ -74,3 +74,11 @@ def test_a_load_and_a_backfill_may_race(spark, silver, archive):
     run_together(spark, writers)
 
     assert tuples_of(silver.read(), "year") == ALL_YEARS
+
+
+def test_a_rebalanced_load_leaves_one_file_per_small_year(spark, folder):
+    silver = versioned_silver(spark, folder)
+
+    load_new_rows(silver, bronze(spark, *FIRST_LOAD * 20).repartition(8), rebalance=True)
+
+    assert (silver.read().count(), len(silver.read().inputFiles())) == (60, 3)

@@ -69,7 +69,7 @@ def test_a_failed_run_stops_there_and_resumes_without_the_raw_files(spark, lake,
 
 def test_a_session_that_the_run_opened_is_closed_after_a_failure(lake, monkeypatch):
     opened = MagicMock()
-    opened.__enter__.return_value.read.schema.side_effect = OSError("made-up failure")
+    opened.__enter__.return_value._jsc.hadoopConfiguration.side_effect = OSError("made-up failure")
     monkeypatch.setattr(session, "_running_session", lambda: None)
     monkeypatch.setattr(session, "open_session", lambda: opened)
 
