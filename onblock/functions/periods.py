@@ -40,6 +40,11 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def shifted(instant: ColumnOrName, micros: int) -> Column:
+    """An instant moved by a duration."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
 def hour_no(instant: ColumnOrName) -> Column:
     """Whole hours since 1970."""
     return floor_div(F.unix_micros(instant), HOUR)

@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from onblock.operators.joins import broadcast_if_small
-from onblock.sources.versioned import Change, VersionedTable
+from onblock.operators.joins import broadcast_if_small, bytes_in_memory, with_join_hint
+from onblock.sources.versioned import Change, VersionedTable, partition_name
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -44,15 +45,45 @@ def upsert(
     merge_into(table, arriving, combine)
 
 
-def unseen(table: VersionedTable, arriving: DataFrame, key: str) -> DataFrame:
+def stored_matches(table: VersionedTable, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their partition and ``keys`` with an arriving row.
+
+    While the arriving keys are few enough to broadcast, the stored rows are not shuffled.
+    """
+    return _matches_and_key_bytes(table, arriving, keys, ())[0]
+
+
+def unseen(
+    table: VersionedTable, arriving: DataFrame, key: str, ranged_by: Sequence[str] = ()
+) -> DataFrame:
     """The arriving rows, once each, whose key is not stored yet; equal keys must be exact copies.
 
-    A copy falls into the same partition as its original, so no other partition is read.
+    A copy has its original's partition and values. So only those stored files are read in which the
+    integer columns ``ranged_by`` reach into the range that they have among the arriving rows.
     """
-    stored = table.read_folders(table.snapshot().folders_in(table.partitions_in(arriving)))
-    return arriving.dropDuplicates([key]).join(stored.select(key), key, "anti")
+    known, size = _matches_and_key_bytes(table, arriving, [key], ranged_by)
+    return arriving.dropDuplicates([key]).join(with_join_hint(known.select(key), size), key, "anti")
 
 
-def append_unseen(table: VersionedTable, arriving: DataFrame, key: str) -> None:
+def append_unseen(
+    table: VersionedTable, arriving: DataFrame, key: str, ranged_by: Sequence[str] = ()
+) -> None:
     """Append the `unseen` rows. Repeating this changes nothing."""
-    table.append(unseen(table, arriving, key))
+    table.append(unseen(table, arriving, key, ranged_by))
+
+
+def _matches_and_key_bytes(
+    table: VersionedTable, arriving: DataFrame, keys: Sequence[str], ranged_by: Sequence[str]
+) -> tuple[DataFrame, int]:
+    base, wanted = table.snapshot(), arriving.select(*keys)
+    if not base.folders:
+        return table.read(base), 0
+    partitions, size, *ranges = arriving.agg(
+        F.collect_set(F.struct(table.partition_by or F.lit(""))),
+        bytes_in_memory(wanted),
+        *(F.array(F.min(name), F.max(name)) for name in ranged_by),
+    ).first()
+    stored = table.read_folders(base.folders_in({partition_name(value) for (value,) in partitions}))
+    for name, bounds in zip(ranged_by, ranges):
+        stored = stored.where(F.col(name).between(*bounds))
+    return stored.join(with_join_hint(wanted.distinct(), size), list(keys), "semi"), size

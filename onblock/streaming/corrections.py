@@ -1,7 +1,8 @@
 """Applying revisions that arrive in any order.
 
-The job keeps the winning revision of every key so far. Winning deletes are kept as well, so that an
-older upsert which arrives later stays without effect.
+Each batch appends the winning revision of each of its keys, so its cost does not depend on what is
+stored. Readers and compaction let the stored winners compete in turn. Winning deletes are kept as
+well, so that an older upsert which arrives later stays without effect.
 """
 
 from functools import partial
@@ -11,12 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.maintenance.revisions import (
     is_upsert,
-    is_usable,
     set_aside_unusable,
     unusable_revisions,
     winning_revisions,
 )
-from onblock.operators.merges import merge_into
 from onblock.schema import REVISIONS
 from onblock.session import run_together
 from onblock.sources.versioned import VersionedTable
@@ -24,19 +23,17 @@ from onblock.streaming.sinks import each_batch, keep_compact
 
 
 def apply_revisions(revisions: DataFrame, folder: str) -> DataStreamWriter:
-    """Let each batch compete with the stored winners of its years, and set unusable ones aside."""
+    """Merge each batch into the stored winners, and set unusable revisions aside."""
     spark = revisions.sparkSession
     winners, unusable = _winners(spark, folder), _unusable(spark, folder)
 
-    def compete(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return winning_revisions(stored.unionByName(arriving))
-
     def merge(batch: DataFrame) -> None:
         jobs = [
-            partial(merge_into, winners, batch.where(is_usable()), compete),
+            partial(winners.append, winning_revisions(batch)),
             partial(set_aside_unusable, batch, unusable),
         ]
         run_together(spark, jobs)
+        keep_compact(winners, winning_revisions)
         keep_compact(unusable)
 
     return each_batch(revisions, merge)
@@ -44,7 +41,7 @@ def apply_revisions(revisions: DataFrame, folder: str) -> DataStreamWriter:
 
 def read_revised_records(spark: SparkSession, folder: str) -> DataFrame:
     """The revised records that are in force, with their ``revision_id`` and ``revised_at``."""
-    return _winners(spark, folder).read().where(is_upsert()).drop("change_type")
+    return winning_revisions(_winners(spark, folder).read()).where(is_upsert()).drop("change_type")
 
 
 def read_unusable_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Disruption episodes: an airport's late and cancelled flights, up to the next quiet hour.
 
 A streaming session window would show an episode only a day after its end, once the watermark has
-passed. Here each batch is sessionised together with the stored recent episodes, so an ongoing one
-shows at once.
+passed. Here each batch is sessionised together with the stored episodes of the days that it
+reaches, so an ongoing one shows at once, and no report is too late.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onblock.functions.columns import summed
-from onblock.functions.flights import has_outcome, is_late, late_minutes
-from onblock.functions.periods import MINUTE, SECOND, hour_no, micros_between, utc_date
+from onblock.functions.flights import has_outcome, is_late, is_overdue, late_minutes
+from onblock.functions.periods import MINUTE, SECOND, hour_no, micros_between, shifted, utc_date
+from onblock.operators.joins import Lookup
 from onblock.schema import BIGINT, DATE, STRING, TIMESTAMP, schema_of
-from onblock.sources.scratch import cached
-from onblock.sources.versioned import Change, VersionedTable, partition_name
-from onblock.streaming.feed import timely_flights
-from onblock.streaming.sinks import batch_mark, has_mark
+from onblock.sources.scratch import Scratch
+from onblock.sources.versioned import Change, Snapshot, VersionedTable, partition_name
+from onblock.streaming.feed import counted_flights, each_flight_once
+from onblock.streaming.sinks import Mark
 
 # The longest pause between two disrupted flights of one episode.
 MAX_PAUSE = 60 * MINUTE
@@ -34,24 +35,21 @@ EPISODES = schema_of(
 
 def track_episodes(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Let each disrupted flight start an episode, extend one or join two of them."""
-    table = _table(arrivals.sparkSession, folder)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        base, mark = table.snapshot(), batch_mark(batch, batch_id)
-        with cached(_fragments(batch)) as fragments:
-            # Also for a repeated batch, since Spark needs it read to bring its own state forward.
-            reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - MAX_PAUSE)
-            first_day = fragments.agg(utc_date(reach)).first()[0]
-            if first_day is None or has_mark(base, mark):
-                return
-            recent = frozenset(day for day in base.partitions if day >= partition_name(first_day))
-            stored = table.read_folders(base.folders_in(recent))
-            merged = _joined_up(stored.unionByName(fragments))
-            table.commit(Change(base, table.stage(merged), replaced=recent, marks=mark))
+    spark = arrivals.sparkSession
+    table = _table(spark, folder)
+    counted = counted_flights(spark, folder, ["airport", "outcome", "arr_delay"])
+
+    def add(flights: DataFrame, mark: Mark) -> None:
+        base = table.snapshot()
+        with Scratch(spark) as scratch:
+            fragments = Lookup.of(_fragments(flights), scratch)
+            touched = _days_within_reach(table, base, fragments)
+            stored = table.read_folders(base.folders_in(touched))
+            merged = _joined_up(stored.unionByName(fragments.rows))
+            table.commit(Change(base, table.stage(merged), replaced=touched, marks=mark))
 
     is_disrupted = F.isnotnull("airport") & (is_late() | has_outcome("cancelled"))
-    disrupted = timely_flights(arrivals, "airport", "outcome", "arr_delay", where=is_disrupted)
-    return disrupted.writeStream.foreachBatch(add_batch)
+    return each_flight_once(arrivals, is_disrupted & ~is_overdue(), counted, table, add)
 
 
 def read_episodes(spark: SparkSession, folder: str, min_flights: int = 3) -> DataFrame:
@@ -61,7 +59,27 @@ def read_episodes(spark: SparkSession, folder: str, min_flights: int = 3) -> Dat
 
 
 def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, EPISODES, partition_by="last_date")
+    return VersionedTable(spark, f"{folder}/episodes", EPISODES, partition_by="last_date")
+
+
+def _days_within_reach(table: VersionedTable, base: Snapshot, fragments: Lookup) -> frozenset[str]:
+    """The partitions with an episode that one of the fragments extends."""
+    if not base.folders:
+        return frozenset()
+    reaches = fragments.select(
+        F.col("airport").alias("reached"),
+        shifted("first_at", -MAX_PAUSE).alias("since"),
+        shifted("last_at", MAX_PAUSE).alias("until"),
+    )
+    first_day = partition_name(reaches.rows.agg(utc_date(F.min("since"))).first()[0])
+    days = {day for day in base.partitions if day >= first_day}
+    later = table.read_folders(base.folders_in(days))
+    overlaps = [
+        F.col("airport") == F.col("reached"),
+        F.col("last_at") >= F.col("since"),
+        F.col("first_at") <= F.col("until"),
+    ]
+    return table.partitions_in(later.join(reaches.hinted(), overlaps, "semi"))
 
 
 def _fragments(flights: DataFrame) -> DataFrame:

@@ -1,36 +1,63 @@
-"""The live feed as event-time monitors need it: timely reports, each once, with bounded state."""
+"""Handing each flight of the live feed to a job once, however late or often it is reported.
 
-from pyspark.sql import Column, DataFrame
+There is no watermark, because one report with a wrong clock would push it past all flights still to
+come. The flights counted so far are stored by day instead. A copy has its original's times, so a
+batch reads only the files that were reported within its own span.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from onblock.functions.periods import utc_date
+from onblock.operators.merges import unseen
+from onblock.schema import ARRIVALS, BIGINT, DATE, schema_of
+from onblock.sources.versioned import Change, Snapshot, VersionedTable
+from onblock.streaming.sinks import Mark, batch_mark, has_mark, keep_compact
+
+# ``reported_at`` as a number, for which Parquet keeps statistics under any session settings.
+REPORT_TIME = "reported_micros"
 
-from onblock.functions.flights import OVERDUE_AFTER_HOURS, is_overdue
-from onblock.operators.copies import thin_out_copies
 
-# How far a report may arrive behind a later-sent one and still be counted.
-DISORDER_HOURS = 6
+def with_report_time(arrivals: DataFrame) -> DataFrame:
+    """Add the column `REPORT_TIME`."""
+    return arrivals.withColumn(REPORT_TIME, F.unix_micros("reported_at"))
 
 
-def timely_flights(arrivals: DataFrame, *columns: str, where: Column) -> DataFrame:
-    """Flights reported within 24 hours of schedule, each once, watermarked on ``scheduled_at``.
+def counted_flights(spark: SparkSession, folder: str, columns: Sequence[str]) -> VersionedTable:
+    """The flights that the job in ``folder`` has counted, with the ``columns`` that it needs."""
+    own = StructType([ARRIVALS[name] for name in ("flight_id", "scheduled_at", *columns)])
+    schema = schema_of(own, **{REPORT_TIME: BIGINT}, flight_date=DATE)
+    return VersionedTable(spark, f"{folder}/counted", schema, partition_by="flight_date")
 
-    The result has ``flight_id``, ``scheduled_at`` and ``columns``, for the flights that meet
-    ``where``. The feed must arrive in order of ``reported_at``, give or take `DISORDER_HOURS`.
 
-    A cancellation can be reported days ahead, and alone its schedule would push the watermark past
-    flights that are still to come. So a second branch, which passes on no rows, tracks the time of
-    reporting. Spark takes the lower of two watermarks, and no timely report can be older than that.
+def each_flight_once(
+    arrivals: DataFrame,
+    where: Column,
+    counted: VersionedTable,
+    target: VersionedTable,
+    add: Callable[[DataFrame, Mark], object],
+) -> DataStreamWriter:
+    """Have ``add`` commit the new scheduled flights that meet ``where`` to ``target``, with a mark.
+
+    That comes before they are noted as ``counted``: a batch repeated in between finds the same new
+    flights and its own mark.
     """
-    delay = f"{OVERDUE_AFTER_HOURS + DISORDER_HOURS} hours"
-    flights = (
-        arrivals.where(~is_overdue() & where)
-        .select("flight_id", "scheduled_at", *columns)
-        .transform(thin_out_copies, "flight_id")
-        .withWatermark("scheduled_at", delay)
-    )
-    clock = (
-        arrivals.select(F.col("reported_at").alias("scheduled_at"))
-        .withWatermark("scheduled_at", delay)
-        .where(F.isnull("scheduled_at"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        mark = batch_mark(batch, batch_id)
+        if staged := counted.stage(unseen(counted, batch, "flight_id", [REPORT_TIME])):
+            if not has_mark(target.snapshot(), mark):
+                add(counted.read_folders(staged), mark)
+            counted.commit(Change(Snapshot(), staged))
+            keep_compact(counted)
+
+    return (
+        with_report_time(arrivals.where(F.isnotnull("scheduled_at") & where))
+        .withColumn("flight_date", utc_date("scheduled_at"))
+        .select(*counted.schema.names)
+        .writeStream.foreachBatch(add_batch)
     )
-    both = flights.unionByName(clock, allowMissingColumns=True)
-    return both.dropDuplicates(["flight_id", "scheduled_at"])

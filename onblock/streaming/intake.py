@@ -1,7 +1,8 @@
 """The front door of the live feed: each flight once, checked, and routed by its status.
 
 A copy can come at any time, so no watermark could ever forget a flight. The stored reports serve
-as the memory instead: a copy has its original's report date, and only those days' ids are read.
+as the memory instead: a copy has its original's report time, so a batch reads only the ids that
+were reported within its own span, and shuffles none of them.
 """
 
 from functools import partial
@@ -19,6 +20,7 @@ from onblock.operators.merges import append_unseen
 from onblock.schema import ARRIVALS, BIGINT, DATE, STRING, schema_of
 from onblock.session import run_together
 from onblock.sources.versioned import VersionedTable
+from onblock.streaming.feed import REPORT_TIME, with_report_time
 from onblock.streaming.sinks import each_batch, keep_compact
 
 CHECKED_REPORTS = schema_of(
@@ -47,24 +49,25 @@ def take_in(arrivals: DataFrame, folder: str) -> DataStreamWriter:
 
     def store(batch: DataFrame, route: str) -> None:
         table = _table(spark, folder, route)
-        append_unseen(table, batch.where(routes[route]), "flight_id")
+        append_unseen(table, batch.where(routes[route]), "flight_id", [REPORT_TIME])
         keep_compact(table)
 
     def store_both(batch: DataFrame) -> None:
         run_together(spark, [partial(store, batch, route) for route in routes])
 
-    return each_batch(check_reports(arrivals), store_both)
+    return each_batch(with_report_time(check_reports(arrivals)), store_both)
 
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The whole reports that passed the checks."""
-    return _table(spark, folder, "accepted").read()
+    return _table(spark, folder, "accepted").read().drop(REPORT_TIME)
 
 
 def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     """The whole reports that are invalid or overdue."""
-    return _table(spark, folder, "set_aside").read()
+    return _table(spark, folder, "set_aside").read().drop(REPORT_TIME)
 
 
 def _table(spark: SparkSession, folder: str, route: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/{route}", CHECKED_REPORTS, partition_by="report_date")
+    schema = schema_of(CHECKED_REPORTS, **{REPORT_TIME: BIGINT})
+    return VersionedTable(spark, f"{folder}/{route}", schema, partition_by="report_date")

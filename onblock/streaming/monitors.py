@@ -1,10 +1,10 @@
 """Windowed monitors of the live feed: by airport and hour, by airline, and against the norm.
 
-Windows run in update mode, so a figure is stored as soon as its first flight is in and corrected as
-more arrive. Their tables are partitioned by day, and a batch rewrites only the days it changes.
+A figure is stored as soon as its first flight is in and corrected as more arrive, in any order.
+Flights count if they were reported within 24 hours of schedule.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +12,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from onblock.analytics.cells import cells
-from onblock.functions.flights import has_outcome, is_late, late_minutes
+from onblock.functions.flights import has_outcome, is_late, is_overdue, late_minutes
 from onblock.functions.kpis import HIGH_DELAY, severity
 from onblock.functions.numbers import percent, ratio
 from onblock.functions.periods import utc_date
 from onblock.operators.joins import as_lookup
 from onblock.operators.merges import upsert
 from onblock.schema import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema_of
-from onblock.sources.scratch import cached
+from onblock.sources.scratch import Scratch
 from onblock.sources.versioned import VersionedTable
-from onblock.streaming.feed import timely_flights
-from onblock.streaming.sinks import each_update
+from onblock.streaming.feed import counted_flights, each_flight_once
+from onblock.streaming.sinks import Mark
+from onblock.streaming.tallies import Tally
+
+_SUMS = ("flights", "late_flights", "cancelled_flights", "delay_mins")
+_WINDOW = {"flight_date": DATE, "window_start": TIMESTAMP, **dict.fromkeys(_SUMS, BIGINT)}
 
 AIRPORT_HOURS = schema_of(
-    airport=STRING,
-    window_start=TIMESTAMP,
-    flights=BIGINT,
-    late_flights=BIGINT,
-    cancelled_flights=BIGINT,
-    delay_mins=BIGINT,
-    avg_delay_per_flight=DOUBLE,
-    on_time_pct=DOUBLE,
-    flight_date=DATE,
+    airport=STRING, **_WINDOW, avg_delay_per_flight=DOUBLE, on_time_pct=DOUBLE
 )
+AIRPORT_DAYS = schema_of(
+    airport=STRING, **_WINDOW, live_delay=DOUBLE, baseline_delay=DOUBLE, delay_ratio=DOUBLE
+)
+AIRLINE_WINDOWS = schema_of(carrier=STRING, **_WINDOW)
 AIRLINE_ALERTS = schema_of(
     carrier=STRING,
     window_start=TIMESTAMP,
@@ -44,27 +44,22 @@ AIRLINE_ALERTS = schema_of(
     delay_category=STRING,
     flight_date=DATE,
 )
-AIRPORT_DAYS = schema_of(
-    airport=STRING,
-    flight_date=DATE,
-    flights=BIGINT,
-    live_delay=DOUBLE,
-    baseline_delay=DOUBLE,
-    delay_ratio=DOUBLE,
-)
 
 
 def monitor_airport_hours(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Keep delay, punctuality and cancellations of every airport and UTC hour."""
-    table = _by_day(arrivals.sparkSession, folder, AIRPORT_HOURS)
+    hours = _windows(arrivals.sparkSession, folder, AIRPORT_HOURS)
     on_time_pct = percent(F.col("flights") - F.col("late_flights"), "flights")
-    hours = _window_figures(arrivals, "airport", "1 hour").withColumn("on_time_pct", on_time_pct)
-    return each_update(hours, partial(upsert, table, keys=["airport", "window_start"]))
+
+    def store(changed: DataFrame, mark: Mark) -> None:
+        hours.upsert(changed.withColumn("on_time_pct", on_time_pct), mark)
+
+    return _monitor(arrivals, folder, hours, store, "1 hour")
 
 
 def read_airport_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The figures of `monitor_airport_hours`, including hours that are still under way."""
-    return _by_day(spark, folder, AIRPORT_HOURS).read().drop("flight_date")
+    return _windows(spark, folder, AIRPORT_HOURS).read().drop("flight_date")
 
 
 def alert_on_airlines(arrivals: DataFrame, folder: str, min_flights: int = 3) -> DataStreamWriter:
@@ -72,17 +67,22 @@ def alert_on_airlines(arrivals: DataFrame, folder: str, min_flights: int = 3) ->
 
     An alert is raised at once, and withdrawn if later reports bring the window below the band.
     """
-    table = _by_day(arrivals.sparkSession, folder, AIRLINE_ALERTS)
-    delay = F.col("avg_delay_per_flight")
-    windows = _window_figures(arrivals, "carrier", "3 hours", slide="1 hour")
+    spark, delay = arrivals.sparkSession, F.col("avg_delay_per_flight")
+    windows = _windows(spark, folder, AIRLINE_WINDOWS)
     is_alert = (F.col("flights") >= min_flights) & (delay >= HIGH_DELAY)
-    store = partial(upsert, table, keys=["carrier", "window_start"], keep=is_alert)
-    return each_update(windows.withColumn("delay_category", severity(delay)), store)
+
+    def store(changed: DataFrame, mark: Mark) -> None:
+        with Scratch(spark) as scratch:
+            banded = scratch.store(changed.withColumn("delay_category", severity(delay)))
+            upsert(_alerts(spark, folder), banded, ["carrier", "window_start"], keep=is_alert)
+            windows.upsert(banded, mark)
+
+    return _monitor(arrivals, folder, windows, store, "3 hours", slide="1 hour")
 
 
 def read_airline_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of `alert_on_airlines` that stand."""
-    return _by_day(spark, folder, AIRLINE_ALERTS).read().drop("flight_date")
+    return _alerts(spark, folder).read().drop("flight_date")
 
 
 def compare_with_baseline(arrivals: DataFrame, folder: str, silver: DataFrame) -> DataStreamWriter:
@@ -90,47 +90,59 @@ def compare_with_baseline(arrivals: DataFrame, folder: str, silver: DataFrame) -
 
     The baseline is computed once, when the job is set up, and not for every batch.
     """
-    table = _by_day(arrivals.sparkSession, folder, AIRPORT_DAYS)
+    days = _windows(arrivals.sparkSession, folder, AIRPORT_DAYS)
     norm = F.col("delay").alias("baseline_delay")
     baseline = as_lookup(cells(silver, ["airport", "month"]).select("airport", "month", norm))
 
-    def store(changed_days: DataFrame) -> None:
+    def store(changed: DataFrame, mark: Mark) -> None:
         compared = (
-            changed_days.withColumn("month", F.month("flight_date"))
+            changed.withColumn("month", F.month("flight_date"))
             .withColumnRenamed("avg_delay_per_flight", "live_delay")
             .join(baseline, ["airport", "month"], "left")
             .withColumn("delay_ratio", ratio("live_delay", "baseline_delay"))
         )
-        with cached(compared):
-            upsert(table, compared, ["airport", "flight_date"])
+        days.upsert(compared, mark)
 
-    return each_update(_window_figures(arrivals, "airport", "1 day"), store)
+    return _monitor(arrivals, folder, days, store, "1 day")
 
 
 def read_airport_days(spark: SparkSession, folder: str) -> DataFrame:
     """The comparisons of `compare_with_baseline`, including days that are still under way."""
-    return _by_day(spark, folder, AIRPORT_DAYS).read()
-
-
-def _by_day(spark: SparkSession, folder: str, schema: StructType) -> VersionedTable:
-    return VersionedTable(spark, folder, schema, partition_by="flight_date")
-
-
-def _window_figures(
-    arrivals: DataFrame, key: str, length: str, slide: str | None = None
-) -> DataFrame:
-    """Flights and delay per ``key`` and window. Tasks add up first, so a hub is no hot spot."""
-    return (
-        timely_flights(arrivals, key, "outcome", "arr_delay", where=F.isnotnull(key))
-        .groupBy(key, F.window("scheduled_at", length, slide))
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if(is_late()).alias("late_flights"),
-            F.count_if(has_outcome("cancelled")).alias("cancelled_flights"),
-            F.sum(late_minutes()).alias("delay_mins"),
+    return _windows(spark, folder, AIRPORT_DAYS).read().drop("window_start", *_SUMS[1:])
+
+
+def _alerts(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/alerts", AIRLINE_ALERTS, partition_by="flight_date")
+
+
+def _windows(spark: SparkSession, folder: str, schema: StructType) -> Tally:
+    """Sums per window and value of the schema's first column."""
+    table = VersionedTable(spark, f"{folder}/windows", schema, partition_by="flight_date")
+    return Tally(table, [schema.names[0], "flight_date", "window_start"], _SUMS)
+
+
+def _monitor(
+    arrivals: DataFrame,
+    folder: str,
+    windows: Tally,
+    store: Callable[[DataFrame, Mark], None],
+    length: str,
+    slide: str | None = None,
+) -> DataStreamWriter:
+    """Hand ``store`` the windows that a batch changes. Tasks add up first, so no hub is hot."""
+    key = windows.keys[0]
+    counted = counted_flights(arrivals.sparkSession, folder, [key, "outcome", "arr_delay"])
+
+    def add(flights: DataFrame, mark: Mark) -> None:
+        amounts = flights.select(
+            key,
+            F.window("scheduled_at", length, slide)["start"].alias("window_start"),
+            F.lit(1).alias("flights"),
+            is_late().cast("int").alias("late_flights"),
+            has_outcome("cancelled").cast("int").alias("cancelled_flights"),
+            late_minutes().alias("delay_mins"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("flight_date", utc_date("window_start"))
-        .withColumn("avg_delay_per_flight", ratio("delay_mins", "flights"))
-        .drop("window")
-    )
+        changed = windows.plus(amounts.withColumn("flight_date", utc_date("window_start")))
+        store(changed.withColumn("avg_delay_per_flight", ratio("delay_mins", "flights")), mark)
+
+    return each_flight_once(arrivals, F.isnotnull(key) & ~is_overdue(), counted, windows.table, add)

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.columns import all_present, row_sum, summed
+from onblock.functions.columns import all_present, row_sum
 from onblock.functions.flights import has_outcome, is_late, late_minutes
 from onblock.functions.numbers import ratio, zero_if_null
 from onblock.functions.periods import period, utc_date
-from onblock.operators.merges import merge_into, unseen
+from onblock.operators.joins import broadcast_if_small
 from onblock.schema import (
     AIRLINE,
     AIRPORT,
     BIGINT,
     CAUSE_COUNTS,
     CAUSE_MINUTES,
-    DATE,
     MEASURES,
     RECORD_KEY,
     SERVICE,
     SOURCE,
     schema_of,
 )
-from onblock.sources.scratch import cached
 from onblock.sources.versioned import VersionedTable
-from onblock.streaming.sinks import batch_mark, has_mark, keep_compact
+from onblock.streaming.feed import counted_flights, each_flight_once
+from onblock.streaming.sinks import Mark
+from onblock.streaming.tallies import Tally
 
 
 def monthly_measures(flights: DataFrame) -> DataFrame:
@@ -59,38 +59,20 @@ def maintain_monthly_records(
 ) -> DataStreamWriter:
     """Add each flight to its month's record once, however late or often it is reported.
 
-    Only the months that a batch touches are rewritten. The sums are committed before the flights
-    are noted as counted: a batch repeated in between finds the same new flights and its own mark.
+    Only the records that a batch changes are added up, named and written.
     """
     spark = arrivals.sparkSession
     records = _records(spark, folder)
-    flight_ids = schema_of(flight_id=BIGINT, report_date=DATE)
-    counted = VersionedTable(spark, f"{folder}/counted", flight_ids, partition_by="report_date")
+    counted = counted_flights(spark, folder, [*SERVICE, "outcome", "arr_delay", *CAUSE_MINUTES])
+    airlines = broadcast_if_small(carriers.select(*AIRLINE))
+    places = broadcast_if_small(airports.select(*AIRPORT))
 
-    def added_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        return (
-            stored.select(*additions.columns)
-            .unionByName(additions)
-            .groupBy(*RECORD_KEY, "period")
-            .agg(*summed(MEASURES))
-            .join(carriers.select(*AIRLINE), "carrier", "left")
-            .join(airports.select(*AIRPORT), "airport", "left")
-        )
+    def add(flights: DataFrame, mark: Mark) -> None:
+        changed = records.plus(monthly_measures(flights))
+        named = changed.join(airlines, "carrier", "left").join(places, "airport", "left")
+        records.upsert(named, mark)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = batch_mark(batch, batch_id)
-        with cached(unseen(counted, batch, "flight_id")) as flights:
-            if not has_mark(records.snapshot(), mark):
-                merge_into(records, monthly_measures(flights), added_up, mark)
-            counted.append(flights)
-        keep_compact(counted)
-
-    needed = ["flight_id", *SERVICE, "scheduled_at", "outcome", "arr_delay", *CAUSE_MINUTES]
-    return (
-        arrivals.where(all_present(*SERVICE, "scheduled_at"))
-        .select(*needed, utc_date("reported_at").alias("report_date"))
-        .writeStream.foreachBatch(add_batch)
-    )
+    return each_flight_once(arrivals, all_present(*SERVICE), counted, records.table, add)
 
 
 def read_monthly_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +80,7 @@ def read_monthly_records(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark, folder).read().drop("period")
 
 
-def _records(spark: SparkSession, folder: str) -> VersionedTable:
+def _records(spark: SparkSession, folder: str) -> Tally:
     schema = schema_of(SOURCE, period=BIGINT)
-    return VersionedTable(spark, f"{folder}/records", schema, partition_by="period")
+    table = VersionedTable(spark, f"{folder}/records", schema, partition_by="period")
+    return Tally(table, [*RECORD_KEY, "period"], MEASURES)

@@ -1,6 +1,5 @@
 """Reading a landing folder as a stream, and starting a job with suitable settings."""
 
-import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,8 +10,6 @@ from pyspark.sql.types import StructType
 from onblock.session import is_single_machine
 from onblock.sources import files
 
-log = logging.getLogger(__name__)
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 STREAM_SETTINGS = {
@@ -21,8 +18,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for the watermark to emit a result, so a batch without input has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # On a mounted disk, Hadoop keeps checksums itself, and the default manager starts several
@@ -63,13 +58,6 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Str
         query.awaitTermination()
     finally:
         query.stop()
-    too_late = sum(
-        state.numRowsDroppedByWatermark
-        for batch in query.recentProgress
-        for state in batch.stateOperators
-    )
-    if too_late:
-        log.warning("%d rows arrived behind the watermark and were not counted", too_late)
     return query
 
 

@@ -5,14 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.maintenance.compaction import compact
+from onblock.maintenance.compaction import Fold, compact
 from onblock.sources import files
 from onblock.sources.parquet import is_streamed
-from onblock.sources.scratch import cached
 from onblock.sources.versioned import Snapshot, VersionedTable
 
 # A partition that a stream appends to is compacted when it has this many writes.
-WRITES_PER_COMPACTION = 50
+WRITES_PER_COMPACTION = 30
+
+Mark = dict[str, int]
 
 
 def append_to_parquet(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -31,22 +32,12 @@ def each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
 
 
-def each_update(aggregation: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """`each_batch` for changed groups, cached so that Spark loads and saves its state just once."""
-
-    def write_cached(changed: DataFrame) -> None:
-        with cached(changed):
-            write(changed)
-
-    return each_batch(aggregation, write_cached, mode="update")
-
-
-def keep_compact(table: VersionedTable) -> None:
+def keep_compact(table: VersionedTable, fold: Fold | None = None) -> None:
     """Pack the small files of many appended batches; for most batches there is nothing to do."""
-    compact(table, min_writes=WRITES_PER_COMPACTION)
+    compact(table, min_writes=WRITES_PER_COMPACTION, fold=fold)
 
 
-def batch_mark(batch: DataFrame, batch_id: int) -> dict[str, int]:
+def batch_mark(batch: DataFrame, batch_id: int) -> Mark:
     """The mark to commit together with a write that must not be repeated, such as adding to sums.
 
     It names the stream, so one with a fresh checkpoint is not mistaken for an old one's rerun.
@@ -55,6 +46,6 @@ def batch_mark(batch: DataFrame, batch_id: int) -> dict[str, int]:
     return {f"last_batch_of_{stream_id}": batch_id}
 
 
-def has_mark(snapshot: Snapshot, mark: dict[str, int]) -> bool:
+def has_mark(snapshot: Snapshot, mark: Mark) -> bool:
     """Whether a table version already holds the batch with this `batch_mark`."""
     return all(snapshot.marks.get(stream, -1) >= batch_id for stream, batch_id in mark.items())

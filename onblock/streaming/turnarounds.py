@@ -1,18 +1,21 @@
 """Pairing each late flight with the aircraft's next one, whichever of the two is reported first."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onblock.functions.flights import has_outcome, is_late
+from onblock.functions.flights import has_outcome, is_late, is_overdue
+from onblock.functions.periods import HOUR, micros_between, shifted, utc_date
+from onblock.operators.joins import Lookup, broadcast_if_small, join_evenly
 from onblock.schema import BIGINT, INT, STRING, schema_of
-from onblock.sources.parquet import read_table
-from onblock.streaming.feed import timely_flights
-from onblock.streaming.sinks import append_to_parquet
+from onblock.sources.scratch import Scratch
+from onblock.sources.versioned import VersionedTable
+from onblock.streaming.feed import counted_flights, each_flight_once
+from onblock.streaming.sinks import Mark, keep_compact
+
+MAX_TURNAROUND = 12 * HOUR
 
-MAX_TURNAROUND = timedelta(hours=12)
+_COLUMNS = ("inbound_flight_id", "carrier", "outcome", "arr_delay")
 
 DELAY_PAIRS = schema_of(
     flight_id=BIGINT,
@@ -25,40 +28,60 @@ DELAY_PAIRS = schema_of(
 )
 
 
-def delay_pairs(arrivals: DataFrame, lanes: int = 4) -> DataFrame:
-    """Each flight whose inbound flight was late, with the minutes it made up, as a stream.
+def store_delay_pairs(arrivals: DataFrame, folder: str) -> DataStreamWriter:
+    """Store each flight whose inbound flight was late, with the minutes that it made up.
 
-    The time range lets the watermark clear both sides of the join. Flights are dealt into ``lanes``
-    and each late flight is offered in all of them, so that an inbound id which very many flights
-    name is shared among that many tasks. Keep ``lanes`` the same for the life of a checkpoint.
+    A pair is made once, in the batch that brings the later of its two reports. Any share of the
+    flights may name one inbound flight: the late flights are broadcast, or else that id is salted.
     """
-    columns = ["inbound_flight_id", "carrier", "outcome", "arr_delay"]
-    onward = timely_flights(arrivals, *columns, where=F.isnotnull("inbound_flight_id"))
-    inbound = timely_flights(arrivals, "arr_delay", where=is_late()).select(
-        F.col("flight_id").alias("late_flight_id"),
+    spark = arrivals.sparkSession
+    pairs, counted = _pairs_table(spark, folder), counted_flights(spark, folder, _COLUMNS)
+
+    def add(flights: DataFrame, mark: Mark) -> None:
+        with Scratch(spark) as scratch:
+            pairs.append(_new_pairs(flights, counted, scratch), mark)
+        keep_compact(pairs)
+
+    can_pair = ~is_overdue() & (F.isnotnull("inbound_flight_id") | is_late())
+    return each_flight_once(arrivals, can_pair, counted, pairs, add)
+
+
+def read_delay_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs stored so far."""
+    return _pairs_table(spark, folder).read()
+
+
+def _pairs_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/pairs", DELAY_PAIRS)
+
+
+def _new_pairs(flights: DataFrame, counted: VersionedTable, scratch: Scratch) -> DataFrame:
+    """The pairs that new ``flights`` make among themselves and with those of the days around."""
+    ends = (utc_date(shifted("scheduled_at", way * MAX_TURNAROUND)) for way in (-1, 1))
+    days = counted.partitions_in(flights.select(F.explode(F.array(*ends)).alias("flight_date")))
+    folders = counted.snapshot().folders_in(days)
+    earlier = counted.read_folders(folders)
+    with_new_inbound = _paired(flights.unionByName(earlier), _as_inbound(flights), scratch)
+    if not folders:
+        return with_new_inbound
+    named = broadcast_if_small(flights.select("inbound_flight_id").distinct())
+    awaited = _as_inbound(earlier).join(named, "inbound_flight_id", "semi")
+    return with_new_inbound.unionByName(_paired(flights, awaited, scratch))
+
+
+def _as_inbound(flights: DataFrame) -> DataFrame:
+    return flights.where(is_late()).select(
+        F.col("flight_id").alias("inbound_flight_id"),
         F.col("scheduled_at").alias("inbound_at"),
         F.col("arr_delay").alias("inbound_delay"),
-        F.explode(F.lit(list(range(lanes)))).alias("lane"),
     )
-    follows = [
-        F.col("inbound_flight_id") == F.col("late_flight_id"),
-        F.pmod(F.hash("flight_id"), lanes) == F.col("lane"),
-        F.col("scheduled_at") > F.col("inbound_at"),
-        F.col("scheduled_at") <= F.col("inbound_at") + MAX_TURNAROUND,
-    ]
+
+
+def _paired(onward: DataFrame, inbound: DataFrame, scratch: Scratch) -> DataFrame:
     made_up = F.col("inbound_delay").cast("bigint") - F.col("arr_delay")
     return (
-        onward.join(inbound, follows)
+        join_evenly(onward, Lookup.of(inbound, scratch), "inbound_flight_id")
+        .where(micros_between("inbound_at", "scheduled_at").between(1, MAX_TURNAROUND))
         .withColumn("recovered_mins", F.when(has_outcome("landed"), made_up))
         .select(*DELAY_PAIRS.names)
     )
-
-
-def store_delay_pairs(arrivals: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each of the `delay_pairs` to a Parquet table exactly once."""
-    return append_to_parquet(delay_pairs(arrivals), folder)
-
-
-def read_delay_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs stored so far."""
-    return read_table(spark, folder, DELAY_PAIRS)

@@ -1,6 +1,12 @@
 import pytest
 
-from onblock.operators.joins import LIMIT_SETTING, as_lookup, broadcast_if_small, join_null_safe
+from onblock.operators.joins import (
+    LIMIT_SETTING,
+    as_lookup,
+    broadcast_if_small,
+    join_null_safe,
+    join_salted,
+)
 from tests.helpers import plan_of, settings, tuples_of
 from tests.samples import table
 
@@ -49,3 +55,13 @@ def test_null_keys_match_each_other(spark):
     right = table(spark, "key string, b int", [(None, 3)])
 
     assert tuples_of(join_null_safe(left, right, ["key"], "left")) == [(None, 1, 3), ("", 2, None)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_and_null_keys_changes_no_row(spark, how):
+    rows = table(spark, "key int, n int", [([0, None, n][n % 3], n) for n in range(300)])
+    lookup = table(spark, "key int, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
+
+    salted = join_salted(rows, lookup, "key", how)
+
+    assert tuples_of(salted) == tuples_of(rows.join(lookup, "key", how))

@@ -1,20 +1,8 @@
-from pyspark.sql import functions as F
-
-from onblock.operators.copies import thin_out_copies
 from onblock.operators.latest import greatest_per_key
 from tests.helpers import tuples_of
 from tests.samples import table
 
 
-def test_thinning_keeps_every_key_but_only_one_copy_per_task(spark):
-    every_third_a_copy = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(900, numPartitions=4).select(every_third_a_copy.alias("id"))
-
-    kept = [key for (key,) in tuples_of(thin_out_copies(rows, "id"))]
-
-    assert kept == [0] * 4 + [key for key in range(900) if key % 3]
-
-
 def test_the_greatest_row_of_a_key_is_taken_whole(spark):
     versions = [("k", 1, "z", 9), ("k", 2, None, 8), ("k", 2, "a", None), ("k", 2, "a", None)]
     rows = table(spark, "key string, version int, name string, amount int", versions)

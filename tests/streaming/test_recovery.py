@@ -16,7 +16,7 @@ from onblock.streaming import (
     status_board,
     turnarounds,
 )
-from tests.helpers import tuples_of
+from tests.helpers import stopped_before_commit_to, tuples_of
 from tests.samples import at, flight, record, revision
 
 
@@ -91,6 +91,16 @@ def test_monthly_sums_count_a_flight_once(spark, feed_for, awkward):
     assert tuples_of(records, "month", "arr_flights", "nas_ct") == [(1, 2, 0.25), (2, 1, 0)]
 
 
+def test_a_crash_between_the_sums_and_the_counted_flights_doubles_nothing(spark, feed_for):
+    feed = feed_for(monitors.monitor_airport_hours)
+    with stopped_before_commit_to("counted"):
+        feed.deliver(flight(1))
+
+    feed.deliver(flight(1), flight(2))
+
+    assert tuples_of(monitors.read_airport_hours(spark, feed.target), "flights") == [(2,)]
+
+
 def test_an_alert_is_withdrawn_when_punctual_flights_report(spark, feed_for):
     feed = feed_for(monitors.alert_on_airlines)
     late = [flight(number) for number in range(3)]
