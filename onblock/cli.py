@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from onblock.catalog import STREAM_JOBS, named_queries
 from onblock.maintenance import compaction, gold_releases, silver_loads
+from onblock.maintenance.gated_loads import Gate, backfill_through_gate, load_through_gate
+from onblock.maintenance.landing import landing_to_gold
+from onblock.maintenance.revisions import revisable_archive, revise_lake
 from onblock.plans import audit, medallion
 from onblock.plans.bronze import read_bronze
 from onblock.plans.gold import MAJOR_AIRPORT_FLIGHTS, read_all_gold, read_gold
@@ -17,9 +20,12 @@ from onblock.plans.leaderboards import gold_previews, most_delayed_records
 from onblock.plans.medallion import Lake, RunOptions
 from onblock.plans.silver import ask, read_silver, rebalance_by_year, versioned_silver
 from onblock.quality.csv_checks import check_headers
+from onblock.quality.expectations import BOUNDS, suggest_checks
 from onblock.quality.quarantine import gate_loads
+from onblock.schema import REVISIONS
 from onblock.session import session_scope
 from onblock.sources.csv_exports import archive_exports
+from onblock.sources.parquet import read_table, stored_as
 from onblock.sources.releases import ReleaseSeries
 from onblock.sources.scratch import materialize
 from onblock.streaming import runner
@@ -74,10 +80,18 @@ def _parser() -> ArgumentParser:
     command("headers", _headers).add_argument("raw", help="folder of CSV files")
     lake_command("gate", _gate)
     lake_command("audit", _audit)
-    lake_command("load", _load)
+    lake_command("learn", _learn)
+    load = lake_command("load", _load)
+    load.add_argument("--gate", action="store_true", help="judge this and all later loads first")
+    load.add_argument("--bounds", help="also reject loads that break the bounds in this folder")
+    load.add_argument("--rebalance", action="store_true", help="pack late rows into fewer files")
     lake_command("backfill", _backfill).add_argument("years", type=int, nargs="+")
     lake_command("compact", _compact)
     lake_command("publish", _publish)
+    lake_command("sync", _sync).add_argument("--raw", help="landing folder (default: LAKE/raw)")
+    revise = lake_command("revise", _revise)
+    revise.add_argument("revisions", help="Parquet file or folder of corrections")
+    revise.add_argument("--archive", help="Bronze records for a new lake to start from")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -153,22 +167,51 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     _insist_on_ok(years, "status")
 
 
+def _learn(spark: SparkSession, options: Namespace) -> None:
+    """Learn from Bronze what a normal load looks like, and store the bounds in LAKE/bounds."""
+    suggested = suggest_checks(read_bronze(spark, Lake.under(options.lake).bronze))
+    _deliver(stored_as(suggested.where("recommended"), f"{options.lake}/bounds"))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Add to Silver what has been appended to Bronze since the last load."""
-    lake = Lake.under(options.lake)
-    silver = versioned_silver(spark, lake.silver)
-    snapshot = silver_loads.load_new_rows(silver, read_bronze(spark, lake.bronze))
+    bronze = read_bronze(spark, Lake.under(options.lake).bronze)
+    gate = Gate.under(spark, options.lake)
+    if options.gate or options.bounds or gate.is_in_use():
+        bounds = read_table(spark, options.bounds, BOUNDS) if options.bounds else None
+        snapshot = load_through_gate(gate, bronze, bounds=bounds, rebalance=options.rebalance)
+        _deliver(gate.verdicts.read().orderBy(F.desc("ingested_at")))
+    else:
+        snapshot = silver_loads.load_new_rows(gate.silver, bronze, options.rebalance)
     print(f"Silver is at version {snapshot.version}")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild some years of a loaded Silver; loads can go on meanwhile."""
-    lake = Lake.under(options.lake)
-    silver = versioned_silver(spark, lake.silver)
-    report = silver_loads.backfill(silver, read_bronze(spark, lake.bronze), options.years)
+    bronze = read_bronze(spark, Lake.under(options.lake).bronze)
+    gate = Gate.under(spark, options.lake)
+    if gate.is_in_use():
+        report = backfill_through_gate(gate, bronze, options.years)
+    else:
+        report = silver_loads.backfill(gate.silver, bronze, options.years)
     print(f"Silver is at version {report.snapshot.version}")
 
 
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Take new and redelivered exports through all layers into the next Gold release."""
+    report = landing_to_gold(spark, Lake.under(options.lake, options.raw).raw, options.lake)
+    print(f"{report.files_loaded} exports loaded; Gold is in {report.release.folder}")
+
+
+def _revise(spark: SparkSession, options: Namespace) -> None:
+    """Take corrections through all layers into the next Gold release."""
+    archive = revisable_archive(spark, Lake.under(options.lake).bronze)
+    if options.archive and not archive.own_snapshot().version:
+        archive.append(read_bronze(spark, options.archive))
+    release = revise_lake(read_table(spark, options.revisions, REVISIONS), options.lake)
+    print(f"Gold is in {release.folder}")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Pack the small files that loads have left in Silver."""
     for year in compaction.compact(versioned_silver(spark, Lake.under(options.lake).silver)):

@@ -11,7 +11,7 @@ from onblock.plans.duckdb_sql import (
     union_all,
     utc,
 )
-from onblock.quality.duckdb_sql import JUDGED_RECORDS
+from onblock.quality.duckdb_sql import JUDGED_RECORDS, LOAD_VERDICTS
 from onblock.schema import MEASURES, SOURCE_COLUMNS
 
 KEY = "carrier, airport, year, month"
@@ -42,6 +42,16 @@ SILVER_YEARS_BY_RUN = union_all(
     for run_no, (start, end) in enumerate(zip(("0001-01-01", *_RUN_ENDS), _RUN_ENDS), start=1)
 )
 
+LOAD_FATES_BY_RUN = f"""
+    SELECT run_no::INT AS run_no, ingested_at,
+           1 + (ingested_at >= {utc(_RUN_ENDS[0])})::INT + (ingested_at >= {utc(_RUN_ENDS[1])})::INT
+               AS judged_in_run,
+           accepted, row_count, published_rows,
+           CASE WHEN accepted THEN faulty_rows ELSE row_count END AS quarantined_rows
+    FROM ({LOAD_VERDICTS}), range(1, 5) AS runs(run_no)
+    WHERE judged_in_run <= run_no
+"""
+
 AIRPORT_RANKINGS_BY_RUN = union_all(
     f"SELECT {run_no} AS run_no, * FROM ({gold_before(end)['airport_rankings']})"
     for run_no, end in enumerate(_RUN_ENDS[:3], start=1)
@@ -59,16 +69,33 @@ LATEST_RECORDS = f"""
 _USABLE = f"""(
     SELECT DISTINCT * FROM delay_revisions WHERE change_type IN ('upsert', 'delete') AND {HAS_KEY}
 )"""
-WINNING_REVISIONS = f"""(
-    SELECT * FROM {_USABLE}
-    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY revised_at DESC, revision_id DESC) = 1
-)"""
 
-REVISED_ARCHIVE = f"""
-    SELECT {SOURCE_LIST}, revision_id FROM {WINNING_REVISIONS} WHERE change_type = 'upsert'
-    UNION ALL
-    SELECT {SOURCE_LIST}, NULL FROM monthly_delays ANTI JOIN {WINNING_REVISIONS} USING ({KEY})
-"""
+
+def _winners_before(day: str) -> str:
+    return f"""(
+        SELECT * FROM {_USABLE} WHERE revised_at < {utc(day)}
+        QUALIFY row_number() OVER (PARTITION BY {KEY}
+                                   ORDER BY revised_at DESC, revision_id DESC) = 1
+    )"""
+
+
+def _archive_revised_by(winners: str) -> str:
+    return f"""
+        SELECT {SOURCE_LIST}, revision_id FROM {winners} WHERE change_type = 'upsert'
+        UNION ALL
+        SELECT {SOURCE_LIST}, NULL FROM monthly_delays ANTI JOIN {winners} USING ({KEY})
+    """
+
+
+WINNING_REVISIONS = _winners_before(_END_OF_TIME)
+REVISED_ARCHIVE = _archive_revised_by(WINNING_REVISIONS)
+
+REVISED_GOLD_BY_RUN = union_all(
+    f"SELECT {run_no} AS run_no, * FROM ({gold_metrics_from(silver_from(f'({archive})'))})"
+    for run_no, archive in enumerate(
+        [_archive_revised_by(_winners_before("2024-10-01")), *[REVISED_ARCHIVE] * 2], start=1
+    )
+)
 
 
 def _yearly_figures(records: str) -> str:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from onblock.functions.periods import ingested_before, ingested_between, utc_date, utc_midnight
 from onblock.maintenance import compaction, duplicates, gold_releases, revisions, silver_loads
+from onblock.maintenance.gated_loads import Gate, load_report, load_through_gate
+from onblock.maintenance.propagation import propagate
 from onblock.operators.stacking import labelled, stacked
 from onblock.plans import audit, gold
+from onblock.plans.medallion import Lake
 from onblock.plans.silver import silver_of, versioned_silver
 from onblock.quality.rules import valid_records
 from onblock.schema import AIRLINE, DATE, INT, schema_of
@@ -50,6 +53,19 @@ def incremental_silver_load(
     return stacked(reports)
 
 
+def gated_incremental_load(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
+) -> DataFrame:
+    """Grow Silver through the quality gate run by run, and list every load's fate after each."""
+    bronze = tables.monthly_delays(spark, data_dir)
+    gate = Gate.under(spark, scratch_folder(spark, "lake"))
+    reports = []
+    for run_no, day in enumerate([*run_dates, None, None], start=1):
+        load_through_gate(gate, bronze.where(ingested_before(day)), run_no)
+        reports.append(labelled(load_report(gate), run_no=run_no))
+    return stacked(reports).drop("faulty_rows", "failed_checks")
+
+
 def incremental_gold_refresh(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
@@ -86,6 +102,23 @@ def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().drop("ingested_at")
 
 
+def revisions_to_gold(
+    spark: SparkSession, data_dir: str, second_log_from: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Carry two correction logs, and the first again, into Gold; give its figures after each."""
+    root = scratch_folder(spark, "lake")
+    archive = revisions.revisable_archive(spark, Lake.under(root).bronze)
+    archive.append(tables.monthly_delays(spark, data_dir))
+    propagate(archive, root)
+    issued = tables.delay_revisions(spark, data_dir)
+    is_early = F.col("revised_at") < utc_midnight(second_log_from)
+    reports = []
+    for run_no, is_received in enumerate([is_early, ~is_early, is_early], start=1):
+        release = revisions.revise_lake(issued.where(is_received), root)
+        reports.append(labelled(audit.gold_metrics(release.read_all()), run_no=run_no))
+    return stacked(reports)
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview how the pending corrections would change each year's records and average delay."""
     return revisions.yearly_impact(

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from onblock.functions.columns import all_present, is_true
 from onblock.functions.kpis import delay_per_flight, has_flights
 from onblock.functions.numbers import hundredths, mean_of_hundredths, sum_where
-from onblock.operators.joins import as_lookup
+from onblock.maintenance.propagation import following_silver, propagate
+from onblock.operators.joins import Lookup, as_lookup
 from onblock.operators.latest import greatest_per_key
-from onblock.operators.merges import append_unseen, upsert
+from onblock.operators.merges import append_unseen, stored_matches, upsert
 from onblock.operators.sequencing import in_sequence
+from onblock.operators.stacking import labelled
+from onblock.plans.medallion import Lake
 from onblock.plans.silver import fill_measures
 from onblock.schema import BIGINT, BRONZE, RECORD_KEY, REVISIONS, schema_of
 from onblock.session import run_together
-from onblock.sources.scratch import materialize
+from onblock.sources.releases import Release
+from onblock.sources.scratch import Scratch, materialize
 from onblock.sources.versioned import VersionedTable
 
 ARCHIVE = schema_of(BRONZE, revision_id=BIGINT)
@@ -61,7 +65,7 @@ def merge_revisions(
 
     Only years with revisions are rewritten, and all of them become visible at once, so a stopped
     merge can simply be run again. Winners prevail over whatever is stored: merge logs in the order
-    of their issue, or use `onblock.streaming.corrections` for revisions that arrive out of order.
+    of their issue, or use `revise_lake` for revisions that arrive out of order.
     """
     winners = winning_revisions(revisions).withColumnRenamed("revised_at", "ingested_at")
     jobs = [
@@ -71,6 +75,32 @@ def merge_revisions(
     run_together(archive.spark, jobs)
 
 
+def revise_lake(revisions: DataFrame, root: str) -> Release:
+    """Merge revisions into the `revisable_archive` that is a lake's Bronze, and on into Gold.
+
+    Logs may come in any order and more than once: the winners applied so far are stored, and only
+    a revision that beats those has any effect. They are noted after Bronze has changed, so a run
+    that stopped in between applies the same ones again.
+    """
+    spark = revisions.sparkSession
+    archive = revisable_archive(spark, Lake.under(root).bronze)
+    archive.own_snapshot()
+    following_silver(archive, root)
+    applied = VersionedTable(spark, f"{root}/applied_revisions", REVISIONS, partition_by="year")
+    with Scratch(spark) as scratch:
+        arriving = scratch.store(winning_revisions(revisions))
+        rivals = stored_matches(applied, arriving, RECORD_KEY)
+        # A revision that is delivered again loses the tie against its stored self.
+        contest = labelled(arriving, is_stored=False).unionByName(labelled(rivals, is_stored=True))
+        newer = Lookup.of(winning_revisions(contest).where(~F.col("is_stored")), scratch)
+        if newer.count:
+            records = newer.rows.withColumnRenamed("revised_at", "ingested_at")
+            upsert(archive, records, RECORD_KEY, keep=is_upsert())
+            applied.append(newer.rows)
+    set_aside_unusable(revisions, unusable_revisions(spark, f"{root}/unusable_revisions"))
+    return propagate(archive, root)
+
+
 def yearly_impact(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
     """What merging ``revisions`` would do to each year's records, flights and average delay."""
     figures = [*RECORD_KEY, "arr_flights", "arr_delay"]

@@ -128,7 +128,13 @@ def gold_tables(
 ) -> dict[str, DataFrame]:
     """All four tables by name. Silver is scanned once, here; the tables read the stored totals."""
     totals = total_columns(silver, [*KPI_TOTALS, *SHARE_TOTALS])
-    airlines, airports = airline_and_airport_totals(silver, totals)
+    return tables_from_totals(*airline_and_airport_totals(silver, totals), min_flights)
+
+
+def tables_from_totals(
+    airlines: DataFrame, airports: DataFrame, min_flights: float = MAJOR_AIRPORT_FLIGHTS
+) -> dict[str, DataFrame]:
+    """All four tables from stored totals: any number per airline and year, and one per airport."""
     return {
         "airline_performance": airline_performance(airlines),
         "delay_causes": delay_causes(airlines),

@@ -7,6 +7,8 @@ from tests.helpers import assert_same_rows, tuples_of
 STATEMENTS = {
     queries.incremental_silver_load: sql.SILVER_YEARS_BY_RUN,
     queries.incremental_gold_refresh: sql.AIRPORT_RANKINGS_BY_RUN,
+    queries.gated_incremental_load: sql.LOAD_FATES_BY_RUN,
+    queries.revisions_to_gold: sql.REVISED_GOLD_BY_RUN,
     queries.latest_record_dedup: sql.LATEST_RECORDS,
     queries.revision_upsert: sql.REVISED_ARCHIVE,
     queries.revision_impact: sql.REVISION_IMPACT,

@@ -2,10 +2,17 @@ from unittest.mock import patch
 
 import pytest
 
-from onblock.maintenance.revisions import merge_revisions, revisable_archive, unusable_revisions
+from onblock.maintenance.propagation import propagate
+from onblock.maintenance.revisions import (
+    merge_revisions,
+    revisable_archive,
+    revise_lake,
+    unusable_revisions,
+)
+from onblock.plans.silver import versioned_silver
 from onblock.schema import REVISIONS
 from onblock.sources.versioned import VersionedTable
-from tests.helpers import tuples_of
+from tests.helpers import stopped_before_commit_to, tuples_of
 from tests.samples import bronze, frame, record, revision
 
 LOG = [
@@ -21,7 +28,7 @@ MERGED = [(2019, None), (2020, 1), (2024, 5)]
 
 @pytest.fixture
 def archive(spark, folder):
-    table = revisable_archive(spark, f"{folder}/archive")
+    table = revisable_archive(spark, f"{folder}/bronze")
     table.append(bronze(spark, *(record(year=year) for year in (2019, 2020, 2020, 2021))))
     return table
 
@@ -51,3 +58,19 @@ def test_a_merge_stopped_midway_can_be_run_again(spark, archive, unusable):
     merge_revisions(archive, revisions, unusable)
 
     assert tuples_of(archive.read(), "year", "revision_id") == MERGED
+
+
+def test_revisions_reach_gold_after_stops_and_an_older_one_undoes_nothing(spark, archive, folder):
+    propagate(archive, folder)
+    silver = versioned_silver(spark, f"{folder}/silver")
+    before, revisions = silver.snapshot(), frame(spark, REVISIONS, LOG)
+    for table in ("applied_revisions", "silver"):
+        with stopped_before_commit_to(table):
+            revise_lake(revisions, folder)
+
+    release = revise_lake(revisions, folder)
+
+    flights = tuples_of(release.read("yearly_trends"), "year", "total_flights")
+    assert flights == [(2019, 100), (2020, 100), (2024, 100)]
+    assert silver.snapshot().changed_since(before) == {"2020", "2021", "2024"}
+    assert revise_lake(frame(spark, REVISIONS, LOG[1:3]), folder).number == release.number

@@ -24,6 +24,14 @@ def onblock(*arguments):
     main([str(argument) for argument in arguments])
 
 
+def assert_refused(lake, reason, command, *arguments):
+    """The command must fail before it writes anything."""
+    before = set(lake.rglob("*"))
+    with pytest.raises(ValueError, match=reason):
+        onblock(command, lake, *arguments)
+    assert set(lake.rglob("*")) == before
+
+
 def test_building_previewing_auditing_and_asking(spark, lake, capsys):
     onblock("run", lake, "--preview", "--min-flights", 1)
     assert "Norby, NB: Field" in capsys.readouterr().out
@@ -60,10 +68,64 @@ def test_streams_feed_one_another_but_share_no_folder_with_batch_jobs(spark, lak
     onblock("stream", "silver", lake / "bronze", lake / "silver")
     assert read_silver(spark, str(lake / "silver")).count() == 2
 
-    with pytest.raises(ValueError, match="maintained by a stream"):
-        onblock("run", lake)
+    assert_refused(lake, "maintained by a stream", "run")
+    assert_refused(lake, "would be hidden", "load")
+
+    onblock("run", lake / "other", "--raw", lake / "raw", "--bronze")
     with pytest.raises(ValueError, match="already holds files"):
-        onblock("stream", "bronze", lake / "raw", lake / "bronze")
+        onblock("stream", "bronze", lake / "raw", lake / "other" / "bronze")
+
+
+def test_a_rebuilt_silver_is_not_hidden_by_incremental_jobs(spark, lake):
+    onblock("run", lake, "--bronze")
+    assert_refused(lake, "nothing has been loaded", "backfill", 2019)
+    onblock("run", lake, "--silver")
+
+    for command in (["backfill", 2019], ["load"], ["load", "--gate"], ["sync"]):
+        assert_refused(lake, "would be hidden", *command)
+    assert read_silver(spark, str(lake / "silver")).count() == 2
+
+
+@pytest.mark.parametrize("is_streamed", [True, False])
+def test_bronze_is_not_restamped_under_a_loaded_silver(spark, lake, is_streamed):
+    streamed = ["stream", "bronze", lake / "raw", lake / "bronze"]
+    onblock(*streamed if is_streamed else ["run", lake, "--bronze"])
+    onblock("load", lake)
+
+    for command in (["run"], ["run", "--bronze"], ["gate"]):
+        assert_refused(lake, "by a stream|versioned table|grows with Bronze", *command)
+    onblock("load", lake)
+
+    assert read_silver(spark, str(lake / "silver")).count() == 2
+
+
+def test_a_gated_lake_stays_gated(spark, lake):
+    onblock("stream", "bronze", lake / "raw", lake / "bronze")
+    onblock("learn", lake)
+    onblock("load", lake, "--bounds", lake / "bounds")
+    land(lake, "faulty.csv", HEADER, csv_line(month=13), csv_line(month=2))
+    onblock("stream", "bronze", lake / "raw", lake / "bronze")
+
+    onblock("load", lake)
+    onblock("backfill", lake, 2020)
+
+    assert tuples_of(read_silver(spark, str(lake / "silver")), "month") == [(1,), (1,)]
+
+
+def test_a_synced_lake_takes_no_other_writer(lake, capsys):
+    onblock("sync", lake)
+
+    assert "1 exports loaded" in capsys.readouterr().out
+    assert_refused(lake, "another kind of job", "load")
+    assert_refused(lake, "versioned table", "run")
+
+
+def test_a_lake_is_revised_from_an_archive(spark, tmp_path, awkward):
+    archive = f"{awkward.folder}/monthly_delays.parquet"
+
+    onblock("revise", tmp_path, f"{awkward.folder}/delay_revisions.parquet", "--archive", archive)
+
+    assert read_silver(spark, str(tmp_path / "silver")).count() > 100
 
 
 def test_the_gate_quarantines_a_faulty_load(spark, lake):
@@ -73,11 +135,13 @@ def test_the_gate_quarantines_a_faulty_load(spark, lake):
     onblock("gate", lake)
 
     assert spark.read.parquet(str(lake / "quarantine")).count() == 3
+    assert_refused(lake, "would be hidden", "load")
 
 
 def test_a_drifted_header_fails_the_check(lake, capsys):
     onblock("headers", lake / "raw")
-    land(lake, "drifted.csv", HEADER.replace("year,month", "month,year"))
+    (lake / "raw" / "2024").mkdir()
+    land(lake, "2024/first.csv", HEADER.replace("year,month", "month,year"))
 
     with pytest.raises(SystemExit, match="1 not ok"):
         onblock("headers", lake / "raw")
