@@ -11,6 +11,8 @@ from onblock.functions.numbers import ratio
 from onblock.operators.joins import join_null_safe
 from onblock.operators.sketching import aggregate_in_tiers
 from onblock.schema import SERVICE
+from onblock.session import shuffle_partitions
+from onblock.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -21,6 +23,9 @@ DELAY_SKETCH_SIZE = 8192
 # HyperLogLog, the estimate does not depend on the order of the rows or their split into tasks.
 COVERAGE_SKETCH_BITS = 14
 
+# The copies of one record are numbered in runs, which different tasks can take.
+_COPIES_PER_RUN = 1_000_000
+
 _SKETCHED = {"airports": ("airport",), "services": SERVICE}
 
 
@@ -109,16 +114,32 @@ def frequent_late_routes(arrivals: DataFrame, min_share: float = 0.002) -> DataF
     )
 
 
-def repeatable_sample(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Draw each row of a Parquet table, or of a row-by-row view of one, with chance ``fraction``.
+def repeatable_sample(silver: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Draw each Silver row with chance ``fraction``.
 
-    The draw hashes the seed with the row's file name and position. So the same files give the same
-    sample on any cluster and after any retry, copies are drawn independently, and nothing is
-    shuffled.
+    The draw hashes the seed, the record's values and its number among its exact copies. So the same
+    records give the same sample, however they are ordered or filed and whenever they were
+    processed, and copies are drawn independently.
     """
-    place = stored.metadataColumn("_metadata")
-    signed_hash = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"])
-    return stored.where(signed_hash / 2.0**64 + 0.5 < fraction)
+    values = [name for name in silver.columns if name != "processed_at"]
+    # A hash skips nulls, so their places go in separately.
+    record = F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
+    distinct = materialize(
+        silver.groupBy(*values).agg(
+            F.max("processed_at").alias("processed_at"), F.count("*").alias("copies")
+        )
+    )
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))
+    runs = distinct.withColumn("first_copy", F.explode(firsts))
+    last = F.least(F.col("first_copy") + _COPIES_PER_RUN - 1, F.col("copies"))
+    is_hot = F.col("copies") > _COPIES_PER_RUN
+    return (
+        runs.where(~is_hot)
+        .unionByName(runs.where(is_hot).repartition(shuffle_partitions(silver.sparkSession)))
+        .withColumn("copy", F.explode(F.sequence("first_copy", last)))
+        .where(F.xxhash64(record, "copy") / 2.0**64 + 0.5 < fraction)
+        .select(*silver.columns)
+    )
 
 
 def yearly_delay_from_sample(silver: DataFrame, sample: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from onblock.analytics import estimates, queries
 from onblock.plans.duckdb_sql import SILVER_ROWS
 from onblock.plans.silver import silver_of
-from tests.helpers import rows_of, settings, tuples_of
+from onblock.sources import tables
+from tests.helpers import assert_same_rows, rows_of, settings, tuples_of
+from tests.samples import record, silver
 
 
 def test_percentiles_are_real_delays_close_to_their_exact_position(spark, dataset):
@@ -133,3 +135,23 @@ def test_a_sample_depends_on_its_seed_but_not_on_how_files_are_split(spark, samp
         in_many_tasks = drawn(1)
 
     assert in_many_tasks == drawn(1) != drawn(2)
+
+
+def test_the_same_records_in_other_files_give_the_same_sample(spark, awkward, folder):
+    def drawn(data_dir):
+        rows = estimates.repeatable_sample(silver_of(spark, data_dir), 0.3, seed=1)
+        return rows.drop("processed_at")
+
+    refiled = tables.monthly_delays(spark, awkward.folder).repartition(3)
+    refiled.write.parquet(f"{folder}/monthly_delays.parquet")
+
+    assert_same_rows(drawn(folder), drawn(awkward.folder))
+
+
+def test_exact_copies_are_drawn_independently(spark, monkeypatch):
+    copies = silver(spark, *[record()] * 1000)
+    drawn = estimates.repeatable_sample(copies, 0.5, seed=1).count()
+
+    monkeypatch.setattr(estimates, "_COPIES_PER_RUN", 300)
+
+    assert 430 < drawn == estimates.repeatable_sample(copies, 0.5, seed=1).count() < 570
