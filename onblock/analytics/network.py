@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from onblock.functions.kpis import dominant_cause
 from onblock.operators.chains import follow_to_roots
+from onblock.operators.joins import join_salted
 from onblock.operators.pagerank import weighted_pagerank
 from onblock.schema import CAUSE_MINUTES
 
@@ -24,7 +25,7 @@ def knock_on_roots(arrivals: DataFrame) -> DataFrame:
     delayed = arrivals.where(F.col("late_aircraft_delay") > 0).select(
         "flight_id", "late_aircraft_delay", F.col("inbound_flight_id").alias("root_flight_id")
     )
-    links = delayed.distinct().join(inbound.distinct(), "root_flight_id")
+    links = join_salted(delayed.distinct(), inbound.distinct(), "root_flight_id")
     about_root = ["root_airport", "root_cause"]
     traced = follow_to_roots(links, "flight_id", "root_flight_id", about_root)
     return traced.select(*delayed.columns, F.col("hops").cast("int"), *about_root)

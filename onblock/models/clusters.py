@@ -1,5 +1,6 @@
 """Types of airports, by the mix of causes behind their delay minutes."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from onblock.schema import CAUSE_MINUTES, CAUSES
 from onblock.session import run_together
 from onblock.sources.scratch import cached, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 # K-means can settle in a poor local optimum; the best of a few starts rarely does.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 200
@@ -44,4 +47,6 @@ def cluster_by_cause_mix(silver: DataFrame, clusters: int = 4) -> DataFrame:
         fits = [partial(learner(seed=seed).fit, training) for seed in SEEDS]
         models = run_together(silver.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means had not converged after %d iterations", MAX_ITERATIONS)
     return best.transform(points).select(*airports.columns, F.col("prediction").alias("cluster_id"))

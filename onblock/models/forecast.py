@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from onblock.analytics.cells import log_delay, monthly_cells
 from onblock.functions.columns import as_rows, summed
 from onblock.functions.numbers import zero_if_null
+from onblock.operators.joins import as_lookup
 from onblock.schema import RECORD_KEY, SERVICE
 from onblock.sources.scratch import materialize
 
@@ -44,14 +45,14 @@ def predict_months(wanted: DataFrame, history: DataFrame, year: int) -> DataFram
     volume = F.col("flights") / (F.col("flights") + HALF_WEIGHT_FLIGHTS)
     past = history.select(*RECORD_KEY, log_delay().alias("log"), (recency * volume).alias("weight"))
     network = materialize(past.groupBy("year", "month").agg(*_weighted_sums(F.col("log"))))
-    levels = network.select("year", "month", _mean().alias("level"))
+    levels = as_lookup(network.select("year", "month", _mean().alias("level")))
     departures = materialize(
         past.join(levels, ["year", "month"])
         .groupingSets([SERVICE, ["airport", "month"]], *SERVICE, "month")
         .agg(*_weighted_sums(F.col("log") - F.col("level")))
     )
     services = departures.where(F.isnull("month")).drop("month")
-    airlines = _effects(services, "carrier", explained=F.lit(0))
+    airlines = as_lookup(_effects(services, "carrier", explained=F.lit(0)))
     airports = _effects(services.join(airlines, "carrier"), "airport", F.col("carrier_effect"))
     seasons = departures.where(F.isnotnull("month")).select(
         "airport", "month", _shrunk(_mean_of("airport")).alias("season_effect")
@@ -61,7 +62,7 @@ def predict_months(wanted: DataFrame, history: DataFrame, year: int) -> DataFram
     own = zero_if_null(_shrunk(inherited))
     log = F.col("outlook") + inherited + own + zero_if_null("season_effect")
     return (
-        wanted.join(_network_outlook(network), "month")
+        wanted.join(as_lookup(_network_outlook(network)), "month")
         .join(airlines, "carrier", "left")
         .join(airports, "airport", "left")
         .join(seasons, ["airport", "month"], "left")

@@ -13,6 +13,7 @@ from onblock.functions.columns import aliased
 from onblock.functions.kpis import HIGH_DELAY
 from onblock.functions.numbers import zero_if_null
 from onblock.models.logistic import learn_and_score
+from onblock.operators.joins import as_lookup
 from onblock.schema import RECORD_KEY, SERVICE
 from onblock.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def monthly_examples(silver: DataFrame) -> DataFrame:
     return (
         months.withColumns(own_past)
         .join(_group_past(months, "airport"), ["airport", "month_no"])
-        .join(_group_past(months, "carrier"), ["carrier", "month_no"])
+        .join(as_lookup(_group_past(months, "carrier")), ["carrier", "month_no"])
         .select(*RECORD_KEY, "is_high", *aliased(_features()))
     )
 

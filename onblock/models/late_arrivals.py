@@ -11,7 +11,7 @@ from onblock.functions.flights import LATE_FROM_MINUTES, has_outcome, is_late
 from onblock.functions.numbers import zero_if_null
 from onblock.functions.periods import HOUR, MINUTE, hour_no, micros_between, utc_midnight
 from onblock.models.logistic import learn_and_score
-from onblock.operators.joins import as_lookup
+from onblock.operators.joins import as_lookup, join_salted
 from onblock.sources.scratch import materialize
 
 NOTICE_HOURS = 1
@@ -46,15 +46,13 @@ def flight_examples(arrivals: DataFrame) -> DataFrame:
     flights = materialize(arrivals.select(*schedule, *report).distinct())
     landings = flights.where(has_outcome("landed") & all_present("arr_delay", "scheduled_at"))
     inbound = flights.select(
-        F.col("flight_id").alias("inbound_id"),
+        F.col("flight_id").alias("inbound_flight_id"),
         F.struct("scheduled_at", "reported_at", "arr_delay").alias("inbound"),
     )
-    # A flight without an inbound one is matched with itself, which tells nothing, so that all those
-    # flights do not meet in the task for null.
-    follows = F.coalesce("inbound_flight_id", "flight_id") == F.col("inbound_id")
-    examples = landings.select(
+    outcomes = landings.select(
         *schedule, is_late().alias("is_late"), hour_no("scheduled_at").alias("due_hour")
-    ).join(inbound, follows, "left")
+    )
+    examples = join_salted(outcomes, inbound, "inbound_flight_id", "left")
     for group in LOOKBACK_HOURS:
         examples = examples.join(_conditions(landings, group), [group, "due_hour"], "left")
 

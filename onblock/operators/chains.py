@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onblock.functions.numbers import zero_if_null
 from onblock.operators.stacking import stacked
-from onblock.sources.scratch import materialize, materialize_and_measure
+from onblock.sources.scratch import Scratch, passes
 
 
 def follow_to_roots(
@@ -19,24 +19,27 @@ def follow_to_roots(
     ``hops`` counts the links followed. For a chain that runs into a loop, all of these are null.
 
     Every pass lets a node jump to where its ancestor has got, which doubles the distance covered,
-    so a chain of a million links takes twenty passes. Nodes that have arrived are not written
-    again. As long as some chain has an end, each pass settles a node; what is left then is loops.
+    so a chain of a million links takes twenty passes. Only the nodes that have arrived stay on
+    disk. As long as some chain has an end, each pass settles a node; what is left then is loops.
     """
     inherited = [parent, *about_parent]
     is_open = ~F.col("settled")
     at_start = {"hops": F.lit(1).cast("bigint"), "settled": F.lit(False)}
-    latest = materialize(links.withColumns(at_start))
-    finished: list[DataFrame] = []
-    while True:
-        jumped = _jump(latest.where(is_open), stacked([latest, *finished]), node, inherited)
-        finished.append(latest.where("settled"))
-        latest, progress = materialize_and_measure(
-            jumped, settled=F.count_if("settled"), open=F.count_if(is_open)
-        )
-        if not (progress["settled"] and progress["open"]):
-            break
+    outcome, finished = Scratch(links.sparkSession), []
+    with passes(links.sparkSession) as each_pass:
+        moving = next(each_pass).store(links.withColumns(at_start))
+        while True:
+            jumped = _jump(moving, stacked([moving, *finished]), node, inherited)
+            latest, progress = next(each_pass).store_and_measure(
+                jumped, settled=F.count_if("settled"), open=F.count_if(is_open)
+            )
+            if not (progress["settled"] and progress["open"]):
+                finished.append(outcome.store(latest))
+                break
+            finished.append(outcome.store(latest.where("settled")))
+            moving = latest.where(is_open)
     unless_in_loop = {name: F.when(F.col("settled"), F.col(name)) for name in (*inherited, "hops")}
-    return stacked([latest, *finished]).withColumns(unless_in_loop).drop("settled")
+    return stacked(finished).withColumns(unless_in_loop).drop("settled")
 
 
 def _jump(moving: DataFrame, everyone: DataFrame, node: str, inherited: Sequence[str]) -> DataFrame:

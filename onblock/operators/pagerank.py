@@ -1,13 +1,15 @@
 """Weighted PageRank."""
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.numbers import sum_where
 from onblock.operators.joins import bytes_in_memory, with_join_hint
-from onblock.sources.scratch import materialize, materialize_and_measure
+from onblock.sources.scratch import Scratch, materialize, passes
 
 # Steps planned as one query, within which the links are shuffled at most once.
 STEPS_PER_CHECKPOINT = 6
@@ -23,9 +25,19 @@ def weighted_pagerank(
     within the relative ``tolerance`` of the exact one. A node without outgoing links shares its
     score among all nodes. Only a few totals per checkpoint ever leave the executors.
     """
-    links = materialize(links)
+    with Scratch(links.sparkSession) as scratch, passes(links.sparkSession) as each_pass:
+        return materialize(_iterate(scratch.store(links), damping, tolerance, scratch, each_pass))
+
+
+def _iterate(
+    links: DataFrame,
+    damping: float,
+    tolerance: float,
+    scratch: Scratch,
+    each_pass: Iterator[Scratch],
+) -> DataFrame:
     nodes = _nodes(links)
-    nodes, totals = materialize_and_measure(
+    nodes, totals = scratch.store_and_measure(
         nodes,
         all=F.count("*"),
         passed_on=F.count_if(F.col("weight_out") > 0),
@@ -38,15 +50,15 @@ def weighted_pagerank(
 
     # Sorted by target, links add up within their task, and a hub's are spread over several.
     tasks = links.sparkSession.sparkContext.defaultParallelism
-    shares = materialize(_shares(links, nodes).repartitionByRange(tasks, "target", "source"))
+    shares = scratch.store(_shares(links, nodes).repartitionByRange(tasks, "target", "source"))
     small_enough = _largest_safe_change(node_count, damping, tolerance)
-    for _ in range(MAX_CHECKPOINTS):
+    for checkpoint in islice(each_pass, MAX_CHECKPOINTS):
         # What is not passed along links is spread evenly. Its amount only scales the solution, so
         # it need not be refreshed at every step.
         evenly = (totals["all"] - damping * totals["passed_on"]) / node_count
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = _step(shares, with_join_hint(scores, size), damping, evenly)
-        scores, totals = materialize_and_measure(
+        scores, totals = checkpoint.store_and_measure(
             scores,
             all=F.sum(score),
             passed_on=F.sum(F.when(F.col("has_links"), score)),

@@ -34,7 +34,10 @@ def test_lasting_shifts_are_found_but_not_seasons_spikes_spells_or_network_trend
     assert found == [("better", "better", 201810), ("worse", "worse", 201704)]
 
 
-def test_every_shift_has_a_year_of_evidence_on_both_sides(spark, dataset):
-    for shift in rows_of(detect_delay_regime_changes(spark, dataset.folder)):
+def test_every_shift_has_a_year_of_evidence_on_both_sides(spark, dataset, sample):
+    shifts = rows_of(detect_delay_regime_changes(spark, dataset.folder))
+
+    assert shifts or dataset is not sample
+    for shift in shifts:
         assert min(shift["months_before"], shift["months_after"]) >= 12
         assert (shift["shift_pct"] > 0) == (shift["direction"] == "worse")

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from onblock.sources import files
-from onblock.sources.scratch import scratch_folder, shared_folder, temporary_folder
+from onblock.sources.scratch import passes, scratch_folder, shared_folder, temporary_folder
 
 
 def cluster_session(settings):
@@ -39,3 +39,14 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark):
 
     assert not files.exists(spark, folder)
     assert files.exists(spark, neighbour)
+
+
+def test_a_loop_keeps_two_passes_on_disk_and_none_afterwards(spark):
+    def on_disk():
+        return [files.exists(spark, path) for path in paths]
+
+    with passes(spark) as each_pass:
+        paths = [next(each_pass).store(spark.range(1)).inputFiles()[0] for _ in range(3)]
+        assert on_disk() == [False, True, True]
+
+    assert not any(on_disk())
