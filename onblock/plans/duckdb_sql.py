@@ -149,7 +149,8 @@ def parsed_field(position: int | str, column: str) -> str:
     if column in (*AIRLINE, *AIRPORT):
         return f"{text} AS {column}"
     if column in MEASURES:
-        return f"try_cast({text} AS DOUBLE) AS {column}"
+        is_plain = f"regexp_full_match({text}, 'NaN|[-+.eE0-9]+')"
+        return f"CASE WHEN {is_plain} THEN try_cast({text} AS DOUBLE) END AS {column}"
     return f"try_cast(nullif(regexp_extract({text}, '^[+-]?[0-9]+$'), '') AS INT) AS {column}"
 
 
@@ -272,15 +273,19 @@ LAYER_COLUMNS = f"""
 """
 
 RECONCILED_YEARS = f"""
-    SELECT year, count(*) AS bronze_rows, count(*) FILTER (is_built) AS silver_rows,
+    SELECT year, count(*) AS bronze_rows, count(*) FILTER (in_silver) AS silver_rows,
            sum(arr_flights) AS bronze_flights,
-           coalesce(sum(arr_flights) FILTER (is_built), 0) AS silver_flights,
-           {round_half_up("silver_flights", 0)} AS gold_flights,
+           coalesce(sum(arr_flights) FILTER (in_silver), 0) AS silver_flights,
+           {round_half_up("coalesce(sum(arr_flights) FILTER (in_gold), 0)", 0)} AS gold_flights,
            sum(arr_delay) AS bronze_delay_mins,
-           coalesce(sum(arr_delay) FILTER (is_built), 0) AS silver_delay_mins,
-           {round_half_up("silver_delay_mins", 0)} AS gold_delay_mins,
-           CASE WHEN bool_and(is_built) THEN 'ok' ELSE 'silver_differs' END AS status
-    FROM (SELECT *, ingested_at < {utc("2023-01-01")} AS is_built FROM {SILVER_ROWS})
+           coalesce(sum(arr_delay) FILTER (in_silver), 0) AS silver_delay_mins,
+           {round_half_up("coalesce(sum(arr_delay) FILTER (in_gold), 0)", 0)} AS gold_delay_mins,
+           CASE WHEN NOT bool_and(in_silver) THEN 'silver_differs'
+                WHEN abs(gold_flights - silver_flights) > 0.5
+                  OR abs(gold_delay_mins - silver_delay_mins) > 0.5 THEN 'gold_differs'
+                ELSE 'ok' END AS status
+    FROM (SELECT *, ingested_at < {utc("2023-01-01")} AS in_silver,
+                 ingested_at < {utc("2021-01-01")} AS in_gold FROM {SILVER_ROWS})
     GROUP BY year
 """
 

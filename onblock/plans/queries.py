@@ -164,15 +164,19 @@ def layer_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(
-    spark: SparkSession, data_dir: str, built_on: date = date(2023, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    gold_built_on: date = date(2021, 1, 1),
+    silver_built_on: date = date(2023, 1, 1),
 ) -> DataFrame:
-    """Build Silver and Gold as of a date and show which years the later loads have outdated."""
+    """Build Gold and later only Silver, and show which layer each year's loads have outdated."""
     bronze = tables.monthly_delays(spark, data_dir)
     lake = empty_lake(spark)
-    build_silver(bronze.where(ingested_before(built_on)), lake.silver, full_refresh=True)
-    silver = read_silver(spark, lake.silver)
-    gold.write_gold(gold.yearly_trends(silver), lake.gold, "yearly_trends")
-    return audit.reconciliation(bronze, silver, gold.read_gold(spark, lake.gold, "yearly_trends"))
+    build_silver(bronze.where(ingested_before(gold_built_on)), lake.silver, full_refresh=True)
+    gold.write_gold(gold.yearly_trends(read_silver(spark, lake.silver)), lake.gold, "yearly_trends")
+    build_silver(bronze.where(ingested_before(silver_built_on)), lake.silver, full_refresh=True)
+    trends = gold.read_gold(spark, lake.gold, "yearly_trends")
+    return audit.reconciliation(bronze, read_silver(spark, lake.silver), trends)
 
 
 def silver_view_severity_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:

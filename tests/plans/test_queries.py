@@ -2,7 +2,7 @@ import pytest
 
 from onblock.plans import duckdb_sql as sql
 from onblock.plans import queries
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, tuples_of
 
 STATEMENTS = {
     queries.bronze_ingest: sql.INGESTED_RECORDS,
@@ -32,3 +32,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, dataset, query):
     assert_same_rows(query(spark, dataset.folder), dataset.sql(STATEMENTS[query]))
+
+
+def test_the_reconciliation_finds_outdated_years_in_both_layers(spark, sample):
+    statuses = tuples_of(queries.layer_reconciliation(spark, sample.folder), "status")
+
+    assert set(statuses) == {("ok",), ("silver_differs",), ("gold_differs",)}
