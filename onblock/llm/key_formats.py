@@ -2,7 +2,6 @@
 
 import base64
 import json
-import re
 
 # DER tags (X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30

@@ -1,4 +1,4 @@
-"""Small corpora. All texts, credentials, addresses and numbers in them are made up for the tests."""
+"""Small corpora. All their texts, credentials, addresses and numbers are made up for the tests."""
 
 import hashlib
 from pathlib import Path
@@ -69,7 +69,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     texts = [
         *(None, None, "", " \n", "123 !?", "\u0301", "one", "One Two", "one  two", "東京"),
         *(PROSE, PROSE, PROSE.upper(), f"😀 {QUESTION.upper()}", f"{PROSE} " * 30 + QUESTION),
-        *("a@b.cd_e@f.gh", "1.2.3.4.5.6.7.8 999.1.1.1.1", "+4111111111111111 4111111111111111@x.yz"),
+        *("a@b.cd_e@f.gh", "1.2.3.4.5.6.7.8 999.1.1.1.1"),
+        "+4111111111111111 4111111111111111@x.yz",
         *('Secret\' : "token=abc" token=0123456789abcdef', "AKIAEXAMPLEEXAMPLE AKIAEXAMPLEEXAMPL"),
         f"{PROSE} " * 3000 + " ; ".join(long_runs),
         *("".join(chance.choices(_FRAGMENTS, k=chance.randrange(60))) for _ in range(300)),
@@ -77,13 +78,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     documents = [(n, text, ["en", "en", None][n % 3], "web") for n, text in enumerate(texts, -2)]
     mail = "write to bo@example.org"
     repeats = [(500, mail), (500, mail), (500, "same id"), (None, "no id"), (None, mail), ()]
-    vectors = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 0], [1, 0], [0, 2], [-3, 1]]
+    questions = [(9, QUESTION), (10, QUESTION), (10, QUESTION)]
+    unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1]]
     return {
         "documents": documents + repeats,
-        "benchmark": [(9, QUESTION), (10, QUESTION), (10, QUESTION), (2, "two"), (3, "?"), (4, None)]
-        + [(None, "東京")],
-        "embeddings": [*enumerate(vectors), (20, [1, 1]), (20, [1, 1]), (40, [1, 0]), (None, [5, 5])]
-        + [(60, [1, 2, 3]), (61, [1e30, 0, 0]), (80, [7])],
+        "benchmark": [*questions, (2, "two"), (3, "?"), (4, None), (None, "東京")],
+        "embeddings": [
+            *enumerate([*unusable, [1, 0], [1, 0], [0, 2], [-3, 1]]),
+            *[(20, [1, 1]), (20, [1, 1]), (40, [1, 0]), (None, [5, 5])],
+            *[(60, [1, 2, 3]), (61, [1e30, 0, 0]), (80, [7])],
+        ],
     }
 
 

@@ -17,8 +17,8 @@ def ranks():
 
 
 def library_ids(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return whole.encode_ordinary
 
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, corpus, ranks):

@@ -18,7 +18,8 @@ RUSSIAN = "погода на севере часто плохая"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, PROSE, "en"), (2, GERMAN, "de"), (3, RUSSIAN, "ru"), (4, "42", "xx"), (5, "a", None)]
+    rows = [(1, PROSE, "en"), (2, GERMAN, "de"), (3, RUSSIAN, "ru")]
+    rows += [(4, "42", "xx"), (5, "a", None)]
     return train_language_model(table(spark, "doc_id long, text string, lang string", rows))
 
 

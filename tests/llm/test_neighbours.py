@@ -10,7 +10,7 @@ from tests.samples import table
 def exact_neighbours(rows, k=20):
     """Compare every query with every other vector."""
     arrays = {n: np.array(vector or [], float) for n, vector in rows if n is not None}
-    usable = {n: vector for n, vector in arrays.items() if np.isfinite(vector).all() and vector.any()}
+    usable = {n: array for n, array in arrays.items() if np.isfinite(array).all() and array.any()}
     nearest = []
     for query_id in sorted(n for n in usable if n % 20 == 0):
         query = usable[query_id]

@@ -12,7 +12,8 @@ from onblock.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets
 from tests.helpers import plan_of, rows_of, tuples_of
 from tests.llm.corpora import base_report, documents
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def der(tag, *parts):

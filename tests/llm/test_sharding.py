@@ -28,7 +28,8 @@ def assert_even_and_gapless(rows, shards, slack=0.0):
 def test_shards_are_even_and_keep_equal_texts_together(spark, corpus):
     rows = rows_of(balanced_shards(spark, corpus.folder))
 
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in corpus.texts()]
+    contents = [(n, text.encode()) for n, text in corpus.texts()]
+    expected = [(n, len(content) + 1, zlib.crc32(content)) for n, content in contents]
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == Counter(expected)
     assert_even_and_gapless(rows, 16)
     homes = defaultdict(set)
