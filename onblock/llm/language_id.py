@@ -22,7 +22,9 @@ UNDETERMINED = "und"
 TRAINING_DOCS = 10_000
 MAX_LANGUAGES = 250
 SWITCH_PENALTY = 10.0
-MIN_SCORE = 0.5
+
+# High enough to reject a text that is half one language and half another.
+MIN_SCORE = 0.65
 
 _GRAM_BITS = 17
 _GRAMS = 1 << _GRAM_BITS

@@ -76,8 +76,8 @@ def test_mixed_text_is_cut_into_spans_but_not_for_a_single_loan_word(spark, mode
     assert row["lang_pred"] == "en" and 0.7 < row["score"] < 0.8
 
 
-def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    docs = documents(spark, PROSE, None, "1 + 1", "今日は雨です", "щи")
+def test_texts_without_letters_in_an_unknown_script_or_evenly_mixed_are_rejected(spark, model):
+    docs = documents(spark, PROSE, None, "1 + 1", "今日は雨です", "щи", f"{PROSE} {GERMAN}")
 
     assert model.languages == ("de", "en", "ru")
     assert tuples_of(keep_identified(docs, model), "doc_id") == [(0,), (4,)]
