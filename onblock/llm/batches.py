@@ -35,9 +35,13 @@ def on_texts(
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null texts into runs that exceed ``size`` bytes by at most their last text."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    return runs_of(pc.binary_length(texts).to_numpy(), size)
+
+
+def runs_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut rows into runs whose ``lengths`` exceed ``size`` by at most that of their last row."""
+    firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
+    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(lengths)]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

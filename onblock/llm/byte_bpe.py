@@ -24,7 +24,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from onblock.llm.batches import (
     TOKEN_COLUMNS,
@@ -32,6 +31,7 @@ from onblock.llm.batches import (
     as_one_list,
     join_lists,
     offsets_of,
+    runs_of,
     slices,
     token_columns,
 )
@@ -47,6 +47,7 @@ BLOCK_BYTES = 64 << 20
 
 _PIECE_BYTES = 1 << 20
 _BATCHES_PACKED_TOGETHER = 32
+_IDS_JOINED_TOGETHER = 1 << 20
 
 # A piece is a run of a block's documents. It brings the words that the block had not yet met.
 _PIECES = (
@@ -102,26 +103,24 @@ def encode(
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """All rows and other columns, with the bytes ``decoded`` in place of ``token_ids``.
 
-    No ids, or null, give no bytes; a null or unknown id among them gives null. The ids are joined
-    to the broadcast table of tokens, which keeps them in their order, so nothing is shuffled.
+    No ids, or null, give no bytes; a null or unknown id among them gives null.
+
+    The table of tokens is broadcast, and each task joins its exploded ids to it as Arrow columns.
+    A Spark row for each token would cost more than all of the encoding.
     """
-    table = {"token_id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks))}
-    tokens = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(table)))
-    kept = encoded.drop("token_ids", "decoded").schema
-    others = (F.col(f"`{name.replace('`', '``')}`") for name in kept.names)
-    # A non-deterministic placeholder makes Spark build the struct once, and not for every token.
-    row = F.struct(*others, F.spark_partition_id().alias("decoded"))
-    position = F.col("position")
-    return (
-        encoded.select(row.alias("row"), "token_ids")
-        .select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-        .join(tokens, "token_id", "left")
-        .select(
-            F.when(position.isNull() | (position == 0), F.col("row")).alias("row"),
-            F.when(position.isNull(), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-        )
-        .mapInArrow(_concatenate, StructType([*kept, StructField("decoded", BinaryType())]))
-    )
+    columns = {"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}
+    table = pa.record_batch(columns)
+
+    @F.arrow_udf("binary")
+    def joined_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
+            for rows in runs_of(lengths, _IDS_JOINED_TOGETHER):
+                matches = pc.index_in(lists[rows].flatten(), table["token_id"])
+                tokens = table["bytes"].take(matches)
+                yield pc.binary_join(as_lists(tokens, offsets_of(lengths[rows])), b"")
+
+    return encoded.withColumn("decoded", joined_bytes("token_ids")).drop("token_ids")
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
@@ -235,24 +234,3 @@ def _compressed(numbers: np.ndarray | pa.Array) -> bytes:
 def _expanded(compressed: pa.Scalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(compressed.as_py()), np.uint8)
     return planes.reshape(4, -1).T.ravel().view("<i4")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``bytes`` of each document, whose first token alone carries its ``row``."""
-    unfinished = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        if len(firsts):
-            yield _decoded_rows(pa.concat_batches([*unfinished, batch.slice(0, firsts[-1])]))
-            unfinished, batch = [], batch.slice(firsts[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield _decoded_rows(pa.concat_batches(unfinished))
-
-
-def _decoded_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    firsts = np.flatnonzero(tokens["row"].is_valid())
-    bounds = np.append(firsts, len(tokens))
-    decoded = pc.binary_join(as_lists(tokens["bytes"].cast(pa.binary()), bounds), b"")
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].take(firsts))
-    return rows.set_column(rows.num_columns - 1, "decoded", decoded)
