@@ -150,23 +150,40 @@ def _split(
                 block, room, slot_of = next(blocks), block_bytes, defaultdict(count().__next__)
             piece, known = batch[rows], len(slot_of)
             room -= piece.nbytes
-            slots = [
+            by_text = [
                 np.fromiter(map(slot_of.__getitem__, words_of(text, concurrent=False)), np.int32)
                 for text in piece["text"].to_pylist()
             ]
-            new_words = list(islice(reversed(slot_of), len(slot_of) - known))[::-1]
+            slots = np.concatenate(by_text)
+            new_words = _renumber_new_words(slot_of, known, slots)
             yield pa.record_batch(
                 {
                     "block": [block],
                     "doc_ids": as_one_list(piece["doc_id"]),
-                    "word_counts": [list(map(len, slots))],
-                    "slots": [_compressed(np.concatenate(slots))],
+                    "word_counts": [list(map(len, by_text))],
+                    "slots": [_compressed(slots)],
                     "first_new_slot": [known],
-                    "new_words": as_one_list(pa.array(new_words, pa.string())),
+                    "new_words": as_one_list(new_words),
                 }
             )
 
 
+def _renumber_new_words(slot_of: dict[str, int], known: int, slots: np.ndarray) -> pa.Array:
+    """Sort the words from slot ``known`` on, and update ``slot_of`` and ``slots`` to match.
+
+    Frequent words get small slots and similar words stand together, so both compress better.
+    """
+    words = pa.array(list(islice(reversed(slot_of), len(slot_of) - known))[::-1], pa.string())
+    is_new = slots >= known
+    uses = np.bincount(slots[is_new] - known)
+    facts = pa.record_batch({"rarity": -uses, "length": pc.binary_length(words), "word": words})
+    order = pc.sort_indices(facts, [(name, "ascending") for name in facts.column_names]).to_numpy()
+    slots[is_new] = known + np.argsort(order)[slots[is_new] - known]
+    in_order = words.take(order)
+    slot_of.update(zip(in_order.to_pylist(), count(known)))
+    return in_order
+
+
 def _stored_by_block(pieces: DataFrame) -> DataFrame:
     """Store the pieces in buckets: slots then stay fixed, and positions need no shuffle.
 
@@ -186,7 +203,7 @@ def _merged(ranks: dict[bytes, int], word: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        whole = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        whole = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         for words in batches:
             yield pa.array(map(whole.encode_ordinary, words.to_pylist()), pa.list_(pa.int32()))
 
@@ -226,11 +243,21 @@ def _reassemble(pieces: pa.Table, encoded: pa.Table) -> pa.Table:
 
 
 def _compressed(numbers: np.ndarray | pa.Array) -> bytes:
-    """32-bit numbers, lowest bytes first and highest last, where they are mostly zero."""
-    planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Numbers as varints, with all first bytes before all second ones, under zstd."""
+    rest, planes = np.asarray(numbers, np.int32), [len(numbers).to_bytes(4)]
+    while len(rest):
+        goes_on = rest > 0x7F
+        planes.append((rest & 0x7F | goes_on << 7).astype(np.uint8).tobytes())
+        rest = rest.compress(goes_on) >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def _expanded(compressed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(compressed.as_py()), np.uint8)
-    return planes.reshape(4, -1).T.ravel().view("<i4")
+    def numbers_in(planes: np.ndarray, length: int) -> np.ndarray:
+        numbers, longer = planes[:length] & np.int32(0x7F), np.flatnonzero(planes[:length] > 0x7F)
+        if len(longer):
+            numbers[longer] |= numbers_in(planes[length:], len(longer)) << 7
+        return numbers
+
+    data = zstandard.decompress(compressed.as_py())
+    return numbers_in(np.frombuffer(data, np.uint8)[4:], int.from_bytes(data[:4]))
