@@ -2,28 +2,29 @@
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Callable
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from onblock.llm.batches import as_binaries, bytes_of, join_lists
+from onblock.llm.batches import as_binaries, as_lists, bytes_of, join_lists
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 32 << 20
-_TEXTS_PER_CALL = 512
+_REMEMBERED_BYTES = 64 << 20
 
 # Steps of a tokenizer's description whose effect is known.
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_CHARACTER_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, _SQUEEZE_SPACE]
+_LOWER_CASE = {"type": "Lowercase"}
+_CHARACTER_STEPS = [{"type": "NFC"}, _LOWER_CASE, _SQUEEZE_SPACE]
 _TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _KEEP_WORDS = {
     "type": "Split",
@@ -36,6 +37,14 @@ _WORD_SPLITTERS = [
     [_KEEP_WORDS, _TO_BYTES | {"use_regex": False}],
 ]
 
+# A word that those steps neither split nor change, but for its case and the space before it.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# Byte-level vocabularies spell visible bytes as themselves, and the others from U+0100 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SPELLINGS = np.arange(256, dtype="<u2")
+_BYTE_SPELLINGS[sorted(set(range(256)) - _VISIBLE_BYTES)] = range(256, 512 - len(_VISIBLE_BYTES))
+
 
 class TokenizerFile(NamedTuple):
     """A vocabulary file's content, and what may be assumed about it.
@@ -43,12 +52,16 @@ class TokenizerFile(NamedTuple):
     Attributes:
         encodes_words_apart: No token depends on anything beyond the end of its word.
         squeezes_space: Any run of white space gives the same tokens as one space.
+        lowers_case: The model sees words in lower case.
+        drops_space: The model sees words without the space before them.
     """
 
     library: str
     content: bytes
     encodes_words_apart: bool = False
     squeezes_space: bool = False
+    lowers_case: bool = False
+    drops_space: bool = False
 
 
 def read_tokenizer(path: str | Path) -> TokenizerFile:
@@ -58,12 +71,18 @@ def read_tokenizer(path: str | Path) -> TokenizerFile:
         return TokenizerFile("sentencepiece", content)
     description = json.loads(content)
     normalizers = _steps(description["normalizer"], "normalizers")
-    by_word = (
-        all(step in _CHARACTER_STEPS for step in normalizers)
-        and _steps(description["pre_tokenizer"], "pretokenizers") in _WORD_SPLITTERS
-        and not any(map(_reaches_beyond_word, description["added_tokens"]))
+    splitter = _steps(description["pre_tokenizer"], "pretokenizers")
+    is_known = splitter in _WORD_SPLITTERS and all(step in _CHARACTER_STEPS for step in normalizers)
+    if not is_known or not all(map(_stands_apart, description["added_tokens"])):
+        return TokenizerFile("tokenizers", content)
+    return TokenizerFile(
+        "tokenizers",
+        content,
+        encodes_words_apart=True,
+        squeezes_space=_SQUEEZE_SPACE in normalizers,
+        lowers_case=_LOWER_CASE in normalizers,
+        drops_space=_KEEP_WORDS in splitter,
     )
-    return TokenizerFile("tokenizers", content, by_word, by_word and _SQUEEZE_SPACE in normalizers)
 
 
 def version_digest(tokenizer: TokenizerFile) -> str:
@@ -73,19 +92,18 @@ def version_digest(tokenizer: TokenizerFile) -> str:
 
 
 class Encoder:
-    """One task's tokenizer. It adds no special tokens, and neither truncates nor pads.
+    """An open tokenizer. It adds no special tokens, and neither truncates nor pads.
 
-    Where that gives the same ids, the library is asked only for words that the task has not met.
+    Where that gives the same ids, the library is asked only for words not met lately.
     """
 
     def __init__(self, tokenizer: TokenizerFile):
-        self._call_library = _open_library(tokenizer)
-        self._by_word = tokenizer.encodes_words_apart
+        self._file, self._library = tokenizer, _open_library(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
-        if not self._by_word:
+        if not self._file.encodes_words_apart:
             return self._encode_each(texts)
         words, text_offsets = _cut_after_words(texts)
         distinct = words.dictionary_encode()
@@ -94,56 +112,91 @@ class Encoder:
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        matches, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, others = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        encoded = [self._encode_plain(plain), self._encode_each(others)]
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Hand plain words straight to the library's model, at a fifth of the cost of all steps."""
+        words = pc.utf8_lower(words) if self._file.lowers_case else words
+        data, offsets = bytes_of(pc.ascii_ltrim(words, " ") if self._file.drops_space else words)
+        spelled = _BYTE_SPELLINGS[data].tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._library.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(ends))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        starts = range(0, len(texts), _TEXTS_PER_CALL)
-        calls = (self._call_library(texts.slice(at, _TEXTS_PER_CALL).to_pylist()) for at in starts)
-        return pa.chunked_array([pa.array(ids, _IDS) for ids in calls], _IDS).combine_chunks()
+        return pa.array(map(self._encode_one, texts.to_pylist()), _IDS)
+
+    def _encode_one(self, text: str) -> list[int]:
+        if self._file.library == "sentencepiece":
+            return self._library.encode(text)
+        return self._library.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
 
+def shared_encoder(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[], Encoder]:
+    """A function that gives all tasks of one Python worker the same `Encoder`, words and all.
+
+    A worker loads a broadcast value once and runs one task at a time, so it is kept in there.
+    """
+    per_worker = spark.sparkContext.broadcast({"file": tuple(tokenizer)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(TokenizerFile(*per_worker.value["file"]))
+        return per_worker.value["encoder"]
+
+    return encoder
+
+
 def _steps(step: dict | None, list_name: str) -> list[dict]:
     return step.get(list_name, [step]) if step else []
 
 
-def _reaches_beyond_word(added_token: dict) -> bool:
+def _stands_apart(added_token: dict) -> bool:
+    """Whether an added token can neither lie inside a plain word nor reach across a word's end."""
     looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-    return looks_around or bool(re.search(r"[\s,.]", added_token["content"]))
+    return not looks_around and bool(re.fullmatch(r"[<\[][^\s,.]+", added_token["content"]))
 
 
-def _open_library(tokenizer: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:
-    """A task has one core, so neither library may start threads."""
+def _open_library(tokenizer: TokenizerFile) -> SentencePieceProcessor | Tokenizer:
     if tokenizer.library == "sentencepiece":
-        return SentencePieceProcessor(model_proto=tokenizer.content, num_threads=1).encode
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return SentencePieceProcessor(model_proto=tokenizer.content)
     opened = Tokenizer.from_buffer(tokenizer.content)
     opened.no_truncation()
     opened.no_padding()
-    return lambda texts: [e.ids for e in opened.encode_batch_fast(texts, add_special_tokens=False)]
+    return opened
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a word is sure to end; also return at which piece each text starts.
 
-    That is before a space that follows a visible character, and between a letter and "," or ".".
+    That is before a space that follows a visible character, between a letter and "," or ".", and
+    before a letter that follows a single line break.
     """
     data, offsets = bytes_of(texts)
-    is_visible = (data > ord(" ")) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_visible = (data > ord(" ")) & (data < 0x7F)
+    # The characters that start with this byte are all letters, but for × and ÷.
+    is_letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    is_visible |= is_letter
     following = data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible[:-1] & (following == ord(" "))
     is_cut[1:-1] |= is_letter[:-1] & ((following == ord(",")) | (following == ord(".")))
+    is_cut[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

@@ -85,12 +85,8 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as token shards, and read back each document's place and checksum."""
     folder, tokenizer = scratch_folder(spark, "tokens"), corpus.tokenizer_path("byte_bpe_50k.json")
     write_token_shards(corpus.documents(spark, data_dir), folder, tokenizer)
-    return read_token_shards(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32("packed_ids").alias("ids_crc32"),
-    )
+    stored = read_token_shards(spark, folder)
+    return stored.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids")
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onblock.llm.batches import on_texts
 from onblock.llm.corpus import doc_key, text_or_empty
-from onblock.llm.encoders import Encoder, TokenizerFile, read_tokenizer, version_digest
+from onblock.llm.encoders import TokenizerFile, read_tokenizer, shared_encoder, version_digest
 from onblock.operators.joins import Lookup, join_salted
 from onblock.sources import files
 from onblock.sources.scratch import Scratch, materialize
@@ -65,9 +65,10 @@ def _cached(spark: SparkSession, folder: str, tokenizer: TokenizerFile) -> DataF
 
 
 def _append_counts(texts: DataFrame, folder: str, tokenizer: TokenizerFile) -> None:
+    encoder = shared_encoder(texts.sparkSession, tokenizer)
+
     def count(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer)
-        return (encoder.encode(part).value_lengths().cast(pa.int64()) for part in slices)
+        return (encoder().encode(part).value_lengths().cast(pa.int64()) for part in slices)
 
     entries = texts.select("content_digest", on_texts(count, pa.int64()).alias("n_tokens"))
     entries.write.parquet(f"{folder}/tokenizer_digest={version_digest(tokenizer)}", mode="append")

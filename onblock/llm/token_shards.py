@@ -17,17 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onblock.llm.batches import (
-    SLICE_BYTES,
-    TOKEN_COLUMNS,
-    as_lists,
-    as_one_list,
-    offsets_of,
-    slices,
-    token_columns,
-)
+from onblock.llm.batches import SLICE_BYTES, as_binaries, as_one_list, offsets_of, slices
 from onblock.llm.corpus import text_or_empty
-from onblock.llm.encoders import Encoder, TokenizerFile, read_tokenizer
+from onblock.llm.encoders import Encoder, read_tokenizer, shared_encoder
 from onblock.llm.offsets import with_offset
 from onblock.llm.wavelet import WaveletMatrix
 from onblock.operators.joins import broadcast_if_small
@@ -61,8 +53,8 @@ def write_token_shards(
     is just the end id. Every row is written: null ids first, and equal ids by a hash of the text.
     """
     spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text")]
-    tokenizer = read_tokenizer(tokenizer_path)
-    build = partial(_build_shards, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
+    encoder = shared_encoder(spark, read_tokenizer(tokenizer_path))
+    build = partial(_build_shards, encoder=encoder, end_id=end_id, shard_tokens=shard_tokens)
     (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .repartitionByRange(*order)
@@ -80,14 +72,21 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its ``doc_id``, its ``start`` in the whole sequence, and `TOKEN_COLUMNS`."""
+    """Per document: ``doc_id``, its ``start`` in the whole sequence, and its ``n_tokens``.
+
+    The ids themselves are ``packed_ids``, as little-endian unsigned 32-bit integers.
+    """
 
     def documents(shard: _Shard) -> dict:
-        ids = as_lists(shard.matrix.decode().astype(np.int32), shard.offsets)
-        starts = shard.start + shard.offsets[:-1]
-        return {"doc_id": shard.doc_ids, "start": starts, **token_columns(ids)}
+        return {
+            "doc_id": shard.doc_ids,
+            "start": shard.start + shard.offsets[:-1],
+            "n_tokens": np.diff(shard.offsets),
+            "packed_ids": as_binaries(shard.matrix.decode().astype("<u4"), shard.offsets),
+        }
 
-    return _ask(_shards(spark, folder), documents, f"doc_id long, start long, {TOKEN_COLUMNS}")
+    schema = "doc_id long, start long, n_tokens long, packed_ids binary"
+    return _ask(_shards(spark, folder), documents, schema)
 
 
 def count_token(spark: SparkSession, folder: str, token_id: int) -> DataFrame:
@@ -124,15 +123,18 @@ def tokens_at(spark: SparkSession, folder: str, positions: Sequence[int]) -> Dat
 
 
 def _build_shards(
-    batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch],
+    encoder: Callable[[], Encoder],
+    end_id: int,
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     """Tasks hold ascending ranges of documents, so numbering shards by task keeps their order."""
-    encoder, shard = Encoder(tokenizer), TaskContext.get().partitionId() << 32
+    shard = TaskContext.get().partitionId() << 32
     doc_ids, ids, tokens = [], [], 0
     for batch in batches:
         for rows in slices(batch["text"], min(2 * shard_tokens, SLICE_BYTES)):
             doc_ids.append(batch["doc_id"][rows])
-            ids.append(encoder.encode(batch["text"][rows]))
+            ids.append(encoder().encode(batch["text"][rows]))
             tokens += len(ids[-1].values) + len(ids[-1])
             if tokens >= shard_tokens:
                 yield _shard_row(shard, pa.concat_arrays(doc_ids), pa.concat_arrays(ids), end_id)

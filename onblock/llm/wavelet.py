@@ -4,6 +4,7 @@ Each plane holds one bit of every id, from the highest down. Between planes the
 regrouped, zeros first, so that following a position through the planes takes one rank in each.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Self
 
@@ -11,6 +12,7 @@ import numpy as np
 
 from onblock.llm.batches import offsets_of
 
+_CHUNK_BITS = 1 << 15
 _BLOCK_BITS = 512
 _WORD_STARTS = np.arange(0, _BLOCK_BITS, 64)
 
@@ -82,17 +84,20 @@ class WaveletMatrix:
         for shift in reversed(range(greatest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            regrouped = np.empty_like(ids)
+            for chunk, chosen, below in _regrouping(bits):
+                regrouped[below] = ids[chunk].take(chosen)
+            ids = regrouped
         return cls(planes, len(ids))
 
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing each regrouping in turn."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, regrouped = plane.unpack(), ids
-            zeros, ids = np.flatnonzero(~bits), np.empty_like(ids)
-            ids[zeros] = regrouped[: len(zeros)]
-            ids[np.flatnonzero(bits)] = regrouped[len(zeros) :] | (1 << shift)
+            regrouped, ids = ids, np.empty_like(ids)
+            regrouped[plane.zeros :] |= 1 << shift
+            for chunk, chosen, below in _regrouping(plane.unpack()):
+                ids[chunk][chosen] = regrouped[below]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -122,3 +127,17 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
             positions = plane.follow(token_id >> shift & 1, positions)
         return positions
+
+
+def _regrouping(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Chunks of a plane, the places of their zeros or ones, and where those go in the next plane.
+
+    A chunk is small enough to stay in the processor's cache.
+    """
+    ends = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _CHUNK_BITS):
+        chunk = slice(start, start + _CHUNK_BITS)
+        for bit, is_chosen in enumerate((~bits[chunk], bits[chunk])):
+            [chosen] = is_chosen.nonzero()
+            yield chunk, chosen, slice(ends[bit], ends[bit] + len(chosen))
+            ends[bit] += len(chosen)

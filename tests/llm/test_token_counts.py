@@ -25,10 +25,11 @@ def test_counts_equal_those_of_the_library(spark, corpus):
 
 @pytest.mark.parametrize("name", [WORDS, BYTES, PIECES])
 def test_remembered_words_give_the_ids_of_whole_texts(odd_corpus, name):
-    texts = [text for _, text in odd_corpus.texts()]
+    every_character = " ".join(f"{c} a{c}b {c}\n" for c in map(chr, range(0x400)))
+    texts = [*(text for _, text in odd_corpus.texts()), every_character]
     encoder = Encoder(read_tokenizer(tokenizer_path(name)))
 
-    parts = [encoder.encode(pa.array(texts)[rows]) for rows in map(slice, (0, 2, 99), (2, 99, None))]
+    parts = [encoder.encode(pa.array(texts)[a:b]) for a, b in ((0, 2), (2, 99), (99, None))]
 
     assert pa.concat_arrays(parts).to_pylist() == library_ids(tokenizer_path(name), texts)
 

@@ -15,7 +15,7 @@ from tests.llm.corpora import PROSE, documents, packed
 from tests.llm.tokenizing import BYTES, library_ids
 
 
-@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 3000])
+@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 40_000])
 @pytest.mark.parametrize("alphabet", [[0], [0, 1, 5, 255], [7, 256, 50_256, 70_000]])
 def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, alphabet):
     ids = np.random.default_rng(length).choice(alphabet, length)
