@@ -16,7 +16,7 @@ from onblock.llm.corpus import doc_key, text_or_empty
 from onblock.llm.encoders import TokenizerFile, read_tokenizer, shared_encoder, version_digest
 from onblock.operators.joins import Lookup, join_salted
 from onblock.sources import files
-from onblock.sources.scratch import Scratch, materialize
+from onblock.sources.scratch import Scratch, materialize_and_measure
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_digest string"
 
@@ -30,20 +30,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache_folder: str)
     """
     spark, tokenizer = docs.sparkSession, read_tokenizer(tokenizer_path)
     files.make_folder(spark, cache_folder)
-    keyed = materialize(
+    keyed, measured = materialize_and_measure(
         docs.select(
             "doc_id",
             doc_key().alias("doc_key"),
             F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-            _content_digest(tokenizer).alias("content_digest"),
-        )
+            _content_digest(tokenizer),
+        ),
+        rows=F.count("*"),
     )
     contents = keyed.groupBy("content_digest").agg(F.min("doc_key").alias("doc_key"))
     missing = contents.join(_cached(spark, cache_folder, tokenizer), "content_digest", "left_anti")
     with Scratch(spark) as scratch:
-        misses = Lookup.of(missing, scratch)
+        misses = Lookup.of(missing.select("doc_key"), scratch)
         if misses.count:
-            texts = docs.select(doc_key().alias("doc_key"), "text").join(misses.hinted(), "doc_key")
+            texts = _texts_of(misses, docs, keyed, measured["rows"])
             _append_counts(texts, cache_folder, tokenizer)
     counts = _cached(spark, cache_folder, tokenizer).distinct()
     counted = join_salted(keyed.drop("doc_key"), counts, "content_digest")
@@ -55,7 +56,7 @@ def _content_digest(tokenizer: TokenizerFile) -> Column:
     text = text_or_empty()
     if tokenizer.squeezes_space:
         text = F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
-    return F.unhex(F.sha2(text, 256))
+    return F.unhex(F.sha2(text, 256)).alias("content_digest")
 
 
 def _cached(spark: SparkSession, folder: str, tokenizer: TokenizerFile) -> DataFrame:
@@ -64,11 +65,21 @@ def _cached(spark: SparkSession, folder: str, tokenizer: TokenizerFile) -> DataF
     return own.drop("tokenizer_digest")
 
 
+def _texts_of(misses: Lookup, docs: DataFrame, keyed: DataFrame, rows: int) -> DataFrame:
+    """Pick the texts by the shorter list: the misses, or under a cold cache all the others."""
+    texts = docs.select(doc_key().alias("doc_key"), "text")
+    if 2 * misses.count <= rows:
+        return texts.join(misses.hinted(), "doc_key", "left_semi")
+    others = keyed.select("doc_key").distinct().join(misses.rows, "doc_key", "left_anti")
+    return texts.join(Lookup.of(others, misses.scratch).hinted(), "doc_key", "left_anti")
+
+
 def _append_counts(texts: DataFrame, folder: str, tokenizer: TokenizerFile) -> None:
     encoder = shared_encoder(texts.sparkSession, tokenizer)
 
     def count(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (encoder().encode(part).value_lengths().cast(pa.int64()) for part in slices)
 
-    entries = texts.select("content_digest", on_texts(count, pa.int64()).alias("n_tokens"))
+    n_tokens = on_texts(count, pa.int64()).alias("n_tokens")
+    entries = texts.select(_content_digest(tokenizer), n_tokens).distinct()
     entries.write.parquet(f"{folder}/tokenizer_digest={version_digest(tokenizer)}", mode="append")
