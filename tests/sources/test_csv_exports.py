@@ -30,6 +30,13 @@ def test_only_the_header_is_skipped_however_files_are_split_and_packed(spark, tm
     assert found == [(month,) for month in range(42)]
 
 
+def test_exports_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    (tmp_path / "wanted.csv").write_text(f"{HEADER}\n{csv_line()}")
+    (tmp_path / "other.csv.gz").write_text("corrupt on purpose, so that reading it fails")
+
+    assert read_exports(spark, str(tmp_path), only=["wanted.csv"]).count() == 1
+
+
 def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path):
     files = {"a long+one.csv": [f"line {n}" if n % 9 else "" for n in range(500)], "b.csv": ["é"]}
     files["2024/b.csv"] = ["in a folder"]
