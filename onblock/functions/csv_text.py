@@ -20,6 +20,10 @@ _FIELD_PATTERNS = {
     **{kind: f'(?>"(?:{number})?+"|(?:{number})?+)' for kind, number in _NUMBERS.items()},
 }
 
+# The same without stray quotes: text has none, or stands in quotes and doubles its own.
+_PERFECT_FIELDS = {**_FIELD_PATTERNS, STRING: '(?>(?:"[^"]*+")++|[^,"]*+)'}
+_PARSER_OPTIONS = {"mode": "PERMISSIVE", "nullValue": "", "escape": '"'}
+
 # An integer with fewer digits always fits into 32 bits.
 _LONG_NUMBER = "[0-9]{10}"
 
@@ -44,15 +48,33 @@ def column_name(field: Column) -> Column:
     return F.translate(F.trim(unquoted(field)), ascii_uppercase, ascii_lowercase)
 
 
-def typed_fields(fields: ColumnOrName, schema: StructType) -> list[Column]:
-    """The columns of ``schema`` from the result of `split_fields`, by position.
+def parsed(line: ColumnOrName, schema: StructType) -> Column:
+    """The line as a struct of ``schema``, bound by position.
 
-    A field that is absent, empty or no number of its type is null. Further fields are ignored.
+    A field that is absent, empty or no number of its type is null, and further fields are ignored.
+    Spark's parser would read ``12d`` as a number and fail on a very wide line, so any line that is
+    not in perfect form is `mended` first.
     """
-    return [
-        _typed(F.get(fields, place), column.dataType).alias(column.name)
-        for place, column in enumerate(schema)
-    ]
+    line = as_column(line)
+    in_form = line.rlike(_line_pattern(schema, _PERFECT_FIELDS))
+    text = F.when(in_form, line).otherwise(mended(split_fields(line), schema))
+    return F.from_csv(text, schema.simpleString(), _PARSER_OPTIONS)
+
+
+def mended(fields: Column, schema: StructType) -> Column:
+    """A line in perfect form from `split_fields`: bad numbers are emptied, stray quotes escaped."""
+
+    def mend(field: Column, place: Column) -> Column:
+        def has_type(kind: DataType) -> Column:
+            return place.isin([at for at, column in enumerate(schema) if column.dataType == kind])
+
+        forms = _PERFECT_FIELDS.items()
+        fits = any_of(has_type(kind) & field.rlike(rf"\A{form}\z") for kind, form in forms)
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(fits, field).when(has_type(STRING), quoted)
+
+    places = F.sequence(F.lit(0), F.lit(len(schema) - 1))
+    return F.array_join(F.zip_with(F.slice(fields, 1, len(schema)), places, mend), ",", "")
 
 
 def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
@@ -61,21 +83,15 @@ def fits_schema(line: ColumnOrName, schema: StructType) -> Column:
     One pattern checks the whole line. Only the rare line with a very long number is also split.
     """
     line = as_column(line)
-    layout = ",".join(_FIELD_PATTERNS[column.dataType] for column in schema)
+    has_layout = line.rlike(_line_pattern(schema, _FIELD_PATTERNS))
     integers = [
         unquoted(F.get(split_fields(line), place))
         for place, column in enumerate(schema)
         if column.dataType == INT
     ]
     overflows = any_of((text != "") & text.try_cast("int").isNull() for text in integers)
-    return line.rlike(rf"\A{layout}\z") & ~(line.rlike(_LONG_NUMBER) & overflows)
+    return has_layout & ~(line.rlike(_LONG_NUMBER) & overflows)
 
 
-def _typed(field: Column, kind: DataType) -> Column:
-    if kind == STRING:
-        # Inside quotes, a quote is written twice.
-        inside = F.replace(unquoted(field), F.lit('""'), F.lit('"'))
-        text = F.when(field.startswith('"'), inside).otherwise(field)
-        return F.when(~field.isin("", '""'), text)
-    is_number = field.rlike(rf'\A("?+)(?:{_NUMBERS[kind]})\1\z')
-    return F.when(is_number, F.btrim(field, F.lit('"')).try_cast(kind))
+def _line_pattern(schema: StructType, forms: dict[DataType, str]) -> str:
+    return rf"\A{','.join(forms[column.dataType] for column in schema)}\z"

@@ -76,7 +76,7 @@ def load_strictly(lines: DataFrame, bronze_folder: str, quarantine_folder: str)
     files = as_lookup(file_headers(lines).drop("names"))
     data = _data_lines(lines, files)
     is_well_formed = fits_schema("line_text", SOURCE)
-    records = parse_records(data.where(is_well_formed), split_fields("line_text"))
+    records = parse_records(data.where(is_well_formed), "line_text")
     jobs = [
         partial(write_table, to_bronze(records), bronze_folder),
         partial(write_table, _with_reason(data.where(~is_well_formed)), quarantine_folder),

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblock.functions.columns import is_true
-from onblock.functions.csv_text import column_name, is_blank, split_fields
+from onblock.functions.csv_text import column_name, is_blank, mended, split_fields
 from onblock.functions.numbers import floor_div
 from onblock.operators.joins import as_lookup
-from onblock.schema import SOURCE_COLUMNS
+from onblock.schema import SOURCE, SOURCE_COLUMNS
 from onblock.sources.csv_exports import parse_records
 
 LINES_PER_BLOCK = 10_000
@@ -37,9 +37,13 @@ def records_by_header(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
         ~is_true((line_no < F.col("after")) | (line_no > F.col("before"))),
     ]
     in_order = F.transform(F.split("layout", ",").cast("array<int>"), lambda at: F.get(fields, at))
-    data = in_blocks.where(~_is_header()).join(drifts, lies_in, "left")
-    split = data.select("layout", split_fields("line_text").alias("fields"))
-    return parse_records(split, F.coalesce(in_order, fields))
+    return (
+        in_blocks.where(~_is_header())
+        .join(drifts, lies_in, "left")
+        .withColumn("fields", F.when(F.isnotnull("layout"), split_fields("line_text")))
+        .withColumn("reordered", F.when(fields.isNotNull(), mended(in_order, SOURCE)))
+        .transform(parse_records, F.coalesce("reordered", "line_text"))
+    )
 
 
 def _names() -> Column:

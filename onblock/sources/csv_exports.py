@@ -4,7 +4,6 @@ An export is a plain file, or a folder ``export=<name>`` of parts that each star
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onblock.functions.columns import ColumnOrName
-from onblock.functions.csv_text import is_blank, split_fields, typed_fields
+from onblock.functions.csv_text import is_blank, parsed
 from onblock.functions.numbers import floor_div
 from onblock.schema import CSV_LINES, SOURCE
 from onblock.sources import files
@@ -41,9 +40,9 @@ def watch_exports(spark: SparkSession, landing: str, **options: str | int) -> Da
     return _records(spark.readStream.options(**options).text(landing, recursiveFileLookup=True))
 
 
-def parse_records(lines: DataFrame, fields: Column) -> DataFrame:
-    """The 21 typed columns of lines whose ``fields`` are in the usual order."""
-    return lines.select(fields.alias("fields")).select(*_source_columns())
+def parse_records(lines: DataFrame, line: ColumnOrName) -> DataFrame:
+    """The 21 typed columns of lines whose fields are in the usual order."""
+    return lines.select(parsed(line, SOURCE).alias("record")).select("record.*")
 
 
 def export_name(path: ColumnOrName = _PATH) -> Column:
@@ -135,13 +134,7 @@ def restore_exports(
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return parse_records(lines.where(~is_blank("value")).where(~_is_first()), split_fields("value"))
-
-
-# Building these takes hundreds of calls into the JVM, so it is done once.
-@cache
-def _source_columns() -> list[Column]:
-    return typed_fields("fields", SOURCE)
+    return parse_records(lines.where(~is_blank("value")).where(~_is_first()), "value")
 
 
 def _is_first() -> Column:

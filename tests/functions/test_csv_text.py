@@ -1,4 +1,4 @@
-from onblock.functions.csv_text import fits_schema, split_fields
+from onblock.functions.csv_text import fits_schema, parsed, split_fields
 from onblock.schema import DOUBLE, INT, STRING, schema_of
 from tests.helpers import rows_of
 from tests.samples import table
@@ -29,3 +29,20 @@ def test_a_line_fits_if_every_field_is_empty_or_of_its_type(spark):
     found = applied(spark, fits, [*fitting, *unfit])
 
     assert found == {**dict.fromkeys(fitting, True), **dict.fromkeys(unfit, False)}
+
+
+def test_any_line_is_parsed_and_keeps_its_sound_fields(spark):
+    # Made-up lines, all but the first malformed on purpose.
+    hidden_commas = 'a"' + "," * 300_000 + '"b'
+    expected = {
+        '"7"," a ""b"", \\",-.5e1': (7, ' a "b", \\', -5),
+        '2147483648,"",12d': (None, None, None),
+        '1,5" nail,2,3': (1, '5" nail', 2),
+        f"1,{hidden_commas},2": (1, hidden_commas, 2),
+        "1": (1, None, None),
+    }
+    record = parsed("line", schema_of(year=INT, name=STRING, amount=DOUBLE))
+
+    found = applied(spark, record, expected)
+
+    assert {line: tuple(fields.values()) for line, fields in found.items()} == expected
