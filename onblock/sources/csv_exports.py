@@ -5,8 +5,8 @@ An export is a plain file, or a folder ``export=<name>`` of parts that each star
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,11 +146,11 @@ def _is_first() -> Column:
 
     @F.arrow_udf("boolean")
     def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = 0
+        last = pa.nulls(1, pa.int64())
         for batch in batches:
-            numbers = np.append(previous, batch.to_numpy())
-            previous = numbers[-1]
-            yield pa.array(numbers[1:] != numbers[:-1])
+            extended = pa.concat_arrays([last, batch])
+            previous, last = extended[:-1], extended[-1:]
+            yield pc.or_kleene(previous.is_null(), pc.not_equal(batch, previous))
 
     start = F.col("_metadata.file_block_start")
     return differs_from_previous.asNondeterministic()(F.xxhash64(_PATH, start)) & (start == 0)
