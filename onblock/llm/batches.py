@@ -1,23 +1,34 @@
 """Working on Arrow batches inside tasks, a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from onblock.functions.columns import ColumnOrName
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Token ids as a list, and as the little-endian unsigned 32-bit integers that training files hold.
 TOKEN_COLUMNS = "token_ids array<int>, packed_ids binary"
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the user has chosen a batch size.
+
+    A batch is held several times over on its way, and by default it may have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def on_texts(
     process: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
     result: pa.DataType,
@@ -27,12 +38,29 @@ def on_texts(
     """A column that ``process`` computes, once per task, from slices of texts; null is empty."""
 
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filled = (batch.fill_null("") for batch in batches)
-        return process(texts[rows] for texts in filled for rows in slices(texts, slice_bytes))
+        filled = (batch.fill_null("") if batch.null_count else batch for batch in batches)
+        parts = (texts[rows] for texts in filled for rows in slices(texts, slice_bytes))
+        return releasing_memory(process)(parts)
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(from_texts, from_arrow_type(result))(text)
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Have a task hand the memory that it has freed back to the system when it ends.
+
+    Spark keeps idle Python workers for each kind of function, and every one would hold its peak.
+    """
+
+    @wraps(task)
+    def releasing(*arguments, **options) -> Iterator:
+        yield from task(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return releasing
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null texts into runs that exceed ``size`` bytes by at most their last text."""
     return runs_of(pc.binary_length(texts).to_numpy(), size)

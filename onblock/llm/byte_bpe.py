@@ -30,7 +30,9 @@ from onblock.llm.batches import (
     as_lists,
     as_one_list,
     join_lists,
+    limit_batch_bytes,
     offsets_of,
+    releasing_memory,
     runs_of,
     slices,
     token_columns,
@@ -76,6 +78,7 @@ def encode(
     There are no special tokens. A null or empty text has no ids, and rows with a null or repeated
     ``doc_id`` are each encoded by themselves. A task holds about ``block_bytes`` of text at a time.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     split = partial(_split, pattern=pattern, block_bytes=block_bytes)
     pieces = _stored_by_block(texts.mapInArrow(split, _PIECES))
@@ -112,6 +115,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     table = pa.record_batch(columns)
 
     @F.arrow_udf("binary")
+    @releasing_memory
     def joined_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             lengths = lists.value_lengths().fill_null(0).to_numpy()
@@ -139,6 +143,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+@releasing_memory
 def _split(
     batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -210,6 +215,7 @@ def _merged(ranks: dict[bytes, int], word: str) -> Column:
     return merge(word)
 
 
+@releasing_memory
 def _pack_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather the ids that go to the same block into compressed rows, for a smaller shuffle."""
     for some in batched(batches, _BATCHES_PACKED_TOGETHER):

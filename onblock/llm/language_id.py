@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.llm.batches import SLICE_BYTES, as_lists, offsets_of, on_texts, slices
+from onblock.llm.batches import (
+    as_lists,
+    limit_batch_bytes,
+    offsets_of,
+    on_texts,
+    releasing_memory,
+    slices,
+)
 from onblock.llm.scripts import SCRIPT_COUNT, Vocabulary, Words, split_words
 from onblock.llm.viterbi import best_labels
 
@@ -26,6 +33,9 @@ SWITCH_PENALTY = 10.0
 # High enough to reject a text that is half one language and half another.
 MIN_SCORE = 0.65
 
+# Splitting and scoring a text takes about fifty times its size.
+_SLICE_BYTES = 2 << 20
+
 _GRAM_BITS = 17
 _GRAMS = 1 << _GRAM_BITS
 # A letter's n-grams grow by taking in its neighbours at these distances, one after the other.
@@ -59,6 +69,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = TRAINING_DOCS
 
     Rows with a null in either teach nothing. More than `MAX_LANGUAGES` labels are refused.
     """
+    limit_batch_bytes(docs.sparkSession)
     labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text"))
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -109,13 +120,14 @@ def keep_identified(
     return docs.where(_verdict(model, SWITCH_PENALTY)["score"] >= min_score)
 
 
+@releasing_memory
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each language, and behind them its letters by script."""
     for batch in batches:
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             counts = np.zeros(_GRAMS + SCRIPT_COUNT)
-            for rows in slices(texts):
+            for rows in slices(texts, _SLICE_BYTES):
                 words, vocabulary = split_words(texts[rows].to_pylist())
                 uses = np.bincount(words.entry, minlength=len(vocabulary.letters))
                 uses_by_letter = np.repeat(uses, np.diff(vocabulary.offsets))
@@ -146,7 +158,8 @@ def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
         return (_identify(texts.to_pylist(), model, switch_penalty) for texts in text_slices)
 
     # A slice needs a score per word and language, so it shrinks as the languages grow.
-    return on_texts(identify, _VERDICT, slice_bytes=SLICE_BYTES // (1 + len(model.languages) // 6))
+    slice_bytes = _SLICE_BYTES // (1 + len(model.languages) // 6)
+    return on_texts(identify, _VERDICT, slice_bytes=slice_bytes)
 
 
 def _word_scores(vocabulary: Vocabulary, model: LanguageModel) -> np.ndarray:
