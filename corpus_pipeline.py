@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the one before has kept, and the folder of the input
-tables. All but the last return documents.
+tables. All but the last return documents, with any further columns as they came. Texts are handled
+whole however long they are, a null ``doc_id`` is passed on, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,45 @@ from onblock.sources.scratch import materialize, passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language clearly leads."""
+    """Drop documents without letters, and those in which no learned language clearly leads.
+
+    Null and empty texts have no letters. A null ``lang`` only keeps a row out of training, and if
+    no row has one, no language is known and nothing stays. Repeated rows share their fate.
+    """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the one with the smallest id, where null comes last. Of repeated rows one stays, and
+    null and blank texts form a single group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that owe a twentieth of their words or more to the benchmark."""
+    """Drop documents that owe a twentieth of their words or more to the benchmark.
+
+    Null and empty texts stay, as does everything under an empty benchmark. Repeated rows share
+    their fate.
+    """
     return drop_contaminated(docs, corpus.benchmark(spark, sf_dir))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and count the characters again."""
+    """Replace every secret by a mask, and count the characters again.
+
+    Every row stays. A null text stays null, and gets a null ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's packed token ids, with digests of them and of what they decode to."""
+    """Give each document's packed token ids, with digests of them and of what they decode to.
+
+    Every row gives one row, also a repeated one. A null or empty text has no tokens.
+    """
     ranks = byte_bpe.read_ranks(corpus.tokenizer_path("byte_bpe_50k.tiktoken"))
     return byte_bpe.round_trip(docs, ranks, keep_ids=True)
 
