@@ -71,7 +71,7 @@ def join_evenly(rows: DataFrame, lookup: Lookup, key: str, how: str = "inner") -
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", scratch: Scratch | None = None
 ) -> DataFrame:
-    """An inner or left join by shuffle that deals the rows of each hot key over many tasks.
+    """An inner, left, semi or anti join by shuffle that deals each hot key over many tasks.
 
     A key gets one lane for every half of a task's fair share that it has in ``rows``, which are
     read twice. Its rows of ``lookup`` are copied to each lane.
