@@ -22,7 +22,7 @@ import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from onblock.llm.batches import (
@@ -78,29 +78,8 @@ def encode(
     There are no special tokens. A null or empty text has no ids, and rows with a null or repeated
     ``doc_id`` are each encoded by themselves. A task holds about ``block_bytes`` of text at a time.
     """
-    limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    split = partial(_split, pattern=pattern, block_bytes=block_bytes)
-    pieces = _stored_by_block(texts.mapInArrow(split, _PIECES))
-    words = (
-        pieces.select("block", "first_new_slot", F.posexplode("new_words").alias("place", "word"))
-        .select("block", (F.col("first_new_slot") + F.col("place")).alias("slot"), "word")
-        .repartition("word")
-    )
-    # Both sides of the join read the one shuffle above.
-    by_word = Window.partitionBy("word").orderBy("block", "slot")
-    vocabulary = (
-        words.withColumn("use", F.row_number().over(by_word))
-        .where(F.col("use") == 1)
-        .select("word", _merged(ranks, "word").alias("ids"))
-    )
-    encoded = words.join(vocabulary.hint("merge"), "word").drop("word")
-    return (
-        pieces.drop("first_new_slot", "new_words")
-        .groupBy("block")
-        .cogroup(encoded.mapInArrow(_pack_by_block, _ENCODED_SLOTS).groupBy("block"))
-        .applyInArrow(_reassemble, f"doc_id long, {TOKEN_COLUMNS}")
-    )
+    blocks = _blocks_with_ids(docs, ranks, pattern, block_bytes)
+    return blocks.applyInArrow(_reassemble, f"doc_id long, {TOKEN_COLUMNS}")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -111,36 +90,77 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The table of tokens is broadcast, and each task joins its exploded ids to it as Arrow columns.
     A Spark row for each token would cost more than all of the encoding.
     """
-    columns = {"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}
-    table = pa.record_batch(columns)
+    tokens = _token_table(ranks)
 
     @F.arrow_udf("binary")
     @releasing_memory
-    def joined_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in runs_of(lengths, _IDS_JOINED_TOGETHER):
-                matches = pc.index_in(lists[rows].flatten(), table["token_id"])
-                tokens = table["bytes"].take(matches)
-                yield pc.binary_join(as_lists(tokens, offsets_of(lengths[rows])), b"")
+            runs = runs_of(lists.value_lengths().fill_null(0).to_numpy(), _IDS_JOINED_TOGETHER)
+            yield from (_joined_bytes(lists[rows], tokens) for rows in runs)
 
-    return encoded.withColumn("decoded", joined_bytes("token_ids")).drop("token_ids")
+    return encoded.withColumn("decoded", decoded("token_ids")).drop("token_ids")
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
     """`encode` and `decode`: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
-    With ``keep_ids``, the ``packed_ids`` are returned as well.
+    With ``keep_ids``, the ``packed_ids`` are returned as well. The ids are decoded where they are
+    put together, which saves each task a second Python worker.
     """
-    encoded = encode(docs, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "token_ids",
-        *(["packed_ids"] if keep_ids else []),
+    tokens = _token_table(ranks)
+
+    def there_and_back(pieces: pa.Table, encoded: pa.Table) -> pa.Table:
+        rows = _reassemble(pieces, encoded)
+        decoded = pa.chunked_array([_joined_bytes(ids, tokens) for ids in rows["token_ids"].chunks])
+        return rows.drop_columns("token_ids").append_column("decoded", decoded)
+
+    return (
+        _blocks_with_ids(docs, ranks, SPLIT_PATTERN, BLOCK_BYTES)
+        .applyInArrow(there_and_back, "doc_id long, packed_ids binary, decoded binary")
+        .select(
+            "doc_id",
+            (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("packed_ids", 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+            *(["packed_ids"] if keep_ids else []),
+        )
     )
-    decoded = decode(encoded, ranks)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def _blocks_with_ids(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str, block_bytes: int
+) -> PandasCogroupedOps:
+    """Each block's pieces, together with the ids of its slots."""
+    limit_batch_bytes(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    split = partial(_split, pattern=pattern, block_bytes=block_bytes)
+    pieces = _stored_by_block(texts.mapInArrow(split, _PIECES))
+    words = (
+        pieces.select("block", "first_new_slot", F.posexplode("new_words").alias("place", "word"))
+        .select("block", (F.col("first_new_slot") + F.col("place")).alias("slot"), "word")
+        .repartition("word")
+    )
+    # Both sides of the join read the one shuffle above.
+    by_word = Window.partitionBy("word").orderBy("block", "slot")
+    vocabulary = (
+        words.withColumn("use", F.row_number().over(by_word))
+        .where(F.col("use") == 1)
+        .select("word", _merged(ranks, "word").alias("ids"))
+    )
+    encoded = words.join(vocabulary.hint("merge"), "word").drop("word")
+    by_block = encoded.mapInArrow(_pack_by_block, _ENCODED_SLOTS).groupBy("block")
+    return pieces.drop("first_new_slot", "new_words").groupBy("block").cogroup(by_block)
+
+
+def _token_table(ranks: dict[bytes, int]) -> pa.RecordBatch:
+    return pa.record_batch({"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+
+def _joined_bytes(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.Array:
+    matched = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["token_id"]))
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(as_lists(matched, offsets), b"")
 
 
 @releasing_memory
