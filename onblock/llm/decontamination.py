@@ -60,22 +60,41 @@ def find_contamination(
     Windows beyond ``automaton_bytes`` are dealt over several automata, at one scan for each.
     """
     with Scratch(docs.sparkSession) as scratch:
-        windows = Lookup.of(_windows(items, fields, window_words), scratch)
-        parts = ceil(windows.size / automaton_bytes)
-        rows = windows.rows
-        found = _scan(docs, rows) if parts <= 1 else _scan_in_parts(docs, rows, parts)
-    hits = F.aggregate(
-        "passages", F.lit(0).cast("long"), lambda n, run: n + run["end_word"] - run["first_word"]
-    )
-    has_share = 100 * F.col("n_hit") >= contaminated_percent * F.col("n_words")
-    return found.withColumn("n_hit", hits).withColumn(
-        "contaminated", (F.col("n_hit") > 0) & has_share
+        parts = _parts(_windows(items, fields, window_words), automaton_bytes, scratch)
+        found = _scan(docs, parts[0]) if len(parts) == 1 else _scan_in_parts(docs, parts)
+    return found.withColumns(
+        {"n_hit": _words_hit(found), "contaminated": _is_contaminated(found, contaminated_percent)}
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that `find_contamination` does not object to."""
-    return without(docs, find_contamination(docs, items, **options).where("contaminated"))
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window_words: int = WINDOW_WORDS,
+    contaminated_percent: float = CONTAMINATED_PERCENT,
+    automaton_bytes: int = AUTOMATON_WINDOW_BYTES,
+) -> DataFrame:
+    """The documents, with all their columns, that `find_contamination` does not object to.
+
+    Under one automaton, the task that reads a document also decides on it, however many go.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        parts = _parts(_windows(items, fields, window_words), automaton_bytes, scratch)
+        if len(parts) == 1:
+            return docs.where(~_is_contaminated(_matches(parts[0]), contaminated_percent))
+        found = _scan_in_parts(docs, parts)
+    return without(docs, found.where(_is_contaminated(found, contaminated_percent)))
+
+
+def _words_hit(scan: Column | DataFrame) -> Column:
+    lengths = F.transform(scan["passages"], lambda run: run["end_word"] - run["first_word"])
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, words: total + words)
+
+
+def _is_contaminated(scan: Column | DataFrame, percent: float) -> Column:
+    hits = _words_hit(scan)
+    return (hits > 0) & (100 * hits >= percent * scan["n_words"])
 
 
 def _windows(items: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
@@ -92,7 +111,22 @@ def _windows(items: DataFrame, fields: Sequence[str], window_words: int) -> Data
     )
 
 
+def _parts(windows: DataFrame, automaton_bytes: int, scratch: Scratch) -> list[DataFrame]:
+    """The windows, stored and dealt into as few tables as each fit an automaton; at least one."""
+    stored = Lookup.of(windows, scratch)
+    parts = max(ceil(stored.size / automaton_bytes), 1)
+    part = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
+    return [stored.rows.where(part == number) for number in range(parts)]
+
+
 def _scan(docs: DataFrame, bounded_windows: DataFrame) -> DataFrame:
+    scan = _matches(bounded_windows).alias("scan")
+    scanned = docs.select("doc_id", doc_key().alias("doc_key"), scan)
+    return scanned.select("doc_id", "doc_key", "scan.*")
+
+
+def _matches(bounded_windows: DataFrame) -> Column:
+    """The ``n_words``, ``passages`` and ``item_ids`` of ``text`` under one automaton."""
     items_by_window = defaultdict(list)
     for window, item_id in bounded_windows.collect():
         items_by_window[window].append(item_id)
@@ -106,8 +140,7 @@ def _scan(docs: DataFrame, bounded_windows: DataFrame) -> DataFrame:
             encoded = texts.cast(pa.binary()).to_pylist()
             yield pa.array([_match(text, automaton, items_by_window) for text in encoded], _SCAN)
 
-    scanned = docs.select("doc_id", doc_key().alias("doc_key"), on_texts(scan, _SCAN).alias("scan"))
-    return scanned.select("doc_id", "doc_key", "scan.*")
+    return on_texts(scan, _SCAN)
 
 
 def _normalised(text: bytes) -> str:
@@ -139,9 +172,8 @@ def _merged(passages: Iterable[tuple]) -> list[tuple]:
     return merged
 
 
-def _scan_in_parts(docs: DataFrame, windows: DataFrame, parts: int) -> DataFrame:
-    part = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
-    scans = [materialize(_scan(docs, windows.where(part == number))) for number in range(parts)]
+def _scan_in_parts(docs: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    scans = [materialize(_scan(docs, windows)) for windows in parts]
 
     @F.arrow_udf(from_arrow_type(_PASSAGES))
     def merge(lists: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Near-duplicate groups by SimHash: similar texts get fingerprints that differ in few bits.
 
-Texts are read once and never shuffled. Equal fingerprints are counted together before the search,
-so a text with a billion copies takes part in it once.
+Grouping reads the texts once and never shuffles them. Equal fingerprints are counted together
+before the search, so a text with a billion copies takes part in it once.
 """
 
 from collections.abc import Iterator
@@ -87,7 +87,8 @@ def group_fingerprints(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The first document of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that agree in both ``doc_id`` and ``text``, any one stays.
+    Of rows that agree in both ``doc_id`` and ``text``, any one stays. The documents are shuffled
+    once if the keys of those to drop are too many to broadcast.
     """
     is_first, is_repeated = F.col("doc_key") == F.col("first_key"), F.col("count") > 1
     counted = near_duplicate_groups(docs, **options).groupBy("doc_key", "first_key").count()

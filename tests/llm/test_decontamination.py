@@ -3,9 +3,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from onblock.llm.decontamination import AUTOMATON_WINDOW_BYTES, find_contamination
+from onblock.llm import corpus as tables
+from onblock.llm.decontamination import (
+    AUTOMATON_WINDOW_BYTES,
+    drop_contaminated,
+    find_contamination,
+)
 from onblock.llm.queries import benchmark_overlap
-from tests.helpers import plan_of, rows_of, tuples_of
+from onblock.operators.joins import LIMIT_SETTING
+from tests.helpers import plan_of, rows_of, settings, tuples_of
 from tests.llm.corpora import documents, sha256
 from tests.samples import table
 
@@ -26,12 +32,24 @@ def overlap(words, items_by_window):
     return len(words), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(words)
 
 
-def test_overlap_equals_a_lookup_of_every_window(spark, corpus):
+def windows_of(corpus):
     items_by_window = defaultdict(set)
     for item_id, text in corpus.rows("benchmark", "item_id", "text"):
         words = words_of(text)
         for start in range(max(len(words) - 12, bool(words))):
             items_by_window[words[start : start + 13]].add(item_id)
+    return items_by_window
+
+
+def assert_keeps_the_clean_rows(kept, docs, corpus):
+    items_by_window, rows = windows_of(corpus), corpus.rows("documents", "doc_id", "text")
+    clean = [row for row in rows if not overlap(words_of(row[1]), items_by_window)[-1]]
+    assert Counter(tuples_of(kept, "doc_id", "text")) == Counter(clean)
+    assert kept.columns == docs.columns
+
+
+def test_overlap_equals_a_lookup_of_every_window(spark, corpus):
+    items_by_window = windows_of(corpus)
 
     found = benchmark_overlap(spark, corpus.folder)
 
@@ -63,3 +81,23 @@ def test_a_twentieth_contaminates_and_an_empty_benchmark_does_not(spark):
 
     assert tuples_of(find_contamination(docs, items).where("contaminated"), "doc_id") == [(0,)]
     assert tuples_of(find_contamination(docs, items.limit(0)), "n_hit") == [(0,), (0,)]
+
+
+def test_dropping_takes_one_scan_and_no_join_even_if_nothing_fits_a_broadcast(spark, corpus):
+    docs, items = tables.documents(spark, corpus.folder), tables.benchmark(spark, corpus.folder)
+
+    with settings(spark, {LIMIT_SETTING: "0"}):
+        kept = drop_contaminated(docs, items)
+
+    assert_keeps_the_clean_rows(kept, docs, corpus)
+    plan = plan_of(kept)
+    assert "Join" not in plan and "Exchange" not in plan
+    assert plan.count("FileScan") == plan.count("from_texts(") == 1
+
+
+def test_several_automata_drop_the_same_documents_as_one(spark, odd_corpus):
+    docs = tables.documents(spark, odd_corpus.folder)
+
+    kept = drop_contaminated(docs, tables.benchmark(spark, odd_corpus.folder), automaton_bytes=400)
+
+    assert_keeps_the_clean_rows(kept, docs, odd_corpus)
