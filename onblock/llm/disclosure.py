@@ -3,7 +3,7 @@
 Naming an entity e gives away its information content, -log p(e). A term t that accompanies it gives
 away the pointwise mutual information log(p(e, t) / (p(e) p(t))). The term's *disclosure* is the
 ratio of the two: 0 if it is independent of the entity, and 1 if it never occurs without it.
-All probabilities are shares of all documents.
+All probabilities are shares of all documents, and a term accompanies every entity of its document.
 """
 
 from dataclasses import dataclass
@@ -26,14 +26,11 @@ class DisclosureRule:
     Attributes:
         threshold: The disclosure from which a term, or its generalisation, reveals too much.
         min_documents: Documents in which a term must accompany an entity to count as evidence.
-        context_chars: How far from a mention a term accompanies it, at most up to the next match
-            of the same kind. This keeps the pairs linear in the length of a text.
         stem_chars: A term is generalised to this many characters and a star.
     """
 
     threshold: float = 0.8
     min_documents: int = 3
-    context_chars: int = 100
     stem_chars: int = 3
 
 
@@ -44,24 +41,32 @@ def lower_case(text: ColumnOrName) -> Column:
 
 
 def revealing_terms(
-    texts: DataFrame, mentions: DataFrame, rule: DisclosureRule, scratch: Scratch
+    texts: DataFrame,
+    private: DataFrame,
+    mentions: DataFrame,
+    rule: DisclosureRule,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Per ``doc_key``, each lower-case ``term`` that accompanies and reveals an entity there.
+    """Per ``doc_key``, each lower-case ``term`` that reveals an entity of the same document.
 
     The ``replacement`` is the term's stem if that is safe for all those entities, and `REMOVED`
-    otherwise. ``mentions`` is a stored table of ``doc_key``, ``entity``, ``context`` and the
-    ``count`` of rows with that key. The result reads tables in ``scratch``.
+    otherwise. ``mentions`` is a stored table of ``doc_key``, ``entity`` and the ``count`` of rows
+    with that key, and ``private`` has each of those ``texts`` once. The result reads tables in
+    ``scratch``.
     """
-    once_each = mentions.select("doc_key", "count", "entity").distinct()
-    entities = Lookup.of(_documents_with(once_each, ["entity"], "entity_docs", rule), scratch)
+    total = F.lit(texts.count())
+    terms = private.select("doc_key", _each_term("text").alias("term"))
+    frequencies = Lookup.of(_frequencies(texts, terms, rule, scratch), scratch)
+    entities = Lookup.of(_entities(mentions, rule, scratch), scratch)
+    # A pair shares at most the documents of its rarer part, so this filter loses no result.
+    may_reveal = _reveals(F.least("entity_docs", "term_docs"), total, rule)
     beside = scratch.store(
-        join_evenly(mentions, entities, "entity")
-        .select("doc_key", "count", "entity", "entity_docs", _each_term("context").alias("term"))
+        join_evenly(join_evenly(terms, frequencies, "term"), entities, "doc_key")
+        .where(may_reveal)
         .withColumn("pair", F.concat_ws(" ", "entity", "term"))
         .drop("entity")
-        .distinct()
     )
-    risks = Lookup.of(_risks(texts, beside, rule, scratch), scratch)
+    risks = Lookup.of(_risks(beside, total, rule), scratch)
     replacement = F.when(F.bool_and("stem_is_safe"), F.concat(_stem(rule), F.lit("*")))
     return (
         join_evenly(beside.select("doc_key", "term", "pair"), risks, "pair")
@@ -70,35 +75,56 @@ def revealing_terms(
     )
 
 
-def _documents_with(rows: DataFrame, keys: list[str], name: str, rule: DisclosureRule) -> DataFrame:
-    counted = rows.groupBy(*keys).agg(F.sum("count").alias(name))
-    return counted.where(F.col(name) >= rule.min_documents)
+def _entities(mentions: DataFrame, rule: DisclosureRule, scratch: Scratch) -> DataFrame:
+    """Per ``doc_key`` and its ``count``, each ``entity`` with the number of documents that have it.
 
+    Entities in the very same documents score alike, so one stands for all of them. A list of
+    addresses thus costs a pair per term, and not one per term and address.
+    """
+    once_each = mentions.select("doc_key", "count", "entity").distinct()
+    distinct = (
+        once_each.groupBy("entity")
+        .agg(
+            F.sum("count").alias("entity_docs"),
+            F.min("doc_key").alias("first_doc"),
+            F.bit_xor(F.xxhash64("doc_key")).alias("docs_hash"),
+        )
+        .where(F.col("entity_docs") >= rule.min_documents)
+        .groupBy("entity_docs", "first_doc", "docs_hash")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "entity_docs")
+    )
+    return join_evenly(once_each, Lookup.of(distinct, scratch), "entity")
 
-def _risks(
-    texts: DataFrame, beside: DataFrame, rule: DisclosureRule, scratch: Scratch
-) -> DataFrame:
-    """Each ``pair`` of an entity and a term that is at or above the threshold."""
-    keys = ["pair", "term", "entity_docs"]
-    pairs = scratch.store(_documents_with(beside, keys, "both_docs", rule))
-    frequencies = Lookup.of(_frequencies(texts, pairs, rule, scratch), scratch)
 
-    total = F.lit(texts.count())
-    allowed = rule.threshold * F.log(total / F.col("entity_docs"))
-    revealed = F.log(total / F.col("entity_docs") * F.col("both_docs") / F.col("term_docs"))
+def _allowed(total: Column, rule: DisclosureRule) -> Column:
+    return rule.threshold * F.log(total / F.col("entity_docs"))
+
+
+def _reveals(both_docs: Column, total: Column, rule: DisclosureRule) -> Column:
+    """Whether a term reaches the threshold if it shares ``both_docs`` documents with an entity."""
+    allowed = _allowed(total, rule)
+    share = both_docs / F.col("term_docs")
+    return (F.log(total / F.col("entity_docs") * share) >= allowed) & (allowed > 0)
+
+
+def _risks(beside: DataFrame, total: Column, rule: DisclosureRule) -> DataFrame:
+    """Each ``pair`` of an entity and a term that is at or above the threshold."""
     # A stem reveals no more than its own information content, nor than that of its commonest term.
-    stem_is_safe = F.log(total / F.col("stem_docs")) < allowed
+    stem_is_safe = F.log(total / F.col("stem_docs")) < _allowed(total, rule)
     return (
-        join_evenly(pairs, frequencies, "term")
-        .where((revealed >= allowed) & (allowed > 0))
+        beside.groupBy("pair", "term", "entity_docs", "term_docs", "stem_docs")
+        .agg(F.sum("count").alias("both_docs"))
+        .where(F.col("both_docs") >= rule.min_documents)
+        .where(_reveals(F.col("both_docs"), total, rule))
         .select("pair", (stem_is_safe & (F.length("term") > rule.stem_chars)).alias("stem_is_safe"))
     )
 
 
 def _frequencies(
-    texts: DataFrame, pairs: DataFrame, rule: DisclosureRule, scratch: Scratch
+    texts: DataFrame, terms: DataFrame, rule: DisclosureRule, scratch: Scratch
 ) -> DataFrame:
-    """For the terms in ``pairs``: the documents with it, and with its stem's commonest term."""
+    """For each of the ``terms``: the documents with it, and with its stem's commonest term."""
     counts = scratch.store(
         texts.select(_each_term("text").alias("term"))
         .groupBy("term")
@@ -106,7 +132,7 @@ def _frequencies(
         .where(F.col("term_docs") >= rule.min_documents)
     ).withColumn("stem", _stem(rule))
     stems = counts.groupBy("stem").agg(F.max("term_docs").alias("stem_docs"))
-    paired = counts.join(pairs.select("term").distinct(), "term", "left_semi")
+    paired = counts.join(terms.select("term").distinct(), "term", "left_semi")
     return join_evenly(paired, Lookup.of(stems, scratch), "stem").drop("stem")
 
 

@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     """Per row, its ``doc_id`` and ``spans`` (``kind``, ``start``, ``end``, ``replacement``).
 
     Spans are ordered by start, then as in `BASE_KINDS`, and those of different base kinds may
-    overlap. Where a term stands near an entity that it reveals, kind ``term`` marks all its uses.
+    overlap. Kind ``term`` marks all uses of a term that reveals an entity anywhere in that text.
     So a document without entities has no spans; nor has a null or empty one. Rows with a null or
     repeated ``doc_id`` each get the spans of their own text, and each count as a document.
     """
@@ -120,34 +120,31 @@ def _spans(docs: DataFrame, rule: DisclosureRule) -> DataFrame:
     in_text = Window.partitionBy("doc_key").orderBy("start", _kind_order())
     covered = zero_if_null(F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)))
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.store(_mentions(texts, rule.context_chars))
-        terms = scratch.store(revealing_terms(texts, mentions, rule, scratch))
+        mentions = scratch.store(_mentions(texts))
+        keys = Lookup.of(mentions.select("doc_key").distinct(), scratch)
+        private = scratch.store(texts.join(keys.hinted(), "doc_key").dropDuplicates(["doc_key"]))
+        terms = scratch.store(revealing_terms(texts, private, mentions, rule, scratch))
         return materialize(
             mentions.select("doc_key", *_SPAN_FIELDS)
-            .union(_uses(texts, terms, scratch).select("doc_key", *_SPAN_FIELDS))
+            .union(_uses(private, terms, scratch).select("doc_key", *_SPAN_FIELDS))
             .withColumn("covered", covered)
             .where((F.col("kind") != TERM_KIND) | (F.col("start") >= F.col("covered")))
         )
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """The valid matches of the base kinds, each with its ``entity`` and the words around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The valid matches of the base kinds, each with its ``entity``."""
     searches = (
         F.when(F.col("text").rlike(kind.hint), _search(name, F.lit(kind.pattern)))
         for name, kind in _KINDS.items()
     )
-    space = F.lit(" ")
-    before = F.right(F.concat(space, "before"), F.lit(reach))
-    after = F.left(F.concat("after", space), F.lit(reach))
-    cut_words = rf"\A{TERM_CHARACTER}+|{TERM_CHARACTER}++\z"
-    context = F.regexp_replace(F.concat(before, space, after), cut_words, "")
     entities = (
         F.when(F.col("kind") == name, F.concat("kind", F.lit(":"), kind.entity(F.col("found"))))
         for name, kind in _KINDS.items()
     )
     searched = texts.select("doc_key", F.inline(F.array(*searches)))
     return (
-        _located(searched, context.alias("context"))
+        _located(searched)
         .withColumn("entity", F.coalesce(*entities))
         .where(F.isnotnull("entity"))
         .withColumn("replacement", F.format_string("[%S]", "kind"))
@@ -174,24 +171,19 @@ def _search(kind: str, pattern: Column) -> Column:
     )
 
 
-def _located(searched: DataFrame, *from_gaps: Column) -> DataFrame:
+def _located(searched: DataFrame) -> DataFrame:
     """One row per match, with offsets added up from the lengths of the matches and gaps before it.
 
-    ``from_gaps`` may draw on the gaps ``before`` and ``after``. ``count`` is the number of repeats
-    of the document's row.
+    ``count`` is the number of repeats of the document's row.
     """
-    matches = F.arrays_zip(
-        F.col("matches").alias("found"),
-        F.col("gaps").alias("before"),
-        F.slice("gaps", 2, F.size("matches")).alias("after"),
-    )
+    matches = F.arrays_zip(F.col("matches").alias("found"), F.col("gaps").alias("before"))
     so_far = Window.partitionBy("doc_key", "kind").orderBy("place")
     return (
         searched.where(F.size("matches") > 0)
         .select("doc_key", "kind", F.posexplode(matches).alias("place", "match"))
         .select("doc_key", "kind", "place", "match.*")
         .where(F.isnotnull("found"))
-        .groupBy("doc_key", "kind", "place", "found", F.length("before").alias("gap"), *from_gaps)
+        .groupBy("doc_key", "kind", "place", "found", F.length("before").alias("gap"))
         .count()
         .withColumn("end", F.sum(F.col("gap") + F.length("found")).over(so_far).cast("int"))
         .withColumn("start", F.col("end") - F.length("found"))

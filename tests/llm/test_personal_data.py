@@ -11,7 +11,7 @@ from onblock.llm.personal_data import BASE_KINDS, sanitise
 from onblock.llm.queries import personal_data_findings
 from onblock.operators.joins import DEFAULT_LIMIT_BYTES, LIMIT_SETTING
 from tests.helpers import settings, tuples_of
-from tests.llm.corpora import base_report, documents
+from tests.llm.corpora import PROSE, base_report, documents
 
 
 def digits(found):
@@ -67,3 +67,27 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(
     cleaned = f"\ufeff😀 Ask [REMOVED] in the sta* {harbour}: [EMAIL] ([REMOVED])"
     expected = [*[cleaned] * 4, *public, "Quill has [IP] and [EMAIL]"]
     assert found == [(n, text, "mine") for n, text in enumerate(expected)]
+
+
+@pytest.mark.parametrize(("close", "broadcast_limit"), [(0, DEFAULT_LIMIT_BYTES), (3, 0)])
+def test_a_term_accompanies_an_entity_however_far_apart_they_stand(spark, close, broadcast_limit):
+    def letters(name, address):
+        far = f"{name} {PROSE} {PROSE} {address}"
+        return [f"{PROSE} {name} {address}"] * close + [far] * (8 - close)
+
+    # The last text has the name but no entity, and so stays as it is.
+    public = [PROSE] * 119 + ["Zyx"]
+    docs = documents(spark, *letters("Zyx", "post@example.org"), *public)
+
+    with settings(spark, {LIMIT_SETTING: str(broadcast_limit)}):
+        found = tuples_of(sanitise(docs))
+
+    assert found == list(enumerate([*letters("[REMOVED]", "[EMAIL]"), *public]))
+
+
+def test_a_term_accompanies_an_entity_beyond_another_of_the_same_kind(spark):
+    private = ["Zyx desk@example.org post@example.org"] * 4
+    docs = documents(spark, *private, *["desk@example.org"] * 60)
+
+    expected = ["[REMOVED] [EMAIL] [EMAIL]"] * 4 + ["[EMAIL]"] * 60
+    assert tuples_of(sanitise(docs)) == list(enumerate(expected))
