@@ -4,6 +4,9 @@ Naming an entity e gives away its information content, -log p(e). A term t that
 away the pointwise mutual information log(p(e, t) / (p(e) p(t))). The term's *disclosure* is the
 ratio of the two: 0 if it is independent of the entity, and 1 if it never occurs without it.
 All probabilities are shares of all documents, and a term accompanies every entity of its document.
+
+Every entity and term is scored, however rare. As rare ones also meet by chance, p(e | t) is
+smoothed: the term counts as seen in some more documents, which have the entity at its usual rate.
 """
 
 from dataclasses import dataclass
@@ -25,12 +28,13 @@ class DisclosureRule:
 
     Attributes:
         threshold: The disclosure from which a term, or its generalisation, reveals too much.
-        min_documents: Documents in which a term must accompany an entity to count as evidence.
+        smoothing: Documents of chance that are added to a term's own. They draw its disclosure
+            towards 0, the more the rarer it is; without any, it is that of the plain counts.
         stem_chars: A term is generalised to this many characters and a star.
     """
 
     threshold: float = 0.8
-    min_documents: int = 3
+    smoothing: float = 1.0
     stem_chars: int = 3
 
 
@@ -57,7 +61,7 @@ def revealing_terms(
     total = F.lit(texts.count())
     terms = private.select("doc_key", _each_term("text").alias("term"))
     frequencies = Lookup.of(_frequencies(texts, terms, rule, scratch), scratch)
-    entities = Lookup.of(_entities(mentions, rule, scratch), scratch)
+    entities = Lookup.of(_entities(mentions, scratch), scratch)
     # A pair shares at most the documents of its rarer part, so this filter loses no result.
     may_reveal = _reveals(F.least("entity_docs", "term_docs"), total, rule)
     beside = scratch.store(
@@ -75,7 +79,7 @@ def revealing_terms(
     )
 
 
-def _entities(mentions: DataFrame, rule: DisclosureRule, scratch: Scratch) -> DataFrame:
+def _entities(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``doc_key`` and its ``count``, each ``entity`` with the number of documents that have it.
 
     Entities in the very same documents score alike, so one stands for all of them. A list of
@@ -89,7 +93,6 @@ def _entities(mentions: DataFrame, rule: DisclosureRule, scratch: Scratch) -> Da
             F.min("doc_key").alias("first_doc"),
             F.bit_xor(F.xxhash64("doc_key")).alias("docs_hash"),
         )
-        .where(F.col("entity_docs") >= rule.min_documents)
         .groupBy("entity_docs", "first_doc", "docs_hash")
         .agg(F.min("entity").alias("entity"))
         .select("entity", "entity_docs")
@@ -104,7 +107,8 @@ def _allowed(total: Column, rule: DisclosureRule) -> Column:
 def _reveals(both_docs: Column, total: Column, rule: DisclosureRule) -> Column:
     """Whether a term reaches the threshold if it shares ``both_docs`` documents with an entity."""
     allowed = _allowed(total, rule)
-    share = both_docs / F.col("term_docs")
+    by_chance = rule.smoothing * F.col("entity_docs") / total
+    share = (both_docs + by_chance) / (F.col("term_docs") + rule.smoothing)
     return (F.log(total / F.col("entity_docs") * share) >= allowed) & (allowed > 0)
 
 
@@ -115,7 +119,6 @@ def _risks(beside: DataFrame, total: Column, rule: DisclosureRule) -> DataFrame:
     return (
         beside.groupBy("pair", "term", "entity_docs", "term_docs", "stem_docs")
         .agg(F.sum("count").alias("both_docs"))
-        .where(F.col("both_docs") >= rule.min_documents)
         .where(_reveals(F.col("both_docs"), total, rule))
         .select("pair", (stem_is_safe & (F.length("term") > rule.stem_chars)).alias("stem_is_safe"))
     )
@@ -129,7 +132,6 @@ def _frequencies(
         texts.select(_each_term("text").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_docs"))
-        .where(F.col("term_docs") >= rule.min_documents)
     ).withColumn("stem", _stem(rule))
     stems = counts.groupBy("stem").agg(F.max("term_docs").alias("stem_docs"))
     paired = counts.join(terms.select("term").distinct(), "term", "left_semi")

@@ -126,7 +126,7 @@ def _spans(docs: DataFrame, rule: DisclosureRule) -> DataFrame:
         terms = scratch.store(revealing_terms(texts, private, mentions, rule, scratch))
         return materialize(
             mentions.select("doc_key", *_SPAN_FIELDS)
-            .union(_uses(private, terms, scratch).select("doc_key", *_SPAN_FIELDS))
+            .union(_uses(private, terms).select("doc_key", *_SPAN_FIELDS))
             .withColumn("covered", covered)
             .where((F.col("kind") != TERM_KIND) | (F.col("start") >= F.col("covered")))
         )
@@ -151,13 +151,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _uses(texts: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every place where a document uses one of its revealing terms, in any case."""
-    whole_word = f"(?iu)(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})"
-    pattern = F.format_string(whole_word, F.array_join(F.collect_list("term"), "|"))
-    patterns = Lookup.of(terms.groupBy("doc_key").agg(pattern.alias("pattern")), scratch)
-    search = F.inline(F.array(_search(TERM_KIND, F.col("pattern"))))
-    searched = texts.join(patterns.hinted(), "doc_key").select("doc_key", search)
+def _uses(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place where a document uses one of its revealing terms, in any case.
+
+    All words are located, each text's in one task, so the cost is linear however many terms it has.
+    """
+    search = F.inline(F.array(_search(TERM_KIND, F.lit(f"{TERM_CHARACTER}+"))))
+    searched = texts.repartition("doc_key").select("doc_key", search)
     uses = _located(searched).withColumn("term", lower_case("found"))
     return uses.join(terms, ["doc_key", "term"])
 

@@ -58,6 +58,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(
     # Of 64 documents, 4 name the address. "harbour" is in 8, so it discloses 3 of their 4 bits.
     private = ["\ufeff😀 Ask Zyx in the Stavik harbour: zyx@example.org (ZYX)"] * 4
     public = ["ask in the harbour"] * 4 + ["ask in the station"] * 54 + [None]
+    # None of these three words occurs in any other document.
     once = "Quill has 10.0.0.1 and 4111111111111111@example.org"
     docs = documents(spark, *private, *public, once).withColumn("spans", F.lit("mine"))
 
@@ -65,7 +66,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(
         found = tuples_of(sanitise(docs, DisclosureRule(threshold)))
 
     cleaned = f"\ufeff😀 Ask [REMOVED] in the sta* {harbour}: [EMAIL] ([REMOVED])"
-    expected = [*[cleaned] * 4, *public, "Quill has [IP] and [EMAIL]"]
+    expected = [*[cleaned] * 4, *public, "[REMOVED] [REMOVED] [IP] [REMOVED] [EMAIL]"]
     assert found == [(n, text, "mine") for n, text in enumerate(expected)]
 
 
@@ -91,3 +92,22 @@ def test_a_term_accompanies_an_entity_beyond_another_of_the_same_kind(spark):
 
     expected = ["[REMOVED] [EMAIL] [EMAIL]"] * 4 + ["[EMAIL]"] * 60
     assert tuples_of(sanitise(docs)) == list(enumerate(expected))
+
+
+def test_entities_of_one_or_two_documents_are_scored_with_smoothing(spark):
+    # Unsmoothed, the single meeting of "ferry" and an address would disclose 6 of its 7 bits.
+    private = ["ask Quill at the ferry: 10.0.0.1", *["ask Zyx at post@example.org"] * 2]
+    public = ["ask at the ferry"] + ["ask at the station"] * 124
+
+    found = tuples_of(sanitise(documents(spark, *private, *public)))
+
+    cleaned = ["ask [REMOVED] at the ferry: [IP]", *["ask [REMOVED] at [EMAIL]"] * 2]
+    assert found == list(enumerate([*cleaned, *public]))
+
+
+def test_every_name_in_a_long_address_list_is_removed(spark):
+    listed = "".join(f"Name{n} post{n}@example.org\n" for n in range(20_000))
+
+    found = tuples_of(sanitise(documents(spark, listed, *[PROSE] * 63)))
+
+    assert sorted(found) == list(enumerate(["[REMOVED] [EMAIL]\n" * 20_000, *[PROSE] * 63]))
