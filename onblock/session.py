@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,35 @@ def _running_session() -> SparkSession | None:
         return None
 
 
+class SharedDefault:
+    """A value for a setting that lasts only while jobs need it, in sessions without their own.
+
+    Jobs may overlap. The value is withdrawn when the last one ends, so none loses it midway.
+    """
+
+    def __init__(self, key: str):
+        self._key = key
+        self._lock = Lock()
+        self._jobs = 0
+        self._sessions: list[SparkSession] = []
+
+    @contextmanager
+    def applied_to(self, spark: SparkSession, value: int) -> Iterator[None]:
+        """Keep ``value`` in force for the length of a block."""
+        with self._lock:
+            if spark.conf.get(self._key, None) is None:
+                spark.conf.set(self._key, value)
+                self._sessions.append(spark)
+            self._jobs += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._jobs -= 1
+                while self._sessions and not self._jobs:
+                    self._sessions.pop().conf.unset(self._key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
     return spark.sparkContext.master.startswith("local")

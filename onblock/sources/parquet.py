@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
+from onblock.session import SharedDefault
 from onblock.sources import files
 
 log = logging.getLogger(__name__)
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 24
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+_OPEN_FILES = SharedDefault(OPEN_FILES_SETTING)
+
 
 class ReadBackError(RuntimeError):
     """A stored table is not what was written."""
@@ -26,6 +33,24 @@ class ReadBack:
     sample: list[Row]
 
 
+def write_files(
+    rows: DataFrame, folder: str, partition_by: str | None, mode: str = "error", **options: str
+) -> None:
+    """Write ``rows`` as Parquet, with a subfolder for each value of ``partition_by``, if given.
+
+    By default, a task would hold all its rows, uncompressed, to sort them by partition. Here it
+    keeps a file open per partition and holds one small, compressed row group for each. Only a task
+    that reaches `MAX_OPEN_FILES` sorts the rest of its rows.
+    """
+    writer = rows.write.mode(mode).options(**options)
+    if not partition_by:
+        writer.parquet(folder)
+        return
+    with _OPEN_FILES.applied_to(rows.sparkSession, MAX_OPEN_FILES):
+        writer.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(folder, partitionBy=partition_by)
+
+
 def write_table(
     rows: DataFrame,
     folder: str,
@@ -37,9 +62,9 @@ def write_table(
     With ``keep_other_partitions``, only the partitions that ``rows`` has data for are replaced.
     """
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    writer.parquet(folder, partitionBy=partition_by)
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    replacing = "dynamic" if keep_other_partitions else "static"
+    write_files(counted, folder, partition_by, "overwrite", partitionOverwriteMode=replacing)
     return written.get["rows"]
 
 

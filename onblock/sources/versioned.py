@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from onblock.sources import files
 from onblock.sources.commits import CommitConflict, CommitLog
-from onblock.sources.parquet import empty_table, is_streamed, read_table
+from onblock.sources.parquet import empty_table, is_streamed, read_table, write_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -162,8 +162,7 @@ class VersionedTable:
         """Write ``rows`` to new data folders, which no reader sees until they are committed."""
         write = f"write=w{uuid4().hex}"
         target = f"{self._data}/{write}"
-        writer = rows.to(self.schema).write.options(**_WITHOUT_SUCCESS_FILE)
-        writer.parquet(target, partitionBy=self.partition_by)
+        write_files(rows.to(self.schema), target, self.partition_by, **_WITHOUT_SUCCESS_FILE)
         if not self.partition_by:
             return [write]
         return [f"{write}/{name}" for name in files.partition_folders(self.spark, target)]

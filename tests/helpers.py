@@ -110,13 +110,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Task:
-    """The rows that one finished task handled."""
+    """The rows that one finished task handled, and its peak bytes for sorts and hash tables."""
 
     stage: int
     scanned: int
     received: int
     shuffled: int
     written: int
+    memory: int
 
 
 @contextmanager
@@ -150,6 +151,7 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
                     metrics["Shuffle Read Metrics"]["Total Records Read"],
                     metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                     metrics["Output Metrics"]["Records Written"],
+                    metrics["Peak Execution Memory"],
                 )
             )
 

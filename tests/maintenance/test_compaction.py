@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onblock.maintenance.compaction import Compaction, compact
 from onblock.schema import BIGINT, INT, schema_of
 from onblock.sources.versioned import VersionedTable
-from tests.helpers import tuples_of
+from tests.helpers import logged_tasks, tuples_of
 
 
 def rows(spark, year, count, files=1):
@@ -51,3 +51,15 @@ def test_a_compaction_stopped_before_its_commit_changes_nothing(stored):
     assert tuples_of(stored.read()) == before
     assert compact(stored)[0].files_after == 1
     assert tuples_of(stored.read()) == before
+
+
+def test_no_task_holds_its_rows_in_memory_to_append_or_compact_them(spark, stored, tmp_path):
+    mixed = rows(spark, 2020, 1000, files=2).withColumn("year", 2020 + F.pmod("noise", 3))
+
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        stored.append(mixed)
+        report = compact(stored)
+
+    assert report == [Compaction("2020", 6, 1), Compaction("2021", 3, 1), Compaction("2022", 2, 1)]
+    assert {task.memory for task in tasks if task.written} == {0}
+    assert stored.read().count() == 1018

@@ -1,7 +1,8 @@
 import pytest
 
 from onblock.schema import INT, STRING, schema_of
-from onblock.sources.parquet import ReadBackError, read_back, write_table
+from onblock.sources.parquet import MAX_OPEN_FILES, ReadBackError, read_back, write_table
+from tests.helpers import tuples_of
 from tests.samples import table
 
 DECLARED = schema_of(year=INT, amount=INT)
@@ -28,3 +29,11 @@ def test_reading_back_notices_a_wrong_row_count(spark, stored, rows_written):
 def test_reading_back_notices_a_wrong_type(spark, stored):
     with pytest.raises(ReadBackError, match="amount"):
         read_back(spark, stored, schema_of(year=INT, amount=STRING), rows_written=2)
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_every_row_once(spark, folder):
+    pairs = [(amount % (MAX_OPEN_FILES + 3) or None, amount) for amount in range(100)]
+    rows = table(spark, "year int, amount int", pairs).coalesce(1)
+
+    assert write_table(rows, folder, "year") == 100
+    assert tuples_of(spark.read.parquet(folder), "year", "amount") == tuples_of(rows)
