@@ -68,7 +68,7 @@ def _load_due_exports(bronze: VersionedTable, ledger: VersionedTable, landing: s
         if not of_due_exports(known, "semi").isEmpty():
             outdated = bronze.partitions_in(of_due_exports(bronze.read(base), "semi"))
             stored = bronze.read_folders(base.folders_in(outdated))
-            added += bronze.stage(of_due_exports(stored, "anti"))
+            added += bronze.restage(of_due_exports(stored, "anti"))
         listed = ledger.stage(of_due_exports(known, "anti").unionByName(due.rows))
         bronze.commit(Change(base, added, replaced=outdated, marks={LEDGER: listed}))
         return due.count

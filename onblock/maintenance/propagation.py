@@ -62,7 +62,7 @@ def _follow(
         return base
     redone = frozenset(map(partition_of, set(followed.folders).difference(latest.folders)))
     due = set(latest.folders).difference(followed.folders).union(latest.folders_in(redone))
-    added = target.stage(derive(source.read_folders(due)))
+    added = target.restage(derive(source.read_folders(due)))
     return target.commit(Change(base, added, replaced=redone, marks={FOLLOWED: latest.version}))
 
 

@@ -96,7 +96,7 @@ def revise_lake(revisions: DataFrame, root: str) -> Release:
         if newer.count:
             records = newer.rows.withColumnRenamed("revised_at", "ingested_at")
             upsert(archive, records, RECORD_KEY, keep=is_upsert())
-            applied.append(newer.rows)
+            applied.append(applied.rebalanced(newer.rows))
     set_aside_unusable(revisions, unusable_revisions(spark, f"{root}/unusable_revisions"))
     return propagate(archive, root)
 

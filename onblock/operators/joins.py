@@ -126,6 +126,11 @@ def with_join_hint(lookup: DataFrame, size: int) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup.hint("merge")
 
 
-def _may_broadcast(spark: SparkSession, size: int) -> bool:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The `bytes_in_memory` up to which a lookup is broadcast; negative if none may be."""
     is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return is_allowed and size <= int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES))) if is_allowed else -1
+
+
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= broadcast_limit(spark)

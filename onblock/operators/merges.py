@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.operators.joins import broadcast_if_small, bytes_in_memory, with_join_hint
-from onblock.sources.versioned import Change, VersionedTable, partition_name
+from onblock.operators.joins import broadcast_limit, bytes_in_memory, with_join_hint
+from onblock.sources.versioned import NULL_PARTITION, Change, VersionedTable, partition_name
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -34,15 +34,25 @@ def upsert(
     """Let each arriving row replace the stored rows of its key, which must not be null.
 
     An arriving row for which ``keep`` does not hold only deletes. Repeating this changes nothing.
-    While the arriving keys are few enough to broadcast, the stored rows are not shuffled.
-    """
+    Partitions are rewritten in batches whose arriving keys are few enough to broadcast, and are
+    committed together. Only those that have too many keys by themselves are shuffled.
 
-    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        untouched = stored.join(broadcast_if_small(rows.select(*keys)), list(keys), "anti")
+    ``arriving`` is read more than once, so store or cache it if it is costly to compute.
+    """
+    base, added = table.snapshot(), []
+    sizes = _key_bytes_by_partition(table, arriving, keys)
+    # A key that does not name its partition may have stored rows in any of the touched ones.
+    limit = broadcast_limit(table.spark) if table.partition_by in keys else sum(sizes.values())
+    for batch in _batches(sizes, limit):
+        stored = table.read_folders(base.folders_in(batch))
+        rows = arriving if len(batch) == len(sizes) else _in_partitions(table, arriving, batch)
+        replaced = with_join_hint(rows.select(*keys), sum(sizes[name] for name in batch))
+        untouched = stored.join(replaced, list(keys), "anti")
         kept = rows if keep is None else rows.where(keep)
-        return untouched.unionByName(table.rebalanced(kept.select(*stored.columns)))
-
-    merge_into(table, arriving, combine)
+        merged = untouched.unionByName(table.rebalanced(kept.select(*stored.columns)))
+        added += table.restage(merged)
+    if sizes:
+        table.commit(Change(base, added, replaced=frozenset(sizes)))
 
 
 def stored_matches(table: VersionedTable, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,6 +82,34 @@ def append_unseen(
     table.append(unseen(table, arriving, key, ranged_by))
 
 
+def _key_bytes_by_partition(
+    table: VersionedTable, arriving: DataFrame, keys: Sequence[str]
+) -> dict[str, int]:
+    partitions = arriving.groupBy(table.partition_by or F.lit(""))
+    sizes = partitions.agg(bytes_in_memory(arriving.select(*keys))).collect()
+    return {partition_name(value): size for value, size in sizes}
+
+
+def _in_partitions(table: VersionedTable, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    name = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(NULL_PARTITION))
+    return rows.where(name.isin(*names))
+
+
+def _batches(sizes: Mapping[str, int], limit: int) -> list[list[str]]:
+    """Names in batches whose sizes add up to ``limit`` at most, and the oversized in one more."""
+    batches, oversized, room = [[]], [], limit
+    for name, size in sorted(sizes.items()):
+        if size > limit:
+            oversized.append(name)
+            continue
+        if size > room:
+            batches.append([])
+            room = limit
+        batches[-1].append(name)
+        room -= size
+    return [batch for batch in (*batches, oversized) if batch]
+
+
 def _matches_and_key_bytes(
     table: VersionedTable, arriving: DataFrame, keys: Sequence[str], ranged_by: Sequence[str]
 ) -> tuple[DataFrame, int]:

@@ -14,12 +14,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from onblock.session import SharedDefault
 from onblock.sources import files
 from onblock.sources.commits import CommitConflict, CommitLog
 from onblock.sources.parquet import empty_table, is_streamed, read_table, write_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REWRITE_TASKS_PER_CORE = 4
 
+_SCAN_TASKS = SharedDefault("spark.sql.files.minPartitionNum")
 _WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -167,6 +170,16 @@ class VersionedTable:
             return [write]
         return [f"{write}/{name}" for name in files.partition_folders(self.spark, target)]
 
+    def restage(self, rows: DataFrame) -> list[str]:
+        """`stage` for rows that are read from data folders, where large and small files mix.
+
+        Spark plans one task per core and packs the largest files together, which leaves most rows
+        to a few tasks. Several smaller tasks per core keep all cores busy, without a shuffle.
+        """
+        tasks = REWRITE_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with _SCAN_TASKS.applied_to(self.spark, tasks):
+            return self.stage(rows)
+
     def commit(self, change: Change) -> Snapshot:
         """Publish a change on top of the latest version, or raise `CommitConflict`."""
         while True:
